@@ -1,0 +1,98 @@
+"""Jobs that write something derived from the job snapshots: checked, enriched or sketched."""
+
+import logging
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from hiremill.board import DEFAULT_BOARD, JobBoard
+from hiremill.functions.job_fields import is_remote
+from hiremill.operators.enrich import enrich_by_name
+from hiremill.operators.records import with_verdict
+from hiremill.operators.snapshots import newest_snapshot
+from hiremill.sinks.files import partitioned
+from hiremill.sinks.stamped import StampedDataset
+
+log = logging.getLogger(__name__)
+
+# A sketch has 2^14 registers: at most 16 KB, for a standard error of 0.8 percent.
+SKETCH_PRECISION = 14
+_SKETCH_SCHEMA = "n_records bigint, postings binary, companies binary, snapshot_date date"
+
+
+@dataclass(frozen=True)
+class Validation:
+    """Every record with its verdict, as saved, and the number of records per date and reason."""
+
+    records: DataFrame
+    counts: DataFrame
+
+
+def validate_jobs(jobs: DataFrame, root: str, stamp: str, board: JobBoard = DEFAULT_BOARD) -> Validation:
+    """Write each record, whole and by date, under ``verdict=accepted`` or ``verdict=quarantined``.
+
+    Both outputs come from one write, so a record cannot end up in both or in neither.
+    """
+    spark = jobs.sparkSession
+    folder = StampedDataset(spark, f"{root}/validated_jobs").folder(stamp)
+    checked = with_verdict(jobs, board).withColumn("verdict", F.expr("if(accepted, 'accepted', 'quarantined')"))
+    checked.write.partitionBy("verdict", "snapshot_date").parquet(folder)
+
+    saved = spark.read.schema(checked.schema).parquet(folder)
+    counts = (
+        saved.where("verdict = 'quarantined'")
+        .select("snapshot_date", F.explode("reasons").alias("reason"))
+        .groupBy("snapshot_date", "reason")
+        .agg(F.count("*").alias("n_records"))
+    )
+    return Validation(saved, StampedDataset(spark, f"{root}/reports/validation").save(counts, stamp))
+
+
+def enrich_newest_jobs(jobs: DataFrame, companies: DataFrame, root: str, stamp: str) -> DataFrame:
+    """Join the newest jobs to the newest companies by name, save all columns and return them."""
+    newest_jobs = newest_snapshot(jobs).withColumn("is_remote", is_remote("location"))
+    # A company's own row id and date must not overwrite the job's, as shared columns otherwise do.
+    directory = newest_snapshot(companies).withColumnsRenamed({"row_id": "company_row_id", "snapshot_date": "companies_date"})
+    enriched = enrich_by_name(newest_jobs, directory)
+    log.info("the join added the columns %s", [name for name in enriched.columns if name not in newest_jobs.columns])
+    return StampedDataset(jobs.sparkSession, f"{root}/enriched_jobs").save(enriched, stamp)
+
+
+def save_sketches(jobs: DataFrame, root: str) -> None:
+    """Save for each date in ``jobs`` its row count and HyperLogLog sketches of its postings and companies."""
+    sketches = jobs.groupBy("snapshot_date").agg(
+        F.count("*").alias("n_records"),
+        # The sketch would skip an empty string; its hash counts like any other.
+        F.hll_sketch_agg(F.xxhash64("link_url"), SKETCH_PRECISION).alias("postings"),
+        F.hll_sketch_agg(F.xxhash64(F.lower("company")), SKETCH_PRECISION).alias("companies"),
+    )
+    partitioned(sketches, ["snapshot_date"]).parquet(f"{root}/sketches")
+
+
+def estimate_distinct(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct postings and companies on each date and up to it, from the saved sketches alone."""
+    measures = ["postings", "companies"]
+    so_far = Window.partitionBy("measure").orderBy("snapshot_date")
+    estimates = (
+        spark.read.schema(_SKETCH_SCHEMA)
+        .parquet(f"{root}/sketches")
+        .unpivot(["snapshot_date", "n_records"], measures, "measure", "sketch")
+        .withColumns(
+            {
+                "on_date": F.hll_sketch_estimate("sketch"),
+                "to_date": F.hll_sketch_estimate(F.hll_union_agg("sketch").over(so_far)),
+            }
+        )
+    )
+    return (
+        estimates.groupBy("snapshot_date", "n_records")
+        .pivot("measure", measures)
+        .agg(F.max("on_date").alias("on_date"), F.max("to_date").alias("to_date"))
+        .selectExpr(
+            "snapshot_date",
+            "n_records",
+            *(f"{measure}_on_date AS {measure}" for measure in measures),
+            *(f"{measure}_to_date" for measure in measures),
+        )
+    )

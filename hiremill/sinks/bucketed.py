@@ -1,0 +1,104 @@
+"""JSON Lines in which each owner, such as a company, has one replaceable set of rows per day.
+
+A folder for each owner would mean millions of tiny files. Owners are hashed into a fixed number of
+buckets instead: ``<root>/snapshot_date=<day>/bucket=<n>``. Looking up or replacing one owner's day
+touches one such folder.
+"""
+
+import json
+from collections.abc import Sequence
+from dataclasses import dataclass
+from datetime import date
+from functools import cached_property
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from hiremill import storage
+from hiremill.execution import materialize
+from hiremill.sinks import files
+
+FOLDERS = ["snapshot_date", "bucket"]
+
+
+@dataclass
+class BucketedJson:
+    """A dataset with the columns in ``schema``, of which the other arguments name some.
+
+    ``version`` orders an owner's updates and ``order`` numbers the rows of one update. A ``nested``
+    column holds JSON text, which is stored as JSON and not as a string.
+    """
+
+    spark: SparkSession
+    root: str
+    schema: str
+    owner: str
+    version: Sequence[str]
+    order: str
+    nested: str | None = None
+
+    @property
+    def _layout_path(self) -> str:
+        return f"{self.root}/_layout.json"
+
+    @cached_property
+    def buckets(self) -> int:
+        """As many as the cluster had cores when the dataset was first written."""
+        if not storage.exists(self.spark, self._layout_path):
+            layout = {"buckets": self.spark.sparkContext.defaultParallelism}
+            storage.create_text(self.spark, self._layout_path, json.dumps(layout))
+        return json.loads(storage.read_text(self.spark, self._layout_path))["buckets"]
+
+    def read(self) -> DataFrame:
+        return files.read_json(self.spark, self.root, f"{self.schema}, snapshot_date date, bucket int")
+
+    def look_up(self, owner: str | int, day: date) -> DataFrame:
+        """One owner's rows of one day."""
+        stored = self.read()
+        if not storage.exists(self.spark, self._layout_path):
+            return stored
+        value = F.lit(owner).cast(stored.schema[self.owner].dataType)
+        in_folder = (F.col("snapshot_date") == day) & (F.col("bucket") == self._bucket(value))
+        return stored.where(in_folder & (F.col(self.owner) == value))
+
+    def update(self, rows: DataFrame) -> None:
+        """Give each owner and day in ``rows`` its newest version, whether that is new or already stored."""
+        if not rows.isEmpty():
+            self.write_folders(self.updated_folders(rows))
+
+    def updated_folders(self, rows: DataFrame) -> DataFrame:
+        """The whole new content of the folders that ``rows`` touch. Pass the rows materialised."""
+        is_new = not storage.exists(self.spark, self._layout_path)
+        stored = self.read()
+        rows = rows.withColumn("bucket", self._bucket(F.col(self.owner))).select(stored.columns)
+        if not is_new:
+            touched = rows.select(*FOLDERS).distinct()
+            days, buckets = touched.select(F.collect_set("snapshot_date"), F.collect_set("bucket")).first()
+            nearby = stored.where(F.col("snapshot_date").isin(days) & F.col("bucket").isin(buckets))
+            resent = rows.select(self._update_id().alias("_update")).distinct()
+            others = nearby.join(touched, FOLDERS, "left_semi").join(resent, self._is_update(), "left_anti")
+            rows = materialize(others).unionByName(rows)
+        newest = rows.groupBy("snapshot_date", self.owner).agg(F.max(self._update_id()).alias("_update"))
+        address = [*FOLDERS, self.owner, self.order]
+        return (
+            rows.join(newest.select("_update"), self._is_update(), "left_semi")
+            .repartition(self.buckets, *FOLDERS)
+            .dropDuplicates(address)
+            .sortWithinPartitions(*address)
+        )
+
+    def write_folders(self, content: DataFrame) -> None:
+        plain = [column for column in files.empty_frame(self.spark, self.schema).columns if column != self.nested]
+        line = F.to_json(F.struct(*plain), files.JSON_OPTIONS)
+        if self.nested:
+            line = F.concat(F.lit(f'{{"{self.nested}":'), self.nested, F.lit(","), F.substr(line, F.lit(2)))
+        files.partitioned(content.select(line, *FOLDERS), FOLDERS).text(self.root)
+
+    def _bucket(self, owner: Column) -> Column:
+        return F.pmod(F.xxhash64(owner), F.lit(self.buckets)).cast("int")
+
+    def _update_id(self) -> Column:
+        return F.struct(self.owner, *self.version)
+
+    def _is_update(self) -> Column:
+        return self._update_id() == F.col("_update")

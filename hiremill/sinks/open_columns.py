@@ -1,0 +1,52 @@
+"""Turning records that each bring their own ``header`` and ``cells`` into one wide table."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from hiremill.functions.csv_text import cell_under
+
+MAX_COLUMNS = 500
+# Holds, as JSON, every cell that has no column of its own.
+OVERFLOW_COLUMN = "_other"
+_OVERFLOW_SCHEMA = "array<struct<name: string, value: string>>"
+
+
+def choose_columns(headers: DataFrame, reserved: Sequence[str], max_columns: int = MAX_COLUMNS) -> list[str]:
+    """The most used header names, in the order in which headers list them.
+
+    Of names that differ only in case one is chosen, since neither Spark nor most databases can hold both.
+    """
+    taken = [name.lower() for name in (*reserved, OVERFLOW_COLUMN, "")]
+    chosen = (
+        headers.select(F.posexplode("header").alias("place", "name"))
+        .groupBy("name")
+        .agg(F.count("*").alias("uses"), F.min("place").alias("place"))
+        .where(~F.lower("name").isin(taken))
+        .orderBy(F.desc("uses"), "name")
+        .take(max_columns)
+    )
+    most_used_spelling = {row.name.lower(): (row.place, row.name) for row in reversed(chosen)}
+    return [name for _, name in sorted(most_used_spelling.values())]
+
+
+def widen(records: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> DataFrame:
+    """The ``kept`` columns, one text column for each of ``columns``, and ``OVERFLOW_COLUMN``.
+
+    No cell is lost: those under any other name, or under a repeated one, go to the overflow.
+    """
+
+    def has_no_column(cell: Column, index: Column) -> Column:
+        is_first = F.array_position("header", cell["name"]) == index + 1
+        return ~F.coalesce(cell["name"].isin(*columns) & is_first, F.lit(False))
+
+    others = F.filter(F.arrays_zip(F.col("header").alias("name"), F.col("cells").alias("value")), has_no_column)
+    overflow = F.nullif(F.to_json(others), F.lit("[]"))
+    cells = [cell_under("header", "cells", name) for name in columns]
+    return records.select(*kept, *cells, overflow).toDF(*kept, *columns, OVERFLOW_COLUMN)
+
+
+def overflow_cells() -> Column:
+    """The values in ``OVERFLOW_COLUMN`` as an array."""
+    return F.coalesce(F.from_json(OVERFLOW_COLUMN, _OVERFLOW_SCHEMA)["value"], F.array())
