@@ -3,3 +3,33 @@
 A query that saves something does so in a new folder under ``spark.checkpoint.dir`` and returns what
 it reads back. To keep results, call the job behind it with a folder of your own.
 """
+
+import inspect
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+from hiremill.queries import (
+    crawls,
+    enrichment,
+    feeds,
+    files,
+    market,
+    models,
+    pages,
+    records,
+    serving,
+    streams,
+    workflows,
+)
+
+
+def catalog() -> dict[str, Callable[[SparkSession, str], DataFrame]]:
+    """All queries by name: the public functions of this package's modules."""
+    modules = (workflows, serving, feeds, files, pages, records, enrichment, crawls, market, streams, models)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }
