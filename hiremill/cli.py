@@ -20,6 +20,7 @@ from hiremill.operators.snapshots import newest_snapshot
 from hiremill.operators.worklist import slice_directory
 from hiremill.plans import history, loading, snapshot_jobs
 from hiremill.plans.append import append_job_files
+from hiremill.plans.batches import load_in_batches
 from hiremill.plans.crawl import crawl_runs
 from hiremill.plans.full_run import full_run
 from hiremill.plans.ingest import UNUSABLE_FEEDS, ingest_feeds
@@ -34,7 +35,7 @@ from hiremill.sinks.daily_jobs import write_export
 from hiremill.sinks.serving import SERVING_TABLES, FolderTarget, JdbcTarget, ServingTarget
 from hiremill.sinks.stamped import make_stamp
 from hiremill.sources.result_files import read_workspace_folder
-from hiremill.sources.tables import CrawlInputs, read_documents, read_table, read_table_as_stored, stream_table
+from hiremill.sources.tables import CrawlInputs, read_documents, read_table_as_stored, stream_table
 from hiremill.streaming import companies, crawl_monitor, pages
 from hiremill.streaming.job import StreamJob
 
@@ -99,7 +100,7 @@ MODELS = {
 
 STREAMS: dict[str, Callable[[Invocation, str], StreamJob]] = {
     "jobs": lambda run, _: pages.ingest_jobs(
-        run.stream("listing_pages"), lambda: read_table(run.spark, run.args.data, "detail_pages"), run.output, run.board
+        run.stream("listing_pages"), run.inputs.detail_pages, run.output, run.board
     ),
     "alerts": lambda run, root: pages.posting_alerts(run.stream("listing_pages"), root, run.board),
     "pairs": lambda run, root: pages.paired_links(
@@ -199,7 +200,7 @@ def run_refresh(run: Invocation) -> None:
 
 def run_load(run: Invocation) -> None:
     """Load the job snapshots into the jobs table in batches, skipping those that it would reject."""
-    audit = loading.load_in_batches(run.jobs, run.target, f"{run.args.output}/load_audit")
+    audit = load_in_batches(run.jobs, run.target, f"{run.args.output}/load_audit")
     audit.groupBy("error").sum("n_rows", "n_loaded").show(truncate=False)
 
 

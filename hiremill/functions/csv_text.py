@@ -9,17 +9,15 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hiremill.execution import ship_with_tasks
-from hiremill.functions.text import null_if_empty
 
 ship_with_tasks(__name__)
 
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
-# A cell may open with a quoted part; without a closing quote that part ends with the file.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_QUOTED = f'(?:"{_QUOTED_TEXT}"?)?+'
-_CELL = rf"{_QUOTED}[^,\r\n]*+(?:\r(?!\n)[^,\r\n]*+)*+"
-_RECORD = rf"({_CELL}(?:,{_CELL})*+)(?:\r?\n|\z)"
+# A quote at the start of a cell opens a quoted part, which without a closing quote ends with the file.
+_QUOTED = '"(?:[^"]+|"")*+"?'
+_RECORD = rf'((?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
+_COMMA_AND_CELL = f",((?:{_QUOTED})?+[^,]*)"
 
 
 def without_byte_order_mark(content: Column) -> Column:
@@ -56,12 +54,13 @@ def split_records(text: Column | str) -> Column:
 
 def split_cells(record: Column | str) -> Column:
     """The cells of one record, unquoted but not stripped; an empty cell is null."""
-    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1), _unquote)
+    return F.transform(F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(_COMMA_AND_CELL), 1), _unquote)
 
 
 def _unquote(cell: Column) -> Column:
-    inner = F.replace(F.regexp_replace(cell, rf'\A"({_QUOTED_TEXT})"?', "$1"), F.lit('""'), F.lit('"'))
-    return F.when(cell.startswith('"'), null_if_empty(inner)).when(cell != "", cell)
+    """A doubled quote reads as two quoted runs that touch, of which the first keeps its closing quote."""
+    inner = F.regexp_replace(cell, r'\G"([^"]*)(?:(")(?=")|"?)', "$1$2")
+    return F.when(cell.startswith('"'), F.when(~cell.isin('"', '""'), inner)).when(cell != "", cell)
 
 
 def cell_under(header: Column | str, cells: Column | str, name: Column | str) -> Column:

@@ -27,4 +27,4 @@ def date_after(calendar: Column | str, day: Column | str) -> Column:
 
 def date_index(calendar: Column | str, day: Column | str) -> Column:
     """The place of ``day``, from 0, in an array of dates that holds it."""
-    return F.array_position(calendar, F.to_date(day)).cast("int") - 1
+    return F.array_position(calendar, F.col(day) if isinstance(day, str) else day).cast("int") - 1

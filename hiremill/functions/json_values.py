@@ -15,8 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CHARACTERS = r'(?:[^"\\]++|\\.)*+'
-_NUMBER = r"(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?!\s*:)"
+_CHARACTERS = r'(?:[^"\\]+|\\.)*+'
+_NUMBER = r"(?=[-0-9])(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?!\s*:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 
 

@@ -5,8 +5,9 @@ function can tell. This one Arrow UDF reports that structure; every rule about w
 and what they are called is applied to its result in ``operators.links``.
 """
 
-from collections import Counter
-from html.parser import HTMLParser
+import re
+from collections import defaultdict
+from html import unescape
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -19,8 +20,6 @@ ship_with_tasks(__name__)
 
 # The HTML elements that have no end tag.
 VOID_ELEMENTS = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# The HTML elements whose content is code rather than text.
-CODE_ELEMENTS = ("script", "style")
 # How many of a link's ancestors are searched for a heading.
 HEADING_REACH = 3
 
@@ -28,82 +27,84 @@ OUTLINE_SCHEMA = """
     cards array<struct<title: string, href: string>>,
     anchors array<struct<text: string, heading: string, href: string>>"""
 
+# Comments, code, tags and declarations. Whatever the end of a cut-off page leaves open ends with it.
+_MARKUP = re.compile(
+    r"""<(?: !--.*?(?:-->|\Z)
+           | (script|style)(?:\s[^>]*+(?<!/))?>.*?(?:</\1\s*>|\Z)
+           | (/?)([a-z][^\s/>]*+)((?:[^>=]++|=\s*+(?:"[^"]*+"?|'[^']*+'?|[^\s>]*+))*+)(>?)
+           | [!?/][^>]*+>? )""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s/=]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""", re.ASCII)
+
 
 class _Element:
     """An element's span in the page's text pieces, and the first link and headings inside it."""
 
-    href = first_anchor = first_heading = first_title = text_end = None
+    href = first_anchor = first_heading = first_title = end = None
 
-    def __init__(self, tag: str, text_start: int):
+    def __init__(self, tag: str, start: int):
         self.tag = tag
-        self.text_start = text_start
+        self.start = start
 
 
-class _Outliner(HTMLParser):
-    """Follows the open elements in one pass, so that no tree has to be built or searched."""
+def _attribute(attributes: str, wanted: str) -> str | None:
+    values = ["".join(value) for name, *value in _ATTRIBUTE.findall(attributes) if name.lower() == wanted]
+    return unescape(values[-1]) if values else None
+
+
+def _has_class(attributes: str, token: str) -> bool:
+    return token in (_attribute(attributes, "class") or "").split()
 
-    def __init__(self, card_class: str, title_class: str):
-        super().__init__()
-        self.card_class = card_class
-        self.title_class = title_class
-        self.open_elements = [_Element("", 0)]
-        self.open_counts = Counter()
-        self.pieces = []
-        self.cards = []
-        self.anchors = []
-
-    def handle_starttag(self, tag, attrs):
-        if tag in VOID_ELEMENTS:
-            return
-        element = _Element(tag, len(self.pieces))
-        attributes = {name: value or "" for name, value in attrs}
-        classes = attributes.get("class", "").split()
-        if tag == "a":
-            element.href = attributes.get("href")
-            self.anchors.append((element, self.open_elements[-HEADING_REACH:]))
-            self._offer_to_ancestors("first_anchor", element)
-        elif tag == "h4":
-            self._offer_to_ancestors("first_heading", element)
-            if self.title_class in classes:
-                self._offer_to_ancestors("first_title", element)
-        elif tag == "div" and self.card_class in classes:
-            self.cards.append(element)
-        self.open_elements.append(element)
-        self.open_counts[tag] += 1
-
-    def handle_endtag(self, tag):
-        still_open = self.open_counts[tag]
-        while still_open and self.open_counts[tag] == still_open:
-            closed = self.open_elements.pop()
-            closed.text_end = len(self.pieces)
-            self.open_counts[closed.tag] -= 1
-
-    def handle_data(self, data):
-        if self.open_elements[-1].tag not in CODE_ELEMENTS:
-            self.pieces.append(data)
-
-    def parse_marked_section(self, i, report=1):
-        """Read ``<![...>`` as a comment, as browsers do; the base class raises on unknown kinds."""
-        return self.parse_bogus_comment(i, report)
-
-    def _offer_to_ancestors(self, role: str, element: _Element):
-        for ancestor in reversed(self.open_elements):
-            if getattr(ancestor, role):
-                break
-            setattr(ancestor, role, element)
-
-    def _text(self, element: _Element | None) -> str | None:
-        return "".join(self.pieces[element.text_start : element.text_end]) if element else None
-
-    def outline(self, html: str) -> tuple[list, list]:
-        self.feed(html)
-        self.close()
-        cards = [(self._text(card.first_title), card.first_anchor.href) for card in self.cards if card.first_anchor]
-        anchors = []
-        for anchor, ancestors in self.anchors:
-            heading = next((near.first_heading for near in reversed(ancestors) if near.first_heading), None)
-            anchors.append((self._text(anchor), self._text(heading), anchor.href))
-        return cards, anchors
+
+def _offer(element: _Element, role: str, ancestors: list[_Element]) -> None:
+    """Make the element the first of its kind in every ancestor that has none yet."""
+    for ancestor in reversed(ancestors):
+        if getattr(ancestor, role):
+            break
+        setattr(ancestor, role, element)
+
+
+def _outline(html: str, card_class: str, title_class: str) -> tuple[list, list]:
+    """Follows the open elements in one pass, so that no tree has to be built or searched."""
+    parts, step = _MARKUP.split(html), _MARKUP.groups + 1
+    pieces, _, *tags = (parts[group::step] for group in range(step))
+    path, open_counts, cards, anchors = [_Element("", 0)], defaultdict(int), [], []
+
+    for place, (is_end, tag, attributes, is_whole) in enumerate(zip(*tags), 1):
+        if not is_whole or (tag := tag.lower()) in VOID_ELEMENTS:
+            continue
+        if not is_end:
+            element = _Element(tag, place)
+            if tag == "a":
+                element.href = _attribute(attributes, "href")
+                anchors.append((element, path[-HEADING_REACH:]))
+                _offer(element, "first_anchor", path)
+            elif tag == "h4":
+                _offer(element, "first_heading", path)
+                if _has_class(attributes, title_class):
+                    _offer(element, "first_title", path)
+            elif tag == "div" and _has_class(attributes, card_class):
+                cards.append(element)
+            path.append(element)
+            open_counts[tag] += 1
+            is_end = attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/")
+        while is_end and open_counts[tag]:
+            closed = path.pop()
+            closed.end = place
+            open_counts[closed.tag] -= 1
+            is_end = closed.tag != tag
+
+    def text(element: _Element | None) -> str | None:
+        return "".join(map(unescape, pieces[element.start : element.end])) if element else None
+
+    def heading(ancestors: list[_Element]) -> _Element | None:
+        return next((near.first_heading for near in reversed(ancestors) if near.first_heading), None)
+
+    return (
+        [(text(card.first_title), card.first_anchor.href) for card in cards if card.first_anchor],
+        [(text(a), text(heading(near)), a.href) for a, near in anchors if a.href and "/jobs/" in a.href.lower()],
+    )
 
 
 def _records(*names: str) -> pa.DataType:
@@ -111,18 +112,19 @@ def _records(*names: str) -> pa.DataType:
 
 
 def page_outline(html: Column | str, board: JobBoard = DEFAULT_BOARD) -> Column:
-    """A page's cards and anchors in document order, as ``OUTLINE_SCHEMA``, with entities decoded.
+    """A page's cards and its anchors to postings in document order, as ``OUTLINE_SCHEMA``.
 
     A card has the text of its first title and the target of its first anchor. An anchor has its own
-    text and that of the first ``h4`` in the nearest ancestor that holds one. Missing parts are null.
+    text and that of the first ``h4`` in the nearest ancestor that holds one. Missing parts are null
+    and entities are decoded. An end tag closes all that was opened since its start tag, and a stray
+    one is ignored.
     """
     card_class, title_class = board.card_class, board.title_class
 
     @F.arrow_udf(OUTLINE_SCHEMA)
     def outline_pages(pages: pa.Array) -> pa.Array:
-        outlines = [_Outliner(card_class, title_class).outline(page or "") for page in pages.to_pylist()]
         fields = [("cards", _records("title", "href")), ("anchors", _records("text", "heading", "href"))]
-        return pa.array(outlines, pa.struct(fields))
+        return pa.array([_outline(page.as_py() or "", card_class, title_class) for page in pages], pa.struct(fields))
 
     # The mark keeps the optimiser from copying the call into filters, which would parse pages twice.
     return outline_pages.asNondeterministic()(html)

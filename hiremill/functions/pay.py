@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hiremill.functions.text import capture
+from hiremill.functions.text import capture, null_if_empty
 
 CURRENCY_OF_SYMBOL = {"$": "USD", "€": "EUR", "£": "GBP", "₹": "INR"}
 PERIOD_OF_SUFFIX = {"": "year", "monthly": "month", "hourly": "hour", "hr.": "hour"}
@@ -33,27 +33,36 @@ def salary_failed(numbers: Column | str) -> Column:
 
 def pay_in_thousands(salary_range: Column | str) -> Column:
     """The midpoint of exactly ``$120K`` or ``$120K - $160K``; null for any other text."""
-    low, high = (F.regexp_extract(salary_range, _DOLLAR_THOUSANDS, n).try_cast("double") for n in (1, 2))
+    low, high = (capture(salary_range, _DOLLAR_THOUSANDS, group).cast("int") for group in (1, 2))
     return (low + F.coalesce(high, low)) / 2
 
 
-def stated_pay(salary_range: Column | str) -> dict[str, Column]:
-    """``currency``, ``period``, ``yearly_min`` and ``yearly_max`` of a well-formed salary, else nulls."""
-    symbol, first, second, code = (capture(salary_range, _STATED_PAY, n) for n in (1, 2, 3, 4))
-    suffix = F.when(symbol.isNotNull(), F.regexp_extract(salary_range, _STATED_PAY, 5))
+def pay_parts(salary_range: Column | str) -> Column:
+    """A well-formed salary as (symbol, amount, second amount, currency code, period); else null."""
+    return _groups(salary_range, _STATED_PAY, 5)
+
+
+def stated_pay(parts: Column) -> dict[str, Column]:
+    """``currency``, ``period``, ``yearly_min`` and ``yearly_max`` from ``pay_parts``."""
+    symbol, first, second, code, suffix = (parts[index] for index in range(5))
     period = _look_up(PERIOD_OF_SUFFIX, suffix)
-    amounts = [_amount(first), _amount(second)]
+    amounts, per_year = [_amount(first), _amount(second)], _look_up(PERIODS_PER_YEAR, period)
     return {
-        "currency": F.coalesce(code, _look_up(CURRENCY_OF_SYMBOL, symbol)),
+        "currency": F.coalesce(null_if_empty(code), _look_up(CURRENCY_OF_SYMBOL, symbol)),
         "period": period,
-        "yearly_min": F.least(*amounts) * _look_up(PERIODS_PER_YEAR, period),
-        "yearly_max": F.greatest(*amounts) * _look_up(PERIODS_PER_YEAR, period),
+        "yearly_min": F.least(*amounts) * per_year,
+        "yearly_max": F.greatest(*amounts) * per_year,
     }
 
 
-def stated_equity(equity_range: Column | str) -> dict[str, Column]:
-    """``equity_min`` and ``equity_max`` in percent for exactly ``N%`` or ``N% - N%``, else nulls."""
-    shares = [_amount(capture(equity_range, _STATED_EQUITY, n)) for n in (1, 2)]
+def equity_parts(equity_range: Column | str) -> Column:
+    """The two numbers of exactly ``N% - N%``, or the one of ``N%`` and an empty string; else null."""
+    return _groups(equity_range, _STATED_EQUITY, 2)
+
+
+def stated_equity(parts: Column) -> dict[str, Column]:
+    """``equity_min`` and ``equity_max``, in percent, from ``equity_parts``."""
+    shares = [_amount(parts[0]), _amount(parts[1])]
     return {"equity_min": F.least(*shares), "equity_max": F.greatest(*shares)}
 
 
@@ -82,10 +91,16 @@ def _without_exponent(scientific: Column) -> Column:
     )
 
 
+def _groups(text: Column | str, pattern: str, count: int) -> Column:
+    """All groups of a match as an array, which spares matching once for each of them."""
+    joined = F.regexp_replace(text, pattern, ";".join(f"${group + 1}" for group in range(count)))
+    return F.when(F.regexp_like(text, F.lit(pattern)), F.split(joined, ";"))
+
+
 def _amount(text: Column) -> Column:
-    """``2.1M`` is read as ``2.1E6``, which avoids the rounding error of a multiplication."""
+    """``2.1M`` is read as ``2.1E6``, which is exact where a multiplication is not. Empty text gives null."""
     scaled = F.replace(F.replace(text, F.lit("K"), F.lit("E3")), F.lit("M"), F.lit("E6"))
-    return F.translate(scaled, ",", "").try_cast("double")
+    return F.when(text != "", F.replace(scaled, F.lit(",")).try_cast("double"))
 
 
 def _look_up(table: dict, key: Column) -> Column:

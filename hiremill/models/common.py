@@ -33,7 +33,11 @@ def feature_tokens(**features: Column) -> Column:
 def save_training(model: PipelineModel, scored: DataFrame, report: DataFrame, root: str) -> Training:
     """Save a model and its report under ``root``, which must not hold a model yet."""
     spark = scored.sparkSession
-    together(spark, lambda: model.write().session(spark).save(f"{root}/model"), lambda: report.write.parquet(f"{root}/report"))
+    together(
+        spark,
+        lambda: model.write().session(spark).save(f"{root}/model"),
+        lambda: report.write.parquet(f"{root}/report"),
+    )
     return Training(scored, spark.read.schema(report.schema).parquet(f"{root}/report"))
 
 

@@ -36,7 +36,9 @@ def train_industry_model(company_snapshots: DataFrame, root: str) -> Training:
     data is added. The report sets the accuracy on them beside that of the most common industry.
     """
     role = F.when(F.isnull("industry"), "unlabelled").when(F.col("founded_year") % 4 == 0, "test").otherwise("train")
-    companies = current_companies(company_snapshots, ["industry", "founded_year", "one_liner", "long_description", "tags"])
+    companies = current_companies(
+        company_snapshots, ["industry", "founded_year", "one_liner", "long_description", "tags"]
+    )
     tokenized = materialize(_with_tokens(companies).select("company_key", role.alias("role"), "industry", "tokens"))
     examples = tokenized.where("role = 'train'")
     if examples.isEmpty():

@@ -11,7 +11,6 @@ from hiremill.functions.text import word_set
 from hiremill.models.common import Training, save_training
 from hiremill.operators.keyed import latest
 from hiremill.operators.snapshots import RECENCY
-from hiremill.sinks.files import small_frame
 
 TYPICAL_WORDS = 5
 # Generous, so that training ends because the families have settled and not because it is cut off.
@@ -47,7 +46,8 @@ def train_role_model(jobs: DataFrame, root: str, families: int = 20, seed: int =
     stages = [
         CountVectorizer(inputCol="words", outputCol="present", binary=True),
         Normalizer(inputCol="present", outputCol="features"),
-        KMeans(k=families, weightCol="weight", maxIter=MAX_ITERATIONS, seed=seed),
+        # The row solver suits sparse vectors, and copes with fewer word sets than families.
+        KMeans(k=families, weightCol="weight", solver="row", maxIter=MAX_ITERATIONS, seed=seed),
     ]
     model = Pipeline(stages=stages).fit(word_sets)
     vocabulary = model.stages[0].vocabulary
@@ -55,5 +55,5 @@ def train_role_model(jobs: DataFrame, root: str, families: int = 20, seed: int =
         (role_id, [vocabulary[index] for index in (-centre).argsort()[:TYPICAL_WORDS] if centre[index] > 0])
         for role_id, centre in enumerate(model.stages[-1].clusterCenters())
     ]
-    report = small_frame(jobs.sparkSession, typical, "role_id int, typical_words array<string>")
+    report = jobs.sparkSession.createDataFrame(typical, "role_id int, typical_words array<string>")
     return save_training(model, _predict(model, worded), report, root)

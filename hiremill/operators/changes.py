@@ -29,7 +29,12 @@ def job_changes(jobs: DataFrame) -> DataFrame:
     states = (
         last_of_each_date(jobs, "link_url", SERVED_COLUMNS)
         .fillna("", SERVED_COLUMNS)
-        .select("link_url", "snapshot_date", F.struct("row_id", *SERVED_COLUMNS).alias("new"), calendar(jobs).alias("calendar"))
+        .select(
+            "link_url",
+            "snapshot_date",
+            F.struct("row_id", *SERVED_COLUMNS).alias("new"),
+            calendar(jobs).alias("calendar"),
+        )
         .withColumns(
             {
                 "old": F.when(was_there, F.lag("new").over(by_date)),
@@ -79,7 +84,14 @@ def company_versions(snapshots: DataFrame, open_versions: DataFrame | None = Non
         .withColumn("version", (F.first("version").over(by_date) + F.count_if("changed").over(by_date)).cast("int"))
         .groupBy("id", "version", *VERSIONED_COLUMNS)
         .agg(F.min("valid_from").alias("valid_from"), F.sum("n_snapshots").alias("n_snapshots"))
-        .select("id", "version", "valid_from", F.lead("valid_from").over(by_date).alias("valid_to"), *VERSIONED_COLUMNS, "n_snapshots")
+        .select(
+            "id",
+            "version",
+            "valid_from",
+            F.lead("valid_from").over(by_date).alias("valid_to"),
+            *VERSIONED_COLUMNS,
+            "n_snapshots",
+        )
     )
 
 

@@ -59,7 +59,8 @@ def _large_star(edges: DataFrame) -> DataFrame:
 def _small_star(edges: DataFrame) -> DataFrame:
     """Move each node and its lesser neighbours to the least of them."""
     moved = F.when(F.col("parent") == F.col("least"), F.col("node")).otherwise(F.col("parent"))
-    return join_skewed(edges, _least_parents(edges), ["node"]).select(moved.alias("node"), F.col("least").alias("parent"))
+    with_least = join_skewed(edges, _least_parents(edges), ["node"])
+    return with_least.select(moved.alias("node"), F.col("least").alias("parent"))
 
 
 def _collapse(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[pa.RecordBatch]:

@@ -11,7 +11,8 @@ from hiremill.functions.urls import apply_url
 
 def with_job_id(pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
     """Add ``job_id`` and the ``apply_url`` built from it."""
-    return pages.withColumn("job_id", detail_page.job_id("html", board)).withColumn("apply_url", apply_url("job_id", board))
+    identified = pages.withColumn("job_id", detail_page.job_id("html", board))
+    return identified.withColumn("apply_url", apply_url("job_id", board))
 
 
 def with_attributes(pages: DataFrame) -> DataFrame:

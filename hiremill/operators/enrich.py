@@ -30,19 +30,15 @@ def enrich_by_name(jobs: DataFrame, companies: DataFrame, within: Sequence[str]
         raise ValueError(f"jobs need the column 'company', and companies one of {NAME_COLUMNS}")
 
     keys = [*within, "company"]
-    job_values = _tidy_columns(jobs)
-    company_values = {name: value for name, value in _tidy_columns(companies).items() if name not in keys}
-    company = F.struct(*(value.alias(f"_{index}") for index, value in enumerate(company_values.values())))
-    joined = join_skewed(jobs, companies.select(*within, column_named(name_column).alias("company"), company.alias("_match")), keys)
+    company_values = {name: value for name, value in _tidy_columns(companies).items() if name.lower() not in keys}
+    match = F.struct(*(value.alias(f"_{index}") for index, value in enumerate(company_values.values())))
+    directory = companies.select(*within, column_named(name_column).alias("company"), match.alias("_match"))
 
-    merged = dict(job_values)
+    merged = _tidy_columns(jobs)
     for index, name in enumerate(company_values):
         matched = F.col(f"_match._{index}")
-        merged[name] = F.coalesce(matched, job_values[name]) if name in job_values else matched
-    # Spark cannot tell ``Company`` from ``company``; as the key it repeats that column anyway.
-    if name_column == "Company":
-        del merged[name_column]
-    return joined.select(*merged.values()).toDF(*merged)
+        merged[name] = F.coalesce(matched, merged[name]) if name in merged else matched
+    return join_skewed(jobs, directory, keys).select(*merged.values()).toDF(*merged)
 
 
 def _tidy_columns(rows: DataFrame) -> dict[str, Column]:
@@ -71,7 +67,8 @@ def current_postings(jobs: DataFrame, companies: DataFrame) -> DataFrame:
         pay_in_thousands("salary_range").alias("pay_k"),
     )
     directory = current_companies(companies, ["id", "name", "industry", "latest_funding_stage", "team_size", "tags"])
-    return join_skewed(postings, directory.withColumnsRenamed({"id": "company_id", "name": "company_name"}), ["company_key"])
+    directory = directory.withColumnsRenamed({"id": "company_id", "name": "company_name"})
+    return join_skewed(postings, directory, ["company_key"])
 
 
 def enrich_as_of(jobs: DataFrame, companies: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -35,7 +35,8 @@ def decision() -> Column:
     deferred = result == "deferred"
     outcome = F.when(~deferred, result).when(attempt == MAX_ATTEMPTS, "exhausted").otherwise("incomplete")
     precedence = F.struct(deferred, F.when(deferred, -attempt).otherwise(attempt))
-    return F.min_by(F.struct(outcome.alias("outcome"), "attempt", "run_id", "url", "started_at", "http_status"), precedence)
+    deciding_try = F.struct(outcome.alias("outcome"), "attempt", "run_id", "url", "started_at", "http_status")
+    return F.min_by(deciding_try, precedence)
 
 
 def resolve_requests(attempts: DataFrame) -> DataFrame:

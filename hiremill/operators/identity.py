@@ -48,21 +48,24 @@ def company_groups(companies: DataFrame) -> DataFrame:
 
 def link_lineages(jobs: DataFrame) -> DataFrame:
     """Group the links that shared job ids connect, so that a moved or retitled posting counts once."""
+    span = [F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")]
     sightings = materialize(
-        jobs.groupBy(F.col("link_url").alias("node"), F.when(is_digits("job_id"), F.col("job_id")).alias("job_id")).agg(
-            F.min("snapshot_date").alias("first_seen"), F.max("snapshot_date").alias("last_seen")
-        )
+        jobs.withColumns({"first_seen": F.col("snapshot_date"), "last_seen": F.col("snapshot_date")})
+        .groupBy(F.col("link_url").alias("node"), F.when(is_digits("job_id"), F.col("job_id")).alias("job_id"))
+        .agg(*span)
     )
-    # Each id links its URLs to the least of them. Most ids have only one and stay out of the graph.
-    shared_ids = sightings.groupBy("job_id").agg(F.min("node").alias("other"), F.count("*").alias("n")).where("n > 1")
-    links = join_skewed(sightings, shared_ids, ["job_id"], "inner").select("node", "other")
-    labelled = _with_component(sightings, connected_components(links))
+    # Each id is counted at the least of its links and ties the others to it. Most ids have no others.
+    ids = sightings.dropna().groupBy("job_id").agg(F.min("node").alias("least"), F.count("*").alias("n_links"))
+    ties = join_skewed(sightings, ids.where("n_links > 1"), ["job_id"], "inner").select("node", "least")
+    links = (
+        sightings.unionByName(ids.selectExpr("least AS node", "1 AS counts_id"), allowMissingColumns=True)
+        .groupBy("node")
+        .agg(F.count("counts_id").alias("n_job_ids"), *span)
+    )
+    labelled = materialize(_with_component(links, connected_components(ties)))
 
     lineages = labelled.groupBy("component").agg(
-        F.count_distinct("node").alias("n_urls"),
-        F.count_distinct("job_id").alias("n_job_ids"),
-        F.min("first_seen").alias("first_seen"),
-        F.max("last_seen").alias("last_seen"),
+        F.count("*").alias("n_urls"), F.sum("n_job_ids").alias("n_job_ids"), *span
     )
-    members = labelled.select("node", "component").distinct()
-    return join_skewed(members, lineages, ["component"]).withColumnsRenamed({"node": "link_url", "component": "lineage_url"})
+    members = join_skewed(labelled.select("node", "component"), lineages, ["component"])
+    return members.withColumnsRenamed({"node": "link_url", "component": "lineage_url"})

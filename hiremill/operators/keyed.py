@@ -5,6 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremill.execution import materialize
+
+MAX_BROADCAST_IDS = 1_000_000
+
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``. Every task sends on only its own best row per key."""
@@ -39,3 +43,20 @@ def join_skewed(
     right = right.dropna(subset=list(keys)).withColumn("_key", packed).drop(*keys)
     condition = packed == F.col("_key")
     return left.join(right, condition if where is None else condition & where, how).drop("_key")
+
+
+class IdFilter:
+    """Keeps the rows whose id is in a one-column table, meant for rows that are costly to move or parse.
+
+    The range of the ids is pushed into the scan. The ids themselves are broadcast if they have been
+    counted and found few enough; only otherwise are the rows shuffled.
+    """
+
+    def __init__(self, ids: DataFrame, max_broadcast: int = MAX_BROADCAST_IDS):
+        (self.column,) = ids.columns
+        distinct = materialize(ids.distinct())
+        count, *self.bounds = distinct.select(F.count("*"), F.min(self.column), F.max(self.column)).first()
+        self.ids = F.broadcast(distinct) if count <= max_broadcast else distinct
+
+    def __call__(self, rows: DataFrame) -> DataFrame:
+        return join_skewed(rows.where(F.col(self.column).between(*self.bounds)), self.ids, [self.column], "left_semi")

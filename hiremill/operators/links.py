@@ -16,7 +16,9 @@ def _outlined(pages: DataFrame, board: JobBoard) -> DataFrame:
 
 
 def _link(title: Column, title_source: Column, href: Column, board: JobBoard) -> Column:
-    return F.struct(title.alias("job_name"), title_source.alias("title_source"), absolute_url(href, board).alias("link_url"))
+    return F.struct(
+        title.alias("job_name"), title_source.alias("title_source"), absolute_url(href, board).alias("link_url")
+    )
 
 
 def _card_links(board: JobBoard) -> Column:
@@ -48,7 +50,10 @@ def _best_title(anchor: Column) -> Column:
         "placeholder": F.lit(UNTITLED_JOB),
     }
     return F.coalesce(
-        *(F.when(title != "", F.struct(title.alias("title"), F.lit(source).alias("source"))) for source, title in choices.items())
+        *(
+            F.when(title != "", F.struct(title.alias("title"), F.lit(source).alias("source")))
+            for source, title in choices.items()
+        )
     )
 
 

@@ -1,13 +1,14 @@
 """Running figures over ordered groups of any size.
 
 A window hands each whole group to one task. Here the rows are first cut into slices of even size
-along (group, order). Windows then run within one slice, and the only thing that passes from a slice
-to the later ones is a single summary row per group.
+along (group, order), and windows run on the *piece* of a group that lies in one slice. Only the
+first and the last group of a slice can reach into another, so what the slices have to tell each
+other is at most two rows per slice, which is small enough to broadcast.
 """
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from hiremill.execution import materialize
@@ -15,17 +16,25 @@ from hiremill.execution import materialize
 _PIECE = ["_slice", "_group"]
 
 
-def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> DataFrame:
-    """Spark picks range boundaries from a sample, so the cut is checkpointed for its two readers."""
+def _slices(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str]) -> tuple[DataFrame, int]:
+    """The rows with their ``_slice`` and ``_group``, and the number of slices.
+
+    Spark picks range boundaries from a sample, so the cut is checkpointed before anything relies on it.
+    """
     ranged = rows.repartitionByRange(*keys, *order)
     group = F.struct(*keys) if keys else F.lit(0)
-    return materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group}))
+    sliced = materialize(ranged.withColumns({"_slice": F.spark_partition_id(), "_group": group}))
+    return sliced, max(sliced.rdd.getNumPartitions(), 1)
 
 
-def _up_to(partition: Sequence[str], order: Sequence[Column | str], last_row: int):
+def _rows_up_to(last_row: int, partition: Sequence[str], order: Sequence[Column | str]) -> WindowSpec:
     return Window.partitionBy(*partition).orderBy(*order).rowsBetween(Window.unboundedPreceding, last_row)
 
 
+def _earlier_pieces() -> WindowSpec:
+    return _rows_up_to(-1, ["_group"], ["_slice"])
+
+
 def running_totals(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], amounts: Mapping[str, Column]
 ) -> DataFrame:
@@ -34,26 +43,29 @@ def running_totals(
     For every name in ``amounts`` two columns are added: ``<name>``, the sum up to and including the
     row, and ``<name>_total``, the sum over the whole group. ``order`` should leave no ties.
     """
-    counted = {name: F.coalesce(amount.cast("bigint"), F.lit(0)) for name, amount in amounts.items()}
-    sliced = _slices(rows.withColumns(counted), keys, order)
-
-    earlier_slices, whole_group = _up_to(["_group"], ["_slice"], -1), Window.partitionBy("_group")
-    summaries = (
-        sliced.groupBy(*_PIECE)
-        .agg(*(F.sum(name).alias(name) for name in amounts))
-        .select(
-            *_PIECE,
-            F.struct(*(F.zeroifnull(F.sum(name).over(earlier_slices)).alias(name) for name in amounts)).alias("_before"),
-            *(F.sum(name).over(whole_group).alias(f"{name}_total") for name in amounts),
-        )
-    )
-    so_far = _up_to(_PIECE, order, Window.currentRow)
-    return (
-        sliced.withColumns({name: F.sum(name).over(so_far) for name in amounts})
-        .join(summaries, _PIECE)
-        .withColumns({name: F.col(name) + F.col(f"_before.{name}") for name in amounts})
-        .drop(*_PIECE, "_before")
+    counted = {name: F.zeroifnull(amount.cast("bigint")) for name, amount in amounts.items()}
+    sliced, n_slices = _slices(rows.withColumns(counted), keys, order)
+
+    so_far, whole_piece = (_rows_up_to(end, _PIECE, order) for end in (Window.currentRow, Window.unboundedFollowing))
+    within_piece = {f"{name}_total": F.sum(name).over(whole_piece) for name in amounts}
+    within_piece |= {name: F.sum(name).over(so_far) for name in amounts}
+    summed = sliced.repartitionById(n_slices, "_slice").withColumns(within_piece)
+    if n_slices > 1:
+        summed = summed.join(F.broadcast(_sums_of_other_pieces(sliced, list(amounts))), _PIECE, "left")
+        summed = summed.withColumns({name: F.col(name) + F.zeroifnull(f"_others.{name}") for name in within_piece})
+    return summed.drop(*_PIECE, "_others")
+
+
+def _sums_of_other_pieces(sliced: DataFrame, names: Sequence[str]) -> DataFrame:
+    """What to add to the sums of each piece whose group has further pieces."""
+    all_pieces = Window.partitionBy("_group")
+    others = F.struct(
+        *(F.sum(name).over(_earlier_pieces()).alias(name) for name in names),
+        *((F.sum(name).over(all_pieces) - F.col(name)).alias(f"{name}_total") for name in names),
     )
+    pieces = sliced.groupBy(*_PIECE).agg(*(F.sum(name).alias(name) for name in names))
+    counted = pieces.select(*_PIECE, others.alias("_others"), F.count("*").over(all_pieces).alias("n_pieces"))
+    return counted.where("n_pieces > 1").drop("n_pieces")
 
 
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], name: str) -> DataFrame:
@@ -65,13 +77,16 @@ def with_previous(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], column: str, name: str
 ) -> DataFrame:
     """Add as ``name`` the last non-null value of ``column`` among the group's earlier rows."""
-    preceding = _up_to(_PIECE, order, -1)
-    local = _slices(rows, keys, order).withColumn(name, F.last(column, ignorenulls=True).over(preceding))
-
-    ends_piece = F.lead("_slice").over(Window.partitionBy(*_PIECE).orderBy(*order)).isNull()
-    handed_on = F.last(F.coalesce(column, name), ignorenulls=True).over(_up_to(["_group"], ["_slice"], -1))
-    summaries = local.withColumn("_last", ends_piece).where("_last").select(*_PIECE, handed_on.alias("_before"))
-    return local.join(summaries, _PIECE).withColumn(name, F.coalesce(name, "_before")).drop(*_PIECE, "_before")
+    sliced, n_slices = _slices(rows, keys, order)
+    previous = F.last(column, ignorenulls=True).over(_rows_up_to(-1, _PIECE, order))
+    filled = sliced.repartitionById(n_slices, "_slice").withColumn(name, previous)
+    if n_slices > 1:
+        ends_piece = F.lead("_slice").over(Window.partitionBy(*_PIECE).orderBy(*order)).isNull()
+        inherited = F.last(F.coalesce(column, name), ignorenulls=True).over(_earlier_pieces())
+        ends = filled.withColumn("is_end", ends_piece).where("is_end").select(*_PIECE, inherited.alias("_inherited"))
+        filled = filled.join(F.broadcast(ends.where("_inherited IS NOT NULL")), _PIECE, "left")
+        filled = filled.withColumn(name, F.coalesce(name, "_inherited"))
+    return filled.drop(*_PIECE, "_inherited")
 
 
 def value_ranks(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:

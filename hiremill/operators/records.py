@@ -32,7 +32,9 @@ def with_experience(jobs: DataFrame) -> DataFrame:
 
 def with_comparable_pay(jobs: DataFrame) -> DataFrame:
     """Add the currency, period and yearly bounds of the salary, and the bounds of the equity."""
-    return jobs.withColumns({**pay.stated_pay("salary_range"), **pay.stated_equity("equity_range")})
+    parts = {"_pay": pay.pay_parts("salary_range"), "_equity": pay.equity_parts("equity_range")}
+    stated = {**pay.stated_pay(F.col("_pay")), **pay.stated_equity(F.col("_equity"))}
+    return jobs.withColumns(parts).withColumns(stated).drop(*parts)
 
 
 def normalize_snapshots(job_snapshots: DataFrame) -> DataFrame:

@@ -14,56 +14,79 @@ from hiremill.functions.text import tag_set
 from hiremill.operators.keyed import join_skewed, top_per_group
 from hiremill.operators.snapshots import current_companies
 
-# A set with more tags than this has too many subsets to list, and is matched tag by tag instead.
-MAX_LISTED_TAGS = 10
+# A set with more tags is *long*: it has too many subsets to list, and only lists its single tags.
+MAX_SHORT_SET = 10
 
 
-def nearest_by_tags(companies: DataFrame, count: int = 5, max_listed_tags: int = MAX_LISTED_TAGS) -> DataFrame:
+def nearest_by_tags(companies: DataFrame, count: int = 5, max_short_set: int = MAX_SHORT_SET) -> DataFrame:
     """Up to ``count`` other companies of positive similarity for each ``company_key``, best first."""
-    tagged = materialize(current_companies(companies, ["tags"]).withColumn("tags", tag_set("tags")).where("size(tags) > 0"))
+    tagged = current_companies(companies, ["tags"]).withColumn("tags", tag_set("tags"))
+    tagged = materialize(tagged).where("size(tags) > 0")
     # One more than asked for is kept throughout, because a company finds itself as well.
     kept = count + 1
     members = materialize(top_per_group(tagged, ["tags"], ["company_key"], kept))
     sets = members.where("place = 1").select("tags")
-    others = members.select(F.col("company_key").alias("other_key"), F.col("tags").alias("other_tags"))
+    others = members.selectExpr("company_key AS other_key", "tags AS other_tags")
 
-    candidates = _by_subsets(sets, others, kept, max_listed_tags).union(_by_single_tags(sets, others, max_listed_tags))
-    similarity = F.size(F.array_intersect("tags", "other_tags")) / F.size(F.array_union("tags", "other_tags"))
-    scored = candidates.select("tags", "other_key", similarity.alias("similarity")).distinct()
-    nearest = (
-        top_per_group(scored, ["tags"], [F.desc("similarity"), "other_key"], kept)
-        .groupBy("tags")
-        .agg(F.sort_array(F.collect_list(F.struct("place", "other_key", "similarity"))).alias("nearest"))
-    )
+    best = _best(_scored(_by_subsets(sets, others, kept, max_short_set)), kept)
+    if not sets.where(F.size("tags") > max_short_set).isEmpty():
+        best = materialize(best)
+        best = _best(best.drop("place").union(_scored(_by_rare_tags(best, others, kept, max_short_set))), kept)
+
+    in_order = F.sort_array(F.collect_list(F.struct("place", "other_key", "similarity")))
     offered = F.slice(F.filter("nearest", lambda other: other["other_key"] != F.col("company_key")), 1, count)
     return (
-        join_skewed(tagged, nearest, ["tags"], "inner")
+        join_skewed(tagged, best.groupBy("tags").agg(in_order.alias("nearest")), ["tags"], "inner")
         .select("company_key", F.posexplode(offered).alias("index", "other"))
-        .select("company_key", (F.col("index") + 1).alias("place"), "other.other_key", "other.similarity")
+        .selectExpr("company_key", "index + 1 AS place", "other.other_key", "other.similarity")
     )
 
 
-def _subsets(tags: str) -> Column:
-    """All non-empty subsets of a sorted array, each sorted."""
+def _scored(candidates: DataFrame) -> DataFrame:
+    similarity = F.size(F.array_intersect("tags", "other_tags")) / F.size(F.array_union("tags", "other_tags"))
+    return candidates.select("tags", "other_key", similarity.alias("similarity"))
+
+
+def _best(scored: DataFrame, kept: int) -> DataFrame:
+    return top_per_group(scored.distinct(), ["tags"], [F.desc("similarity"), "other_key"], kept)
+
+
+def _listed_subsets(tags: str, max_short_set: int) -> Column:
+    """All non-empty subsets of a short sorted array, and the one-element subsets of a long one."""
     masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(tags)).cast("int") - 1)
-    return F.transform(masks, lambda mask: F.filter(tags, lambda _, index: F.bit_get(mask, index) == 1))
+    subsets = F.transform(masks, lambda mask: F.filter(tags, lambda _, index: F.bit_get(mask, index) == 1))
+    return F.when(F.size(tags) <= max_short_set, subsets).otherwise(F.transform(tags, lambda tag: F.array(tag)))
 
 
-def _by_subsets(sets: DataFrame, others: DataFrame, kept: int, max_tags: int) -> DataFrame:
-    """Candidates among the short tag sets: the best holders of each subset."""
-    holders = others.where(F.size("other_tags") <= max_tags).withColumn("subset", F.explode(_subsets("other_tags")))
+def _by_subsets(sets: DataFrame, others: DataFrame, kept: int, max_short_set: int) -> DataFrame:
+    holders = others.withColumn("subset", F.explode(_listed_subsets("other_tags", max_short_set)))
     best_holders = top_per_group(holders, ["subset"], [F.size("other_tags"), "other_key"], kept)
-    wanted = sets.where(F.size("tags") <= max_tags).withColumn("subset", F.explode(_subsets("tags")))
-    return join_skewed(wanted, best_holders, ["subset"], "inner").select("tags", "other_key", "other_tags")
+    wanted = sets.withColumn("subset", F.explode(_listed_subsets("tags", max_short_set)))
+    return join_skewed(wanted, best_holders, ["subset"], "inner")
 
 
-def _by_single_tags(sets: DataFrame, others: DataFrame, max_tags: int) -> DataFrame:
-    """Candidates of which at least one side is a long tag set: all that share a tag."""
-    own = sets.withColumn("tag", F.explode("tags"))
-    other = others.withColumn("tag", F.explode("other_tags"))
-    is_long = F.size("tags") > max_tags
-    sharing = join_skewed(own.where(is_long), other, ["tag"], "inner").union(
-        join_skewed(own.where(~is_long), other.where(F.size("other_tags") > max_tags), ["tag"], "inner")
+def _by_rare_tags(best: DataFrame, others: DataFrame, kept: int, max_short_set: int) -> DataFrame:
+    """The candidates that subsets can miss: those that share several tags where one side is long.
+
+    To beat what a set has found so far, such a candidate must share a certain number of its tags.
+    It then holds one of the rest after that many less one are set aside, so the set's most common
+    tags are never looked up, and a set that has good neighbours already looks up none.
+    """
+    to_beat = F.when(F.count("*") == kept, F.min("similarity")).otherwise(0)
+    least_union = F.greatest(F.size("tags"), F.lit(max_short_set + 1))
+    hopeful = (
+        best.groupBy("tags")
+        .agg(F.greatest(F.floor(to_beat * least_union).cast("int"), F.lit(2)).alias("needed"))
+        .where("needed <= size(tags)")
+    )
+    holders = others.withColumn("tag", F.explode("other_tags"))
+    rarest_first = F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"]
+    probes = (
+        join_skewed(hopeful.withColumn("tag", F.explode("tags")), holders.groupBy("tag").count(), ["tag"])
+        .groupBy("tags", "needed")
+        .agg(F.slice(rarest_first, 1, F.size("tags") - F.col("needed") + 1).alias("rare_tags"))
+        .select("tags", F.explode("rare_tags").alias("tag"))
+        .withColumn("is_long", F.explode(F.array_distinct(F.array(F.lit(True), F.size("tags") <= max_short_set))))
     )
-    once = F.col("tag") == F.array_min(F.array_intersect("tags", "other_tags"))
-    return sharing.where(once).select("tags", "other_key", "other_tags")
+    sized_holders = holders.withColumn("is_long", F.size("other_tags") > max_short_set)
+    return join_skewed(probes, sized_holders, ["tag", "is_long"], "inner")

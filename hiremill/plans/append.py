@@ -40,7 +40,9 @@ def unreadable_files(spark: SparkSession, root: str) -> StampedDataset:
 
 def _numbered_records(parsed: DataFrame, table: StoredTable) -> DataFrame:
     """Offsets are added up over files, not records, and before the records are unpacked."""
-    sizes = parsed.where("size(objects) > 0").selectExpr(*_DAY, "is_daily", "modified_at", "file_id", "size(objects) AS n")
+    sizes = parsed.where("size(objects) > 0").selectExpr(
+        *_DAY, "is_daily", "modified_at", "file_id", "size(objects) AS n"
+    )
     if table.exists():
         stored = table.read()
         ends = stored.groupBy(*_DAY).agg(F.max("seq").alias("n_stored"))

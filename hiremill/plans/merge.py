@@ -14,8 +14,8 @@ from hiremill.functions.csv_text import cell_under
 from hiremill.functions.text import empty_if_null
 from hiremill.operators.enrich import DROPPED_COLUMNS, NAME_COLUMNS, RENAMED_COLUMNS
 from hiremill.operators.keyed import join_skewed
+from hiremill.operators.open_columns import choose_columns, widen
 from hiremill.plans.output import Output
-from hiremill.sinks.open_columns import choose_columns, widen
 from hiremill.sources.csv_files import decode_files, explode_records, split_files
 from hiremill.sources.result_files import current_files
 
@@ -87,7 +87,8 @@ def _layouts(files: DataFrame, split: DataFrame) -> DataFrame:
         .withColumn("key", F.get(F.array_intersect(F.lit(list(NAME_COLUMNS)), "companies"), 0))
         .withColumn("problem", problem)
         .withColumn("header", F.when(F.isnull("problem"), merged_header))
-        .select("workspace_id", "problem", "key", "header", F.array_except("header", "jobs").alias("added_columns"))
+        .withColumn("added_columns", F.array_except("header", F.transform("jobs", empty_if_null)))
+        .select("workspace_id", "problem", "key", "header", "added_columns")
     )
 
 
@@ -97,7 +98,9 @@ def _aligned_records(split: DataFrame, layouts: DataFrame, dataset: str, key: Co
         split.where(F.col("dataset") == dataset)
         .join(layouts.select("workspace_id", "key", F.col("header").alias("merged_header")), "workspace_id")
         .withColumn("own_names", _tidy_names("header"))
-        .withColumn("places", F.transform("merged_header", lambda name: F.array_position("own_names", name).cast("int")))
+        .withColumn(
+            "places", F.transform("merged_header", lambda name: F.array_position("own_names", name).cast("int"))
+        )
     )
     return explode_records(placed).select(
         "workspace_id",

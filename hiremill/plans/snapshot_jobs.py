@@ -53,7 +53,9 @@ def enrich_newest_jobs(jobs: DataFrame, companies: DataFrame, root: str, stamp:
     """Join the newest jobs to the newest companies by name, save all columns and return them."""
     newest_jobs = newest_snapshot(jobs).withColumn("is_remote", is_remote("location"))
     # A company's own row id and date must not overwrite the job's, as shared columns otherwise do.
-    directory = newest_snapshot(companies).withColumnsRenamed({"row_id": "company_row_id", "snapshot_date": "companies_date"})
+    directory = newest_snapshot(companies).withColumnsRenamed(
+        {"row_id": "company_row_id", "snapshot_date": "companies_date"}
+    )
     enriched = enrich_by_name(newest_jobs, directory)
     log.info("the join added the columns %s", [name for name in enriched.columns if name not in newest_jobs.columns])
     return StampedDataset(jobs.sparkSession, f"{root}/enriched_jobs").save(enriched, stamp)

@@ -9,6 +9,11 @@ from hiremill.sources.feeds import scan_companies
 from hiremill.sources.tables import read_documents, read_table
 
 
+def _runs_tasks_and_companies(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    companies = scan_companies(read_documents(spark, data_dir, "company_feeds"), fields=())
+    return read_table(spark, data_dir, "crawl_runs"), read_table(spark, data_dir, "crawl_tasks"), companies
+
+
 def resolve_fetch_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
     """One result for each request under the crawler's retry rule."""
     return resolve_requests(read_table(spark, data_dir, "fetch_attempts"))
@@ -21,9 +26,7 @@ def derive_company_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def crawl_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each run's companies available, processed, succeeded and failed, and its success rate."""
-    companies = scan_companies(read_documents(spark, data_dir, "company_feeds"), fields=())
-    runs, tasks = read_table(spark, data_dir, "crawl_runs"), read_table(spark, data_dir, "crawl_tasks")
-    return crawls.run_summary(runs, tasks, companies)
+    return crawls.run_summary(*_runs_tasks_and_companies(spark, data_dir))
 
 
 def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,11 +34,14 @@ def crawl_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     return crawls.run_progress(read_table(spark, data_dir, "crawl_tasks"))
 
 
+def crawl_time_left(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many companies each run still has ahead of it, and how long they would take at its pace."""
+    return crawls.time_left(*_runs_tasks_and_companies(spark, data_dir))
+
+
 def pending_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The companies of each feed that no run has finished: the work for a restart."""
-    companies = scan_companies(read_documents(spark, data_dir, "company_feeds"), fields=())
-    runs, tasks = read_table(spark, data_dir, "crawl_runs"), read_table(spark, data_dir, "crawl_tasks")
-    return unfinished_companies(companies, runs, tasks)
+    return unfinished_companies(*_runs_tasks_and_companies(spark, data_dir))
 
 
 def log_digest(spark: SparkSession, data_dir: str) -> DataFrame:

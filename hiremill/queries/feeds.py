@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from hiremill.operators.snapshots import newest_snapshot
 from hiremill.operators.worklist import build_worklist, slice_directory
 from hiremill.reports.quality import schema_drift
-from hiremill.sources.feeds import ALL_FIELDS, flatten_records, scan_companies
+from hiremill.sources.feeds import ALL_FIELDS, flatten_records, scan_companies, scan_feeds, unusable_feeds
 from hiremill.sources.tables import read_documents, read_table
 
 # A preview of the directory, a range from its middle and all after the preview: (start, maximum).
@@ -17,6 +17,11 @@ def company_feed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_companies(read_documents(spark, data_dir, "company_feeds")).select("feed_id", "ord", *ALL_FIELDS)
 
 
+def unusable_company_feeds(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The downloads that hold no company, and what is wrong with each."""
+    return unusable_feeds(scan_feeds(read_documents(spark, data_dir, "company_feeds"), fields=()))
+
+
 def company_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each feed's companies in crawl order, with the URL of their listing page."""
     return build_worklist(scan_companies(read_documents(spark, data_dir, "company_feeds"), ["name", "description"]))

@@ -8,7 +8,7 @@ from hiremill.plans.append import append_job_files
 from hiremill.plans.merge import ROW_KEY, merge_files
 from hiremill.plans.output import Output
 from hiremill.sinks.stamped import make_stamp
-from hiremill.sources.csv_files import infer_column_types, profile_files, read_job_records
+from hiremill.sources.csv_files import infer_column_types, profile_files, read_job_records, read_typed_records
 from hiremill.sources.result_files import dataset_files, latest_files
 from hiremill.sources.tables import read_documents, read_table
 from hiremill.storage import scratch_folder
@@ -29,6 +29,11 @@ def job_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_job_records(dataset_files(read_documents(spark, data_dir, "result_files"), ["jobs"]))
 
 
+def company_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The records of all company CSV files as one table, whose columns and types come from the files."""
+    return read_typed_records(dataset_files(read_documents(spark, data_dir, "result_files"), ["companies"]))
+
+
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
     """The type that fits each column over all saved files of a dataset."""
     return infer_column_types(dataset_files(read_documents(spark, data_dir, "result_files")))
@@ -37,9 +42,9 @@ def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
 def append_daily_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each workspace's jobs of a day after its company files have been appended to them."""
     files = read_documents(spark, data_dir, "result_files")
-    return append_job_files(files, scratch_folder(spark, "append"), make_stamp()).select(
-        "workspace_id", "day_stamp", "seq", "file_id", "company", "job_name", "link_url", "job_id", "salary_min", "is_remote"
-    )
+    appended = append_job_files(files, scratch_folder(spark, "append"), make_stamp())
+    shown = ["company", "job_name", "link_url", "job_id", "salary_min", "is_remote"]
+    return appended.select("workspace_id", "day_stamp", "seq", "file_id", *shown)
 
 
 def merge_jobs_with_companies(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,5 +53,13 @@ def merge_jobs_with_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     output = Output(spark, scratch_folder(spark, "merge"))
     merged = merge_files(read_documents(spark, data_dir, "result_files"), output, make_stamp())
     return merged.rows.select(
-        *ROW_KEY, *(cell_under("header", "cells", name).alias(name) for name in shown), F.size("header").alias("n_columns")
+        *ROW_KEY, *(
+            cell_under("header", "cells", name).alias(name) for name in shown
+        ), F.size("header").alias("n_columns")
     )
+
+
+def file_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each workspace, why its files could not be merged, or what the merge matched and added."""
+    output = Output(spark, scratch_folder(spark, "merge"))
+    return merge_files(read_documents(spark, data_dir, "result_files"), output, make_stamp()).report

@@ -3,7 +3,8 @@ WITH split AS (
     SELECT snapshot_date, link_url, company, count(*) OVER (PARTITION BY snapshot_date) AS n_total, list_filter(
         list_transform(
             string_split(location, ' / '),
-            lambda p: if(contains(p, 'Remote'), 'Remote', regexp_replace(p, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
+            lambda p: if(contains(p, 'Remote'), 'Remote',
+                         regexp_replace(p, '^[\t-\r\x85\pZ]+|[\t-\r\x85\pZ]+$', '', 'g'))
         ),
         lambda p: p != ''
     ) AS places

@@ -83,7 +83,13 @@ def latency_percentiles(attempts: DataFrame) -> DataFrame:
     page_kind = F.when(is_listing_url("url"), "listing").otherwise("detail")
     return (
         attempts.where("elapsed_ms IS NOT NULL")
-        .select("request_id", "attempt", utc_day("started_at").alias("fetch_day"), page_kind.alias("page_kind"), "elapsed_ms")
+        .select(
+            "request_id",
+            "attempt",
+            utc_day("started_at").alias("fetch_day"),
+            page_kind.alias("page_kind"),
+            "elapsed_ms",
+        )
         .distinct()
         .groupBy("fetch_day", "page_kind")
         .agg(
@@ -91,5 +97,7 @@ def latency_percentiles(attempts: DataFrame) -> DataFrame:
             F.percentile_approx("elapsed_ms", [0.5, 0.95, 0.99], QUANTILE_ACCURACY).alias("ms"),
             F.max("elapsed_ms").alias("max_ms"),
         )
-        .selectExpr("fetch_day", "page_kind", "n_attempts", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms", "max_ms")
+        .selectExpr(
+            "fetch_day", "page_kind", "n_attempts", "ms[0] AS p50_ms", "ms[1] AS p95_ms", "ms[2] AS p99_ms", "max_ms"
+        )
     )

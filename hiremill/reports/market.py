@@ -44,7 +44,9 @@ def pay_quartiles(postings: DataFrame) -> DataFrame:
             F.avg("pay_k").alias("mean_k"),
             F.percentile("pay_k", [0.25, 0.5, 0.75]).alias("quartiles"),
         )
-        .selectExpr("* EXCEPT (quartiles)", "quartiles[0] AS p25_k", "quartiles[1] AS median_k", "quartiles[2] AS p75_k")
+        .selectExpr(
+            "* EXCEPT (quartiles)", "quartiles[0] AS p25_k", "quartiles[1] AS median_k", "quartiles[2] AS p75_k"
+        )
     )
 
 
@@ -144,11 +146,11 @@ def frequent_titles(jobs: DataFrame, min_share: float = 0.005, tolerance: float
     The sketch is off by at most 3.5 records in as many as it tracks titles, which is less than half
     the ``tolerance``. So every frequent title is returned, and none below ``min_share - tolerance``.
     """
-    cut_off = min_share - tolerance / 2
-    most_possible, tracked = int(1 / (min_share - tolerance)), int(10 / tolerance)
+    # Room for as many titles as can be frequent at once, and for the missing title.
+    listed, tracked = int(1 / (min_share - tolerance)) + 1, int(10 / tolerance)
     return (
-        jobs.select(F.explode(F.array_compact(F.array(normal_title("job_name")))).alias("title"))
-        .selectExpr(f"approx_top_k(title, {most_possible}, {tracked}) AS top", "count(*) AS n_total")
+        jobs.select(normal_title("job_name").alias("title"))
+        .selectExpr(f"approx_top_k(title, {listed}, {tracked}) AS top", "count(title) AS n_total")
         .select(F.inline("top").alias("title", "n_estimate"), "n_total")
-        .where(F.col("n_estimate") >= F.col("n_total") * cut_off)
+        .where(F.isnotnull("title") & (F.col("n_estimate") >= F.col("n_total") * (min_share - tolerance / 2)))
     )

@@ -19,6 +19,8 @@ from hiremill.execution import materialize
 from hiremill.sinks import files
 
 FOLDERS = ["snapshot_date", "bucket"]
+BUCKETS_SETTING = "spark.hiremill.buckets"
+CORES_PER_BUCKET = 4
 
 
 @dataclass
@@ -43,9 +45,10 @@ class BucketedJson:
 
     @cached_property
     def buckets(self) -> int:
-        """As many as the cluster had cores when the dataset was first written."""
+        """Fixed when the dataset is first written: by ``BUCKETS_SETTING``, or else by the cluster's size."""
         if not storage.exists(self.spark, self._layout_path):
-            layout = {"buckets": self.spark.sparkContext.defaultParallelism}
+            default = max(self.spark.sparkContext.defaultParallelism // CORES_PER_BUCKET, 1)
+            layout = {"buckets": int(self.spark.conf.get(BUCKETS_SETTING, str(default)))}
             storage.create_text(self.spark, self._layout_path, json.dumps(layout))
         return json.loads(storage.read_text(self.spark, self._layout_path))["buckets"]
 
@@ -82,13 +85,13 @@ class BucketedJson:
         address = [*FOLDERS, self.owner, self.order]
         return (
             rows.join(newest.select("_update"), self._is_update(), "left_semi")
-            .repartition(self.buckets, *FOLDERS)
+            .repartition(self.buckets * CORES_PER_BUCKET, *FOLDERS)
             .dropDuplicates(address)
             .sortWithinPartitions(*address)
         )
 
     def write_folders(self, content: DataFrame) -> None:
-        plain = [column for column in files.empty_frame(self.spark, self.schema).columns if column != self.nested]
+        plain = [column for column in files.as_struct(self.schema).names if column != self.nested]
         line = F.to_json(F.struct(*plain), files.JSON_OPTIONS)
         if self.nested:
             line = F.concat(F.lit(f'{{"{self.nested}":'), self.nested, F.lit(","), F.substr(line, F.lit(2)))

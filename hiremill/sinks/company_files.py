@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from hiremill.execution import materialize, together
 from hiremill.functions.dates import utc_day
 from hiremill.functions.json_leaves import leaves
+from hiremill.operators.open_columns import choose_columns, widen
 from hiremill.schemas import JOB_SCHEMA
 from hiremill.sinks import files
 from hiremill.sinks.bucketed import FOLDERS, BucketedJson
-from hiremill.sinks.open_columns import choose_columns, widen
 from hiremill.sources.feeds import with_company_fields
 
 

@@ -18,10 +18,14 @@ SCHEMA = f"""
     page_id bigint, fetched_at timestamp, pos int, {JOB_SCHEMA}, status string, snapshot_date date"""
 
 
-def write_export(jobs: DataFrame, path: str, append: bool = False) -> None:
+def _write_csv(jobs: DataFrame, path: str, append: bool) -> None:
+    files.write_csv(files.partitioned(export_form(jobs, "snapshot_date"), ["snapshot_date"], append), path)
+
+
+def write_export(jobs: DataFrame, path: str) -> None:
     """Write typed jobs as 17-column CSV, one folder per ``snapshot_date``. Other dates are left alone."""
     if not jobs.isEmpty():
-        files.write_csv(files.partitioned(export_form(jobs, "snapshot_date"), ["snapshot_date"], append), path)
+        _write_csv(jobs, path, append=False)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -71,11 +75,9 @@ class DailyJobs:
         self._write(jobs.where(~on_damaged_day), append=True)
 
     def _conform(self, jobs: DataFrame) -> DataFrame:
-        template = files.empty_frame(self.spark, SCHEMA)
-        dated = jobs.withColumn("snapshot_date", utc_day("fetched_at"))
-        return template.unionByName(dated, allowMissingColumns=True).select(template.columns)
+        return jobs.withColumn("snapshot_date", utc_day("fetched_at")).to(files.as_struct(SCHEMA))
 
     def _write(self, jobs: DataFrame, append: bool) -> None:
         if not jobs.isEmpty():
             files.write_json(files.partitioned(jobs, ["snapshot_date"], append), self.json_path)
-            write_export(jobs, self.csv_path, append)
+            _write_csv(jobs, self.csv_path, append)

@@ -2,9 +2,8 @@
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremill import storage
@@ -17,15 +16,13 @@ CSV_RECORDS_PER_FILE = 250_000
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: StructType | str) -> DataFrame:
-    """A few status rows as a DataFrame. Going through Arrow makes a local relation, which needs no tasks."""
-    schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], to_arrow_schema(schema))
-    return spark.createDataFrame(table, schema)
+def as_struct(schema: StructType | str) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    return small_frame(spark, [], schema)
+    """No rows, in a form that the optimiser removes from any plan that uses it."""
+    return spark.range(0).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)
 
 
 def partitioned(rows: DataFrame, folders: Sequence[str], append: bool = False) -> DataFrameWriter:

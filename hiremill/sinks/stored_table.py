@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType
 from hiremill import storage
 from hiremill.execution import materialize
 from hiremill.operators.keyed import join_skewed, latest
-from hiremill.sinks.files import empty_frame
+from hiremill.sinks.files import as_struct, empty_frame
 
 # How many folders of changes a keyed table collects before they are folded into one.
 MAX_CHANGE_FOLDERS = 16
@@ -82,9 +82,10 @@ class StoredTable:
         """The newest manifest. The folder is only listed when this object may have fallen behind."""
         known = self._manifest["version"]
         if known == 0 or storage.exists(self.spark, self._manifest_path(known + 1)):
-            names = [name for name in storage.list_names(self.spark, f"{self.root}/manifests") if name.endswith(".json")]
+            folder = f"{self.root}/manifests"
+            names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]
             if names:
-                self._manifest = json.loads(storage.read_text(self.spark, f"{self.root}/manifests/{names[-1]}"))
+                self._manifest = json.loads(storage.read_text(self.spark, f"{folder}/{names[-1]}"))
         return self._manifest
 
 
@@ -93,8 +94,8 @@ class KeyedTable:
 
     def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str):
         self.keys = list(keys)
+        self.schema = as_struct(schema).toNullable()
         self._stored = StoredTable(spark, root)
-        self._empty = empty_frame(spark, schema)
 
     def exists(self) -> bool:
         return self._stored.exists()
@@ -106,14 +107,14 @@ class KeyedTable:
     def read(self, matching: DataFrame | None = None) -> DataFrame:
         """The current rows, or only those that agree with some row of ``matching`` in its key columns."""
         if not self.exists():
-            return self._empty
+            return empty_frame(self._stored.spark, self.schema)
         rows = self._stored.read()
         if matching is not None:
             shared = [key for key in self.keys if key in matching.columns]
             rows = join_skewed(rows, matching.select(*shared).distinct(), shared, "left_semi")
         if self._stored.folder_count > 1:
             rows = latest(rows, self.keys, ["_version"])
-        return rows.where("NOT _deleted").select(self._empty.columns)
+        return rows.where("NOT _deleted").select(self.schema.names)
 
     def upsert(self, rows: DataFrame, progress: dict | None = None, deleted: Column | None = None) -> None:
         """Insert or overwrite ``rows``, at most one per key. Those marked by ``deleted`` remove their key."""
@@ -131,7 +132,7 @@ class KeyedTable:
 
     def _as_change(self, rows: DataFrame, deleted: Column | None) -> DataFrame:
         return rows.select(
-            *(F.col(field.name).cast(field.dataType) for field in self._empty.schema),
+            *(F.col(field.name).cast(field.dataType) for field in self.schema),
             F.lit(self._stored.version + 1).cast("bigint").alias("_version"),
             (F.lit(False) if deleted is None else deleted).alias("_deleted"),
         )

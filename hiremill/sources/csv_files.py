@@ -3,8 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremill.execution import materialize
 from hiremill.functions import csv_text
-from hiremill.functions.text import matches_fully
+from hiremill.functions.text import column_named, matches_fully
+from hiremill.operators.open_columns import choose_columns, widen
 from hiremill.schemas import JOB_FIELDS
 
 _UNSIGNED_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
@@ -83,12 +85,28 @@ def read_job_records(job_files: DataFrame) -> DataFrame:
         return F.when(matches_fully(cell, pattern), cell.try_cast(kind))
 
     records = explode_records(split_files(decode_files(job_files)))
-    return records.select("file_id", "record_no", *(field(header, kind).alias(name) for name, header, kind in JOB_FIELDS))
+    return records.select(
+        "file_id", "record_no", *(field(header, kind).alias(name) for name, header, kind in JOB_FIELDS)
+    )
+
+
+def read_typed_records(files: DataFrame) -> DataFrame:
+    """The records of one dataset's files under their own header names, typed by ``infer_column_types``."""
+    split = materialize(split_files(decode_files(files)))
+    kept = ["file_id", "record_no"]
+    names = choose_columns(split, kept)
+    inferred = _column_types(split).where(F.col("column_name").isin(names))
+    types = dict(inferred.select("column_name", "inferred_type").take(len(names)))
+    texts = widen(explode_records(split), kept, names)
+    return texts.withColumns({name: column_named(name).cast(types[name]) for name in names})
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:
     """For each ``dataset`` and header name, the narrowest type that fits the cells of all its files."""
-    split = split_files(decode_files(files))
+    return _column_types(split_files(decode_files(files)))
+
+
+def _column_types(split: DataFrame) -> DataFrame:
     # A null record ahead of the data stands for the file itself, so that a file without data counts.
     records = split.select("dataset", "header", F.explode(F.array_prepend("records", None)).alias("record"))
     is_file = F.col("record").isNull()

@@ -64,7 +64,9 @@ def refetch_queue(attempts: DataFrame, root: str) -> StreamJob:
         # Should a request's tries name several URLs, it counts only for that of the deciding try.
         requests.upsert(changed, deleted=F.expr("url != decided_url OR outcome = 'incomplete'"))
         urls = changed.select("url").distinct()
-        entries = urls.join(lost_urls(requests.read(matching=urls)), "url", "left")
+        # Starting from the stored table runs this in the caller's session, which unlike that of a
+        # stateful stream has adaptive execution to split a much-requested URL.
+        entries = lost_urls(requests.read(matching=urls)).join(urls, "url", "right")
         queue.upsert(entries, deleted=F.isnull("request_id"))
 
     decisions = (

@@ -9,14 +9,13 @@ from hiremill.board import DEFAULT_BOARD, JobBoard
 from hiremill.execution import materialize, spread, together
 from hiremill.functions.detail_page import job_id
 from hiremill.operators.jobs import assemble_jobs, has_html
+from hiremill.operators.keyed import IdFilter
 from hiremill.operators.links import job_links
 from hiremill.operators.ordering import with_previous
 from hiremill.plans.output import Output
 from hiremill.sinks.stored_table import KeyedTable
 from hiremill.streaming.job import StreamJob, spread_stream
 
-# Up to this many runs are named in the filter that is pushed into the scan of the detail pages.
-MAX_PUSHED_RUNS = 1_000
 # How long after its listing a detail page may have been captured and still belong to it.
 MAX_PAGE_DELAY_SECONDS = 300
 
@@ -25,7 +24,10 @@ _CAPTURE_SCHEMA = "run_id bigint, link_url string, page_id bigint, fetched_at ti
 
 
 def ingest_jobs(
-    listing_pages: DataFrame, read_detail_pages: Callable[[], DataFrame], output: Output, board: JobBoard = DEFAULT_BOARD
+    listing_pages: DataFrame, read_detail_pages: Callable[
+        [],
+        DataFrame,
+    ], output: Output, board: JobBoard = DEFAULT_BOARD
 ) -> StreamJob:
     """Add each arriving listing's jobs to the day's jobs and replace its company's own output.
 
@@ -36,7 +38,8 @@ def ingest_jobs(
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_saved_batch
-        detail_pages = spread(_of_same_runs(read_detail_pages(), batch), "page_id")
+        of_same_runs = IdFilter(batch.select("run_id"))
+        detail_pages = of_same_runs(read_detail_pages())
         jobs = materialize(assemble_jobs(spread(batch, "page_id"), detail_pages, board))
         # Only a batch that does not directly follow a completed one can be the replay of a stopped one.
         may_be_replay, last_saved_batch = last_saved_batch != batch_id - 1, None
@@ -50,14 +53,6 @@ def ingest_jobs(
     return StreamJob(listing_pages.writeStream.foreachBatch(apply), f"{output.root}/job_stream", output.jobs.read)
 
 
-def _of_same_runs(detail_pages: DataFrame, listings: DataFrame) -> DataFrame:
-    """Spare the scan the pages of unrelated runs. This only saves work; the join picks the right pages."""
-    run_ids = [row.run_id for row in listings.select("run_id").distinct().take(MAX_PUSHED_RUNS + 1)]
-    if len(run_ids) <= MAX_PUSHED_RUNS:
-        return detail_pages.where(F.col("run_id").isin(run_ids))
-    return detail_pages.where(F.col("run_id").between(*listings.select(F.min("run_id"), F.max("run_id")).first()))
-
-
 def posting_alerts(listing_pages: DataFrame, root: str, board: JobBoard = DEFAULT_BOARD) -> StreamJob:
     """One alert for each company and link, when it is first seen. Spark's state remembers the pairs."""
     spark, path = listing_pages.sparkSession, f"{root}/alerts"
@@ -67,7 +62,9 @@ def posting_alerts(listing_pages: DataFrame, root: str, board: JobBoard = DEFAUL
     return StreamJob(writer, root, lambda: spark.read.schema(alerts.schema).parquet(path))
 
 
-def paired_links(listing_pages: DataFrame, detail_pages: DataFrame, root: str, board: JobBoard = DEFAULT_BOARD) -> StreamJob:
+def paired_links(
+    listing_pages: DataFrame, detail_pages: DataFrame, root: str, board: JobBoard = DEFAULT_BOARD
+) -> StreamJob:
     """Every job link with the first usable page captured for it in time, or with nulls so far.
 
     An outer join of two streams would need a watermark and so would drop late rows. Instead both

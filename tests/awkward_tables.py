@@ -14,7 +14,21 @@ SLUGS = ["acme", "acme", "acme", "ACME", "blue-SKY", "a.c+", "éclair", "nova/",
 NAMES = ["Acme", "Acme", "ACME", "Blue Sky", "Blue-sky", "Éclair", "Nova", "Novas", "Orbit", "Orbot", "—", "", None]
 LABELS = ["Acme", "Acme", "Acme", "Blue-sky", "A.c+", "Éclair", "Nova", "Nov", "Orb1t", "Acmee", "未知公司", "", " pad "]
 TITLES = ["Data Engineer", "data  engineer", "\xa0Data\tEngineer ", "3D Artist", "Ingénieur", "工程师", "　", "", None]
-TEXTS = ['say "hi"', "a,b", " edge ", "two\nlines", "cr\r\nlf", "lone\rcr", "back\\slash\\", "#hash", "🚀", "NA", '"', "", None]
+TEXTS = [
+    'say "hi"',
+    "a,b",
+    " edge ",
+    "two\nlines",
+    "cr\r\nlf",
+    "lone\rcr",
+    "back\\slash\\",
+    "#hash",
+    "🚀",
+    "NA",
+    '"',
+    "",
+    None,
+]
 SALARIES = [
     *["$120K", "$120K - $160K", "$140K", "$0K", "$12345K", "$120K – $160K", "₹2.1M - ₹3.0M INR", "$70 - $55 / hr."],
     *["$6,000 / monthly", "$1,23", "€5K - $6K", "£.90", "Neg. - D.O.E.", "1-2-.", "-", "$120K\n", "$90K CAD / hourly"],
@@ -22,24 +36,59 @@ SALARIES = [
 ]
 EXPERIENCE = ["Any (new grads ok)", "Any (new grads ok) ", "3-5 years", "007", "9" * 12, "8+", "Senior", " ", "", None]
 LOCATIONS = ["Remote", "Oslo / Remote (EU) / Remote", "remote", " Oslo\xa0/ Rome / ", "Oslo / Oslo", " / ", "", None]
-WEBSITES = ["https://www.a.example/x", "HTTP://A.example", "www.b.example", "https://parked.example/z", "acme", "http://", None]
+WEBSITES = [
+    "https://www.a.example/x",
+    "HTTP://A.example",
+    "www.b.example",
+    "https://parked.example/z",
+    "acme",
+    "http://",
+    None,
+]
 TAGS = ["AI", " ai ", "B2B", "Cloud", "Drones", "Énergie", "", None]
 DAYS = [date(2025, 3, 3) + timedelta(days) for days in (0, 1, 7, 14, 29, 35, 70)]
-STATUSES = [(200, None)] * 3 + [(504, None), (None, "timeout"), (200, "timeout"), (404, None), (504, "other"), (None, None)]
+STATUSES = [(200, None)] * 3 + [
+    (504, None),
+    (None, "timeout"),
+    (200, "timeout"),
+    (404, None),
+    (504, "other"),
+    (None, None),
+]
 LINES = ["找到 3 个职位", "保存 ok", "完成", "ERROR 12  at\t7", "error 9 at 88 ", "Exception " + "🚀" * 200, "错误", "plain", ""]
 
 FEED_VALUES = ["7", "-0", "1.50", "1e3", "12.0", "9" * 19, '"7"', '"true"', "true", "null", '"{\\"a\\": 1}"', '"[1]"']
 FEED_VALUES += ['"it\'s \\"q\\" \\\\"', '" \\u00e9\\n🚀"', '["x", 1, null, ["y"], {"k": "\\u4e2d"}]', "[]", "{}", '""']
 NON_OBJECTS = ["7", "null", '"{\\"slug\\": \\"text\\"}"', '[{"slug": "nested"}]']
 BAD_FEEDS = [None, "", "<html>", "[]", "[1]", '{"a": [], "b": [{"slug": "x"}]}', '[{"slug": "x"}] x', '[{"slug": "x"}']
-BAD_FEEDS += ['{"a": [{"slug": "x"}], "b": ', "[{'slug': 'x'}]", '[{"id": 01}]', "[{1: 2}]", '{"a": {"b": [{}]}}', '"[{}]"']
+BAD_FEEDS += [
+    '{"a": [{"slug": "x"}], "b": ',
+    "[{'slug': 'x'}]",
+    '[{"id": 01}]',
+    "[{1: 2}]",
+    '{"a": {"b": [{}]}}',
+    '"[{}]"',
+]
 
 LISTING_PIECES = [
     *['<div class="job">', "<DIV CLASS='row job'>", '<div class="Job">', "<div>", "</div>", "</div>", "<p>", "</span>"],
-    *['<h4 class="job-title">R&amp;D&nbsp;</h4>', '<h4 class="big job-title"> </h4>', "<h4>Near <b>by</b></h4>", "<h4>"],
+    *[
+        '<h4 class="job-title">R&amp;D&nbsp;</h4>',
+        '<h4 class="big job-title"> </h4>',
+        "<h4>Near <b>by</b></h4>",
+        "<h4>",
+    ],
     *['<a href="/companies/{slug}/jobs/{posting}">', '<a href="{site}/companies/{slug}/jobs/{posting}">\n</a>'] * 2,
     *['<A HREF="/COMPANIES/{slug}/JOBS/{posting}"><img src=x></A>', '<a href="/companies/{slug}/jobs/x/">no</a>'],
-    *['<a href="/companies/other/jobs/x-y">no</a>', "<a name=top></a>", "<a href></a>", "</a>", "</a>", "Apply", "<br>"],
+    *[
+        '<a href="/companies/other/jobs/x-y">no</a>',
+        "<a name=top></a>",
+        "<a href></a>",
+        "</a>",
+        "</a>",
+        "Apply",
+        "<br>",
+    ],
     *['<!-- <a href="/companies/{slug}/jobs/hidden">x</a> -->', "<script>'<h4>code</h4>'</script>", "</br>"],
 ]
 POSTINGS = ["a", "a", "b1-3d-artist", "c-", "d--", "e-ÉTÉ-o'neil?x=1"]
@@ -95,13 +144,17 @@ def _feeds(random: Random) -> list[dict]:
 
     bodies = [body() for _ in range(12)] + BAD_FEEDS
     keys = [{"feed_id": number, "body": text} for number, text in enumerate(bodies, 1)]
-    return _rows(random, keys, workspace_id=[1, 1, 2, 3], fetched_at=[at(0), at(1e-6), at(43_199.5), at(43_200), at(3e5)])
+    return _rows(
+        random, keys, workspace_id=[1, 1, 2, 3], fetched_at=[at(0), at(1e-6), at(43_199.5), at(43_200), at(3e5)]
+    )
 
 
 def _runs(random: Random) -> list[dict]:
     keys = [{"run_id": number, "feed_id": feed} for number, feed in enumerate([1, 2, 3, 1, 4, 13, 99, 5], 1)]
     limits = [None, 0, 5, 2**31 - 1]
-    return _rows(random, keys, started_at=[at(0), at(5)], start_index=[0, 0, 1], max_companies=limits, delay_seconds=[1])
+    return _rows(
+        random, keys, started_at=[at(0), at(5)], start_index=[0, 0, 1], max_companies=limits, delay_seconds=[1]
+    )
 
 
 def _tasks(random: Random) -> list[dict]:
@@ -127,10 +180,14 @@ def _lines(random: Random) -> list[dict]:
 
 def _attempts(random: Random) -> list[dict]:
     tries = [(request, attempt) for request in range(150) for attempt in random.sample(range(5), random.randint(1, 4))]
-    keys = [dict(zip(("request_id", "attempt", "http_status", "error"), (*key, *random.choice(STATUSES)))) for key in tries]
+    keys = [
+        dict(zip(("request_id", "attempt", "http_status", "error"), (*key, *random.choice(STATUSES)))) for key in tries
+    ]
     urls = [f"{SITE}/companies/{slug}/jobs{rest}" for slug in SLUGS for rest in ("", "/a?b")] + [SITE, "/companies/x?y"]
     times = [at(seconds) for seconds in (0, 5, 7, 10.5, 599.999999, 600, 43_200)]
-    return _with_copies(random, _rows(random, keys, run_id=[1, 1, 2, 3], url=urls, started_at=times, elapsed_ms=[None, *range(9)]))
+    return _with_copies(
+        random, _rows(random, keys, run_id=[1, 1, 2, 3], url=urls, started_at=times, elapsed_ms=[None, *range(9)])
+    )
 
 
 def _listing_pages(random: Random) -> list[dict]:
@@ -138,7 +195,11 @@ def _listing_pages(random: Random) -> list[dict]:
         slug = random.choice(SLUGS).partition("/")[0]
         pieces = random.choices(LISTING_PIECES, k=random.randint(0, 30))
         html = "".join(piece.format(site=SITE, slug=slug, posting=random.choice(POSTINGS)) for piece in pieces)
-        return {"page_id": number, "url": f"{SITE}/companies/{slug}/jobs", "html": random.choice([html] * 8 + ["", None])}
+        return {
+            "page_id": number,
+            "url": f"{SITE}/companies/{slug}/jobs",
+            "html": random.choice([html] * 8 + ["", None]),
+        }
 
     times = [at(0), at(0), at(1e-6), at(100), at(43_200)]
     return _rows(random, [page(number) for number in range(1, 121)], run_id=[1, 1, 2, 3, 4, 5, 8], fetched_at=times)
@@ -228,7 +289,9 @@ def _json_content(random: Random) -> bytes:
     values = [*TEXTS, True, False, 1.5, "true", {"company": "x"}]
     records = [{key: random.choice(values) for key in JOB_HEADERS if random.random() < 0.8} for _ in range(3)]
     whole = json.dumps([*records, "{}", None, {}], ensure_ascii=False).encode()
-    return random.choice([whole] * 5 + [whole[:-1], whole + b"]", b"[]", b'{"jobs": [{}]}', b'[{"company": "\xe9"}]', b""])
+    return random.choice(
+        [whole] * 5 + [whole[:-1], whole + b"]", b"[]", b'{"jobs": [{}]}', b'[{"company": "\xe9"}]', b""]
+    )
 
 
 def _files(random: Random) -> list[dict]:
@@ -241,7 +304,9 @@ def _files(random: Random) -> list[dict]:
         return _csv_content(random, [*names, "id", "slug", "location", "team_size", "isHiring", "api", "tags", "slug"])
 
     makers = {
-        **dict.fromkeys(["result/all_jobs_20250101.csv", "result/all_jobs_20250102.csv", "all_jobs_20250101.csv"], jobs),
+        **dict.fromkeys(
+            ["result/all_jobs_20250101.csv", "result/all_jobs_20250102.csv", "all_jobs_20250101.csv"], jobs
+        ),
         **dict.fromkeys(["result/all_jobs_20250101_backup.csv", "all_jobs_company_info_20250101_120000.csv"], jobs),
         **dict.fromkeys(["result/all_hiring_companies_20250101.csv", "all_hiring_companies_20250109.csv"], companies),
         **dict.fromkeys(["all_jobs_company_info_20250102_120000.csv", "all_jobs_20250101.csv\n"], lambda: b"\r\n"),
@@ -252,7 +317,9 @@ def _files(random: Random) -> list[dict]:
         ),
     }
     files = [(workspace, path) for workspace in range(1, 15) for path in makers if random.random() < 0.7]
-    keys = [{"file_id": n, "workspace_id": w, "path": path, "content": makers[path]()} for n, (w, path) in enumerate(files)]
+    keys = [
+        {"file_id": n, "workspace_id": w, "path": path, "content": makers[path]()} for n, (w, path) in enumerate(files)
+    ]
     keys.append({"file_id": -1, "workspace_id": 99, "path": "notes.csv", "content": b""})
     return _rows(random, keys, modified_at=[at(0), at(0), at(1e-6)])
 

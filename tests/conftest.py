@@ -4,6 +4,7 @@ from pathlib import Path
 import pytest
 
 from hiremill import build_session
+from hiremill.plans.output import Output
 from tests.awkward_tables import awkward_tables
 from tests.support import STRAINED_SETTINGS, make_frame, session_settings, write_tables
 
@@ -14,6 +15,8 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        "spark.hiremill.buckets": "3",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
     }
@@ -35,6 +38,11 @@ def table(spark):
     return lambda name, *rows: make_frame(spark, name, rows)
 
 
+@pytest.fixture
+def output(spark, tmp_path) -> Output:
+    return Output(spark, str(tmp_path / "output"))
+
+
 @pytest.fixture(scope="session")
 def data_root() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])

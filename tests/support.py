@@ -1,10 +1,14 @@
 """Building input tables and comparing results."""
 
+import csv
+import json
 import math
 from collections.abc import Iterable, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
+from functools import cache
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
@@ -55,6 +59,30 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]):
             spark.conf.set(key, value)
 
 
+@contextmanager
+def failing(owner: type, method: str):
+    """Make a method raise, as if the job had been stopped at that point."""
+    with patch.object(owner, method, side_effect=OSError("stopped for the test")):
+        yield
+
+
+def data_files(folder: str | Path) -> set[Path]:
+    return set(Path(folder).rglob("part-*"))
+
+
+def csv_records(folder: str | Path) -> list[dict]:
+    records = []
+    for path in data_files(folder):
+        with path.open(newline="", encoding="utf-8") as file:
+            records += csv.DictReader(file)
+    return records
+
+
+def json_records(folder: str | Path) -> list[dict]:
+    return [json.loads(line) for path in data_files(folder) for line in path.read_bytes().splitlines()]
+
+
+@cache
 def _arrow_schema(name: str) -> pa.Schema:
     columns = TABLES[name].replace("timestamp", "timestamptz").replace("array<string>", "string[]")
     columns = columns.replace("struct<", "struct(").replace(">", ")").replace(":", "")
@@ -75,10 +103,12 @@ def make_frame(spark: SparkSession, name: str, rows: Iterable[dict]) -> DataFram
 
 
 def write_tables(folder: Path, tables: Mapping[str, Sequence[dict]], part: int = 0) -> str:
-    """Add one file to the folder of each table."""
+    """Add one file to the folder of each table. A running stream never sees it half written."""
     for name, rows in tables.items():
-        (folder / f"{name}.parquet").mkdir(parents=True, exist_ok=True)
-        pq.write_table(arrow_table(name, rows), folder / f"{name}.parquet" / f"part-{part}.parquet")
+        draft = folder / f"{name}.parquet" / "_draft"
+        draft.parent.mkdir(parents=True, exist_ok=True)
+        pq.write_table(arrow_table(name, rows), draft)
+        draft.rename(draft.with_name(f"part-{part}.parquet"))
     return str(folder)
 
 
