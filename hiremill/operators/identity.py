@@ -34,7 +34,7 @@ def company_groups(companies: DataFrame) -> DataFrame:
     rows = companies.select(*RECENCY, "slug", slug_key.alias("slug_key"), identifiers.alias("identifiers")).withColumn(
         "node", F.coalesce(F.get("identifiers", 0), F.concat(F.lit("row:"), "row_id"))
     )
-    components = connected_components(rows.select("node", F.explode("identifiers").alias("other")))
+    components = connected_components(rows.select("node", F.explode_outer("identifiers").alias("other")))
     labelled = materialize(_with_component(rows.drop("identifiers"), components))
 
     groups = labelled.groupBy("component").agg(

@@ -12,7 +12,7 @@ from hiremill.functions.job_fields import experience_text
 from hiremill.functions.text import null_if_empty
 from hiremill.operators import details
 from hiremill.operators.keyed import join_skewed, latest
-from hiremill.operators.links import with_links
+from hiremill.operators.links import job_links, with_links
 from hiremill.operators.records import with_salary_bounds
 from hiremill.schemas import JOB_COLUMNS
 
@@ -72,9 +72,7 @@ def attach_details(links: DataFrame, detail_pages: DataFrame, board: JobBoard =
 
 def assemble_jobs(listing_pages: DataFrame, detail_pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
     """One job record for every link of every listing page, identified by ``page_id`` and ``pos``."""
-    origin = ["run_id", *CAPTURE_ORDER, "company"]
-    exploded = with_links(listing_pages, board).select(*origin, F.posexplode("links").alias("pos", "link"))
-    return attach_details(exploded.select(*origin, "pos", "link.job_name", "link.link_url"), detail_pages, board)
+    return attach_details(job_links(listing_pages, board), detail_pages, board)
 
 
 def visit_companies(

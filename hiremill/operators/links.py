@@ -57,19 +57,20 @@ def _best_title(anchor: Column) -> Column:
     )
 
 
-def _one_row_per_link(pages: DataFrame, links: Column | str, *page_columns: Column | str) -> DataFrame:
-    exploded = pages.select("page_id", F.posexplode(links).alias("pos", "link"), *page_columns)
-    return exploded.select("*", "link.*").drop("link")
+def one_row_per_link(linked_pages: DataFrame) -> DataFrame:
+    """Replace the array ``links`` by each link's fields and its ``pos``, from 0 in document order."""
+    return unnest(linked_pages, "links", "pos", "link").select("*", "link.*").drop("link")
 
 
 def job_cards(pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
-    """One row per complete job card, numbered from 0 in ``pos``."""
-    return _one_row_per_link(_outlined(pages, board), _card_links(board)).drop("title_source")
+    """One row per complete job card."""
+    cards = _outlined(pages, board).select("page_id", _card_links(board).alias("links"))
+    return one_row_per_link(cards).drop("title_source")
 
 
 def job_anchors(pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
     """One row per anchor to the company's own postings; ``title_source`` says where its title is from."""
-    return _one_row_per_link(_outlined(pages, board), _anchor_links(board))
+    return one_row_per_link(_outlined(pages, board).select("page_id", _anchor_links(board).alias("links")))
 
 
 def with_links(pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
@@ -94,5 +95,6 @@ def with_links(pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
 
 def job_links(pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
     """One row per link of ``with_links``, repeats included. Works on a stream as well."""
-    linked = with_links(pages, board)
-    return _one_row_per_link(linked, "links", "run_id", "fetched_at", "method", "slug", "company").drop("title_source")
+    return one_row_per_link(with_links(pages, board)).select(
+        "page_id", "pos", "run_id", "fetched_at", "method", "slug", "company", "job_name", "link_url"
+    )

@@ -16,6 +16,8 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # Checkpoints are released as soon as the DataFrames that use them are gone.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The jobs run many similar plans; the default cache of generated code holds only a hundred classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site of every expression slows down the building of wide plans.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

@@ -9,7 +9,9 @@ from pyspark.sql.types import StructType
 from hiremill import storage
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
-_CSV_VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+# By default the writer trims cells, and the reader garbles one that holds both a quote and a NUL.
+_WRITE_VERBATIM = {"emptyValue": "", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+_READ_VERBATIM = {"multiLine": "true", "charToEscapeQuoteEscaping": '"'}
 # A CSV file with line breaks in its cells cannot be split between readers, so none may grow large.
 CSV_RECORDS_PER_FILE = 250_000
 
@@ -33,7 +35,7 @@ def partitioned(rows: DataFrame, folders: Sequence[str], append: bool = False) -
 
 def write_csv(writer: DataFrameWriter, path: str) -> None:
     """UTF-8 CSV with one header per file. Null and empty text both become an empty cell."""
-    writer.options(**_CSV_DIALECT, **_CSV_VERBATIM, maxRecordsPerFile=CSV_RECORDS_PER_FILE).csv(path)
+    writer.options(**_CSV_DIALECT, **_WRITE_VERBATIM, maxRecordsPerFile=CSV_RECORDS_PER_FILE).csv(path)
 
 
 def write_json(writer: DataFrameWriter, path: str) -> None:
@@ -45,7 +47,7 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     """What ``write_csv`` wrote; no rows if nothing was written yet."""
     if not storage.exists(spark, path):
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).options(**_CSV_DIALECT, multiLine="true").csv(path)
+    return spark.read.schema(schema).options(**_CSV_DIALECT, **_READ_VERBATIM).csv(path)
 
 
 def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:

@@ -127,7 +127,7 @@ class KeyedTable:
         combined = combine(rows)
         if self.exists():
             combined = materialize(combined)
-            combined = combine(self.read(matching=combined).unionByName(combined))
+            combined = combine(combined.unionByName(self.read(matching=combined)))
         self.upsert(combined, progress)
 
     def _as_change(self, rows: DataFrame, deleted: Column | None) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.execution import materialize
+from hiremill.execution import materialize, unnest
 from hiremill.functions import csv_text
 from hiremill.functions.text import column_named, matches_fully
 from hiremill.operators.open_columns import choose_columns, widen
@@ -54,10 +54,8 @@ def record_cells(record: Column | str, header: Column | str = "header") -> Colum
 
 def explode_records(split: DataFrame) -> DataFrame:
     """One row per data record of ``split_files``, with its ``record_no`` from 1 and its ``cells``."""
-    kept = [column for column in split.columns if column != "records"]
-    return split.select(*kept, F.posexplode("records").alias("index", "record")).select(
-        *kept, (F.col("index").cast("bigint") + 1).alias("record_no"), record_cells("record").alias("cells")
-    )
+    parsed = {"record_no": F.col("index").cast("bigint") + 1, "cells": record_cells("record")}
+    return unnest(split, "records", "index", "record").withColumns(parsed).drop("index", "record")
 
 
 def profile_files(files: DataFrame) -> DataFrame:

@@ -81,7 +81,7 @@ def paired_links(
         known = known_links.unionByName(pages.read(matching=arrived.select(*_ADDRESS)), allowMissingColumns=True)
         together(
             spark,
-            lambda: pairs.upsert(_pair(known.unionByName(arrived).distinct())),
+            lambda: pairs.upsert(_pair(arrived.unionByName(known).distinct())),
             lambda: pages.upsert(arrived.where("pos IS NULL")),
         )
 

@@ -6,16 +6,18 @@ import pytest
 from hiremill import build_session
 from hiremill.plans.output import Output
 from tests.awkward_tables import awkward_tables
-from tests.support import STRAINED_SETTINGS, make_frame, session_settings, write_tables
+from tests.support import DATA_SETS, STRAINED_SETTINGS, make_frame, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     scratch = tmp_path_factory.mktemp("spark")
+    derby_home = f"-Dderby.system.home={scratch}"
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.driver.memory": "4g",
-        "spark.driver.extraJavaOptions": f"-Dderby.system.home={scratch}",
+        # Thousands of tiny jobs end sooner without the JVM's optimising compiler.
+        "spark.driver.extraJavaOptions": f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m {derby_home}",
         "spark.hiremill.buckets": "3",
         "spark.sql.warehouse.dir": str(scratch / "warehouse"),
         "spark.ui.showConsoleProgress": "false",
@@ -58,7 +60,7 @@ def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(params=["sample", "awkward", "empty"])
+@pytest.fixture(params=DATA_SETS)
 def data_dir(request, data_dirs) -> str:
     """Each folder of tables in turn. The awkward one is also run in the strained session."""
     if request.param == "awkward":

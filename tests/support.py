@@ -3,7 +3,8 @@
 import csv
 import json
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from datetime import UTC, date, datetime, timedelta
 from functools import cache
@@ -21,6 +22,8 @@ from hiremill.schemas import TABLES
 START = datetime(2025, 9, 1, 12, tzinfo=UTC)
 SITE = "https://jobs.example.com"
 
+DATA_SETS = ["sample", "awkward", "empty"]
+
 # No broadcasts, no merging of small partitions, and a time zone far from UTC.
 STRAINED_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -154,15 +157,25 @@ def _same(one, other) -> bool:
     return one == other
 
 
-def assert_rows(frame: DataFrame, expected: Iterable[dict]) -> None:
-    """The frame holds exactly the expected rows, in any order. Keys that are not its columns are ignored."""
-    found = tuples(frame)
-    wanted = sorted((tuple(row[column] for column in frame.columns) for row in expected), key=_sort_key)
+def assert_rows(result: DataFrame | pa.Table, expected: Iterable[dict]) -> None:
+    """The result holds exactly the expected rows, in any order. Keys that are not its columns are ignored."""
+    table = result if isinstance(result, pa.Table) else result.toArrow()
+    columns = table.column_names
+    found, wanted = (
+        sorted((tuple(row[column] for column in columns) for row in rows), key=_sort_key)
+        for rows in (table.to_pylist(), expected)
+    )
     for found_row, wanted_row in zip(found, wanted):
-        assert all(map(_same, found_row, wanted_row)), f"{frame.columns}\nfound  {found_row}\nwanted {wanted_row}"
+        assert all(map(_same, found_row, wanted_row)), f"{columns}\nfound  {found_row}\nwanted {wanted_row}"
     assert len(found) == len(wanted), f"found {len(found)} rows, wanted {len(wanted)}"
 
 
+def run_all(queries: Mapping[str, Callable], spark: SparkSession, data_dir: str) -> dict[str, Future]:
+    """Run queries side by side, as one alone leaves most cores idle. Each future holds an Arrow table."""
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for name, query in queries.items()}
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running the frame."""
     frame.collect()

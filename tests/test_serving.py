@@ -131,7 +131,8 @@ def test_the_database_itself_may_reject_a_batch(jobs_with_one_long_title, tmp_pa
     connect = partial(sqlite3.connect, str(tmp_path / "serving.db"), timeout=60)
     with closing(connect()) as connection:
         connection.execute("CREATE TABLE jobs (row_id, snapshot_date, job_name CHECK (length(job_name) <= 200))")
-        jobs = jobs_with_one_long_title.select("row_id", "snapshot_date", "job_name")
+        # This database has no date type.
+        jobs = jobs_with_one_long_title.selectExpr("row_id", "string(snapshot_date) AS snapshot_date", "job_name")
         for _ in range(2):
             audit = load_into_database(jobs, BatchDatabase(connect, "jobs", placeholder="?"), str(tmp_path / "audit"))
             assert tuples(audit, "batch_no", "ok", "n_loaded") == [(1, True, 100), (2, False, 0), (3, True, 50)]

@@ -125,6 +125,6 @@ def test_job_ingest_sees_late_detail_pages_and_survives_a_stop(spark, arrivals):
     jobs = make_job().drain()
 
     expected = brute_force.scrape_company_jobs(arrivals.source)
-    assert_rows(jobs.drop("workspace_id", "feed_id", "position", "slug", "sitting"), expected)
+    assert_rows(jobs.drop("workspace_id", "feed_id", "position", "sitting"), expected)
     assert len(csv_records(output.jobs.csv_path)) == len(expected)
     assert_rows(output.company_jobs.read().drop("bucket"), brute_force.refresh_company_files(arrivals.source))
