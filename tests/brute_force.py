@@ -494,3 +494,55 @@ def export_jobs_csv(data_dir):
         if job["parse_failed"] or job["job_id"] == "错误":
             job.update(dict.fromkeys(JOB_COLUMNS[5:]), job_id="错误", apply_url="处理时出错")
         yield {name: value or "" for name, value in job.items()}
+
+
+def _connected(rows: list[dict], identifiers) -> list[list[dict]]:
+    """Groups of rows that chains of shared identifiers join."""
+    holders = defaultdict(list)
+    for row in rows:
+        for identifier in identifiers(row):
+            holders[identifier].append(row)
+    groups, seen = [], set()
+    for first in rows:
+        if first["row_id"] not in seen:
+            seen.add(first["row_id"])
+            groups.append([first])
+            for member in groups[-1]:
+                for other in (row for identifier in identifiers(member) for row in holders.pop(identifier, [])):
+                    if other["row_id"] not in seen:
+                        seen.add(other["row_id"])
+                        groups[-1].append(other)
+    return groups
+
+
+def company_identity_groups(data_dir):
+    def identifiers(row: dict) -> list[tuple]:
+        host = re.sub("^https?://", "", (row["website"] or "").lower()).removeprefix("www.").partition("/")[0]
+        values = {
+            "id": row["id"],
+            "slug": (row["slug"] or "").lower(),
+            "host": "" if host == "parked.example" else host,
+        }
+        return [(kind, value) for kind, value in values.items() if value not in (None, "")]
+
+    for group in _connected(load(data_dir, "company_snapshots"), identifiers):
+        slugs = [
+            row["slug"] for row in sorted(group, key=lambda row: (row["snapshot_date"], row["row_id"])) if row["slug"]
+        ]
+        shared = {
+            "group_row_id": min(row["row_id"] for row in group),
+            "n_rows": len(group),
+            "n_slugs": len({slug.lower() for slug in slugs}),
+            "current_slug": slugs[-1] if slugs else None,
+        }
+        yield from (row | shared for row in group)
+
+
+def posting_lineages(data_dir):
+    def digit_ids(*jobs: dict) -> set[str]:
+        return {job["job_id"] for job in jobs if re.fullmatch("[0-9]+", job["job_id"])}
+
+    for group in _connected(load(data_dir, "job_snapshots"), lambda job: [("link", job["link_url"]), *digit_ids(job)]):
+        links, dates = {job["link_url"] for job in group}, [job["snapshot_date"] for job in group]
+        shared = dict(lineage_url=min(links), n_urls=len(links), n_job_ids=len(digit_ids(*group)))
+        yield from (dict(shared, link_url=link, first_seen=min(dates), last_seen=max(dates)) for link in links)

@@ -25,7 +25,8 @@ ROW_BY_ROW_WITH_PYTHON = """
 @pytest.fixture
 def many_splits(strained):
     """Scans get more splits than there are cores, as they do on large tables."""
-    with session_settings(strained, {"spark.sql.files.maxPartitionBytes": "8k"}):
+    split_bytes = 32_768 // strained.sparkContext.defaultParallelism
+    with session_settings(strained, {"spark.sql.files.maxPartitionBytes": str(split_bytes)}):
         yield strained
 
 
