@@ -34,6 +34,7 @@ from hiremill.session import build_session
 from hiremill.sinks.daily_jobs import write_export
 from hiremill.sinks.serving import SERVING_TABLES, FolderTarget, JdbcTarget, ServingTarget
 from hiremill.sinks.stamped import make_stamp
+from hiremill.sources.feeds import feeds_in_files
 from hiremill.sources.result_files import read_workspace_folder
 from hiremill.sources.tables import CrawlInputs, read_documents, read_table_as_stored, stream_table
 from hiremill.streaming import companies, crawl_monitor, pages
@@ -115,7 +116,8 @@ STREAMS: dict[str, Callable[[Invocation, str], StreamJob]] = {
 
 def run_ingest(run: Invocation) -> None:
     """Save the downloaded company feeds as dated JSON and CSV snapshots."""
-    saved = ingest_feeds(run.inputs.feeds(), run.output, run.stamp)
+    feeds = run.inputs.feeds() if run.args.workspace is None else feeds_in_files(run.files)
+    saved = ingest_feeds(feeds, run.output, run.stamp)
     run.output.stamped(UNUSABLE_FEEDS).read(run.stamp).groupBy("problem").count().show(truncate=False)
     if saved.isEmpty():
         raise RuntimeError("no feed was usable, so no snapshot was written")
@@ -266,7 +268,7 @@ ARGUMENTS = {
 }
 
 COMMANDS = {
-    "ingest": (run_ingest, "--data --output"),
+    "ingest": (run_ingest, "--data --workspace --output"),
     "preview": (run_preview, "--data --start-index --max-companies"),
     "scrape": (run_scrape, "company_url --data --output --append --board"),
     "crawl": (run_crawl, "--data --output --start-index --max-companies --board"),

@@ -23,6 +23,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like ``materialize``, but as Parquet, so that later plans know the true size of the rows.
+
+    A checkpoint inherits its plan's estimate. Joins multiply estimates, so in a loop they would grow
+    until planning never ends.
+    """
+    folder = storage.scratch_folder(rows.sparkSession, "table")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     """Use every core on a scan that has fewer splits than there are cores.
 

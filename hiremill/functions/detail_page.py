@@ -26,8 +26,18 @@ ATTRIBUTE_KEYS = {
 # An equals sign in a sign-up link: plain, URL-encoded and twice URL-encoded, most trusted first.
 EQUALS_SIGNS = ("=", "%3D", "%253D")
 
-# A description meta tag whose content attribute stands before its name.
-DESCRIPTION_TAG = r'<meta[^>]*content="([^"]*)"[^>]*name="description"[^>]*>'
+# The rest of a description meta tag whose content attribute stands before its name.
+DESCRIPTION_ATTRIBUTES = '[^>]*content="([^"]*)"[^>]*name="description"[^>]*>'
+
+
+def _first_after(html: Column | str, opening: str, wanted: str, reach: str = ".*") -> Column:
+    """The first match of ``wanted`` that directly follows an ``opening``; null if there is none.
+
+    What does not match after one opening cannot match after another within the same ``reach``, by
+    default the line. Skipping those keeps the time linear on a page with many near misses.
+    """
+    found = F.regexp_extract_all(html, F.lit(f"(?d){opening}(?:({wanted})|{reach})"), 1)
+    return F.get(F.array_remove(found, ""), 0)
 
 
 def job_id(html: Column | str, board: JobBoard = DEFAULT_BOARD) -> Column:
@@ -36,26 +46,24 @@ def job_id(html: Column | str, board: JobBoard = DEFAULT_BOARD) -> Column:
     return F.coalesce(*(capture(html, f"{parameter}{sign}([0-9]+)") for sign in EQUALS_SIGNS))
 
 
-def _attribute_pattern() -> str:
-    """All attribute keys in order on one line, with a group for each value.
+def _attribute_patterns() -> tuple[str, str]:
+    """The first attribute's key, and what must follow it on the line, with a group for each value.
 
-    If the rest does not match after the nearest occurrence of a key, it cannot match after a later
-    one. Atomic groups say so, and spare a page with many postings on one line from endless retries.
+    Atomic groups settle on the nearest occurrence of each key, since a later one cannot do better.
     """
     first, *others = (f"{key}{QUOTE}:{QUOTE}" for key in ATTRIBUTE_KEYS.values())
-    steps = "".join(f"(?>(.*?){QUOTE},{QUOTE}{key})" for key in others)
-    return f"(?d){first}{steps}(.*?){QUOTE}"
+    return first, "".join(f"(?>(.*?){QUOTE},{QUOTE}{key})" for key in others) + f"(.*?){QUOTE}"
 
 
 def attribute_block(html: Column | str) -> Column:
     """The first stretch of the page that holds all attributes as strings; null if there is none."""
-    return capture(html, _attribute_pattern(), 0)
+    return _first_after(html, *_attribute_patterns())
 
 
 def block_attributes(block: Column | str) -> dict[str, Column]:
     """The raw values in an ``attribute_block``, which saves searching the whole page for each."""
-    pattern = _attribute_pattern()
-    return {name: F.regexp_extract(block, pattern, group) for group, name in enumerate(ATTRIBUTE_KEYS, 1)}
+    _, values = _attribute_patterns()
+    return {name: F.regexp_extract(block, f"(?d){values}", group) for group, name in enumerate(ATTRIBUTE_KEYS, 1)}
 
 
 def separate_attributes(html: Column | str) -> dict[str, Column]:
@@ -70,8 +78,8 @@ def separate_attributes(html: Column | str) -> dict[str, Column]:
 
 def labelled_field(html: Column | str, label: str) -> Column:
     """The stripped content of the span that follows a bold label."""
-    pattern = f"(?d)<div><strong>{re.escape(label)}</strong></div><span>(.*?)</span>"
-    return null_if_empty(strip(F.regexp_extract(html, pattern, 1)))
+    span = _first_after(html, f"<div><strong>{re.escape(label)}</strong></div><span>", ".*?</span>")
+    return null_if_empty(strip(F.substring_index(span, "</span>", 1)))
 
 
 def hiring_description(html: Column | str) -> Column:
@@ -81,6 +89,7 @@ def hiring_description(html: Column | str) -> Column:
 
 def job_description(html: Column | str, board: JobBoard = DEFAULT_BOARD) -> Column:
     """What follows the board's prefix in the first description tag; null without that prefix."""
-    content = F.regexp_extract(html, DESCRIPTION_TAG, 1)
+    tag = _first_after(html, "<meta", DESCRIPTION_ATTRIBUTES, reach="[^>]*")
+    content = F.regexp_extract(tag, DESCRIPTION_ATTRIBUTES, 1)
     after_prefix = F.regexp_extract(content, rf"(?s)\A{re.escape(board.description_prefix)}(.*)", 1)
     return null_if_empty(strip(after_prefix))

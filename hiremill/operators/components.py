@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.execution import materialize, ship_with_tasks
+from hiremill.execution import materialize, materialize_as_table, ship_with_tasks
 from hiremill.operators.keyed import join_skewed
 
 ship_with_tasks(__name__)
@@ -36,7 +36,7 @@ def connected_components(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
         edges = materialize(distinct.mapInArrow(lambda batches: _collapse(batches, chunk_edges), distinct.schema))
         if _all_stars(edges):
             return edges.withColumnRenamed("parent", "component")
-        edges = _small_star(materialize(_large_star(edges)))
+        edges = _small_star(materialize_as_table(_large_star(edges)))
 
 
 def _all_stars(edges: DataFrame) -> bool:

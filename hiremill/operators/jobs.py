@@ -91,7 +91,8 @@ def visit_companies(
     origin = [*visits.columns, *CAPTURE_ORDER, "company"]
     links = (
         join_skewed(visits, listings, ["run_id", "listing_url"])
-        .select(*origin, outcome.alias("outcome"), F.posexplode_outer("links").alias("pos", "link"))
+        .withColumn("outcome", outcome)
+        .select(*origin, "outcome", F.posexplode_outer("links").alias("pos", "link"))
         .select(*origin, "outcome", "pos", "link.job_name", "link.link_url")
     )
     return attach_details(links, detail_pages, board)

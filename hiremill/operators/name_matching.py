@@ -12,26 +12,26 @@ from hiremill.execution import materialize
 from hiremill.operators.keyed import join_skewed, latest
 from hiremill.operators.snapshots import RECENCY
 
-WILDCARD = "*"
-_DIGEST_LENGTH = 64
+WILDCARD = b"*"
+_DIGEST_BYTES = 32
 
 
 def plain_form(text: Column | str) -> Column:
-    """Only the ASCII letters and digits, lower-cased."""
-    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", ""))
+    """Only the ASCII letters and digits, lower-cased, as bytes, which are cheaper to cut than text."""
+    return F.lower(F.regexp_replace(text, "[^A-Za-z0-9]+", "")).cast("binary")
 
 
-def _compact(text: Column) -> Column:
-    """A long text as its digest, so that shuffled bytes grow with a name's length, not its square."""
-    return F.when(F.length(text) < _DIGEST_LENGTH, text).otherwise(F.sha2(text, 256))
+def _compact(form: Column) -> Column:
+    """A long form as its digest, so that shuffled bytes grow with a name's length, not its square."""
+    return F.when(F.length(form) < _DIGEST_BYTES, form).otherwise(F.unhex(F.sha2(form, 256)))
 
 
 def _at_every_place(forms: DataFrame) -> DataFrame:
     """One row for each character of ``plain`` and one for its end, numbered from 1 in ``place``."""
-    return forms.where("plain != ''").withColumn("place", F.explode(F.sequence(F.lit(1), F.length("plain") + 1)))
+    return forms.where("length(plain) > 0").withColumn("place", F.explode(F.sequence(F.lit(1), F.length("plain") + 1)))
 
 
-def _edited(inserted: str, removed: int) -> Column:
+def _edited(inserted: bytes, removed: int) -> Column:
     return _compact(F.overlay("plain", F.lit(inserted), "place", F.lit(removed)))
 
 
@@ -53,7 +53,7 @@ def _label_patterns(labels: DataFrame) -> DataFrame:
         probe(_edited(WILDCARD, 1), F.lit(1)),
         probe(_edited(WILDCARD, 0), F.lit(1)),
         # Removing a character at the end removes nothing, which leaves the text itself.
-        probe(_edited("", 1), (~at_end).cast("int")),
+        probe(_edited(b"", 1), (~at_end).cast("int")),
     )
     return _at_every_place(labels.select("form", "plain").distinct()).select("form", F.inline(probes))
 

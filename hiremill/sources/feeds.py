@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 
 from hiremill.functions import json_values
 from hiremill.functions.json_leaves import leaves
+from hiremill.functions.text import matches_fully
+from hiremill.sources.csv_files import decode_utf8_files
 
 # The company fields that are read as typed columns: column name, feed key and type.
 COMPANY_FIELDS = {
@@ -23,6 +25,14 @@ COMPANY_FIELDS = {
 }
 ALL_FIELDS = tuple(COMPANY_FIELDS)
 
+FEED_FILE = r"(?:result/)?all_hiring_companies_[0-9]{8}\.json"
+
+
+def feeds_in_files(files: DataFrame) -> DataFrame:
+    """The feeds that workspaces have saved as JSON files, in the form of the ``company_feeds`` table."""
+    saved = decode_utf8_files(files.where(matches_fully("path", FEED_FILE)))
+    return saved.selectExpr("file_id AS feed_id", "workspace_id", "modified_at AS fetched_at", "text AS body")
+
 
 def _members(marked_company: Column, fields: Sequence[str]) -> Column:
     return json_values.members(marked_company, [COMPANY_FIELDS[name][0] for name in fields])
@@ -62,7 +72,9 @@ def scan_feeds(feeds: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFram
     slugs_first = F.concat(F.filter("listed", has_slug), F.filter("listed", lambda parsed: ~has_slug(parsed)))
     return (
         feeds.select(*kept, body.isNull().alias("no_body"), F.array_compact(F.transform(items, parse)).alias("listed"))
-        .select(*kept, problem.alias("problem"), F.posexplode_outer(slugs_first).alias("position", "company"))
+        # Judged in a step of its own, or every company's row would carry a copy of the whole list.
+        .withColumn("problem", problem)
+        .select(*kept, "problem", F.posexplode_outer(slugs_first).alias("position", "company"))
         .select(
             *kept,
             "problem",

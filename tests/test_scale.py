@@ -5,10 +5,12 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hiremill.operators.jobs import assemble_jobs
+from hiremill.operators.jobs import assemble_jobs, visit_companies
 from hiremill.operators.keyed import join_skewed, latest
 from hiremill.operators.ordering import number_rows
+from hiremill.operators.worklist import plan_visits
 from hiremill.queries import catalog
+from hiremill.sources.feeds import scan_companies, scan_feeds
 from hiremill.sources.tables import CrawlInputs
 from tests.support import final_plan, session_settings, tuples
 
@@ -56,6 +58,15 @@ def test_top_rows_are_cut_before_the_shuffle(spark, data_dirs, name):
     assert re.search("WindowGroupLimit .* Partial", final_plan(QUERIES[name](spark, data_dirs["sample"])))
 
 
+def test_exploded_rows_do_not_carry_a_copy_of_their_document(spark, data_dirs):
+    inputs = CrawlInputs.from_folder(spark, data_dirs["sample"])
+    visits = plan_visits(inputs.runs(), scan_companies(inputs.feeds()))
+    visited = visit_companies(visits, inputs.listing_pages(), inputs.detail_pages())
+    for rows in (scan_feeds(inputs.feeds()), visited, QUERIES["job_csv_scan"](spark, data_dirs["sample"])):
+        carried = re.findall(r"\), \[([^\]]*)\], (?:true|false), \[", final_plan(rows))
+        assert carried and not re.search(r"\b(body|listed|links|content|records)#", " ".join(carried))
+
+
 def lopsided(spark):
     """Half of the rows have the key 0."""
     return spark.range(0, 80_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
