@@ -4,6 +4,8 @@ Spark's CSV reader takes one encoding and one header for all files and does not
 Saved files differ in both, so they are split with regular expressions instead.
 """
 
+from collections.abc import Sequence
+
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -66,3 +68,8 @@ def _unquote(cell: Column) -> Column:
 def cell_under(header: Column | str, cells: Column | str, name: Column | str) -> Column:
     """The cell under the first header called ``name``; null if there is none. A ``str`` name is a literal."""
     return F.get(cells, F.array_position(header, name).cast("int") - 1)
+
+
+def cells_under(header: Column | str, cells: Column | str, names: Sequence[str]) -> Column:
+    """``cell_under`` for many names, as an array. One loop serves all, which keeps generated code small."""
+    return F.transform(F.lit(list(names)).cast("array<string>"), lambda name: cell_under(header, cells, name))

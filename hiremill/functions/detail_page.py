@@ -26,8 +26,9 @@ ATTRIBUTE_KEYS = {
 # An equals sign in a sign-up link: plain, URL-encoded and twice URL-encoded, most trusted first.
 EQUALS_SIGNS = ("=", "%3D", "%253D")
 
-# The rest of a description meta tag whose content attribute stands before its name.
-DESCRIPTION_ATTRIBUTES = '[^>]*content="([^"]*)"[^>]*name="description"[^>]*>'
+# The rest of a description meta tag whose content attribute stands before its name. The group is
+# the content after the prefix, if it starts with that.
+DESCRIPTION_TAG = '[^>]*content="(?:{prefix}([^"]*)|[^"]*)"[^>]*name="description"[^>]*>'
 
 
 def _first_after(html: Column | str, opening: str, wanted: str, reach: str = ".*") -> Column:
@@ -89,7 +90,5 @@ def hiring_description(html: Column | str) -> Column:
 
 def job_description(html: Column | str, board: JobBoard = DEFAULT_BOARD) -> Column:
     """What follows the board's prefix in the first description tag; null without that prefix."""
-    tag = _first_after(html, "<meta", DESCRIPTION_ATTRIBUTES, reach="[^>]*")
-    content = F.regexp_extract(tag, DESCRIPTION_ATTRIBUTES, 1)
-    after_prefix = F.regexp_extract(content, rf"(?s)\A{re.escape(board.description_prefix)}(.*)", 1)
-    return null_if_empty(strip(after_prefix))
+    pattern = DESCRIPTION_TAG.format(prefix=re.escape(board.description_prefix))
+    return null_if_empty(strip(F.regexp_extract(_first_after(html, "<meta", pattern, reach="[^>]*"), pattern, 1)))

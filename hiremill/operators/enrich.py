@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hiremill.functions.job_fields import is_remote
 from hiremill.functions.pay import pay_in_thousands
 from hiremill.functions.text import column_named
-from hiremill.operators.keyed import join_skewed, latest
+from hiremill.operators.keyed import join_skewed, latest, left_join_many
 from hiremill.operators.snapshots import RECENCY, current_companies, last_of_each_date, newest_date
 
 # The columns that may hold a company's display name, most preferred first.
@@ -38,7 +38,7 @@ def enrich_by_name(jobs: DataFrame, companies: DataFrame, within: Sequence[str]
     for index, name in enumerate(company_values):
         matched = F.col(f"_match._{index}")
         merged[name] = F.coalesce(matched, merged[name]) if name in merged else matched
-    return join_skewed(jobs, directory, keys).select(*merged.values()).toDF(*merged)
+    return left_join_many(jobs, directory, keys).select(*merged.values()).toDF(*merged)
 
 
 def _tidy_columns(rows: DataFrame) -> dict[str, Column]:

@@ -8,13 +8,15 @@ from pyspark.sql import functions as F
 from hiremill.execution import materialize
 
 MAX_BROADCAST_IDS = 1_000_000
+MAX_MATCHES = 10_000
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's row with the greatest ``order``. Every task sends on only its own best row per key."""
     values = [column for column in rows.columns if column not in keys]
     best = F.max_by(F.struct(*values), F.struct(*order))
-    return rows.groupBy(*keys).agg(best.alias("_row")).select(*keys, "_row.*")
+    # This aggregate sorts by its keys. A leading hash spares it from comparing the long common start of URLs.
+    return rows.groupBy(F.xxhash64(*keys), *keys).agg(best.alias("_row")).select(*keys, "_row.*")
 
 
 def top_per_group(
@@ -45,6 +47,19 @@ def join_skewed(
     return left.join(right, condition if where is None else condition & where, how).drop("_key")
 
 
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], max_matches: int = MAX_MATCHES) -> DataFrame:
+    """A left join in which the right side may have a hot key too.
+
+    Spark can split both sides of an inner join, but not the right side of a left join. So if some
+    key has more than ``max_matches`` rows there, matched and unmatched rows are found separately.
+    """
+    sizes = right.groupBy(*keys).count().dropna()
+    if sizes.where(F.col("count") > max_matches).isEmpty():
+        return join_skewed(left, right, keys)
+    unmatched = join_skewed(left, sizes, keys, "left_anti")
+    return join_skewed(left, right, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
+
+
 class IdFilter:
     """Keeps the rows whose id is in a one-column table, meant for rows that are costly to move or parse.
 

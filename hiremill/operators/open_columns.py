@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.functions.csv_text import cell_under
+from hiremill.functions.csv_text import cells_under
 
 MAX_COLUMNS = 500
 # Holds, as JSON, every cell that has no column of its own.
@@ -42,9 +42,12 @@ def widen(records: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> Da
         return ~F.coalesce(cell["name"].isin(*columns) & is_first, F.lit(False))
 
     others = F.filter(F.arrays_zip(F.col("header").alias("name"), F.col("cells").alias("value")), has_no_column)
-    overflow = F.nullif(F.to_json(others), F.lit("[]"))
-    cells = [cell_under("header", "cells", name) for name in columns]
-    return records.select(*kept, *cells, overflow).toDF(*kept, *columns, OVERFLOW_COLUMN)
+    overflow = F.when(F.size(others) > 0, F.to_json(others))
+    return (
+        records.withColumns({"cells": cells_under("header", "cells", columns), OVERFLOW_COLUMN: overflow})
+        .selectExpr(*kept, *(f"cells[{index}]" for index in range(len(columns))), OVERFLOW_COLUMN)
+        .toDF(*kept, *columns, OVERFLOW_COLUMN)
+    )
 
 
 def overflow_cells() -> Column:

@@ -43,6 +43,10 @@ class BucketedJson:
     def _layout_path(self) -> str:
         return f"{self.root}/_layout.json"
 
+    @cached_property
+    def _columns(self) -> list[str]:
+        return files.as_struct(self.schema).names
+
     @cached_property
     def buckets(self) -> int:
         """Fixed when the dataset is first written: by ``BUCKETS_SETTING``, or else by the cluster's size."""
@@ -52,17 +56,16 @@ class BucketedJson:
             storage.create_text(self.spark, self._layout_path, json.dumps(layout))
         return json.loads(storage.read_text(self.spark, self._layout_path))["buckets"]
 
-    def read(self) -> DataFrame:
-        return files.read_json(self.spark, self.root, f"{self.schema}, snapshot_date date, bucket int")
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        return files.read_json(self.spark, self.root, f"{self.schema}, snapshot_date date, bucket int", days)
 
     def look_up(self, owner: str | int, day: date) -> DataFrame:
         """One owner's rows of one day."""
-        stored = self.read()
+        stored = self.read([day])
         if not storage.exists(self.spark, self._layout_path):
             return stored
         value = F.lit(owner).cast(stored.schema[self.owner].dataType)
-        in_folder = (F.col("snapshot_date") == day) & (F.col("bucket") == self._bucket(value))
-        return stored.where(in_folder & (F.col(self.owner) == value))
+        return stored.where((F.col("bucket") == self._bucket(value)) & (F.col(self.owner) == value))
 
     def update(self, rows: DataFrame) -> None:
         """Give each owner and day in ``rows`` its newest version, whether that is new or already stored."""
@@ -71,16 +74,10 @@ class BucketedJson:
 
     def updated_folders(self, rows: DataFrame) -> DataFrame:
         """The whole new content of the folders that ``rows`` touch. Pass the rows materialised."""
-        is_new = not storage.exists(self.spark, self._layout_path)
-        stored = self.read()
-        rows = rows.withColumn("bucket", self._bucket(F.col(self.owner))).select(stored.columns)
-        if not is_new:
-            touched = rows.select(*FOLDERS).distinct()
-            days, buckets = touched.select(F.collect_set("snapshot_date"), F.collect_set("bucket")).first()
-            nearby = stored.where(F.col("snapshot_date").isin(days) & F.col("bucket").isin(buckets))
-            resent = rows.select(self._update_id().alias("_update")).distinct()
-            others = nearby.join(touched, FOLDERS, "left_semi").join(resent, self._is_update(), "left_anti")
-            rows = materialize(others).unionByName(rows)
+        has_content = storage.exists(self.spark, self._layout_path)
+        rows = rows.select(*self._columns, "snapshot_date", self._bucket(F.col(self.owner)).alias("bucket"))
+        if has_content:
+            rows = rows.unionByName(materialize(self._stored_beside(rows)))
         newest = rows.groupBy("snapshot_date", self.owner).agg(F.max(self._update_id()).alias("_update"))
         address = [*FOLDERS, self.owner, self.order]
         return (
@@ -91,12 +88,20 @@ class BucketedJson:
         )
 
     def write_folders(self, content: DataFrame) -> None:
-        plain = [column for column in files.as_struct(self.schema).names if column != self.nested]
+        plain = [column for column in self._columns if column != self.nested]
         line = F.to_json(F.struct(*plain), files.JSON_OPTIONS)
         if self.nested:
             line = F.concat(F.lit(f'{{"{self.nested}":'), self.nested, F.lit(","), F.substr(line, F.lit(2)))
         files.partitioned(content.select(line, *FOLDERS), FOLDERS).text(self.root)
 
+    def _stored_beside(self, rows: DataFrame) -> DataFrame:
+        """What the folders that ``rows`` touch hold now, apart from updates that ``rows`` bring again."""
+        touched = rows.select(*FOLDERS).distinct()
+        days, buckets = touched.select(F.collect_set("snapshot_date"), F.collect_set("bucket")).first()
+        nearby = self.read(days).where(F.col("bucket").isin(buckets)).join(touched, FOLDERS, "left_semi")
+        resent = rows.select(self._update_id().alias("_update")).distinct()
+        return nearby.join(resent, self._is_update(), "left_anti")
+
     def _bucket(self, owner: Column) -> Column:
         return F.pmod(F.xxhash64(owner), F.lit(self.buckets)).cast("int")
 

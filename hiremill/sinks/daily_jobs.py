@@ -1,8 +1,10 @@
 """Each day's jobs, as typed JSON and as CSV in the export form."""
 
 from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.execution import materialize
@@ -18,6 +20,15 @@ SCHEMA = f"""
     page_id bigint, fetched_at timestamp, pos int, {JOB_SCHEMA}, status string, snapshot_date date"""
 
 
+def gather_by_day(jobs: DataFrame) -> DataFrame:
+    """Materialise jobs in evenly sized parts that each hold few days, so that writers make few files."""
+    return materialize(jobs.withColumn("snapshot_date", utc_day("fetched_at")).hint("rebalance", "snapshot_date"))
+
+
+def as_saved(jobs: DataFrame) -> DataFrame:
+    return jobs.to(files.as_struct(SCHEMA))
+
+
 def _write_csv(jobs: DataFrame, path: str, append: bool) -> None:
     files.write_csv(files.partitioned(export_form(jobs, "snapshot_date"), ["snapshot_date"], append), path)
 
@@ -39,7 +50,7 @@ class DailyJobs:
     """Jobs filed under the UTC day on which their listing was captured.
 
     The JSON is always written first, so it is the record from which the CSV can be put right.
-    Every method reads ``jobs`` more than once; pass them materialised.
+    The methods take ``jobs`` as ``gather_by_day`` returns them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
@@ -47,35 +58,30 @@ class DailyJobs:
         self.json_path = f"{root}/json"
         self.csv_path = f"{root}/csv"
 
-    def read(self) -> DataFrame:
-        return files.read_json(self.spark, self.json_path, SCHEMA)
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        return files.read_json(self.spark, self.json_path, SCHEMA, days)
 
     def replace_days(self, jobs: DataFrame) -> None:
-        self._write(self._conform(jobs), append=False)
+        self._write(as_saved(jobs), append=False)
 
     def append(self, jobs: DataFrame) -> None:
-        self._write(self._conform(jobs), append=True)
+        self._write(as_saved(jobs), append=True)
 
     def append_once(self, jobs: DataFrame, key: Sequence[str]) -> None:
         """Append, replacing whatever an interrupted attempt has already saved under the same ``key``.
 
         Only the days that hold such leftovers are rewritten.
         """
-        if not storage.exists(self.spark, self.json_path):
-            return self.append(jobs)
-        jobs = self._conform(jobs)
-        stored = self.read()
-        stored = stored.where(stored["snapshot_date"].isin(list_dates(jobs)))
-        keys = jobs.select(*key).distinct()
-        damaged_days = list_dates(stored.join(keys, list(key), "left_semi"))
-        on_damaged_day = jobs["snapshot_date"].isin(damaged_days)
-        if damaged_days:
-            others = stored.where(stored["snapshot_date"].isin(damaged_days)).join(keys, list(key), "left_anti")
-            self._write(materialize(jobs.where(on_damaged_day).unionByName(others)), append=False)
-        self._write(jobs.where(~on_damaged_day), append=True)
-
-    def _conform(self, jobs: DataFrame) -> DataFrame:
-        return jobs.withColumn("snapshot_date", utc_day("fetched_at")).to(files.as_struct(SCHEMA))
+        jobs = as_saved(jobs)
+        if storage.exists(self.spark, self.json_path):
+            keys = jobs.select(*key).distinct()
+            damaged_days = list_dates(self.read(list_dates(jobs)).join(keys, list(key), "left_semi"))
+            if damaged_days:
+                on_damaged_day = F.col("snapshot_date").isin(damaged_days)
+                others = self.read(damaged_days).join(keys, list(key), "left_anti")
+                self.replace_days(gather_by_day(jobs.where(on_damaged_day).unionByName(others)))
+                jobs = jobs.where(~on_damaged_day)
+        self.append(jobs)
 
     def _write(self, jobs: DataFrame, append: bool) -> None:
         if not jobs.isEmpty():

@@ -1,7 +1,9 @@
 """Partitioned CSV and JSON Lines folders whose text survives a write and a read unchanged."""
 
 from collections.abc import Sequence
+from datetime import date
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,6 +24,12 @@ def as_struct(schema: StructType | str) -> StructType:
     return StructType.fromDDL(schema) if isinstance(schema, str) else schema
 
 
+def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
+    """A few report rows. Handed over as Arrow, they become part of the plan and need no Python task."""
+    columns = dict(zip(as_struct(schema).names, map(list, zip(*rows))))
+    return spark.createDataFrame(pa.table(columns), schema)
+
+
 def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """No rows, in a form that the optimiser removes from any plan that uses it."""
     return spark.range(0).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)
@@ -50,8 +58,13 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_CSV_DIALECT, **_READ_VERBATIM).csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: str) -> DataFrame:
-    """What ``write_json`` wrote; no rows if nothing was written yet. A damaged line is an error."""
-    if not storage.exists(spark, path):
+def read_json(spark: SparkSession, path: str, schema: str, days: Sequence[date] | None = None) -> DataFrame:
+    """What ``write_json`` wrote; no rows if nothing was written yet. A damaged line is an error.
+
+    With ``days``, the folders of every other ``snapshot_date`` are not even listed.
+    """
+    wanted = [path] if days is None else [f"{path}/snapshot_date={day}" for day in days]
+    folders = [folder for folder in wanted if storage.exists(spark, folder)]
+    if not folders:
         return empty_frame(spark, schema)
-    return spark.read.schema(schema).option("mode", "FAILFAST").json(path)
+    return spark.read.schema(schema).options(mode="FAILFAST", basePath=path).json(folders)

@@ -7,7 +7,7 @@ from hiremill.execution import materialize, unnest
 from hiremill.functions import csv_text
 from hiremill.functions.text import column_named, matches_fully
 from hiremill.operators.open_columns import choose_columns, widen
-from hiremill.schemas import JOB_FIELDS
+from hiremill.schemas import JOB_FIELDS, JOB_HEADERS
 
 _UNSIGNED_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
@@ -75,16 +75,18 @@ def profile_files(files: DataFrame) -> DataFrame:
 def read_job_records(job_files: DataFrame) -> DataFrame:
     """The records of daily job files with the 17 typed job fields, found by header name."""
 
-    def field(header: str, kind: str) -> Column:
-        cell = csv_text.cell_under("header", "cells", header)
+    def typed(cell: Column, kind: str) -> Column:
         if kind == "string":
             return cell
         pattern = _UNSIGNED_DECIMAL if kind == "double" else TYPE_PATTERNS[kind]
         return F.when(matches_fully(cell, pattern), cell.try_cast(kind))
 
-    records = explode_records(split_files(decode_files(job_files)))
-    return records.select(
-        "file_id", "record_no", *(field(header, kind).alias(name) for name, header, kind in JOB_FIELDS)
+    cells = F.col("cells")
+    fields = [typed(cells[index], kind).alias(name) for index, (name, _, kind) in enumerate(JOB_FIELDS)]
+    return (
+        explode_records(split_files(decode_files(job_files)))
+        .withColumn("cells", csv_text.cells_under("header", cells, JOB_HEADERS))
+        .select("file_id", "record_no", *fields)
     )
 
 

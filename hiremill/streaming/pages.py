@@ -13,6 +13,7 @@ from hiremill.operators.keyed import IdFilter
 from hiremill.operators.links import job_links
 from hiremill.operators.ordering import with_previous
 from hiremill.plans.output import Output
+from hiremill.sinks.daily_jobs import gather_by_day
 from hiremill.sinks.stored_table import KeyedTable
 from hiremill.streaming.job import StreamJob, spread_stream
 
@@ -40,7 +41,7 @@ def ingest_jobs(
         nonlocal last_saved_batch
         of_same_runs = IdFilter(batch.select("run_id"))
         detail_pages = of_same_runs(read_detail_pages())
-        jobs = materialize(assemble_jobs(spread(batch, "page_id"), detail_pages, board))
+        jobs = gather_by_day(assemble_jobs(spread(batch, "page_id"), detail_pages, board))
         # Only a batch that does not directly follow a completed one can be the replay of a stopped one.
         may_be_replay, last_saved_batch = last_saved_batch != batch_id - 1, None
         together(

@@ -33,8 +33,8 @@ def test_query_equals_its_brute_force_version(outcome, name):
     assert_rows(results[name].result(), getattr(brute_force, name)(data_dir))
 
 
-def test_only_estimates_lack_an_exact_definition():
-    estimates = """
+def test_only_queries_without_a_fixed_result_lack_a_second_definition():
+    open_ended = """
         approx_distinct_postings approx_fetch_latency cluster_job_roles frequent_job_titles predict_industry
-        predict_pay similar_companies"""
-    assert sorted(catalog().keys() - WITH_SQL.keys() - WITH_BRUTE_FORCE.keys()) == estimates.split()
+        predict_pay similar_companies stream_new_postings"""
+    assert sorted(catalog().keys() - WITH_SQL.keys() - WITH_BRUTE_FORCE.keys()) == open_ended.split()

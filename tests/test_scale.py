@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiremill.operators.jobs import assemble_jobs, visit_companies
-from hiremill.operators.keyed import join_skewed, latest
+from hiremill.operators.keyed import join_skewed
 from hiremill.operators.ordering import number_rows
 from hiremill.operators.worklist import plan_visits
 from hiremill.queries import catalog
@@ -79,7 +79,7 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_aggregated(straine
     ]
     settings = {**dict.fromkeys(sizes, "20k"), "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2"}
     facts = lopsided(strained)
-    lookup = latest(facts.withColumnRenamed("id", "newest"), ["key"], ["newest"])
+    lookup = facts.groupBy("key").agg(F.max("id").alias("newest"))
     with session_settings(strained, settings):
         assert "skew=true" not in final_plan(facts.join(lookup, "key", "left"))
         assert "skew=true" in final_plan(join_skewed(facts, lookup, ["key"]))
