@@ -5,8 +5,9 @@ import pytest
 
 from hiremill import build_session
 from hiremill.plans.output import Output
+from hiremill.queries import catalog
 from tests.awkward_tables import awkward_tables
-from tests.support import DATA_SETS, STRAINED_SETTINGS, make_frame, session_settings, write_tables
+from tests.support import STRAINED_SETTINGS, make_frame, run_all, session_settings, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -60,9 +61,15 @@ def data_dirs(data_root, tmp_path_factory) -> dict[str, str]:
     }
 
 
-@pytest.fixture(params=DATA_SETS)
+@pytest.fixture(scope="session", params=["sample", "awkward", "empty"])
 def data_dir(request, data_dirs) -> str:
-    """Each folder of tables in turn. The awkward one is also run in the strained session."""
-    if request.param == "awkward":
-        request.getfixturevalue("strained")
+    """Each folder of tables in turn."""
     return data_dirs[request.param]
+
+
+@pytest.fixture(scope="session")
+def result_of(spark, data_dirs, data_dir):
+    """Gives any query's result on ``data_dir`` by name. The awkward tables get the strained session."""
+    with session_settings(spark, STRAINED_SETTINGS if data_dir == data_dirs["awkward"] else {}):
+        results = run_all(catalog(), spark, data_dir)
+    return lambda name: results[name].result()

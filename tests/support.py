@@ -22,8 +22,6 @@ from hiremill.schemas import TABLES
 START = datetime(2025, 9, 1, 12, tzinfo=UTC)
 SITE = "https://jobs.example.com"
 
-DATA_SETS = ["sample", "awkward", "empty"]
-
 # No broadcasts, no merging of small partitions, and a time zone far from UTC.
 STRAINED_SETTINGS = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -137,10 +135,14 @@ def rows_of(frame: DataFrame) -> list[dict]:
     return frame.toArrow().to_pylist()
 
 
-def tuples(frame: DataFrame, *columns: str) -> list[tuple]:
+def _as_arrow(result: DataFrame | pa.Table) -> pa.Table:
+    return result if isinstance(result, pa.Table) else result.toArrow()
+
+
+def tuples(result: DataFrame | pa.Table, *columns: str) -> list[tuple]:
     """The rows, reduced to ``columns`` if any are given, in sorted order."""
-    rows = [tuple(row.values()) for row in rows_of(frame.select(*columns) if columns else frame)]
-    return sorted(rows, key=_sort_key)
+    rows = _as_arrow(result.select(list(columns)) if columns else result).to_pylist()
+    return sorted((tuple(row.values()) for row in rows), key=_sort_key)
 
 
 def _sort_key(value):
@@ -159,7 +161,7 @@ def _same(one, other) -> bool:
 
 def assert_rows(result: DataFrame | pa.Table, expected: Iterable[dict]) -> None:
     """The result holds exactly the expected rows, in any order. Keys that are not its columns are ignored."""
-    table = result if isinstance(result, pa.Table) else result.toArrow()
+    table = _as_arrow(result)
     columns = table.column_names
     found, wanted = (
         sorted((tuple(row[column] for column in columns) for row in rows), key=_sort_key)
@@ -172,7 +174,7 @@ def assert_rows(result: DataFrame | pa.Table, expected: Iterable[dict]) -> None:
 
 def run_all(queries: Mapping[str, Callable], spark: SparkSession, data_dir: str) -> dict[str, Future]:
     """Run queries side by side, as one alone leaves most cores idle. Each future holds an Arrow table."""
-    with ThreadPoolExecutor(max_workers=4) as pool:
+    with ThreadPoolExecutor(max_workers=6) as pool:
         return {name: pool.submit(lambda run: run(spark, data_dir).toArrow(), query) for name, query in queries.items()}
 
 

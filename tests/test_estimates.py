@@ -14,9 +14,10 @@ from hiremill.models.pay import estimate_pay, train_pay_model
 from hiremill.models.roles import assign_roles, train_role_model
 from hiremill.operators.similarity import nearest_by_tags
 from hiremill.plans.snapshot_jobs import estimate_distinct, save_sketches
-from hiremill.queries import crawls, enrichment, market, models
+from hiremill.queries import enrichment
 from hiremill.reports.market import frequent_titles
 from hiremill.sources.tables import read_table
+from tests import brute_force
 from tests.support import load, rows_of, sql_rows, tuples
 
 
@@ -40,9 +41,9 @@ def assert_best_neighbours(result, tags: dict[str, set]):
         assert [similarity(key, other) for other in found[key]] == sorted(possible, reverse=True)[:5]
 
 
-def test_similar_companies_are_the_best_there_are(spark, data_dir):
+def test_similar_companies_are_the_best_there_are(data_dir, result_of):
     assert_best_neighbours(
-        enrichment.similar_companies(spark, data_dir), newest_tag_sets(load(data_dir, "company_snapshots"))
+        result_of("similar_companies"), newest_tag_sets(load(data_dir, "company_snapshots"))
     )
 
 
@@ -57,9 +58,9 @@ def test_similar_companies_with_long_tag_lists(table, max_short_set):
     assert_best_neighbours(nearest_by_tags(companies, max_short_set=max_short_set), newest_tag_sets(rows_of(companies)))
 
 
-def test_distinct_counts_are_close(spark, data_dir):
+def test_distinct_counts_are_close(data_dir, result_of):
     jobs = load(data_dir, "job_snapshots")
-    estimates = rows_of(market.approx_distinct_postings(spark, data_dir))
+    estimates = result_of("approx_distinct_postings").to_pylist()
     assert {
         row["snapshot_date"]: row["n_records"] for row in estimates
     } == Counter(job["snapshot_date"] for job in jobs)
@@ -81,13 +82,13 @@ def test_sketches_saved_on_different_days_combine(spark, tmp_path):
     assert [count for (count,) in estimates] == pytest.approx([200_000, 300_000], rel=0.05)
 
 
-def test_latency_percentiles_are_close(spark, data_dir):
+def test_latency_percentiles_are_close(data_dir, result_of):
     groups = defaultdict(list)
     for attempt in {(row["request_id"], row["attempt"]): row for row in load(data_dir, "fetch_attempts")}.values():
         if attempt["elapsed_ms"] is not None:
             kind = "listing" if attempt["url"].endswith("/jobs") else "detail"
             groups[attempt["started_at"].date(), kind].append(attempt["elapsed_ms"])
-    found = tuples(crawls.approx_fetch_latency(spark, data_dir))
+    found = tuples(result_of("approx_fetch_latency"))
     assert [row[:2] for row in found] == sorted(groups)
     for day, kind, count, *estimates, slowest in found:
         times = sorted(groups[day, kind])
@@ -107,9 +108,9 @@ def assert_frequent(result, names: list[str | None]):
         assert abs(estimate - counts[title]) <= math.ceil(0.001 * total)
 
 
-def test_frequent_titles(spark, data_dir):
+def test_frequent_titles(data_dir, result_of):
     assert_frequent(
-        market.frequent_job_titles(spark, data_dir), [job["job_name"] for job in load(data_dir, "job_snapshots")]
+        result_of("frequent_job_titles"), [job["job_name"] for job in load(data_dir, "job_snapshots")]
     )
 
 
@@ -131,8 +132,8 @@ def test_pay_model_beats_the_mean_and_can_be_loaded(spark, data_dirs, tmp_path):
     assert tuples(rescored, "link_url", "predicted_k") == tuples(training.scored, "link_url", "predicted_k")
 
 
-def test_every_open_posting_gets_a_positive_estimate(spark, data_dir):
-    found = tuples(models.predict_pay(spark, data_dir))
+def test_every_open_posting_gets_a_positive_estimate(data_dir, result_of):
+    found = tuples(result_of("predict_pay"))
     postings = sql_rows(data_dir, "enrich_jobs_by_slug")
     assert [link for link, _, _ in found] == sorted(row["link_url"] for row in postings if row["is_open"])
     assert all(0 < estimate < math.inf for _, _, estimate in found)
@@ -163,8 +164,8 @@ def test_industry_model_beats_the_most_common_label_and_can_be_loaded(spark, dat
     assert label in labels
 
 
-def test_every_company_gets_an_industry_that_was_learned(spark, data_dir):
-    rows = tuples(models.predict_industry(spark, data_dir))
+def test_every_company_gets_an_industry_that_was_learned(data_dir, result_of):
+    rows = tuples(result_of("predict_industry"))
     assert [row[0] for row in rows] == sorted(newest_tag_sets(load(data_dir, "company_snapshots")))
     assert {row[3] for row in rows} <= {industry for _, role, industry, _ in rows if role == "train"}
 
@@ -175,8 +176,8 @@ def test_industry_model_with_one_labelled_company(table, tmp_path, year, expecte
     assert tuples(train_industry_model(companies, str(tmp_path)).scored, "predicted_industry") == [(expected,)] * 2
 
 
-def test_role_families_are_tight_and_settled(spark, data_dir):
-    rows = tuples(models.cluster_job_roles(spark, data_dir))
+def test_role_families_are_tight_and_settled(data_dir, result_of):
+    rows = tuples(result_of("cluster_job_roles"))
     assert [link for link, _, _ in rows] == sorted({job["link_url"] for job in load(data_dir, "job_snapshots")})
     titles = [(frozenset(map(str.lower, re.findall("[A-Za-z]+", name or ""))), role) for _, name, role in rows]
     assert all(role in range(20) if words else role is None for words, role in titles)
@@ -201,3 +202,11 @@ def test_role_families_are_saved_with_their_words(table, tmp_path):
     words_of = dict(tuples(training.report))
     later = assign_roles(load_model(str(tmp_path)), table("job_snapshots", {"job_name": "Senior baker"}))
     assert [sorted(words_of[role]) for (role,) in tuples(later, "role_id")] == [["baker", "night"]]
+
+
+def test_every_posting_raises_one_alert(data_dir, result_of):
+    alerts = tuples(result_of("stream_new_postings"))
+    columns = ("company", "link_url", "page_id", "job_name")
+    links = {tuple(link[column] for column in columns) for link in brute_force.discover_job_links(data_dir)}
+    assert set(alerts) <= links
+    assert [alert[:2] for alert in alerts] == sorted({link[:2] for link in links})

@@ -5,36 +5,26 @@ import pytest
 from hiremill.queries import catalog
 from hiremill.queries.sql import has_sql
 from tests import brute_force
-from tests.support import DATA_SETS, STRAINED_SETTINGS, assert_rows, run_all, session_settings, sql_rows
+from tests.support import assert_rows, sql_rows
 
-WITH_SQL = {name: query for name, query in catalog().items() if has_sql(name)}
-WITH_BRUTE_FORCE = {name: query for name, query in catalog().items() if hasattr(brute_force, name)}
-
-
-@pytest.fixture(scope="module", params=DATA_SETS)
-def outcome(request, spark, data_dirs):
-    """A folder of tables and the results of all these queries on it."""
-    data_dir = data_dirs[request.param]
-    with session_settings(spark, STRAINED_SETTINGS if request.param == "awkward" else {}):
-        return data_dir, run_all(WITH_BRUTE_FORCE | WITH_SQL, spark, data_dir)
+WITH_SQL = [name for name in catalog() if has_sql(name)]
+WITH_BRUTE_FORCE = [name for name in catalog() if hasattr(brute_force, name)]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-def test_query_equals_its_sql(outcome, name):
-    data_dir, results = outcome
-    result, expected = results[name].result(), sql_rows(data_dir, name)
-    assert all(list(row) == result.column_names for row in expected[:1])
-    assert_rows(result, expected)
+def test_query_equals_its_sql(data_dir, result_of, name):
+    expected = sql_rows(data_dir, name)
+    assert all(list(row) == result_of(name).column_names for row in expected[:1])
+    assert_rows(result_of(name), expected)
 
 
 @pytest.mark.parametrize("name", WITH_BRUTE_FORCE)
-def test_query_equals_its_brute_force_version(outcome, name):
-    data_dir, results = outcome
-    assert_rows(results[name].result(), getattr(brute_force, name)(data_dir))
+def test_query_equals_its_brute_force_version(data_dir, result_of, name):
+    assert_rows(result_of(name), getattr(brute_force, name)(data_dir))
 
 
 def test_only_queries_without_a_fixed_result_lack_a_second_definition():
     open_ended = """
         approx_distinct_postings approx_fetch_latency cluster_job_roles frequent_job_titles predict_industry
         predict_pay similar_companies stream_new_postings"""
-    assert sorted(catalog().keys() - WITH_SQL.keys() - WITH_BRUTE_FORCE.keys()) == open_ended.split()
+    assert sorted(catalog().keys() - {*WITH_SQL, *WITH_BRUTE_FORCE}) == open_ended.split()

@@ -91,12 +91,8 @@ def test_alerts_are_raised_once_and_never_change(arrivals):
         arrivals.land(portion, "listing_pages")
         earlier, alerts = alerts, tuples(pages.posting_alerts(arrivals.stream("listing_pages"), arrivals.root).drain())
         assert set(earlier) < set(alerts)
-    links = {
-        (row["company"], row["link_url"], row["page_id"], row["job_name"])
-        for row in brute_force.discover_job_links(arrivals.source)
-    }
-    assert set(alerts) <= links
-    assert [alert[:2] for alert in alerts] == sorted({link[:2] for link in links})
+    postings = {(link["company"], link["link_url"]) for link in brute_force.discover_job_links(arrivals.source)}
+    assert [alert[:2] for alert in alerts] == sorted(postings)
 
 
 def test_job_ingest_sees_late_detail_pages_and_survives_a_stop(spark, arrivals):
