@@ -18,10 +18,11 @@ from hiremill.operators.enrich import current_postings
 from hiremill.operators.records import normalize_snapshots
 from hiremill.operators.snapshots import newest_snapshot
 from hiremill.operators.worklist import slice_directory
-from hiremill.plans import history, loading, snapshot_jobs
+from hiremill.plans import history, loading
 from hiremill.plans.append import append_job_files
 from hiremill.plans.batches import load_in_batches
 from hiremill.plans.crawl import crawl_runs
+from hiremill.plans.enrich import enrich_newest_jobs
 from hiremill.plans.full_run import full_run
 from hiremill.plans.ingest import UNUSABLE_FEEDS, ingest_feeds
 from hiremill.plans.merge import merge_files
@@ -29,6 +30,7 @@ from hiremill.plans.output import Output
 from hiremill.plans.publish import publish_files
 from hiremill.plans.scrape import scrape_jobs
 from hiremill.plans.update import update
+from hiremill.plans.validate import validate_jobs
 from hiremill.queries import catalog
 from hiremill.session import build_session
 from hiremill.sinks.daily_jobs import write_export
@@ -170,12 +172,12 @@ def run_export(run: Invocation) -> None:
 
 def run_validate(run: Invocation) -> None:
     """Sort the job snapshots into accepted and quarantined records."""
-    snapshot_jobs.validate_jobs(run.jobs, run.args.output, run.stamp, run.board).counts.show()
+    validate_jobs(run.jobs, run.args.output, run.stamp, run.board).counts.show()
 
 
 def run_enrich(run: Invocation) -> None:
     """Join the newest job snapshot to the newest company snapshot by name."""
-    snapshot_jobs.enrich_newest_jobs(run.jobs, run.companies, run.args.output, run.stamp)
+    enrich_newest_jobs(run.jobs, run.companies, run.args.output, run.stamp)
 
 
 def run_check(run: Invocation) -> None:
@@ -264,7 +266,7 @@ ARGUMENTS = {
     "table": {"choices": HISTORIES},
     "model": {"choices": MODELS},
     "stream": {"choices": STREAMS},
-    "query": {"choices": catalog(), "metavar": "name", "help": "one of: %(choices)s"},
+    "query": {"choices": catalog(), "metavar": "name", "help": "one of the queries below"},
 }
 
 COMMANDS = {
@@ -295,6 +297,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(dest="command", required=True, metavar="command")
     for name, (handler, arguments) in COMMANDS.items():
         command = commands.add_parser(name, help=handler.__doc__, description=handler.__doc__)
+        if handler is run_query:
+            command.formatter_class = argparse.RawDescriptionHelpFormatter
+            command.epilog = "\n".join(f"{query.__name__:<28} {query.__doc__}" for query in catalog().values())
         command.set_defaults(handler=handler)
         for argument in arguments.split():
             command.add_argument(argument, **ARGUMENTS[argument])

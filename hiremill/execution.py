@@ -9,7 +9,6 @@ from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hiremill import storage
 
@@ -46,16 +45,6 @@ def spread(rows: DataFrame, unique_key: str) -> DataFrame:
     return rows.repartition(cores, unique_key)
 
 
-def unnest(rows: DataFrame, array: str, index: str, item: str) -> DataFrame:
-    """Replace an array column that was costly to compute by one row per ``item``, numbered from 0 in ``index``.
-
-    From a plain ``posexplode`` Spark infers a filter for non-empty arrays, into which it copies the
-    array's whole expression twice. The outer form gives the same rows without that.
-    """
-    exploded = rows.select("*", F.posexplode_outer(array).alias(index, item))
-    return exploded.where(F.isnotnull(index)).drop(array)
-
-
 def together(spark: SparkSession, *steps: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order.
 

@@ -1,4 +1,4 @@
-"""Decoding and splitting of CSV files that are held whole in a column.
+"""Splitting CSV files that are held whole in a column.
 
 Spark's CSV reader takes one encoding and one header for all files and does not number records.
 Saved files differ in both, so they are split with regular expressions instead.
@@ -6,49 +6,15 @@ Saved files differ in both, so they are split with regular expressions instead.
 
 from collections.abc import Sequence
 
-import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from hiremill.execution import ship_with_tasks
-
-ship_with_tasks(__name__)
-
-BYTE_ORDER_MARK = b"\xef\xbb\xbf"
-
 # A quote at the start of a cell opens a quoted part, which without a closing quote ends with the file.
 _QUOTED = '"(?:[^"]+|"")*+"?'
 _RECORD = rf'((?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
 _COMMA_AND_CELL = f",((?:{_QUOTED})?+[^,]*)"
 
 
-def without_byte_order_mark(content: Column) -> Column:
-    marked = F.substring(content, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK)
-    return F.when(marked, F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(content)
-
-
-def utf8_text(content: Column) -> Column:
-    """The bytes as text; null unless all of them are valid UTF-8."""
-    return F.try_validate_utf8(content.cast("string"))
-
-
-def _decode_gbk(content: bytes | None) -> str | None:
-    try:
-        return None if content is None else content.decode("gbk")
-    except UnicodeDecodeError:
-        return None
-
-
-def gbk_text(content: Column) -> Column:
-    """The bytes as text; null unless all of them are valid GBK, which ``decode`` does not offer."""
-
-    @F.arrow_udf("string")
-    def decode_gbk(contents: pa.Array) -> pa.Array:
-        return pa.array([_decode_gbk(item) for item in contents.to_pylist()], pa.string())
-
-    return decode_gbk(content)
-
-
 def split_records(text: Column | str) -> Column:
     """The records of a CSV text. LF or CRLF outside quotes ends one; empty lines are skipped."""
     return F.array_remove(F.regexp_extract_all(text, F.lit(_RECORD), 1), "")

@@ -10,11 +10,6 @@ WHITE_SPACE = (
 )
 
 
-def column_named(name: str) -> Column:
-    """A top-level column, even if its name holds dots, as flattened names do."""
-    return F.col("`" + name.replace("`", "``") + "`")
-
-
 def strip(text: Column | str) -> Column:
     return F.btrim(text, F.lit(WHITE_SPACE))
 

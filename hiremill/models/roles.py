@@ -7,11 +7,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.execution import materialize
+from hiremill.frames import small_frame
 from hiremill.functions.text import word_set
 from hiremill.models.common import Training, save_training
 from hiremill.operators.keyed import latest
 from hiremill.operators.snapshots import RECENCY
-from hiremill.sinks.files import small_frame
 
 TYPICAL_WORDS = 5
 # Generous, so that training ends because the families have settled and not because it is cut off.

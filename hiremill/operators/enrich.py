@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremill.frames import column_named
 from hiremill.functions.job_fields import is_remote
 from hiremill.functions.pay import pay_in_thousands
-from hiremill.functions.text import column_named
 from hiremill.operators.keyed import join_skewed, latest, left_join_many
 from hiremill.operators.snapshots import RECENCY, current_companies, last_of_each_date, newest_date
 

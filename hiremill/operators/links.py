@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.board import DEFAULT_BOARD, JobBoard
-from hiremill.execution import unnest
+from hiremill.frames import unnest
 from hiremill.functions.listing_page import page_outline
 from hiremill.functions.text import capture, strip, title_case
 from hiremill.functions.urls import POSTING_PATH, absolute_url, company_label, company_slug

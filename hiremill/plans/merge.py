@@ -16,7 +16,8 @@ from hiremill.operators.enrich import DROPPED_COLUMNS, NAME_COLUMNS, RENAMED_COL
 from hiremill.operators.keyed import join_skewed
 from hiremill.operators.open_columns import choose_columns, widen
 from hiremill.plans.output import Output
-from hiremill.sources.csv_files import decode_files, explode_records, split_files
+from hiremill.sources.csv_files import explode_records, split_files
+from hiremill.sources.encodings import decode_files
 from hiremill.sources.result_files import current_files
 
 FILE_BACKUPS = "job_files_backup"

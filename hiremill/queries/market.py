@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from hiremill.plans.snapshot_jobs import estimate_distinct, save_sketches
+from hiremill.plans.sketches import estimate_distinct, save_sketches
 from hiremill.queries.enrichment import enrich_jobs_by_slug
 from hiremill.reports import lifecycle, market
 from hiremill.sources.tables import read_table

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.operators import records
-from hiremill.plans.snapshot_jobs import validate_jobs
+from hiremill.plans.validate import validate_jobs
 from hiremill.reports.quality import completeness
 from hiremill.sinks.daily_jobs import read_export, write_export
 from hiremill.sinks.stamped import make_stamp

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.execution import materialize
+from hiremill.frames import as_struct
 from hiremill.sinks import files
 
 FOLDERS = ["snapshot_date", "bucket"]
@@ -45,7 +46,7 @@ class BucketedJson:
 
     @cached_property
     def _columns(self) -> list[str]:
-        return files.as_struct(self.schema).names
+        return as_struct(self.schema).names
 
     @cached_property
     def buckets(self) -> int:

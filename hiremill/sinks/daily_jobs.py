@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.execution import materialize
+from hiremill.frames import as_struct
 from hiremill.functions.dates import utc_day
 from hiremill.operators.records import export_form
 from hiremill.operators.snapshots import list_dates
@@ -26,7 +27,8 @@ def gather_by_day(jobs: DataFrame) -> DataFrame:
 
 
 def as_saved(jobs: DataFrame) -> DataFrame:
-    return jobs.to(files.as_struct(SCHEMA))
+    """Exactly the columns of ``SCHEMA``, with null for those that ``jobs`` lacks."""
+    return jobs.to(as_struct(SCHEMA))
 
 
 def _write_csv(jobs: DataFrame, path: str, append: bool) -> None:

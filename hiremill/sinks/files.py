@@ -3,12 +3,10 @@
 from collections.abc import Sequence
 from datetime import date
 
-import pyarrow as pa
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from hiremill import storage
+from hiremill.frames import empty_frame
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 # By default the writer trims cells, and the reader garbles one that holds both a quote and a NUL.
@@ -20,21 +18,6 @@ CSV_RECORDS_PER_FILE = 250_000
 JSON_OPTIONS = {"ignoreNullFields": "false", "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"}
 
 
-def as_struct(schema: StructType | str) -> StructType:
-    return StructType.fromDDL(schema) if isinstance(schema, str) else schema
-
-
-def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
-    """A few report rows. Handed over as Arrow, they become part of the plan and need no Python task."""
-    columns = dict(zip(as_struct(schema).names, map(list, zip(*rows))))
-    return spark.createDataFrame(pa.table(columns), schema)
-
-
-def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
-    """No rows, in a form that the optimiser removes from any plan that uses it."""
-    return spark.range(0).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)
-
-
 def partitioned(rows: DataFrame, folders: Sequence[str], append: bool = False) -> DataFrameWriter:
     """A writer that adds to, or else replaces, exactly the partitions for which there are rows."""
     writer = rows.write.partitionBy(*folders)

@@ -16,8 +16,8 @@ from pyspark.sql.types import StructType
 
 from hiremill import storage
 from hiremill.execution import materialize
+from hiremill.frames import as_struct, empty_frame
 from hiremill.operators.keyed import join_skewed, latest
-from hiremill.sinks.files import as_struct, empty_frame
 
 # How many folders of changes a keyed table collects before they are folded into one.
 MAX_CHANGE_FOLDERS = 16

@@ -3,11 +3,13 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.execution import materialize, unnest
+from hiremill.execution import materialize
+from hiremill.frames import column_named, unnest
 from hiremill.functions import csv_text
-from hiremill.functions.text import column_named, matches_fully
+from hiremill.functions.text import matches_fully
 from hiremill.operators.open_columns import choose_columns, widen
 from hiremill.schemas import JOB_FIELDS, JOB_HEADERS
+from hiremill.sources.encodings import decode_files
 
 _UNSIGNED_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 
@@ -15,28 +17,6 @@ _UNSIGNED_DECIMAL = r"(?:[0-9]++\.?[0-9]*+|\.[0-9]++)"
 TYPE_PATTERNS = {"boolean": "(?i:true|false)", "bigint": "-?[0-9]{1,18}", "double": f"-?{_UNSIGNED_DECIMAL}"}
 
 
-def decode_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``text`` and its ``encoding``: the first of utf-8, gbk and latin-1 that fits.
-
-    Only the bytes of files that are not UTF-8 leave the JVM.
-    """
-    content, utf8, gbk = F.col("content"), F.col("utf8"), F.col("gbk")
-    encoding = F.when(utf8.isNotNull(), "utf-8").when(gbk.isNotNull(), "gbk").otherwise("latin-1")
-    return (
-        files.withColumn("content", csv_text.without_byte_order_mark(content))
-        .withColumn("utf8", csv_text.utf8_text(content))
-        .withColumn("gbk", csv_text.gbk_text(F.when(utf8.isNull(), content)))
-        .withColumns({"encoding": encoding, "text": F.coalesce(utf8, gbk, F.decode(content, "ISO-8859-1"))})
-        .drop("content", "utf8", "gbk")
-    )
-
-
-def decode_utf8_files(files: DataFrame) -> DataFrame:
-    """Replace ``content`` by ``text``, which is null for a file that is not valid UTF-8."""
-    text = csv_text.utf8_text(csv_text.without_byte_order_mark(F.col("content")))
-    return files.withColumn("text", text).drop("content")
-
-
 def split_files(decoded: DataFrame) -> DataFrame:
     """Replace ``text`` by the ``header`` cells, none if there is no record, and the raw data ``records``."""
     header = F.coalesce(csv_text.split_cells(F.get("records", 0)), F.array())

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hiremill.functions import json_values
 from hiremill.functions.json_leaves import leaves
 from hiremill.functions.text import matches_fully
-from hiremill.sources.csv_files import decode_utf8_files
+from hiremill.sources.encodings import decode_utf8_files
 
 # The company fields that are read as typed columns: column name, feed key and type.
 COMPANY_FIELDS = {

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from hiremill.functions import json_values
 from hiremill.functions.text import capture
 from hiremill.schemas import JOB_FIELDS, JOB_HEADERS
-from hiremill.sources.csv_files import decode_utf8_files
+from hiremill.sources.encodings import decode_utf8_files
 
 DAILY_FILE = r"\Aresult/all_jobs_([0-9]{8})\.json\z"
 COMPANY_FILE = r"\Aresult/jobs_info/[^/]+_([0-9]{8})\.json\z"

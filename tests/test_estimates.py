@@ -13,7 +13,7 @@ from hiremill.models.industry import label_companies, train_industry_model
 from hiremill.models.pay import estimate_pay, train_pay_model
 from hiremill.models.roles import assign_roles, train_role_model
 from hiremill.operators.similarity import nearest_by_tags
-from hiremill.plans.snapshot_jobs import estimate_distinct, save_sketches
+from hiremill.plans.sketches import estimate_distinct, save_sketches
 from hiremill.queries import enrichment
 from hiremill.reports.market import frequent_titles
 from hiremill.sources.tables import read_table

@@ -5,7 +5,8 @@ import os
 
 from hiremill.plans.append import append_job_files, unreadable_files
 from hiremill.plans.merge import FILE_BACKUPS, MERGED_FILES, merge_files
-from hiremill.sources.csv_files import decode_files, explode_records, split_files
+from hiremill.sources.csv_files import explode_records, split_files
+from hiremill.sources.encodings import decode_files
 from hiremill.sources.result_files import latest_files, read_workspace_folder
 from tests.support import at, csv_records, tuples
 

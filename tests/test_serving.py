@@ -76,6 +76,7 @@ def jobs_file(workspace: int, content: bytes, **columns) -> dict:
 def test_publishing_replaces_only_workspaces_with_a_readable_file(table, target):
     first = [jobs_file(workspace, b"title,links.blog\nold,") for workspace in (1, 2, 3, 4)]
     publish_files(table("result_files", *first), target)
+    assert not target.exists("jobs_join")
     # The second file is deliberately not UTF-8.
     newer = [jobs_file(1, b"extra,title\n,new"), jobs_file(2, b"title\ncaf\xe9"), jobs_file(3, b"title\n")]
     for _ in range(2):

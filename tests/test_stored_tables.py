@@ -10,7 +10,8 @@ from hiremill.functions.dates import utc_week
 from hiremill.operators.changes import SERVED_COLUMNS
 from hiremill.operators.snapshots import last_of_each_date, list_dates, newest_snapshot
 from hiremill.plans import history
-from hiremill.plans.snapshot_jobs import enrich_newest_jobs, validate_jobs
+from hiremill.plans.enrich import enrich_newest_jobs
+from hiremill.plans.validate import validate_jobs
 from hiremill.sinks import stored_table
 from hiremill.sinks.stamped import StampedDataset, make_stamp
 from hiremill.sinks.stored_table import KeyedTable, StoredTable
