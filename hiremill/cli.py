@@ -90,7 +90,7 @@ class Invocation:
 
 
 HISTORIES: dict[str, Callable[[Invocation], DataFrame]] = {
-    "postings": lambda run: history.merge_deliveries(run.jobs, run.args.output),
+    "postings": lambda run: history.merge_deliveries(history.complete_deliveries(run.jobs), run.args.output),
     "served-jobs": lambda run: history.sync_jobs(run.jobs, run.args.output),
     "companies": lambda run: history.merge_company_snapshots(run.companies, run.args.output),
 }

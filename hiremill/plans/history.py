@@ -2,7 +2,7 @@
 
 Each job applies the dates that its table has not seen, oldest first. A backlog is worked off
 ``dates_per_commit`` dates at a time: larger steps read the table less often, smaller ones lose less
-work to a stop. A date is applied once, so hand over a snapshot or week only when it is complete.
+work to a stop. A date is applied once; rows that join it afterwards are not seen.
 """
 
 from collections.abc import Iterator
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from hiremill.functions.dates import utc_week
 from hiremill.operators.changes import SERVED_COLUMNS, company_versions, job_changes
 from hiremill.operators.keyed import latest
-from hiremill.operators.snapshots import list_dates
+from hiremill.operators.snapshots import RECENCY, list_dates
 from hiremill.sinks.files import partitioned
 from hiremill.sinks.stored_table import KeyedTable
 
@@ -53,6 +53,11 @@ def postings_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root}/postings", ["link_url"], _POSTING_SCHEMA)
 
 
+def complete_deliveries(jobs: DataFrame) -> DataFrame:
+    """The records of all weeks but the present one, to which more may still be added."""
+    return jobs.where(utc_week("saved_at") < utc_week(F.lit(datetime.now(UTC))))
+
+
 def merge_deliveries(jobs: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMMIT) -> DataFrame:
     """Merge weekly deliveries into one current row per posting, and return the table.
 
@@ -87,18 +92,15 @@ def served_jobs_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def sync_jobs(jobs: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMMIT) -> DataFrame:
-    """Save each new date's change set, apply it to the served jobs, and return all saved change sets.
-
-    ``jobs`` must still hold the snapshot that was applied last, which the next is compared with.
-    """
+    """Save each new date's change set, apply it to the served jobs, and return all saved change sets."""
     spark, path = jobs.sparkSession, f"{root}/change_sets"
     table = served_jobs_table(spark, root)
-    dates, baseline = list_dates(jobs), applied_dates(table)[-1:]
-    pending = _pending_dates(table, dates, in_order=True)
-    if pending and not set(baseline) <= set(dates):
-        raise ValueError(f"the snapshot of {baseline[0]} is needed to find the changes since then")
+    pending = _pending_dates(table, list_dates(jobs), in_order=True)
+    states = jobs.where(F.col("snapshot_date").isin(pending)).select("link_url", *RECENCY, *SERVED_COLUMNS)
+    if table.exists():
+        states = states.unionByName(_served_state(table, jobs))
 
-    changes = job_changes(jobs.where(F.col("snapshot_date").isin(baseline + pending)))
+    changes = job_changes(states)
     partitioned(changes.where(F.col("snapshot_date").isin(pending)), ["snapshot_date"]).parquet(path)
     saved = spark.read.schema(changes.schema).parquet(path).select(changes.columns)
     for step_dates, progress in _steps(table, pending, dates_per_commit):
@@ -107,6 +109,16 @@ def sync_jobs(jobs: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMM
     return saved
 
 
+def _served_state(table: KeyedTable, jobs: DataFrame) -> DataFrame:
+    """What the table holds, as the snapshot that the next one is compared with.
+
+    The last applied snapshot itself would not do: late records may have joined it since.
+    """
+    day = applied_dates(table)[-1]
+    row_ids = jobs.where(F.col("snapshot_date") == day).groupBy("link_url").agg(F.max("row_id").alias("row_id"))
+    return table.read().join(row_ids, "link_url", "left").withColumn("snapshot_date", F.lit(day))
+
+
 def versions_table(spark: SparkSession, root: str) -> KeyedTable:
     return KeyedTable(spark, f"{root}/company_versions", ["id", "version"], _VERSION_SCHEMA)
 

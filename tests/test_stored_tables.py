@@ -1,6 +1,6 @@
 """Stored tables, and the jobs that keep them in step with the snapshots."""
 
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime, timedelta
 
 import pytest
 from pyspark.sql import functions as F
@@ -74,8 +74,19 @@ def test_change_sets_bring_the_served_jobs_to_each_snapshot(spark, awkward, tmp_
         newest = last_of_each_date(newest_snapshot(so_far), "link_url", SERVED_COLUMNS).fillna("")
         assert_rows(history.served_jobs_table(spark, root).read(), rows_of(newest))
     assert_rows(changes.drop(*SERVED_COLUMNS), sql_rows(awkward, "sync_serving_jobs"))
-    with pytest.raises(ValueError, match="is needed"):
-        history.sync_jobs(jobs.withColumn("snapshot_date", F.date_add("snapshot_date", 999)), root)
+
+
+def test_a_late_record_of_an_applied_date_does_not_hide_a_posting(spark, table, tmp_path):
+    history.sync_jobs(table("job_snapshots", {"link_url": "early"}), str(tmp_path))
+    next_crawl = {"link_url": "late", "snapshot_date": date(2025, 3, 10)}
+    history.sync_jobs(table("job_snapshots", {"link_url": "early"}, {"link_url": "late"}, next_crawl), str(tmp_path))
+    assert tuples(history.served_jobs_table(spark, str(tmp_path)).read(), "link_url") == [("late",)]
+
+
+def test_the_present_week_is_held_back(table):
+    now = datetime.now(UTC)
+    jobs = table("job_snapshots", {"saved_at": now - timedelta(weeks=1)}, {"saved_at": now + timedelta(minutes=5)})
+    assert tuples(history.complete_deliveries(jobs), "row_id") == [(1,)]
 
 
 def test_company_versions_do_not_depend_on_how_snapshots_are_handed_over(spark, awkward, tmp_path):
