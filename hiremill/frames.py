@@ -1,6 +1,6 @@
 """Small general helpers for making and reshaping DataFrames."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,6 +28,15 @@ def column_named(name: str) -> Column:
     return F.col("`" + name.replace("`", "``") + "`")
 
 
+def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once per row however often ``use`` refers to it.
+
+    Spark shares no subexpressions with the body of a lambda, and even moves earlier projections
+    into it, where they run again for every element.
+    """
+    return F.transform(F.array(value), use)[0]
+
+
 def unnest(rows: DataFrame, array: str, index: str, item: str) -> DataFrame:
     """Replace an array column that was costly to compute by one row per ``item``, numbered from 0 in ``index``.
 

@@ -9,6 +9,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hiremill.frames import computed_once
+
 # A quote at the start of a cell opens a quoted part, which without a closing quote ends with the file.
 _QUOTED = '"(?:[^"]+|"")*+"?'
 _RECORD = rf'((?:[^"\r\n]+|(?<![^,\n]){_QUOTED}|"|\r(?!\n))*+)(?:\r?\n|\z)'
@@ -36,6 +38,11 @@ def cell_under(header: Column | str, cells: Column | str, name: Column | str) ->
     return F.get(cells, F.array_position(header, name).cast("int") - 1)
 
 
-def cells_under(header: Column | str, cells: Column | str, names: Sequence[str]) -> Column:
+def cells_under(header: str, cells: str, names: Sequence[str]) -> Column:
     """``cell_under`` for many names, as an array. One loop serves all, which keeps generated code small."""
-    return F.transform(F.lit(list(names)).cast("array<string>"), lambda name: cell_under(header, cells, name))
+
+    def pick(record: Column) -> Column:
+        wanted = F.lit(list(names)).cast("array<string>")
+        return F.transform(wanted, lambda name: cell_under(record[header], record[cells], name))
+
+    return computed_once(F.struct(header, cells), pick)

@@ -9,6 +9,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from hiremill.board import DEFAULT_BOARD, JobBoard
+from hiremill.frames import computed_once
 from hiremill.functions.text import capture, null_if_empty, strip
 
 # A double quote as it is written in the JSON that a page embeds in an attribute.
@@ -43,8 +44,9 @@ def _first_after(html: Column | str, opening: str, wanted: str, reach: str = ".*
 
 def job_id(html: Column | str, board: JobBoard = DEFAULT_BOARD) -> Column:
     """The digits in the sign-up link. The way the link is encoded outranks its place in the page."""
-    parameter = re.escape(board.job_id_parameter)
-    return F.coalesce(*(capture(html, f"{parameter}{sign}([0-9]+)") for sign in EQUALS_SIGNS))
+    any_form = f"{re.escape(board.job_id_parameter)}((?:{'|'.join(EQUALS_SIGNS)})[0-9]+)"
+    hits = F.array_join(F.regexp_extract_all(html, F.lit(any_form), 1), " ")
+    return computed_once(hits, lambda found: F.coalesce(*(capture(found, f"{sign}([0-9]+)") for sign in EQUALS_SIGNS)))
 
 
 def _attribute_patterns() -> tuple[str, str]:

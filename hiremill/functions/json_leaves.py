@@ -12,6 +12,9 @@ ship_with_tasks(__name__)
 
 LEAF_FIELDS = ("column_name", "value_type", "value")
 
+_ENCODER = json.JSONEncoder(ensure_ascii=False)
+_TYPE_NAMES = {bytes: "number", bool: "boolean", list: "array"}
+
 
 def _decode(text: str) -> tuple:
     """Objects become tuples of pairs and numbers stay as bytes, so repeats and spelling are kept."""
@@ -25,7 +28,7 @@ def _compact(value) -> str:
         return f"[{','.join(map(_compact, value))}]"
     if isinstance(value, tuple):
         return "{" + ",".join([f"{_compact(key)}:{_compact(item)}" for key, item in value]) + "}"
-    return json.dumps(value, ensure_ascii=False)
+    return _ENCODER.encode(value)
 
 
 def _collect(pairs: tuple, prefix: str, found: dict) -> dict:
@@ -38,7 +41,7 @@ def _collect(pairs: tuple, prefix: str, found: dict) -> dict:
         elif value is None:
             found[name] = (name, "null", None)
         else:
-            found[name] = (name, {bytes: "number", bool: "boolean", list: "array"}[type(value)], _compact(value))
+            found[name] = (name, _TYPE_NAMES[type(value)], _compact(value))
     return found
 
 

@@ -15,6 +15,8 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hiremill.frames import computed_once
+
 _CHARACTERS = r'(?:[^"\\]+|\\.)*+'
 _NUMBER = r"(?=[-0-9])(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?!\s*:)"
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
@@ -36,8 +38,8 @@ def _whole_document(marked: Column, kind: str) -> Column:
     document goes into an envelope whose last key is only reached if nothing is wrong.
     """
     envelope = F.concat(F.lit('{"document":'), marked, F.lit(',"complete":true}'))
-    parsed = F.array(F.from_json(envelope, f"document {kind}, complete boolean", _STRICT))
-    return F.get(F.filter(parsed, lambda result: result["complete"]), 0)["document"]
+    parsed = F.from_json(envelope, f"document {kind}, complete boolean", _STRICT)
+    return computed_once(parsed, lambda result: F.when(result["complete"], result["document"]))
 
 
 def array_items(json_text: Column) -> Column:

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from hiremill.frames import computed_once
 from hiremill.functions.text import capture, null_if_empty
 
 CURRENCY_OF_SYMBOL = {"$": "USD", "€": "EUR", "£": "GBP", "₹": "INR"}
@@ -76,7 +77,7 @@ def plain_decimal(number: Column) -> Column:
         .when(sixteen.try_cast("double") == number, sixteen)
         .otherwise(text)
     )
-    written_out = F.transform(F.array(scientific), _without_exponent)[0]
+    written_out = computed_once(scientific, _without_exponent)
     return F.when(text.contains("E"), written_out).otherwise(text)
 
 

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.board import DEFAULT_BOARD, JobBoard
-from hiremill.frames import unnest
+from hiremill.frames import computed_once, unnest
 from hiremill.functions.listing_page import page_outline
 from hiremill.functions.text import capture, strip, title_case
 from hiremill.functions.urls import POSTING_PATH, absolute_url, company_label, company_slug
@@ -34,28 +34,21 @@ def _anchor_links(board: JobBoard) -> Column:
     def is_own_posting(anchor: Column) -> Column:
         return F.lower(capture(anchor["href"], f"(?i){POSTING_PATH}")) == F.lower("slug")
 
-    def titled(anchor: Column) -> Column:
-        best = _best_title(anchor)
-        return _link(best["title"], best["source"], anchor["href"], board)
+    return F.transform(F.filter("outline.anchors", is_own_posting), lambda anchor: _titled_link(anchor, board))
 
-    return F.transform(F.filter("outline.anchors", is_own_posting), titled)
 
-
-def _best_title(anchor: Column) -> Column:
-    """The first non-empty of the anchor's text, a nearby heading, the words in its URL and a placeholder."""
-    url_words = F.translate(F.regexp_extract(F.substring_index(anchor["href"], "/", -1), "(?s)-(.*)", 1), "-", " ")
-    choices = {
+def _titled_link(anchor: Column, board: JobBoard) -> Column:
+    """The title is the first non-empty of the text, a nearby heading, the words in the URL and a placeholder."""
+    href = anchor["href"]
+    url_words = F.translate(F.regexp_extract(F.substring_index(href, "/", -1), "(?s)-(.*)", 1), "-", " ")
+    titles = {
         "text": strip(anchor["text"]),
         "heading": strip(anchor["heading"]),
         "url": title_case(url_words),
         "placeholder": F.lit(UNTITLED_JOB),
     }
-    return F.coalesce(
-        *(
-            F.when(title != "", F.struct(title.alias("title"), F.lit(source).alias("source")))
-            for source, title in choices.items()
-        )
-    )
+    best = F.coalesce(*(F.when(title != "", F.array(title, F.lit(source))) for source, title in titles.items()))
+    return computed_once(best, lambda choice: _link(choice[0], choice[1], href, board))
 
 
 def one_row_per_link(linked_pages: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hiremill.frames import computed_once
 from hiremill.functions.csv_text import cells_under
 
 MAX_COLUMNS = 500
@@ -37,12 +38,15 @@ def widen(records: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> Da
     No cell is lost: those under any other name, or under a repeated one, go to the overflow.
     """
 
-    def has_no_column(cell: Column, index: Column) -> Column:
-        is_first = F.array_position("header", cell["name"]) == index + 1
-        return ~F.coalesce(cell["name"].isin(*columns) & is_first, F.lit(False))
+    def without_column(header: Column) -> Column:
+        def is_left_over(cell: Column, index: Column) -> Column:
+            is_first = F.array_position(header, cell["name"]) == index + 1
+            return ~F.coalesce(cell["name"].isin(*columns) & is_first, F.lit(False))
 
-    others = F.filter(F.arrays_zip(F.col("header").alias("name"), F.col("cells").alias("value")), has_no_column)
-    overflow = F.when(F.size(others) > 0, F.to_json(others))
+        return F.filter(F.arrays_zip(header, "cells").cast(_OVERFLOW_SCHEMA), is_left_over)
+
+    others = computed_once(F.col("header"), without_column)
+    overflow = computed_once(others, lambda cells: F.when(F.size(cells) > 0, F.to_json(cells)))
     return (
         records.withColumns({"cells": cells_under("header", "cells", columns), OVERFLOW_COLUMN: overflow})
         .selectExpr(*kept, *(f"cells[{index}]" for index in range(len(columns))), OVERFLOW_COLUMN)

@@ -65,7 +65,7 @@ def read_job_records(job_files: DataFrame) -> DataFrame:
     fields = [typed(cells[index], kind).alias(name) for index, (name, _, kind) in enumerate(JOB_FIELDS)]
     return (
         explode_records(split_files(decode_files(job_files)))
-        .withColumn("cells", csv_text.cells_under("header", cells, JOB_HEADERS))
+        .withColumn("cells", csv_text.cells_under("header", "cells", JOB_HEADERS))
         .select("file_id", "record_no", *fields)
     )
 
