@@ -48,8 +48,8 @@ def widen(records: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> Da
     others = computed_once(F.col("header"), without_column)
     overflow = computed_once(others, lambda cells: F.when(F.size(cells) > 0, F.to_json(cells)))
     return (
-        records.withColumns({"cells": cells_under("header", "cells", columns), OVERFLOW_COLUMN: overflow})
-        .selectExpr(*kept, *(f"cells[{index}]" for index in range(len(columns))), OVERFLOW_COLUMN)
+        records.withColumns({"_picked": cells_under("header", "cells", columns), OVERFLOW_COLUMN: overflow})
+        .selectExpr(*kept, *(f"_picked[{index}]" for index in range(len(columns))), OVERFLOW_COLUMN)
         .toDF(*kept, *columns, OVERFLOW_COLUMN)
     )
 
