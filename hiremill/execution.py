@@ -34,13 +34,13 @@ def materialize_as_table(rows: DataFrame) -> DataFrame:
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
-    """Use every core on a scan that has fewer splits than there are cores.
+    """Use every core on a scan that has too few splits to keep most of them busy.
 
-    Pages and documents compress well and are costly to parse, so a few small files would keep most
-    cores idle. A scan with enough splits is returned as it is and never shuffled.
+    Pages and documents compress well and are costly to parse, so a few small files can hold a
+    lot of work. A scan with enough splits is returned as it is and never shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    if rows.rdd.getNumPartitions() >= cores:
+    if rows.rdd.getNumPartitions() * 2 > cores:
         return rows
     return rows.repartition(cores, unique_key)
 

@@ -7,6 +7,7 @@ and what they are called is applied to its result in ``operators.links``.
 
 import re
 from collections import defaultdict
+from collections.abc import Iterable
 from html import unescape
 
 import pyarrow as pa
@@ -65,16 +66,18 @@ def _offer(element: _Element, role: str, ancestors: list[_Element]) -> None:
         setattr(ancestor, role, element)
 
 
-def _outline(html: str, card_class: str, title_class: str) -> tuple[list, list]:
+def _closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not part of an unquoted value."""
+    return attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/")
+
+
+def _cards_and_anchors(tags: Iterable[tuple], card_class: str, title_class: str) -> tuple[list, list]:
     """Follows the open elements in one pass, so that no tree has to be built or searched."""
-    parts, step = _MARKUP.split(html), _MARKUP.groups + 1
-    pieces, _, *tags = (parts[group::step] for group in range(step))
     path, open_counts, cards, anchors = [_Element("", 0)], defaultdict(int), [], []
-
-    for place, (is_end, tag, attributes, is_whole) in enumerate(zip(*tags), 1):
+    for place, (is_closing, tag, attributes, is_whole) in enumerate(tags, 1):
         if not is_whole or (tag := tag.lower()) in VOID_ELEMENTS:
             continue
-        if not is_end:
+        if not is_closing:
             element = _Element(tag, place)
             if tag == "a":
                 element.href = _attribute(attributes, "href")
@@ -88,12 +91,20 @@ def _outline(html: str, card_class: str, title_class: str) -> tuple[list, list]:
                 cards.append(element)
             path.append(element)
             open_counts[tag] += 1
-            is_end = attributes.endswith("/") and _ATTRIBUTE.sub("", attributes).endswith("/")
-        while is_end and open_counts[tag]:
+            is_closing = _closes_itself(attributes)
+        while is_closing and open_counts[tag]:
             closed = path.pop()
             closed.end = place
             open_counts[closed.tag] -= 1
-            is_end = closed.tag != tag
+            is_closing = closed.tag != tag
+    return cards, anchors
+
+
+def _outline(html: str, card_class: str, title_class: str) -> tuple[list, list]:
+    # Splitting gives a piece of text, then the groups of the markup after it, and so on.
+    parts, step = _MARKUP.split(html), _MARKUP.groups + 1
+    pieces, _, *tag_groups = (parts[group::step] for group in range(step))
+    cards, anchors = _cards_and_anchors(zip(*tag_groups), card_class, title_class)
 
     def text(element: _Element | None) -> str | None:
         return "".join(map(unescape, pieces[element.start : element.end])) if element else None

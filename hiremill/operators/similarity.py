@@ -68,9 +68,9 @@ def _by_subsets(sets: DataFrame, others: DataFrame, kept: int, max_short_set: in
 def _by_rare_tags(best: DataFrame, others: DataFrame, kept: int, max_short_set: int) -> DataFrame:
     """The candidates that subsets can miss: those that share several tags where one side is long.
 
-    To beat what a set has found so far, such a candidate must share a certain number of its tags.
-    It then holds one of the rest after that many less one are set aside, so the set's most common
-    tags are never looked up, and a set that has good neighbours already looks up none.
+    To beat what a set has found so far, such a candidate must share at least ``needed`` of its tags.
+    It is therefore still found if the ``needed - 1`` most common ones are not looked up, and a set
+    that already has good neighbours looks up nothing.
     """
     to_beat = F.when(F.count("*") == kept, F.min("similarity")).otherwise(0)
     least_union = F.greatest(F.size("tags"), F.lit(max_short_set + 1))
@@ -81,12 +81,14 @@ def _by_rare_tags(best: DataFrame, others: DataFrame, kept: int, max_short_set:
     )
     holders = others.withColumn("tag", F.explode("other_tags"))
     rarest_first = F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"]
+    # A short set has already met the best short ones.
+    wanted_kinds = F.when(F.size("tags") > max_short_set, F.lit([True, False])).otherwise(F.lit([True]))
     probes = (
         join_skewed(hopeful.withColumn("tag", F.explode("tags")), holders.groupBy("tag").count(), ["tag"])
         .groupBy("tags", "needed")
         .agg(F.slice(rarest_first, 1, F.size("tags") - F.col("needed") + 1).alias("rare_tags"))
         .select("tags", F.explode("rare_tags").alias("tag"))
-        .withColumn("is_long", F.explode(F.array_distinct(F.array(F.lit(True), F.size("tags") <= max_short_set))))
+        .withColumn("is_long", F.explode(wanted_kinds))
     )
     sized_holders = holders.withColumn("is_long", F.size("other_tags") > max_short_set)
     return join_skewed(probes, sized_holders, ["tag", "is_long"], "inner")
