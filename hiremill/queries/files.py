@@ -52,11 +52,8 @@ def merge_jobs_with_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = "company job_name link_url job_id location job_description company_id slug one_liner team_size tags".split()
     output = Output(spark, scratch_folder(spark, "merge"))
     merged = merge_files(read_documents(spark, data_dir, "result_files"), output, make_stamp())
-    return merged.rows.select(
-        *ROW_KEY, *(
-            cell_under("header", "cells", name).alias(name) for name in shown
-        ), F.size("header").alias("n_columns")
-    )
+    cells = [cell_under("header", "cells", name).alias(name) for name in shown]
+    return merged.rows.select(*ROW_KEY, *cells, F.size("header").alias("n_columns"))
 
 
 def file_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,10 @@ class BucketedJson:
     def _layout_path(self) -> str:
         return f"{self.root}/_layout.json"
 
+    @property
+    def _redo_log(self) -> files.RedoLog:
+        return files.RedoLog(self.spark, self.root, self._write_lines)
+
     @cached_property
     def _columns(self) -> list[str]:
         return as_struct(self.schema).names
@@ -75,9 +79,9 @@ class BucketedJson:
 
     def updated_folders(self, rows: DataFrame) -> DataFrame:
         """The whole new content of the folders that ``rows`` touch. Pass the rows materialised."""
-        has_content = storage.exists(self.spark, self._layout_path)
+        self._redo_log.finish()
         rows = rows.select(*self._columns, "snapshot_date", self._bucket(F.col(self.owner)).alias("bucket"))
-        if has_content:
+        if self._has_content():
             rows = rows.unionByName(materialize(self._stored_beside(rows)))
         newest = rows.groupBy("snapshot_date", self.owner).agg(F.max(self._update_id()).alias("_update"))
         address = [*FOLDERS, self.owner, self.order]
@@ -93,7 +97,14 @@ class BucketedJson:
         line = F.to_json(F.struct(*plain), files.JSON_OPTIONS)
         if self.nested:
             line = F.concat(F.lit(f'{{"{self.nested}":'), self.nested, F.lit(","), F.substr(line, F.lit(2)))
-        files.partitioned(content.select(line, *FOLDERS), FOLDERS).text(self.root)
+        write = self._redo_log.run if self._has_content() else self._write_lines
+        write(content.select(line.alias("line"), *FOLDERS))
+
+    def _write_lines(self, lines: DataFrame) -> None:
+        files.partitioned(lines, FOLDERS).text(self.root)
+
+    def _has_content(self) -> bool:
+        return any(name.startswith("snapshot_date=") for name in storage.list_names(self.spark, self.root))
 
     def _stored_beside(self, rows: DataFrame) -> DataFrame:
         """What the folders that ``rows`` touch hold now, apart from updates that ``rows`` bring again."""

@@ -59,14 +59,17 @@ class DailyJobs:
         self.spark = spark
         self.json_path = f"{root}/json"
         self.csv_path = f"{root}/csv"
+        self._redo_log = files.RedoLog(spark, root, lambda jobs: self._write(jobs, append=False))
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         return files.read_json(self.spark, self.json_path, SCHEMA, days)
 
     def replace_days(self, jobs: DataFrame) -> None:
+        self._redo_log.finish()
         self._write(as_saved(jobs), append=False)
 
     def append(self, jobs: DataFrame) -> None:
+        self._redo_log.finish()
         self._write(as_saved(jobs), append=True)
 
     def append_once(self, jobs: DataFrame, key: Sequence[str]) -> None:
@@ -74,6 +77,7 @@ class DailyJobs:
 
         Only the days that hold such leftovers are rewritten.
         """
+        self._redo_log.finish()
         jobs = as_saved(jobs)
         if storage.exists(self.spark, self.json_path):
             keys = jobs.select(*key).distinct()
@@ -81,7 +85,7 @@ class DailyJobs:
             if damaged_days:
                 on_damaged_day = F.col("snapshot_date").isin(damaged_days)
                 others = self.read(damaged_days).join(keys, list(key), "left_anti")
-                self.replace_days(gather_by_day(jobs.where(on_damaged_day).unionByName(others)))
+                self._redo_log.run(jobs.where(on_damaged_day).unionByName(others))
                 jobs = jobs.where(~on_damaged_day)
         self.append(jobs)
 

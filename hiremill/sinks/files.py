@@ -1,9 +1,10 @@
 """Partitioned CSV and JSON Lines folders whose text survives a write and a read unchanged."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.frames import empty_frame
@@ -24,6 +25,31 @@ def partitioned(rows: DataFrame, folders: Sequence[str], append: bool = False) -
     return writer.mode("append") if append else writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+class RedoLog:
+    """Guards a ``rewrite`` of folders whose old rows exist nowhere else.
+
+    Spark replaces a folder by deleting it and then moving the new one in, so a stop in between would
+    lose it. The new content is therefore saved first, and kept until the next rewrite.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, rewrite: Callable[[DataFrame], None]):
+        self.spark = spark
+        self.rewrite = rewrite
+        self._path = f"{root}/_redo"
+        self._content = f"{self._path}/rewrite=last"
+
+    def run(self, rows: DataFrame) -> None:
+        partitioned(rows.withColumn("rewrite", F.lit("last")), ["rewrite"]).parquet(self._path)
+        self.finish()
+
+    def finish(self) -> None:
+        """Carry out the saved rewrite unless it is done. Call this before any other write to the folders."""
+        done = f"{self._content}/_done"
+        if storage.exists(self.spark, self._content) and not storage.exists(self.spark, done):
+            self.rewrite(self.spark.read.parquet(self._content))
+            storage.create_text(self.spark, done, "")
+
+
 def write_csv(writer: DataFrameWriter, path: str) -> None:
     """UTF-8 CSV with one header per file. Null and empty text both become an empty cell."""
     writer.options(**_CSV_DIALECT, **_WRITE_VERBATIM, maxRecordsPerFile=CSV_RECORDS_PER_FILE).csv(path)

@@ -25,10 +25,10 @@ _CAPTURE_SCHEMA = "run_id bigint, link_url string, page_id bigint, fetched_at ti
 
 
 def ingest_jobs(
-    listing_pages: DataFrame, read_detail_pages: Callable[
-        [],
-        DataFrame,
-    ], output: Output, board: JobBoard = DEFAULT_BOARD
+    listing_pages: DataFrame,
+    read_detail_pages: Callable[[], DataFrame],
+    output: Output,
+    board: JobBoard = DEFAULT_BOARD,
 ) -> StreamJob:
     """Add each arriving listing's jobs to the day's jobs and replace its company's own output.
 
@@ -43,7 +43,8 @@ def ingest_jobs(
         detail_pages = of_same_runs(read_detail_pages())
         jobs = gather_by_day(assemble_jobs(spread(batch, "page_id"), detail_pages, board))
         # Only a batch that does not directly follow a completed one can be the replay of a stopped one.
-        may_be_replay, last_saved_batch = last_saved_batch != batch_id - 1, None
+        may_be_replay = last_saved_batch != batch_id - 1
+        last_saved_batch = None
         together(
             output.spark,
             lambda: output.jobs.append_once(jobs, ["page_id"]) if may_be_replay else output.jobs.append(jobs),

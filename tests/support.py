@@ -68,7 +68,9 @@ def failing(owner: type, method: str):
 
 
 def data_files(folder: str | Path) -> set[Path]:
-    return set(Path(folder).rglob("part-*"))
+    """The files that a reader of the folder sees, which are not those below a name with a leading underscore."""
+    paths = Path(folder).rglob("part-*")
+    return {path for path in paths if not any(name.startswith("_") for name in path.relative_to(folder).parts)}
 
 
 def csv_records(folder: str | Path) -> list[dict]:
