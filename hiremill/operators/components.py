@@ -74,17 +74,22 @@ def _collapse(batches: Iterator[pa.RecordBatch], chunk_edges: int) -> Iterator[p
         yield from _as_stars(pa.Table.from_batches(chunk)).to_batches()
 
 
-def _as_stars(edges: pa.Table) -> pa.Table:
-    """Edges that connect the same nodes as ``edges`` and all lead straight to a least node."""
-    ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
-    nodes = pc.unique(ends).sort()
-    pairs = pc.index_in(ends, nodes).to_numpy().reshape(2, -1)
-    roots = np.arange(len(nodes))
+def least_connected(pairs: np.ndarray, n_nodes: int) -> np.ndarray:
+    """For each of the nodes 0 to ``n_nodes - 1``, the least node that the two rows of ``pairs`` connect it to."""
+    roots = np.arange(n_nodes)
     while pairs.size:
         np.minimum.at(roots, pairs.max(axis=0), pairs.min(axis=0))
         while not np.array_equal(roots, shortened := roots[roots]):
             roots = shortened
         pairs = roots[pairs]
         pairs = pairs[:, pairs[0] != pairs[1]]
+    return roots
+
+
+def _as_stars(edges: pa.Table) -> pa.Table:
+    """Edges that connect the same nodes as ``edges`` and all lead straight to a least node."""
+    ends = pa.chunked_array(edges["node"].chunks + edges["parent"].chunks)
+    nodes = pc.unique(ends).sort()
+    roots = least_connected(pc.index_in(ends, nodes).to_numpy().reshape(2, -1), len(nodes))
     leaves = np.flatnonzero(roots != np.arange(len(nodes)))
     return pa.table([nodes.take(leaves), nodes.take(roots[leaves])], schema=edges.schema)

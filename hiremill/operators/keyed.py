@@ -75,3 +75,7 @@ class IdFilter:
 
     def __call__(self, rows: DataFrame) -> DataFrame:
         return join_skewed(rows.where(F.col(self.column).between(*self.bounds)), self.ids, [self.column], "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that the filter does not keep."""
+        return join_skewed(rows, self.ids, [self.column], "left_anti")
