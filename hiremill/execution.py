@@ -22,15 +22,15 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later plans know the true size of the rows.
 
     A checkpoint inherits its plan's estimate. Joins multiply estimates, so in a loop they would grow
-    until planning never ends.
+    until planning never ends. The result belongs to the session ``reader``, by default that of the rows.
     """
     folder = storage.scratch_folder(rows.sparkSession, "table")
-    rows.write.parquet(folder)
-    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+    rows.write.parquet(folder, compression="zstd")
+    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:
