@@ -4,10 +4,10 @@ A document's bag of tokens is hashed onto a few dimensions, and its direction th
 Hilbert curve. The documents are laid end to end in key order and cut into sequences, so only the very
 last sequence needs padding.
 
-The corpus is tokenised twice and shuffled once. The first pass keeps just keys and lengths, from which
-a range sort finds even stretches of the curve and the number of tokens before each. The second pass
-sends the tokens to their stretch. The id is part of the sort key, so equal documents spread over
-several stretches, and the result does not depend on how the curve was cut.
+The corpus is tokenised once into a scratch table, and its tokens are shuffled once. A range sort of just
+the keys and lengths finds even stretches of the curve and the number of tokens before each, so every
+task knows where its first sequence starts. The id is part of the sort key, so equal documents spread
+over several stretches, and the result does not depend on how the curve was cut.
 """
 
 import math
@@ -21,6 +21,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -38,6 +39,7 @@ STRETCH_TOKENS = 8 << 20
 _KEY_BITS = 60
 _TEXTS_PER_CALL = 2048
 _CUT_BYTES = 2 << 20
+_TOKENIZED = "key bigint, doc_id bigint, n_tokens bigint, ids binary"
 _PIECES = "doc_id bigint, start bigint, length bigint, doc_tokens bigint, sequence_id bigint, offset bigint, ids binary"
 
 
@@ -73,15 +75,15 @@ def pack_documents(
     build = partial(_Encoder, end_id=end_id, by_word=by_word, shape=(dimensions, n_ids), seed=seed)
     encoder = once_per_worker(docs.sparkSession, build, definition)
 
-    measured = texts.mapInArrow(partial(_measure, encoder=encoder), "key bigint, doc_id bigint, n_tokens bigint")
-    firsts, sizes = _stretches(materialize_as_table(measured), stretch_tokens)
-    plan = docs.sparkSession.sparkContext.broadcast((firsts, bounds_of(sizes)))
-
     narrow = np.min_scalar_type(n_ids - 1)
-    send = partial(_send, encoder=encoder, plan=plan, dtype=narrow)
-    sent = texts.mapInArrow(send, "stretch int, key bigint, doc_id bigint, ids binary")
-    ordered = sent.repartitionById(max(len(firsts), 1), "stretch").sortWithinPartitions("key", "doc_id")
-    return ordered.mapInArrow(partial(_cut, plan=plan, dtype=narrow, sequence_length=sequence_length), _PIECES)
+    tokenized = materialize_as_table(texts.mapInArrow(partial(_tokenize, encoder=encoder, dtype=narrow), _TOKENIZED))
+    firsts, sizes = _stretches(tokenized.drop("ids"), stretch_tokens)
+    firsts, tokens_before = map(docs.sparkSession.sparkContext.broadcast, (firsts, bounds_of(sizes)))
+
+    located = tokenized.mapInArrow(partial(_locate, firsts=firsts), f"{_TOKENIZED}, stretch int")
+    ordered = located.repartitionById(max(len(sizes), 1), "stretch").sortWithinPartitions("key", "doc_id")
+    cut = partial(_cut, tokens_before=tokens_before, dtype=narrow, sequence_length=sequence_length)
+    return ordered.mapInArrow(cut, _PIECES)
 
 
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int = 2048) -> DataFrame:
@@ -141,7 +143,7 @@ class _Encoder:
         return ids, bounds, self._keys(ids, bounds)
 
     def _keys(self, ids: np.ndarray, bounds: np.ndarray) -> np.ndarray:
-        """Only whole numbers are used, so that both passes find the very same keys on any machine."""
+        """Only whole numbers are used, so a text gets the very same key on any machine."""
         sums = [np.add.reduceat(axis.take(ids), bounds[:-1], dtype=np.int64) for axis in self.projection]
         points = np.column_stack(sums)
         bits = min(_KEY_BITS // len(self.projection), 16)
@@ -149,31 +151,29 @@ class _Encoder:
         return hilbert_keys(((points + reach) << bits) // (2 * reach + 1), bits)
 
 
-def _measure(batches: Iterator[pa.RecordBatch], encoder: Callable[[], _Encoder]) -> Iterator[pa.RecordBatch]:
-    for docs in text_portions(batches):
-        _, bounds, keys = encoder()(docs["text"])
-        yield pa.record_batch({"key": keys, "doc_id": docs["doc_id"], "n_tokens": np.diff(bounds)})
-
-
-def _send(
-    batches: Iterator[pa.RecordBatch], encoder: Callable[[], _Encoder], plan, dtype: np.dtype
+def _tokenize(
+    batches: Iterator[pa.RecordBatch], encoder: Callable[[], _Encoder], dtype: np.dtype
 ) -> Iterator[pa.RecordBatch]:
-    firsts, _ = plan.value
     for docs in text_portions(batches):
         ids, bounds, keys = encoder()(docs["text"])
-        places = zip(keys.tolist(), docs["doc_id"].to_pylist())
-        stretches = pa.array([bisect_right(firsts, place) - 1 for place in places], pa.int32())
         blobs = as_blobs(ids.astype(dtype), bounds)
-        yield pa.record_batch({"stretch": stretches, "key": keys, "doc_id": docs["doc_id"], "ids": blobs})
+        yield pa.record_batch({"key": keys, "doc_id": docs["doc_id"], "n_tokens": np.diff(bounds), "ids": blobs})
+
 
+def _locate(batches: Iterator[pa.RecordBatch], firsts: Broadcast) -> Iterator[pa.RecordBatch]:
+    for docs in batches:
+        places = zip(docs["key"].to_pylist(), docs["doc_id"].to_pylist())
+        yield docs.append_column("stretch", pa.array([bisect_right(firsts.value, at) - 1 for at in places], pa.int32()))
 
-def _cut(batches: Iterator[pa.RecordBatch], plan, dtype: np.dtype, sequence_length: int) -> Iterator[pa.RecordBatch]:
+
+def _cut(
+    batches: Iterator[pa.RecordBatch], tokens_before: Broadcast, dtype: np.dtype, sequence_length: int
+) -> Iterator[pa.RecordBatch]:
     """Cut the sorted documents of a stretch wherever a sequence ends."""
-    _, tokens_before = plan.value
     position = None
     for docs in (docs for batch in batches for docs in portions(batch, pc.binary_length(batch["ids"]), _CUT_BYTES)):
         if position is None:
-            position = tokens_before[docs["stretch"][0].as_py()]
+            position = tokens_before.value[docs["stretch"][0].as_py()]
         ids, bounds = from_blobs(docs["ids"], dtype)
         begins, ends = position + bounds[:-1], position + bounds[1:]
         n_pieces = (ends - 1) // sequence_length - begins // sequence_length + 1
