@@ -9,7 +9,7 @@ in-memory DuckDB that belongs to the worker.
 import base64
 from array import array
 from collections.abc import Iterator
-from itertools import accumulate, chain
+from itertools import accumulate
 from pathlib import Path
 
 import duckdb
@@ -23,8 +23,18 @@ from pyspark.sql import functions as F
 from hiremill.execution import ship_with_tasks
 from hiremill.frames import column_named
 from hiremill.llm.inputs import text_of
-from hiremill.llm.tasks import as_blobs, as_lists, from_blobs, once_per_worker, portions, text_portions
-from hiremill.llm.words import WordCache, Words, join_ids
+from hiremill.llm.tasks import (
+    as_blobs,
+    as_lists,
+    as_python,
+    from_blobs,
+    once_per_worker,
+    places_within,
+    portions,
+    run_bounds,
+    text_portions,
+)
+from hiremill.llm.words import WordCache, Words, index_words, join_ids
 
 ship_with_tasks(__name__)
 
@@ -44,36 +54,31 @@ JOIN vocabulary head ON head.spelling = cuts.spelling[:cut]
 JOIN vocabulary tail ON tail.spelling = cuts.spelling[cut + 1:]
 """
 
-# A word that is itself a token is settled from the start.
+# A row is the token on bytes ``start`` to ``stop`` of a word, with the start and id of the one before it.
+# So it knows all about its pair, and a step needs no sorting. The word's least ``choice`` packs the rank,
+# start and stop of the new token, which the rows on either side of the vanishing one then take over.
 MERGED_WORDS_SQL = """
-WITH RECURSIVE
-spelt AS (SELECT word, hex(bytes) AS spelling FROM words),
-single_bytes AS (
-    SELECT word, unnest(range(length(spelling) // 2)) AS position, unnest(regexp_extract_all(spelling, '..')) AS byte
-    FROM spelt ANTI JOIN vocabulary USING (spelling)
-),
-tokens(word, position, id, settled) AS (
-    (
-        SELECT word, 0::BIGINT, id, true FROM spelt JOIN vocabulary USING (spelling)
-        UNION ALL
-        SELECT word, position, id, false FROM single_bytes JOIN vocabulary ON spelling = byte
-    )
+WITH RECURSIVE tokens(word, start, stop, id, previous_start, previous_id, settled) AS (
+    SELECT word, start, start + 1, id, start - 1, if(start > 0, previous_id, NULL), false FROM single_bytes
     UNION ALL
-    (
-        WITH pairs AS (
-            SELECT word, position, id, lead(id) OVER in_word AS next_id, lag(position) OVER in_word AS previous
-            FROM tokens WHERE NOT settled
-            WINDOW in_word AS (PARTITION BY word ORDER BY position)
-        ),
-        ranked AS (
-            SELECT pairs.*, rank, arg_min(position, (rank::BIGINT << 32) + position) OVER (PARTITION BY word) AS chosen
-            FROM pairs LEFT JOIN merges ON head = id AND tail = next_id
+    SELECT word, start,
+           if(start = new_start, new_stop, stop),
+           if(start = new_start, new_id, id),
+           if(start = new_stop, new_start, previous_start),
+           if(start = new_stop, new_id, previous_id),
+           new_id IS NULL
+    FROM tokens LEFT JOIN (
+        SELECT word, (choice >> 42)::INT AS new_id, (choice >> 21 & 2097151)::INT AS new_start,
+               (choice & 2097151)::INT AS new_stop
+        FROM (
+            SELECT word, min((rank::BIGINT * 2097152 + previous_start) * 2097152 + stop) AS choice
+            FROM tokens JOIN merges ON head = previous_id AND tail = id
+            WHERE NOT settled GROUP BY word
         )
-        SELECT word, position, if(position = chosen, rank, id), chosen IS NULL
-        FROM ranked WHERE (previous = chosen) IS NOT TRUE
-    )
+    ) USING (word)
+    WHERE NOT settled AND previous_start IS DISTINCT FROM new_start
 )
-SELECT list(id ORDER BY position) FROM tokens WHERE settled GROUP BY word ORDER BY word
+SELECT word, id FROM tokens WHERE settled ORDER BY word, start
 """
 
 DECODED_BYTES_SQL = """
@@ -146,7 +151,9 @@ class Encoder:
     def __init__(self, ranks: pa.Table, window_bytes: int = WINDOW_BYTES):
         self.database = open_vocabulary(ranks)
         self.database.execute(MERGE_TABLE_SQL)
-        self.widths = dict(zip(ranks["id"].to_pylist(), pc.binary_length(ranks["bytes"]).to_pylist()))
+        self.ranks = dict(zip(ranks["bytes"].to_pylist(), ranks["id"].to_pylist()))
+        self.widths = {rank: len(token) for token, rank in self.ranks.items()}
+        self.byte_ids = np.array([self.ranks[bytes([byte])] for byte in range(256)], np.int32)
         self.window_bytes = window_bytes
         self.split = regex.compile(SPLIT_PATTERN).findall
         self.stretches = WordCache(self._encode_stretches)
@@ -155,27 +162,37 @@ class Encoder:
         stretches = _cut_at_spaces(texts)
         return as_lists(*join_ids(stretches, self.stretches(stretches.distinct)))
 
-    def _encode_stretches(self, stretches: list[bytes]) -> list[bytes]:
-        split = [[word.encode() for word in self.split(stretch.decode())] for stretch in stretches]
-        words = set(chain.from_iterable(split))
-        windows = {word[start : start + self.window_bytes] for word in words for start in self._windows(word)}
-        merged = self._merge(windows)
-        ids = {word: merged[word] if word in merged else self._stitch(word, merged) for word in words}
-        return [b"".join(map(ids.get, stretch)) for stretch in split]
+    def _encode_stretches(self, stretches: list[str]) -> list[bytes]:
+        words = index_words(pa.array(list(map(self.split, stretches)), pa.list_(pa.binary())))
+        return as_python(as_blobs(*join_ids(words, self._encode_words(as_python(words.distinct)))))
+
+    def _encode_words(self, words: list[bytes]) -> list[bytes]:
+        """A word that is itself a token is taken as it is, whatever merging would make of it."""
+        short = [word for word in words if len(word) <= self.window_bytes and word not in self.ranks]
+        long = [word for word in words if len(word) > self.window_bytes]
+        windows = {word[start : start + self.window_bytes] for word in long for start in self._windows(word)}
+        merged = self._merge([*short, *windows])
+        merged |= {word: self._stitch(word, merged) for word in long}
+        return [array("i", [self.ranks[word]]).tobytes() if word in self.ranks else merged[word] for word in words]
 
     def _windows(self, word: bytes) -> range:
         step = self.window_bytes // 2
-        return range(0, max(len(word) - step, 1), step)
-
-    def _merge(self, words: set[bytes]) -> dict[bytes, array]:
-        merged, ordered = {}, pa.array(sorted(words, key=len), pa.binary())
-        for some in portions(ordered, pc.binary_length(ordered), _ROWS_PER_QUERY):
-            self.database.register("words", pa.table({"word": np.arange(len(some), dtype=np.int32), "bytes": some}))
-            rows = self.database.execute(MERGED_WORDS_SQL).fetchall()
-            merged.update(zip(some.to_pylist(), (array("i", ids) for (ids,) in rows), strict=True))
-        return merged
-
-    def _stitch(self, word: bytes, merged: dict[bytes, array]) -> array:
+        return range(0, len(word) - step, step)
+
+    def _merge(self, words: list[bytes]) -> dict[bytes, bytes]:
+        """Each word's ids. Words of like length share a query, since the longest sets its number of steps."""
+        words, merged = sorted(words, key=len), []
+        spellings = pa.array(words, pa.binary())
+        for some in portions(spellings, pc.binary_length(spellings), _ROWS_PER_QUERY):
+            data, bounds = from_blobs(some, np.uint8)
+            word, start = np.repeat(np.arange(len(some)), np.diff(bounds)), places_within(np.diff(bounds))
+            columns = np.array([word, start, self.byte_ids[data], np.roll(self.byte_ids[data], 1)], np.int32)
+            self.database.register("single_bytes", pa.table(list(columns), ["word", "start", "id", "previous_id"]))
+            tokens = self.database.execute(MERGED_WORDS_SQL).fetchnumpy()
+            merged += as_python(as_blobs(tokens["id"], run_bounds(tokens["word"])))
+        return dict(zip(words, merged, strict=True))
+
+    def _stitch(self, word: bytes, merged: dict[bytes, bytes]) -> bytes:
         """The ids of a long word, from those of its windows.
 
         A row of tokens is a word's encoding exactly if every two neighbours are the encoding of their
@@ -188,8 +205,8 @@ class Encoder:
             stop, back = start + self.window_bytes, 1
             while True:
                 if word[start:stop] not in merged:
-                    merged.update(self._merge({word[start:stop]}))
-                ids = merged[word[start:stop]]
+                    merged.update(self._merge([word[start:stop]]))
+                ids = array("i", merged[word[start:stop]])
                 window = list(zip(accumulate(map(self.widths.get, ids), initial=start), ids))
                 shared = set(window) if start == 0 else set(window).intersection(tokens[start - stop :])
                 if shared:
@@ -200,7 +217,7 @@ class Encoder:
             while tokens and tokens[-1][0] >= joint[0]:
                 tokens.pop()
             tokens += window[window.index(joint) :]
-        return array("i", (token for _, token in tokens))
+        return array("i", (token for _, token in tokens)).tobytes()
 
 
 def _cut_at_spaces(texts: pa.Array) -> Words:
@@ -214,5 +231,5 @@ def _cut_at_spaces(texts: pa.Array) -> Words:
     is_bound[bounds] = True
     starts_word = (data == 0x20) & (visible[:-2] | visible[2:] & ~is_bound[1:])
     cuts = np.flatnonzero(is_bound | np.append(starts_word, False))
-    encoded = as_blobs(data, cuts).dictionary_encode()
+    encoded = as_blobs(data, cuts).view(pa.string()).dictionary_encode()
     return Words(encoded.dictionary, encoded.indices.to_numpy(), np.searchsorted(cuts, bounds))

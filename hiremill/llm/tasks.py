@@ -83,6 +83,11 @@ def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Ite
         yield pa.concat_batches(parts)
 
 
+def as_python(texts: pa.Array) -> list:
+    """Strings or bytes as a list, several times faster than ``to_pylist``."""
+    return texts.to_numpy(zero_copy_only=False).tolist()
+
+
 def as_matrix(vectors: pa.Array, width: int = 0) -> np.ndarray:
     """Lists of numbers as rows, padded with zeros to the longest or to ``width``."""
     lengths, values = pc.list_value_length(vectors).to_numpy(), vectors.flatten().to_numpy()

@@ -1,6 +1,7 @@
 """Texts as references to their distinct words, so that costly work is done once per word."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
@@ -8,7 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from hiremill.execution import ship_with_tasks
-from hiremill.llm.tasks import bounds_of, from_blobs
+from hiremill.llm.tasks import as_python, bounds_of, from_blobs
 
 ship_with_tasks(__name__)
 
@@ -42,18 +43,26 @@ def join_ids(words: Words, ids_of_distinct: list[bytes]) -> tuple[np.ndarray, np
 
 
 class WordCache:
-    """Remembers what ``compute`` gave for each word, and starts afresh when that takes too much memory."""
+    """Remembers what ``compute`` gave for each word, within about ``max_bytes``.
+
+    When it is full, the half that was met first stays, as frequent words tend to be met early.
+    """
 
     def __init__(self, compute: Callable[[list], list], max_bytes: int = CACHE_BYTES):
         self.compute, self.max_bytes = compute, max_bytes
         self.known, self.n_bytes = {}, 0
 
     def __call__(self, distinct: pa.Array) -> list:
-        words = distinct.to_numpy(zero_copy_only=False).tolist()
+        words = as_python(distinct)
         if missing := [word for word in words if word not in self.known]:
             self.known.update(zip(missing, self.compute(missing), strict=True))
-            self.n_bytes += _ENTRY_BYTES * len(missing) + _CHARACTER_BYTES * sum(map(len, missing))
+            self.n_bytes += _cost(missing)
         values = list(map(self.known.__getitem__, words))
-        if self.n_bytes > self.max_bytes:
-            self.known, self.n_bytes = {}, 0
+        while self.n_bytes > self.max_bytes:
+            self.known = dict(islice(self.known.items(), len(self.known) // 2))
+            self.n_bytes = _cost(self.known)
         return values
+
+
+def _cost(words: Collection[str]) -> int:
+    return _ENTRY_BYTES * len(words) + _CHARACTER_BYTES * sum(map(len, words))
