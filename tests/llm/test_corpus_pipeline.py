@@ -14,7 +14,8 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
     # Spam and copies, made up for the test.
     spam = {100 + index: " ".join(f"{word.upper()}!!" for word in text.split()) for index, text in clean.items()}
     copies = {200: clean[10], 201: edited(clean[11], 0, 1)}
-    texts = clean | {index: f"{clean[index]}\n{footer}" for index in range(6)} | spam | copies | {300: prose(300, 40_000)}
+    texts = clean | {index: f"{clean[index]}\n{footer}" for index in range(6)} | spam | copies
+    texts[300] = prose(300, 40_000)
     pq.write_table(pa.table({"doc_id": list(texts), "text": list(texts.values())}), tmp_path / "documents.parquet")
     labels = {"doc_id": [*clean, *spam][::2], "quality": ([1] * 40 + [0] * 40)[::2]}
     pq.write_table(pa.table(labels), tmp_path / "labels.parquet")

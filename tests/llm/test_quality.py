@@ -37,14 +37,15 @@ def test_held_out_accuracy_and_no_use_of_held_out_labels(spark, data_root, tmp_p
     labels = dict(tuples(pq.read_table(folder / "labels.parquet"), "doc_id", "quality"))
     result = tuples(quality_scores(spark, str(folder)))
     held_out = {doc_id for doc_id, *_ in result if zlib.crc32(str(doc_id).encode()) % 4 == 2}
-    assert all(flag == (doc_id in held_out) and predicted == (score >= 0.7) for doc_id, flag, score, predicted in result)
+    assert result == [(doc_id, doc_id in held_out, score, score >= 0.7) for doc_id, _, score, _ in result]
     for label in (0, 1):
         verdicts = [predicted for doc_id, flag, _, predicted in result if flag and labels.get(doc_id) == label]
         assert verdicts.count(label) >= 0.95 * len(verdicts) > 0
 
     flipped = [1 - label if doc_id in held_out else label for doc_id, label in labels.items()]
     pq.write_table(pa.table({"doc_id": list(labels), "quality": flipped}), tmp_path / "labels.parquet")
-    pq.write_table(pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"]), tmp_path / "documents.parquet")
+    only_texts = pq.read_table(folder / "documents.parquet", columns=["doc_id", "text"])
+    pq.write_table(only_texts, tmp_path / "documents.parquet")
     again = tuples(quality_scores(spark, str(tmp_path)))
     assert [row[2] for row in again] == pytest.approx([row[2] for row in result])
 

@@ -54,7 +54,8 @@ def test_ties_and_unknown_characters_are_settled_as_by_sentencepiece(seed):
     spellings = (rng.choice(["", "▁"]) + "".join(rng.choices(letters, k=rng.randint(1, 4))) for _ in range(30))
     model = unigram_model({piece: -rng.randint(1, 4) for piece in ["▁", "a", *spellings]})
     texts = ["".join(rng.choices("aabbc é", k=rng.randint(0, 40))) for _ in range(300)]
-    expected = [len(ids) for ids in sentencepiece.SentencePieceProcessor(model_proto=model).encode(texts, num_threads=1)]
+    library = sentencepiece.SentencePieceProcessor(model_proto=model)
+    expected = [len(ids) for ids in library.encode(texts, num_threads=1)]
     assert UnigramCounter(model).count(pa.array(texts)).tolist() == expected
 
 
