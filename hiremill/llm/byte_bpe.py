@@ -118,13 +118,31 @@ def decode_ids(rows: DataFrame, ranks_path: str, *, ids_column: str = "ids", out
 
     @F.arrow_udf("binary")
     def bpe_decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for ids in portions(batch, pc.list_value_length(batch), _ROWS_PER_QUERY):
-                yield decode(database(), ids)
+        return (decode(database(), ids) for batch in batches for ids in _id_portions(batch))
 
     return rows.withColumn(output, bpe_decode(column_named(ids_column)))
 
 
+def round_trip(docs: DataFrame, ranks_path: str, *, text_column: str = "text", output: str = "bpe") -> DataFrame:
+    """Add a struct of the ``ids`` of ``encode_texts`` and the bytes ``decoded`` from them by ``decode_ids``.
+
+    Chaining those two would keep two Python workers and two databases per task; this needs one.
+    """
+    encoder = once_per_worker(docs.sparkSession, Encoder, read_ranks(ranks_path))
+
+    @F.arrow_udf("ids array<int>, decoded binary")
+    def bpe_round_trip(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in text_portions(batches):
+            for ids in _id_portions(encoder().encode(texts)):
+                yield pa.StructArray.from_arrays([ids, decode(encoder().database, ids)], ["ids", "decoded"])
+
+    return docs.withColumn(output, bpe_round_trip(text_of(text_column)))
+
+
+def _id_portions(ids: pa.Array) -> Iterator[pa.Array]:
+    return portions(ids, pc.list_value_length(ids), _ROWS_PER_QUERY)
+
+
 def read_ranks(path: str) -> pa.Table:
     """The ``bytes`` and ``id`` of every token in a rank file. A token's id is also its rank."""
     lines = map(bytes.split, Path(path).read_bytes().splitlines())

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from hiremill.execution import spread
 from hiremill.llm.attention import AttentionModel
-from hiremill.llm.byte_bpe import decode_ids, encode_texts
+from hiremill.llm.byte_bpe import round_trip
 from hiremill.llm.embedding_dedup import embedding_components
 from hiremill.llm.inputs import tokenizer_file
 from hiremill.llm.jaccard_join import jaccard_classes
@@ -54,8 +54,8 @@ def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's number of byte-level BPE tokens, with digests of the ids and of what they decode to."""
-    ranks = tokenizer_file("byte_bpe_50k.tiktoken")
-    return decode_ids(encode_texts(_documents(spark, data_dir), ranks), ranks).select(
+    coded = round_trip(_documents(spark, data_dir), tokenizer_file("byte_bpe_50k.tiktoken"))
+    return coded.select("doc_id", "bpe.*").select(
         "doc_id",
         F.size("ids").cast("bigint").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
