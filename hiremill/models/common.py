@@ -3,11 +3,15 @@
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.execution import together
 
+# Tokens are hashed into this many features, so every one counts and no vocabulary has to be gathered.
+N_FEATURES = 1 << 16
+
 
 @dataclass(frozen=True)
 class Training:
@@ -20,7 +24,7 @@ class Training:
 def feature_tokens(**features: Column) -> Column:
     """Arrays of values as one array of ``name=value`` tokens. A null array or value gives no token.
 
-    One token is always there, so that a vocabulary is never empty.
+    One token is always there, so that no row is without features.
     """
 
     def tokens(name: str, values: Column) -> Column:
@@ -30,6 +34,11 @@ def feature_tokens(**features: Column) -> Column:
     return F.array_compact(F.flatten(F.array_compact(named)))
 
 
+def hashed(tokens: str, features: str) -> HashingTF:
+    """The stage that marks which tokens a row has."""
+    return HashingTF(inputCol=tokens, outputCol=features, numFeatures=N_FEATURES, binary=True)
+
+
 def save_training(model: PipelineModel, scored: DataFrame, report: DataFrame, root: str) -> Training:
     """Save a model and its report under ``root``, which must not hold a model yet."""
     spark = scored.sparkSession

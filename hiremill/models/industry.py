@@ -2,17 +2,17 @@
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import CountVectorizer, IndexToString, StringIndexer
+from pyspark.ml.feature import IndexToString, StringIndexer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.execution import materialize
 from hiremill.functions.text import tag_set, word_set
-from hiremill.models.common import Training, feature_tokens, save_training
+from hiremill.models.common import Training, feature_tokens, hashed, save_training
 from hiremill.operators.snapshots import current_companies
 
-# The model holds one weight for each industry and each of this many words.
-VOCABULARY_SIZE = 65_536
+# Added to every feature's count. Most features are never seen, so together they must not outweigh the rest.
+SMOOTHING = 0.01
 
 
 def _with_tokens(companies: DataFrame) -> DataFrame:
@@ -47,8 +47,8 @@ def train_industry_model(company_snapshots: DataFrame, root: str) -> Training:
     indexer = StringIndexer(inputCol="industry", outputCol="label", stringOrderType="frequencyDesc").fit(examples)
     industries = list(indexer.labelsArray[0])
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        NaiveBayes(rawPredictionCol="", probabilityCol=""),
+        hashed("tokens", "features"),
+        NaiveBayes(smoothing=SMOOTHING, rawPredictionCol="", probabilityCol=""),
         IndexToString(inputCol="prediction", outputCol="predicted_industry", labels=industries),
     ]
     model = Pipeline(stages=stages).fit(indexer.transform(examples))

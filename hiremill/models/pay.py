@@ -1,11 +1,10 @@
 """Estimating a posting's pay from its title, place and company.
 
 Role, seniority, place and funding each scale pay by some factor, so the model is a ridge regression
-of the logarithm of pay on word and category indicators. It is solved in one pass over the data.
+of the logarithm of pay on hashed indicators of every word, place and category.
 """
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -13,10 +12,8 @@ from pyspark.sql import functions as F
 from hiremill.execution import materialize
 from hiremill.functions.job_fields import experience_years, places
 from hiremill.functions.text import word_set
-from hiremill.models.common import Training, feature_tokens, save_training
+from hiremill.models.common import Training, feature_tokens, hashed, save_training
 
-# The normal equations have this many rows and columns at most, whatever the number of postings.
-VOCABULARY_SIZE = 1_024
 RIDGE_PENALTY = 0.005
 LEAST_ESTIMATE_K = 0.001
 
@@ -26,7 +23,8 @@ def _with_tokens(postings: DataFrame) -> DataFrame:
         title=word_set("job_name"),
         experience=F.array(experience_years("min_experience")),
         job_type=F.array("job_type"),
-        main_place=F.slice(places("location"), 1, 1),
+        # The first place named weighs differently from the further ones.
+        place=F.transform(places("location"), lambda place, index: F.concat_ws(":", F.sign(index), place)),
         industry=F.array("industry"),
         funding=F.array("latest_funding_stage"),
     )
@@ -56,8 +54,8 @@ def train_pay_model(postings: DataFrame, root: str) -> Training:
         return Training(open_postings.drop("tokens").withColumn("predicted_k", F.lit(None).cast("double")))
 
     stages = [
-        CountVectorizer(inputCol="tokens", outputCol="features", vocabSize=VOCABULARY_SIZE, binary=True),
-        LinearRegression(solver="normal", regParam=RIDGE_PENALTY),
+        hashed("tokens", "features"),
+        LinearRegression(solver="l-bfgs", regParam=RIDGE_PENALTY),
     ]
     model = Pipeline(stages=stages).fit(examples)
     scored = _predict(model, open_postings)

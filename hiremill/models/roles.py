@@ -1,21 +1,23 @@
 """Grouping job titles into role families by k-means over their words."""
 
+import logging
+
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.execution import materialize
-from hiremill.frames import small_frame
 from hiremill.functions.text import word_set
-from hiremill.models.common import Training, save_training
-from hiremill.operators.keyed import latest
+from hiremill.models.common import Training, hashed, save_training
+from hiremill.operators.keyed import latest, top_per_group
 from hiremill.operators.snapshots import RECENCY
 
+log = logging.getLogger(__name__)
+
 TYPICAL_WORDS = 5
-# Generous, so that training ends because the families have settled and not because it is cut off.
-MAX_ITERATIONS = 100
+MAX_ITERATIONS = 1_000
 
 
 def _with_words(postings: DataFrame) -> DataFrame:
@@ -32,9 +34,12 @@ def assign_roles(model: PipelineModel, postings: DataFrame) -> DataFrame:
     return _predict(model, _with_words(postings))
 
 
-def train_role_model(jobs: DataFrame, root: str, families: int = 20, seed: int = 0) -> Training:
-    """Find the families among each posting's newest title. The report lists their most typical words.
+def train_role_model(
+    jobs: DataFrame, root: str, families: int = 20, seed: int = 0, max_iterations: int = MAX_ITERATIONS
+) -> Training:
+    """Find the families among each posting's newest title.
 
+    The report lists their most typical words, and whether they ``settled`` within ``max_iterations``.
     The iterations run over distinct word sets weighted by their postings, which gives the same
     centres as the postings themselves at a fraction of the rows.
     """
@@ -45,16 +50,24 @@ def train_role_model(jobs: DataFrame, root: str, families: int = 20, seed: int =
         return Training(worded.drop("words").withColumn("role_id", F.lit(None).cast("int")))
 
     stages = [
-        CountVectorizer(inputCol="words", outputCol="present", binary=True),
+        hashed("words", "present"),
         Normalizer(inputCol="present", outputCol="features"),
         # The row solver suits sparse vectors, and copes with fewer word sets than families.
-        KMeans(k=families, weightCol="weight", solver="row", maxIter=MAX_ITERATIONS, seed=seed),
+        KMeans(k=families, weightCol="weight", solver="row", maxIter=max_iterations, seed=seed),
     ]
     model = Pipeline(stages=stages).fit(word_sets)
-    vocabulary = model.stages[0].vocabulary
-    typical = [
-        (role_id, [vocabulary[index] for index in (-centre).argsort()[:TYPICAL_WORDS] if centre[index] > 0])
-        for role_id, centre in enumerate(model.stages[-1].clusterCenters())
-    ]
-    report = small_frame(jobs.sparkSession, typical, "role_id int, typical_words array<string>")
+    settled = model.stages[-1].summary.numIter < max_iterations
+    if not settled:
+        log.warning("the role families had not settled after %d iterations", max_iterations)
+    report = _typical_words(model.transform(word_sets)).withColumn("settled", F.lit(settled))
     return save_training(model, _predict(model, worded), report, root)
+
+
+def _typical_words(word_sets: DataFrame) -> DataFrame:
+    """The words that weigh most in each family's centre."""
+    share = (F.col("weight") / F.sqrt(F.size("words"))).alias("share")
+    uses = word_sets.select(F.col("prediction").alias("role_id"), share, F.explode("words").alias("word"))
+    weights = uses.groupBy("role_id", "word").agg(F.sum("share").alias("weight"))
+    heaviest = top_per_group(weights, ["role_id"], [F.desc("weight"), "word"], TYPICAL_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("place", "word")))["word"]
+    return heaviest.groupBy("role_id").agg(in_order.alias("typical_words"))

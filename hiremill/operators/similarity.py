@@ -1,12 +1,14 @@
-"""Each company's most similar companies by the Jaccard similarity of their tags, exactly.
+"""Each company's most similar companies by the Jaccard similarity of their tags.
 
 Among the companies that hold a given subset of a company's tags, those with the fewest tags are the
 most similar on account of that subset. So it is enough to keep a few best holders of every subset
-and to look up one's own subsets. The work grows with the number of distinct tag sets, not with the
-number of pairs, however many companies share a tag.
+and to look up one's own subsets. The subsets listed are those within overlapping windows of the sorted
+tags. The work therefore grows with the number of tags in distinct sets, never with the number of pairs.
+The choice is the best possible among sets that fit into one window, and close to it for longer ones;
+the stated similarities are always exact.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.execution import materialize
@@ -14,25 +16,20 @@ from hiremill.functions.text import tag_set
 from hiremill.operators.keyed import join_skewed, top_per_group
 from hiremill.operators.snapshots import current_companies
 
-# A set with more tags is *long*: it has too many subsets to list, and only lists its single tags.
-MAX_SHORT_SET = 10
+WINDOW_TAGS = 10
 
 
-def nearest_by_tags(companies: DataFrame, count: int = 5, max_short_set: int = MAX_SHORT_SET) -> DataFrame:
+def nearest_by_tags(companies: DataFrame, count: int = 5, window: int = WINDOW_TAGS) -> DataFrame:
     """Up to ``count`` other companies of positive similarity for each ``company_key``, best first."""
     tagged = current_companies(companies, ["tags"]).withColumn("tags", tag_set("tags"))
     tagged = materialize(tagged).where("size(tags) > 0")
     # One more than asked for is kept throughout, because a company finds itself as well.
     kept = count + 1
     members = materialize(top_per_group(tagged, ["tags"], ["company_key"], kept))
-    sets = members.where("place = 1").select("tags")
+    sets = members.where("place = 1").select("company_key", "tags")
     others = members.selectExpr("company_key AS other_key", "tags AS other_tags")
 
-    best = _best(_scored(_by_subsets(sets, others, kept, max_short_set)), kept)
-    if not sets.where(F.size("tags") > max_short_set).isEmpty():
-        best = materialize(best)
-        best = _best(best.drop("place").union(_scored(_by_rare_tags(best, others, kept, max_short_set))), kept)
-
+    best = _best(_scored(_by_subsets(sets, others, kept, window)), kept)
     in_order = F.sort_array(F.collect_list(F.struct("place", "other_key", "similarity")))
     offered = F.slice(F.filter("nearest", lambda other: other["other_key"] != F.col("company_key")), 1, count)
     return (
@@ -48,47 +45,23 @@ def _scored(candidates: DataFrame) -> DataFrame:
 
 
 def _best(scored: DataFrame, kept: int) -> DataFrame:
-    return top_per_group(scored.distinct(), ["tags"], [F.desc("similarity"), "other_key"], kept)
-
-
-def _listed_subsets(tags: str, max_short_set: int) -> Column:
-    """All non-empty subsets of a short sorted array, and the one-element subsets of a long one."""
-    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size(tags)).cast("int") - 1)
-    subsets = F.transform(masks, lambda mask: F.filter(tags, lambda _, index: F.bit_get(mask, index) == 1))
-    return F.when(F.size(tags) <= max_short_set, subsets).otherwise(F.transform(tags, lambda tag: F.array(tag)))
-
-
-def _by_subsets(sets: DataFrame, others: DataFrame, kept: int, max_short_set: int) -> DataFrame:
-    holders = others.withColumn("subset", F.explode(_listed_subsets("other_tags", max_short_set)))
-    best_holders = top_per_group(holders, ["subset"], [F.size("other_tags"), "other_key"], kept)
-    wanted = sets.withColumn("subset", F.explode(_listed_subsets("tags", max_short_set)))
-    return join_skewed(wanted, best_holders, ["subset"], "inner")
-
-
-def _by_rare_tags(best: DataFrame, others: DataFrame, kept: int, max_short_set: int) -> DataFrame:
-    """The candidates that subsets can miss: those that share several tags where one side is long.
-
-    To beat what a set has found so far, such a candidate must share at least ``needed`` of its tags.
-    It is therefore still found if the ``needed - 1`` most common ones are not looked up, and a set
-    that already has good neighbours looks up nothing.
-    """
-    to_beat = F.when(F.count("*") == kept, F.min("similarity")).otherwise(0)
-    least_union = F.greatest(F.size("tags"), F.lit(max_short_set + 1))
-    hopeful = (
-        best.groupBy("tags")
-        .agg(F.greatest(F.floor(to_beat * least_union).cast("int"), F.lit(2)).alias("needed"))
-        .where("needed <= size(tags)")
-    )
-    holders = others.withColumn("tag", F.explode("other_tags"))
-    rarest_first = F.sort_array(F.collect_list(F.struct("count", "tag")))["tag"]
-    # A short set has already met the best short ones.
-    wanted_kinds = F.when(F.size("tags") > max_short_set, F.lit([True, False])).otherwise(F.lit([True]))
-    probes = (
-        join_skewed(hopeful.withColumn("tag", F.explode("tags")), holders.groupBy("tag").count(), ["tag"])
-        .groupBy("tags", "needed")
-        .agg(F.slice(rarest_first, 1, F.size("tags") - F.col("needed") + 1).alias("rare_tags"))
-        .select("tags", F.explode("rare_tags").alias("tag"))
-        .withColumn("is_long", F.explode(wanted_kinds))
-    )
-    sized_holders = holders.withColumn("is_long", F.size("other_tags") > max_short_set)
-    return join_skewed(probes, sized_holders, ["tag", "is_long"], "inner")
+    return top_per_group(scored, ["tags"], [F.desc("similarity"), "other_key"], kept)
+
+
+def _with_subsets(sets: DataFrame, tags: str, window: int) -> DataFrame:
+    """A row for every non-empty ``subset`` of each window of a sorted array. Windows overlap by half."""
+    last = F.greatest(F.size(tags) - window + 1, F.lit(1))
+    starts = F.array_union(F.sequence(F.lit(1), last, F.lit((window + 1) // 2)), F.array(last))
+    windows = sets.withColumn("window", F.explode(F.transform(starts, lambda start: F.slice(tags, start, window))))
+    masks = F.sequence(F.lit(1), F.pow(F.lit(2), F.size("window")).cast("int") - 1)
+    subsets = F.transform(masks, lambda mask: F.filter("window", lambda _, index: F.bit_get(mask, index) == 1))
+    return windows.drop(tags).withColumn("subset", F.explode(subsets)).drop("window")
+
+
+def _by_subsets(sets: DataFrame, others: DataFrame, kept: int, window: int) -> DataFrame:
+    """Each set with its candidates. Subsets travel with keys only, and the tags are joined back afterwards."""
+    holders = _with_subsets(others.withColumn("size", F.size("other_tags")), "other_tags", window).distinct()
+    best_holders = top_per_group(holders, ["subset"], ["size", "other_key"], kept)
+    met = join_skewed(_with_subsets(sets, "tags", window), best_holders, ["subset"], "inner")
+    pairs = met.select("company_key", "other_key").distinct()
+    return join_skewed(pairs.join(sets, "company_key"), others, ["other_key"], "inner")

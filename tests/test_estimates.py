@@ -27,7 +27,7 @@ def newest_tag_sets(companies: list[dict]) -> dict[str, set]:
     return {key: {tag.strip().lower() for tag in tags if tag and tag.strip()} for key, tags in newest.items()}
 
 
-def assert_best_neighbours(result, tags: dict[str, set]):
+def assert_best_neighbours(result, tags: dict[str, set], share: float = 1):
     def similarity(one: str, other: str) -> float:
         return len(tags[one] & tags[other]) / len(tags[one] | tags[other])
 
@@ -36,9 +36,14 @@ def assert_best_neighbours(result, tags: dict[str, set]):
         assert other != key and other not in found[key] and stated == similarity(key, other)
         found[key].append(other)
         assert place == len(found[key])
+    reached, best = [], []
     for key in tags:
         possible = [similarity(key, other) for other in tags if other != key and tags[key] & tags[other]]
-        assert [similarity(key, other) for other in found[key]] == sorted(possible, reverse=True)[:5]
+        own = [similarity(key, other) for other in found[key]]
+        assert own == sorted(own, reverse=True) and len(own) == min(len(possible), 5)
+        reached += own
+        best += sorted(possible, reverse=True)[:5]
+    assert reached == best if share == 1 else sum(reached) >= share * sum(best)
 
 
 def test_similar_companies_are_the_best_there_are(data_dir, result_of):
@@ -47,15 +52,15 @@ def test_similar_companies_are_the_best_there_are(data_dir, result_of):
     )
 
 
-@pytest.mark.parametrize("max_short_set", [2, 10])
-def test_similar_companies_with_long_tag_lists(table, max_short_set):
+@pytest.mark.parametrize("lengths, share", [([1, 2, 3, 5, 9], 1), ([1, 2, 3, 5, 9, 12, 40], 0.95), ([14, 20], 0.95)])
+def test_similar_companies_with_long_tag_lists(table, lengths, share):
     random = Random(5)
-    sizes = random.choices([1, 2, 3, 5, 9, 12, 40], k=150)
+    sizes = random.choices(lengths, k=150)
     rows = [
         {"slug": f"c{n}", "tags": [f"t{tag}" for tag in random.sample(range(60), size)]} for n, size in enumerate(sizes)
     ]
     companies = table("company_snapshots", *rows)
-    assert_best_neighbours(nearest_by_tags(companies, max_short_set=max_short_set), newest_tag_sets(rows_of(companies)))
+    assert_best_neighbours(nearest_by_tags(companies), newest_tag_sets(rows_of(companies)), share)
 
 
 def test_distinct_counts_are_close(data_dir, result_of):
@@ -150,6 +155,17 @@ def test_pay_model_with_next_to_nothing_to_learn_from(spark, tmp_path, closed_pa
     assert estimate != 0
 
 
+def test_pay_model_learns_from_rare_words_and_further_places(spark, tmp_path):
+    common = [(" ".join(f"w{(index + step) % 1500}" for step in range(9)), "Oslo", 100.0) for index in range(1500)]
+    rare = [("rare", "Oslo", 300.0), ("plain", "Oslo / Lima", 30.0), ("plain", "Oslo", 100.0)]
+    postings = spark.createDataFrame(common + rare * 3, "job_name string, location string, pay_k double")
+    blank = "link_url min_experience job_type industry latest_funding_stage".split()
+    postings = postings.selectExpr("*", "false AS is_open", *(f"string(NULL) AS {name}" for name in blank))
+    train_pay_model(postings, str(tmp_path))
+    scored = estimate_pay(load_model(str(tmp_path)), postings.where("job_name IN ('rare', 'plain')").distinct())
+    assert [estimate for (estimate,) in tuples(scored, "predicted_k")] == pytest.approx([30, 100, 300], rel=0.2)
+
+
 def test_industry_model_beats_the_most_common_label_and_can_be_loaded(spark, data_dirs, table, tmp_path):
     training = train_industry_model(read_table(spark, data_dirs["sample"], "company_snapshots"), str(tmp_path))
     rows = tuples(training.scored, "role", "industry", "predicted_industry")
@@ -199,11 +215,17 @@ def test_role_families_are_tight_and_settled(data_dir, result_of):
 def test_role_families_are_saved_with_their_words(table, tmp_path):
     jobs = table("job_snapshots", {"link_url": "a", "job_name": "Night Baker"}, {"link_url": "b", "job_name": "Pilot"})
     training = train_role_model(jobs, str(tmp_path))
-    words_of = dict(tuples(training.report))
+    words_of = dict(tuples(training.report.where("settled"), "role_id", "typical_words"))
     later = assign_roles(load_model(str(tmp_path)), table("job_snapshots", {"job_name": "Senior baker"}))
     assert [sorted(words_of[role]) for (role,) in tuples(later, "role_id")] == [["baker", "night"]]
 
 
+def test_role_families_that_have_not_settled_are_reported(spark, data_dirs, tmp_path):
+    jobs = read_table(spark, data_dirs["sample"], "job_snapshots")
+    training = train_role_model(jobs, str(tmp_path), max_iterations=1)
+    assert set(tuples(training.report, "settled")) == {(False,)}
+
+
 def test_every_posting_raises_one_alert(data_dir, result_of):
     alerts = tuples(result_of("stream_new_postings"))
     columns = ("company", "link_url", "page_id", "job_name")
