@@ -1,6 +1,8 @@
-"""The leaves of a JSON object of unknown depth. Recursion is the one thing built-ins cannot do here."""
+"""The leaves of a JSON object of any depth, which built-in functions cannot walk."""
 
 import json
+import re
+from collections.abc import Iterator
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -13,44 +15,45 @@ ship_with_tasks(__name__)
 LEAF_FIELDS = ("column_name", "value_type", "value")
 
 _ENCODER = json.JSONEncoder(ensure_ascii=False)
-_TYPE_NAMES = {bytes: "number", bool: "boolean", list: "array"}
+_TOKEN = re.compile(r'"(?:[^"\\]+|\\.)*+"|[][{},:]|[^][{},:"\s]+')
+_CONSTANTS = {"true": ("boolean", "true"), "false": ("boolean", "false"), "null": ("null", None)}
 
 
-def _decode(text: str) -> tuple:
-    """Objects become tuples of pairs and numbers stay as bytes, so repeats and spelling are kept."""
-    return json.loads(text, object_pairs_hook=tuple, parse_int=str.encode, parse_float=str.encode)
+def _text(token: str) -> str:
+    """An escape may name half a surrogate pair, which UTF-8 cannot hold."""
+    return json.loads(token).encode(errors="replace").decode() if "\\" in token else token[1:-1]
 
 
-def _compact(value) -> str:
-    if isinstance(value, bytes):
-        return value.decode()
-    if isinstance(value, list):
-        return f"[{','.join(map(_compact, value))}]"
-    if isinstance(value, tuple):
-        return "{" + ",".join([f"{_compact(key)}:{_compact(item)}" for key, item in value]) + "}"
-    return _ENCODER.encode(value)
+def _rest_of_array(tokens: Iterator[str]) -> Iterator[str]:
+    depth = 1
+    while depth:
+        token = next(tokens)
+        depth += (token == "[") - (token == "]")
+        yield _ENCODER.encode(_text(token)) if "\\" in token else token
 
 
-def _collect(pairs: tuple, prefix: str, found: dict) -> dict:
-    for key, value in pairs:
-        name = prefix + key
-        if isinstance(value, tuple):
-            _collect(value, f"{name}.", found)
-        elif isinstance(value, str):
-            found[name] = (name, "string", value)
-        elif value is None:
-            found[name] = (name, "null", None)
-        else:
-            found[name] = (name, _TYPE_NAMES[type(value)], _compact(value))
-    return found
+def _typed_value(token: str, tokens: Iterator[str]) -> tuple[str, str | None]:
+    if token == "[":
+        return "array", "[" + "".join(_rest_of_array(tokens))
+    return ("string", _text(token)) if token[0] == '"' else _CONSTANTS.get(token, ("number", token))
 
 
 def _leaves_of(text: str) -> list[tuple]:
-    found = _collect(_decode(text), "", {}).values()
-    if "\\u" in text:
-        # An escape may name half a surrogate pair, which UTF-8 cannot hold.
-        return [tuple(part and part.encode(errors="replace") for part in leaf) for leaf in found]
-    return list(found)
+    """One pass over a valid object. ``path`` has a key for each open object, ``None`` while it is awaited."""
+    found, path, tokens = {}, [], iter(_TOKEN.findall(text))
+    for token in tokens:
+        if token == "{":
+            path.append(None)
+        elif token == "}":
+            path.pop()
+        elif token == ",":
+            path[-1] = None
+        elif path[-1] is None:
+            path[-1] = _text(token)
+        elif token != ":":
+            name = ".".join(path)
+            found[name] = (name, *_typed_value(token, tokens))
+    return list(found.values())
 
 
 def leaves(json_object: Column | str) -> Column:

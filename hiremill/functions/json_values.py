@@ -14,12 +14,13 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType, IntegerType, StructType
 
 from hiremill.frames import computed_once
 
 _CHARACTERS = r'(?:[^"\\]+|\\.)*+'
 _NUMBER = r"(?=[-0-9])(?>-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)(?!\s*:)"
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "maxNestingDepth": str(2**31 - 1)}
 
 
 def mark(json_text: Column | str) -> Column:
@@ -35,23 +36,65 @@ def _whole_document(marked: Column, kind: str) -> Column:
     """Parse a document as ``kind``; null unless all of it is valid.
 
     ``from_json`` stops after the first value and keeps what it read before an error, so the
-    document goes into an envelope whose last key is only reached if nothing is wrong.
+    document goes into an envelope, whose second key only comes second if nothing is wrong or left over.
     """
-    envelope = F.concat(F.lit('{"document":'), marked, F.lit(',"complete":true}'))
-    parsed = F.from_json(envelope, f"document {kind}, complete boolean", _STRICT)
-    return computed_once(parsed, lambda result: F.when(result["complete"], result["document"]))
+    envelope = F.concat(F.lit('{"document":'), marked, F.lit(',"complete":null}'))
+    parsed = F.from_json(envelope, f"map<string, {kind}>", _STRICT)
+    return computed_once(parsed, lambda found: F.when(F.get(F.map_keys(found), 1) == "complete", found["document"]))
+
+
+def _is_one_value(marked: Column) -> Column:
+    """Only a single valid value can stand both in an object and in an array. The parser merely skips over it."""
+    envelopes = (F.format_string(f'{{"document":{place},"complete":true}}', marked) for place in ("%s", "[%s]"))
+    in_object, in_array = (F.from_json(envelope, "complete boolean", _STRICT)["complete"] for envelope in envelopes)
+    return in_object & in_array
+
+
+def _top_level_parts(marked: Column) -> Column:
+    """The items, or the keys and values, of a valid array or object, found by counting brackets; else null.
+
+    This is the slow way, for what ``from_json`` cannot return as text: values over a thousand levels deep.
+    """
+
+    def advance(state: Column, token: Column) -> Column:
+        depth = state["depth"] + token.isin("[", "{").cast("int") - token.isin("]", "}").cast("int")
+        end = state["end"] + F.octet_length(token)
+        separates = (F.least(state["depth"], depth) == 0) | (depth == 1) & token.isin(",", ":")
+        cuts = F.when(separates, F.array_append(state["cuts"], end)).otherwise(state["cuts"])
+        return F.struct(depth.alias("depth"), end.alias("end"), cuts.alias("cuts"))
+
+    def split(text: Column) -> Column:
+        def between(left: Column, right: Column) -> Column:
+            part = F.substr(text.cast("binary"), left + 1, right - left - 1)
+            return F.btrim(part.cast("string"), F.lit(" \t\r\n"))
+
+        def parts(state: Column) -> Column:
+            return F.array_compact(F.zip_with(F.array_prepend(state["cuts"], None), state["cuts"], between))
+
+        tokens = F.regexp_extract_all(text, F.lit(rf'"{_CHARACTERS}"|[^"\[\]{{}},:]+|.'), 0)
+        start = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', CAST(array() AS array<int>))")
+        return F.when(_is_one_value(text), F.aggregate(tokens, start, advance, parts))
+
+    return computed_once(F.btrim(marked, F.lit(" \t\r\n")), split)
+
+
+def _items(marked_array: Column) -> Column:
+    return F.coalesce(_whole_document(marked_array, "array<string>"), _top_level_parts(marked_array))
 
 
 def array_items(json_text: Column) -> Column:
     """The marked items of a document that is an array; null for any other text."""
-    return F.when(json_text.rlike(r"\A\s*\["), _whole_document(mark(json_text), "array<string>"))
+    return F.when(json_text.rlike(r"\A\s*\["), computed_once(mark(json_text), _items))
 
 
 def wrapped_items(json_text: Column) -> Column:
     """The marked items of the first array directly inside a document that is an object, else null."""
-    values = F.map_values(_whole_document(mark(json_text), "map<string, string>"))
-    first_array = F.get(F.filter(values, lambda value: value.startswith("[")), 0)
-    return F.when(json_text.rlike(r"\A\s*\{"), F.from_json(first_array, "array<string>"))
+
+    def first_array(marked: Column) -> Column:
+        values = F.coalesce(F.map_values(_whole_document(marked, "map<string, string>")), _top_level_parts(marked))
+        return F.get(F.filter(values, lambda value: value.startswith("[")), 0)
+
+    return F.when(json_text.rlike(r"\A\s*\{"), computed_once(computed_once(mark(json_text), first_array), _items))
 
 
 def is_object(marked: Column) -> Column:
@@ -60,7 +103,7 @@ def is_object(marked: Column) -> Column:
 
 def members(marked_object: Column, keys: Iterable[str]) -> Column:
     """A struct of the marked values under ``keys``, which are case-sensitive. Read it with ``member``."""
-    return F.from_json(marked_object, ", ".join(f"`'{key}` string" for key in keys))
+    return F.from_json(marked_object, ", ".join(f"`'{key}` string" for key in keys), _STRICT)
 
 
 def member(parsed_members: Column, key: str, kind: str) -> Column:
@@ -68,6 +111,17 @@ def member(parsed_members: Column, key: str, kind: str) -> Column:
     return _READERS[kind](parsed_members[f"'{key}"])
 
 
+def typed_member(parsed_members: Column, key: str, kind: DataType) -> Column:
+    """Like ``member``, but also for 32-bit integers and for structs, which are read from objects."""
+    if isinstance(kind, StructType):
+        inner = members(member(parsed_members, key, "object"), kind.names)
+        fields = (typed_member(inner, field.name, field.dataType).alias(field.name) for field in kind)
+        return F.when(inner.isNotNull(), F.struct(*fields))
+    if isinstance(kind, IntegerType):
+        return member(parsed_members, key, "bigint").try_cast(kind)
+    return member(parsed_members, key, kind.simpleString())
+
+
 def _string(marked: Column) -> Column:
     return F.when(marked.startswith("'"), F.substr(marked, F.lit(2)))
 
@@ -81,7 +135,7 @@ def _boolean(marked: Column) -> Column:
 
 
 def _strings(marked: Column) -> Column:
-    return F.when(marked.startswith("["), F.transform(F.from_json(marked, "array<string>"), _string))
+    return F.when(marked.startswith("["), F.transform(F.from_json(marked, "array<string>", _STRICT), _string))
 
 
 def _object(marked: Column) -> Column:

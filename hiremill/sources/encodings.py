@@ -14,15 +14,16 @@ BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 def decode_files(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``text`` and its ``encoding``: the first of utf-8, gbk and latin-1 that fits.
 
-    Only the bytes of files that are not UTF-8 leave the JVM.
+    The whole content is judged, and only then is a leading UTF-8 byte order mark dropped. Only the bytes
+    of files that are not UTF-8 leave the JVM.
     """
     content, utf8, gbk = F.col("content"), F.col("utf8"), F.col("gbk")
     encoding = F.when(utf8.isNotNull(), "utf-8").when(gbk.isNotNull(), "gbk").otherwise("latin-1")
+    latin1 = F.decode(_without_byte_order_mark(content), "ISO-8859-1")
     return (
-        files.withColumn("content", _without_byte_order_mark(content))
-        .withColumn("utf8", _utf8_text(content))
+        files.withColumn("utf8", _utf8_text(_without_byte_order_mark(content)))
         .withColumn("gbk", _gbk_text(F.when(utf8.isNull(), content)))
-        .withColumns({"encoding": encoding, "text": F.coalesce(utf8, gbk, F.decode(content, "ISO-8859-1"))})
+        .withColumns({"encoding": encoding, "text": F.coalesce(utf8, gbk, latin1)})
         .drop("content", "utf8", "gbk")
     )
 
@@ -44,10 +45,13 @@ def _utf8_text(content: Column) -> Column:
 
 
 def _decode_gbk(content: bytes | None) -> str | None:
+    if content is None:
+        return None
     try:
-        return None if content is None else content.decode("gbk")
+        text = content.decode("gbk")
     except UnicodeDecodeError:
         return None
+    return content[len(BYTE_ORDER_MARK) :].decode("gbk", "replace") if content.startswith(BYTE_ORDER_MARK) else text
 
 
 def _gbk_text(content: Column) -> Column:
