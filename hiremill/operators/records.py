@@ -6,8 +6,9 @@ from pyspark.sql import functions as F
 from hiremill import schemas
 from hiremill.board import DEFAULT_BOARD, JobBoard
 from hiremill.functions import pay
+from hiremill.functions.escapes import decode_json_escapes, decode_references
 from hiremill.functions.job_fields import experience_text, experience_years, is_remote
-from hiremill.functions.text import is_digits, is_filled
+from hiremill.functions.text import is_digits, is_filled, null_if_empty, strip
 from hiremill.functions.urls import POSTING_PATH, apply_url
 
 
@@ -45,29 +46,53 @@ def normalize_snapshots(job_snapshots: DataFrame) -> DataFrame:
     return normalized.withColumns({"is_remote": is_remote("location"), "status": status})
 
 
-def export_form(jobs: DataFrame, *kept: str) -> DataFrame:
-    """The ``kept`` columns and the 17 fields as text under their export headers, placeholders included."""
-    failed = F.col("status") == "parse_error"
-    sound = ~failed
+def with_readable_descriptions(jobs: DataFrame) -> DataFrame:
+    """Undo the escapes in both descriptions, and add ``pitch_cut``: whether the pitch stopped at a quote."""
 
-    def or_placeholder(column: str, on_failure: str, when_missing: str) -> Column:
-        return F.when(failed, on_failure).otherwise(F.coalesce(column, F.lit(when_missing)))
-
-    def detail(column: str, kind: str) -> Column:
-        value = F.col(column)
-        if kind == "boolean":
-            value = F.initcap(value.cast("string"))
-        elif kind == "double":
-            value = pay.plain_decimal(value)
-        return F.when(sound, value)
-
-    cells = {
-        **{column: F.col(column) for column in ("company", "job_name", "link_url")},
-        "apply_url": or_placeholder("apply_url", schemas.FAILED_APPLY_URL, schemas.MISSING_APPLY_URL),
-        "job_id": or_placeholder("job_id", schemas.FAILED_JOB_ID, schemas.MISSING_JOB_ID),
+    def tidy(text: Column) -> Column:
+        return null_if_empty(strip(F.replace(text, F.lit("\r\n"), F.lit("\n"))))
+
+    readable = {
+        "hiring_description": tidy(F.col("_pitch.text")),
+        "job_description": tidy(decode_references("job_description")),
+        "pitch_cut": F.col("_pitch.is_cut"),
     }
-    cells |= {column: detail(column, kind) for column, _, kind in schemas.JOB_FIELDS if column not in cells}
-    return jobs.select(*kept, *(cells[column] for column in schemas.JOB_COLUMNS)).toDF(*kept, *schemas.JOB_HEADERS)
+    decoded = jobs.withColumn("_pitch", decode_json_escapes(decode_references("hiring_description")))
+    return decoded.withColumns(readable).drop("_pitch")
+
+
+def with_placeholders(jobs: DataFrame) -> DataFrame:
+    """Put the saved files' words for "error" or "unknown" in place of a missing ``job_id`` and ``apply_url``."""
+
+    def or_placeholder(column: str, on_failure: str, when_missing: str) -> Column:
+        return F.when(F.col("status") == "parse_error", on_failure).otherwise(F.coalesce(column, F.lit(when_missing)))
+
+    return jobs.withColumns(
+        {
+            "apply_url": or_placeholder("apply_url", schemas.FAILED_APPLY_URL, schemas.MISSING_APPLY_URL),
+            "job_id": or_placeholder("job_id", schemas.FAILED_JOB_ID, schemas.MISSING_JOB_ID),
+        }
+    )
+
+
+def as_cell(value: Column, kind: str) -> Column:
+    """A value of the type ``kind`` as the text that saved files hold for it."""
+    if kind == "boolean":
+        return F.initcap(value.cast("string"))
+    if kind == "double":
+        return pay.plain_decimal(value)
+    return F.to_json(value) if kind.startswith("array") else value.cast("string")
+
+
+def export_form(jobs: DataFrame, *kept: str) -> DataFrame:
+    """The ``kept`` columns and the 17 fields as text under their export headers, placeholders included."""
+    always_shown = ("company", "job_name", "link_url", "apply_url", "job_id")
+    is_sound = F.col("status") != "parse_error"
+    cells = (
+        F.col(column) if column in always_shown else F.when(is_sound, as_cell(F.col(column), kind))
+        for column, _, kind in schemas.JOB_FIELDS
+    )
+    return with_placeholders(jobs).select(*kept, *cells).toDF(*kept, *schemas.JOB_HEADERS)
 
 
 def with_verdict(job_snapshots: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremill.operators import records
+from hiremill.operators.repair import DETAILS, repair_jobs
 from hiremill.plans.validate import validate_jobs
 from hiremill.reports.quality import completeness
 from hiremill.sinks.daily_jobs import read_export, write_export
-from hiremill.sinks.stamped import make_stamp
+from hiremill.sinks.stamped import StampedDataset, make_stamp
 from hiremill.sources.tables import read_table, read_table_as_stored
 from hiremill.storage import scratch_folder
 
@@ -42,6 +43,20 @@ def validate_job_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation.records.select("row_id", "snapshot_date", "accepted", "reasons")
 
 
+def repair_failed_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All job records, those that a failure left blank filled from their posting's last intact record."""
+    repaired = repair_jobs(read_table_as_stored(spark, data_dir, "job_snapshots"))
+    saved = StampedDataset(spark, scratch_folder(spark, "repair")).save(repaired, make_stamp())
+    marks = ["state", "donor_row_id", "age_days"]
+    return saved.select("row_id", "snapshot_date", "link_url", *marks, "apply_url", "job_id", *DETAILS)
+
+
+def decode_descriptions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hiring pitches and job descriptions fit to show, and which pitches were cut off at a quote."""
+    jobs = read_table(spark, data_dir, "job_snapshots").select("row_id", "hiring_description", "job_description")
+    return records.with_readable_descriptions(jobs)
+
+
 def field_completeness(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often each job field is filled per crawl; a sudden drop means that extraction broke."""
     return completeness(read_table(spark, data_dir, "job_snapshots"))

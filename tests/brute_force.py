@@ -2,12 +2,16 @@
 
 import json
 import re
+from codecs import BOM_UTF8
 from collections import Counter, defaultdict
+from contextlib import suppress
 from decimal import Decimal
 from functools import cache
 from html.parser import HTMLParser
+from itertools import batched
 from xml.etree.ElementTree import Element, SubElement
 
+from hiremill.functions.text import WHITE_SPACE
 from hiremill.schemas import JOB_COLUMNS, JOB_HEADERS
 from tests.support import SITE, load, sql_rows
 
@@ -112,7 +116,7 @@ def _csv_files(data_dir) -> dict[int, dict]:
             encoding = next(
                 name for name in ("utf-8", "gbk", "latin-1") if content.decode(name, "ignore").encode(name) == content
             )
-            header, *data = parse_csv(content.decode(encoding).removeprefix("\N{ZERO WIDTH NO-BREAK SPACE}")) or [[]]
+            header, *data = parse_csv(content.removeprefix(BOM_UTF8).decode(encoding, "replace")) or [[]]
             records = [(cells + [None] * len(header))[: len(header)] for cells in data]
             shape = re.sub("[0-9]", "9", file["path"].removeprefix("result/"))
             dataset = {
@@ -170,21 +174,18 @@ def infer_csv_column_types(data_dir):
         )
 
 
-def company_csv_scan(data_dir):
+def typed_company_cells(data_dir) -> list[tuple]:
+    """(file, record, header, typed value) for every filled cell of the company files."""
     readers = {"boolean": lambda cell: cell.lower() == "true", "bigint": int, "double": float, "string": str}
     columns = [column for column in infer_csv_column_types(data_dir) if column["dataset"] == "companies"]
-    rarest_first = sorted(columns, key=lambda column: (-column["n_files"], column["column_name"]), reverse=True)
-    chosen = {column["column_name"].lower(): column for column in rarest_first}.values()
-    reader_of = {column["column_name"]: readers[column["inferred_type"]] for column in chosen}
-    for file in _csv_files(data_dir).values():
-        for number, record in enumerate(file["records"] if file["dataset"] == "companies" else [], 1):
-            row, others = {"file_id": file["file_id"], "record_no": number}, []
-            for name, cell in zip(file["header"], record):
-                if name in reader_of and name not in row:
-                    row[name] = cell and reader_of[name](cell)
-                else:
-                    others.append({"name": name, "value": cell} if cell else {"name": name})
-            yield {**dict.fromkeys(reader_of), **row, "_other": _json_text(others) if others else None}
+    reader_of = {column["column_name"]: readers[column["inferred_type"]] for column in columns}
+    return [
+        (file["file_id"], number, name or "", reader_of.get(name, str)(cell))
+        for file in _csv_files(data_dir).values()
+        for number, record in enumerate(file["records"] if file["dataset"] == "companies" else [], 1)
+        for name, cell in zip(file["header"], record)
+        if cell
+    ]
 
 
 def _current_files(data_dir) -> dict[int, dict]:
@@ -194,22 +195,26 @@ def _current_files(data_dir) -> dict[int, dict]:
     return current
 
 
+def _merged(jobs: dict | None, companies: dict | None):
+    """(job row, company row, cells by merged name) for two sheets, each with a ``header`` and ``named`` records."""
+    keys = [key for key in NAME_HEADERS if companies and key in companies["header"]]
+    if not (keys and jobs and "company" in jobs["header"]):
+        return
+    sources = {}
+    for name in jobs["header"] + companies["header"]:
+        if name not in DROPPED_HEADERS:
+            sources.setdefault("company_id" if name == "id" else name, name)
+    for job_row, job in enumerate(jobs["named"], 1):
+        matches = [(n, c) for n, c in enumerate(companies["named"], 1) if c.get(keys[0]) == (job["company"] or 0)]
+        for company_row, company in matches or [(None, {})]:
+            yield job_row, company_row, {new: company.get(old) or job.get(old) for new, old in sources.items()}
+
+
 def merge_jobs_with_companies(data_dir):
     for workspace, files in _current_files(data_dir).items():
-        jobs, companies = files["jobs"], files["companies"]
-        keys = [key for key in NAME_HEADERS if companies and key in companies["header"]]
-        if not (keys and jobs and "company" in jobs["header"]):
-            continue
-        columns = {*jobs["header"], *companies["header"]} - DROPPED_HEADERS
-        for job_row, job in enumerate(jobs["named"], 1):
-            matches = [
-                (n, c) for n, c in enumerate(companies["named"], 1) if job["company"] and c[keys[0]] == job["company"]
-            ]
-            for company_row, company in matches or [(None, {})]:
-                row = defaultdict(lambda: None, {name: company.get(name) or job.get(name) for name in columns})
-                row.update(workspace_id=workspace, job_row=job_row, company_row=company_row)
-                row.update(company_id=row["id"], n_columns=len(columns))
-                yield row
+        for job_row, company_row, cells in _merged(files["jobs"], files["companies"]):
+            place = dict(workspace_id=workspace, job_row=job_row, company_row=company_row, n_columns=len(cells))
+            yield defaultdict(lambda: None, cells | place)
 
 
 def file_merge_report(data_dir):
@@ -251,6 +256,33 @@ def publish_tables(data_dir):
             )
 
 
+def republish_tables(data_dir):
+    candidates = _grouped(_csv_files(data_dir).values(), "workspace_id", "dataset")
+
+    def staleness(file: dict) -> tuple:
+        return -file["modified_at"].timestamp(), not file["path"].startswith("result/"), file["path"], file["file_id"]
+
+    def publish(file: dict | None, stored: list) -> tuple[str, list, int, int]:
+        if not file or file["encoding"] != "utf-8" or not file["header"]:
+            return "unreadable" if file else "no_file", stored, 0, 0
+        batches = batched([list(zip(file["header"], record)) for record in file["records"]], 100)
+        sound = (b for b in batches if all(len(c or "") <= 40 for row in b for name, c in row if name == "job_name"))
+        loaded = [row for batch in sound for row in batch]
+        n_failed = len(file["records"]) - len(loaded)
+        return "complete" if not n_failed else "partial" if loaded else "failed", loaded, len(loaded), n_failed
+
+    for workspace in _current_files(data_dir):
+        rows = []
+        for dataset, table in SERVING_TABLES.items():
+            newest, older, *_ = [*sorted(candidates[workspace, dataset], key=staleness), None, None]
+            before = publish(older, [])[1]
+            status, after, n_loaded, n_failed = publish(newest, before)
+            filled = sorted({name or "" for row in after for name, cell in row if cell})
+            counts = dict(n_before=len(before), n_loaded=n_loaded, n_failed=n_failed, n_after=len(after))
+            rows.append(dict(counts, workspace_id=workspace, table_name=table, status=status, filled_columns=filled))
+        yield from (dict(row, run_passed=any(r["status"] in ("complete", "partial") for r in rows)) for row in rows)
+
+
 def append_daily_jobs(data_dir):
     counts = Counter()
     files = sorted(
@@ -482,6 +514,101 @@ def plain_decimal(number: float) -> str:
     return f"{whole}.{fraction or 0}"
 
 
+def _newest_snapshots(data_dir) -> dict[int, dict]:
+    by_date = sorted(sql_rows(data_dir, "ingest_company_feed"), key=lambda row: row["snapshot_date"])
+    return {row["workspace_id"]: {name: row[name] for name in ("snapshot_date", "feed_id")} for row in by_date}
+
+
+def preview_saved_feed(data_dir):
+    snapshots, worklists = _newest_snapshots(data_dir), _grouped(sql_rows(data_dir, "company_worklist"), "feed_id")
+    for workspace in {feed["workspace_id"] for feed in load(data_dir, "company_feeds")}:
+        known = defaultdict(lambda: None, snapshots.get(workspace, {}), workspace_id=workspace)
+        entries = [dict(entry, number=entry["position"] + 1) for entry in worklists[known["feed_id"],]]
+        yield from (known | entry | {"total": len(entries)} for entry in entries or [{}])
+
+
+def _with_placeholders(job: dict) -> dict:
+    job_id, apply_url = ("错误", "处理时出错") if job["status"] == "parse_error" else ("未知", "未找到申请链接")
+    return dict(job, job_id=job["job_id"] or job_id, apply_url=job["apply_url"] or apply_url)
+
+
+def stepwise_update(data_dir):
+    workspace_of = {feed["feed_id"]: feed["workspace_id"] for feed in load(data_dir, "company_feeds")}
+    crawled, leaves = defaultdict(list), _grouped(flatten_company_records(data_dir), "feed_id")
+    for run, visits in _visits_by_run(data_dir):
+        for visit in _in_range(run, visits):
+            crawled[workspace_of[run["feed_id"]]] += visit["jobs"]
+    for workspace, snapshot in _newest_snapshots(data_dir).items():
+        day = max((job["snapshot_date"] for job in crawled[workspace]), default=None)
+        on_day = (job for job in crawled[workspace] if job["snapshot_date"] == day)
+        jobs = [{header: job[column] for column, header in zip(JOB_COLUMNS, JOB_HEADERS)} for job in on_day]
+        own = leaves[snapshot["feed_id"],]
+        named = [{leaf["column_name"]: leaf["value"] for leaf in group} for group in _grouped(own, "ord").values()]
+        companies = {"header": [leaf["column_name"] for leaf in own], "named": named}
+        for _, _, cells in _merged({"header": JOB_HEADERS, "named": jobs}, companies):
+            added = sorted(f"{name}={cell}" for name, cell in cells.items() if cell and name not in JOB_HEADERS)
+            origin = {"workspace_id": workspace, "jobs_date": day, "companies_date": snapshot["snapshot_date"]}
+            yield origin | {name: cells[name] or "" for name in JOB_HEADERS} | {"added_cells": added}
+
+
+def build_history_tables(data_dir):
+    fetched = {feed["feed_id"]: feed["fetched_at"] for feed in load(data_dir, "company_feeds")}
+    strings = (leaf for leaf in flatten_company_records(data_dir) if leaf["value_type"] == "string")
+    stages = {(s["feed_id"], s["ord"]): s["value"] for s in strings if s["column_name"] == "latest_funding_stage"}
+    listed = sql_rows(data_dir, "ingest_company_feed")
+    listed.sort(key=lambda company: (fetched[company["feed_id"]], company["feed_id"], company["ord"]))
+    companies = {company["slug"].lower(): company for company in listed if company["slug"] is not None}
+    jobs = scrape_company_jobs(data_dir)
+    for records in _grouped(jobs, "link_url").values():
+        job = _with_placeholders(records[-1])
+        company = defaultdict(lambda: None, companies.get(job["company"].lower(), {}))
+        pay = re.fullmatch(r"\$([0-9]{1,4})K(?: - \$([0-9]{1,4})K)?", job["salary_range"] or "")
+        yield dict(
+            job,
+            first_seen=records[0]["snapshot_date"],
+            last_seen=job["snapshot_date"],
+            n_records=len(records),
+            company_key=job["company"].lower(),
+            is_open=job["snapshot_date"] == jobs[-1]["snapshot_date"],
+            is_remote="Remote" in (job["location"] or ""),
+            pay_k=pay and (int(pay[1]) + int(pay[2] or pay[1])) / 2,
+            company_id=company["id"],
+            company_name=company["name"],
+            latest_funding_stage=stages.get((company["feed_id"], company["ord"])),
+            team_size=company["team_size"] if -(2**31) <= (company["team_size"] or 0) < 2**31 else None,
+            tags=company["tags"],
+        )
+
+
+def _referenced(match: re.Match) -> str:
+    names = {"amp": "&", "lt": "<", "gt": ">", "quot": '"', "apos": "'", "nbsp": "\xa0"}
+    number = int(match[2]) if match[2] else int(match[3], 16) if match[3] else 0
+    return chr(number) if 0 < number < 0xD800 or 0xDFFF < number < 0x110000 else names.get(match[1], match[0])
+
+
+def readable(text: str | None, is_pitch: bool) -> tuple[str | None, bool]:
+    """A description without its escapes, and whether it ended in a lone backslash."""
+    rest, done = re.sub("&(?:([a-z]+)|#([0-9]+)|#[xX]([0-9a-fA-F]+));", _referenced, text or ""), ""
+    while is_pitch and "\\" in rest[:-1]:
+        plain, rest = rest[: rest.index("\\")], rest[rest.index("\\") :]
+        for size in (12, 6, 2):
+            with suppress(ValueError):
+                if len(decoded := json.loads(f'"{rest[:size]}"')) == 1 and decoded.encode():
+                    break
+        else:
+            decoded = rest[:2]
+        done, rest = done + plain + decoded, rest[size:]
+    is_cut = is_pitch and rest.endswith("\\")
+    return (done + rest[: len(rest) - is_cut]).replace("\r\n", "\n").strip(WHITE_SPACE) or None, is_cut
+
+
+def decode_descriptions(data_dir):
+    for job in load(data_dir, "job_snapshots"):
+        pitch, is_cut = readable(job["hiring_description"], is_pitch=True)
+        description, _ = readable(job["job_description"], is_pitch=False)
+        yield dict(job, hiring_description=pitch, job_description=description, pitch_cut=is_cut)
+
+
 def export_jobs_csv(data_dir):
     jobs = {job["row_id"]: job for job in load(data_dir, "job_snapshots")}
     for normalized in sql_rows(data_dir, "normalize_salaries") + sql_rows(data_dir, "normalize_experience"):

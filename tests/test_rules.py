@@ -1,6 +1,8 @@
 """The per-value rules on hand-made cases. The malformed inputs are made up for the tests."""
 
 import json
+from datetime import date
+from random import Random
 
 import pytest
 from hypothesis import given, settings
@@ -15,7 +17,8 @@ from hiremill.operators.enrich import enrich_by_name
 from hiremill.operators.fetches import resolve_requests
 from hiremill.operators.jobs import assemble_jobs
 from hiremill.operators.name_matching import suggest_matches
-from hiremill.operators.records import with_salary_bounds
+from hiremill.operators.records import with_readable_descriptions, with_salary_bounds
+from hiremill.operators.repair import repair_jobs
 from hiremill.reports.crawls import success_percent
 from hiremill.sources.feeds import flatten_records, scan_companies
 from tests import brute_force
@@ -252,3 +255,63 @@ def test_very_long_values_are_processed_whole(spark, table):
     assert company["slug"] == json.loads(company["record"])["slug"] == text
     quoted = '"' + text.replace('"', '""') + '"'
     assert evaluate(spark, lambda file: csv_text.split_cells(csv_text.split_records(file)[0]), [quoted]) == [[text]]
+
+
+def test_text_after_a_feed_makes_it_malformed(table):
+    tails = [',"count":1', ',"more":[]', ',"complete":null}', "}", "]", " x", "[]", ",", ' \n']
+    bodies = [start + tail for start in ('[{"slug":"a"}]', '{"all":[{"slug":"a"}]}') for tail in tails]
+    scanned = scan_companies(table("company_feeds", *({"body": body} for body in bodies)))
+    assert tuples(scanned, "feed_id") == [(len(tails),), (2 * len(tails),)]
+
+
+@pytest.mark.parametrize("depth", [990, 999, 1100, 20_000])
+def test_a_very_deep_company_is_flattened_and_harms_no_other(table, depth):
+    deep = '{"slug":"a",' + '"k":{' * depth + '"list":[[1.50]]' + "}" * (depth + 1)
+    bodies = [f' ["é,", {deep}\n, {{"slug":"b"}}] ', f'{{"all":[{deep},{{"slug":"b"}}]}}']
+    companies = scan_companies(table("company_feeds", *({"body": body} for body in bodies)))
+    expected = [("a", "k." * depth + "list", "[[1.50]]"), ("a", "slug", "a"), ("b", "slug", "b")]
+    assert tuples(flatten_records(companies), "slug", "column_name", "value") == sorted(expected * 2)
+
+
+def readable_texts(table, texts) -> list[tuple]:
+    jobs = table("job_snapshots", *({"hiring_description": text, "job_description": text} for text in texts))
+    rows = tuples(with_readable_descriptions(jobs), "row_id", "hiring_description", "pitch_cut", "job_description")
+    return [row[1:] for row in rows]
+
+
+def test_escapes_are_undone_once(table):
+    cases = {
+        "&amp;lt; &#x41;&#0066; &AMP; &#0; &#xD800; &#1114112;": "&lt; AB &AMP; &#0; &#xD800; &#1114112;",
+        "&nbsp;a\r\nb&#xFEFF;&#128640; ": "a\nb﻿🚀",
+        r"a\r\nb\\n\q&#92;t.": "a\nb\\n\\q\t.",
+        r"🚀 \ud83d é\u12": r"🚀 \ud83d é\u12",
+        "ends in \\\\": "ends in \\",
+        "&#32;": None,
+        None: None,
+    }
+    assert [row[:2] for row in readable_texts(table, cases)] == [(pitch, False) for pitch in cases.values()]
+    assert readable_texts(table, ["we say \\", "\\"]) == [("we say", True, "we say \\"), (None, True, "\\")]
+
+
+def test_random_escapes_equal_brute_force(table):
+    random = Random(4)
+    bits = [*"\\\\&#;xu0n/\" \r\n", "amp", "&#92;", "&#x", "d83d", "\\ude80", "\\ud83d", "0041", "99999999999"]
+    texts = ["".join(random.choices(bits, k=random.randint(1, 9))) for _ in range(3000)]
+    expected = [(*brute_force.readable(text, True), brute_force.readable(text, False)[0]) for text in texts]
+    assert readable_texts(table, texts) == expected
+
+
+def test_failed_records_take_the_last_intact_one_of_no_later_date(table):
+    def row(day: int, job_id: str, visa: str | None = None) -> dict:
+        return {"snapshot_date": date(2025, 3, day), "job_id": job_id, "visa": visa, "job_name": f"day {day}"}
+
+    jobs = [row(1, "错误"), row(3, "未知", ""), row(3, "7", "old"), row(3, "8"), row(9, "错误", "junk"), row(20, "未知", " ")]
+    repaired = repair_jobs(table("job_snapshots", *jobs))
+    assert tuples(repaired, "row_id", "state", "donor_row_id", "age_days", "job_id", "visa", "job_name") == [
+        (1, "unrepaired", None, None, "错误", None, "day 1"),
+        (2, "repaired", 4, 0, "8", None, "day 3"),
+        (3, "intact", None, None, "7", "old", "day 3"),
+        (4, "intact", None, None, "8", None, "day 3"),
+        (5, "repaired", 4, 6, "8", None, "day 9"),
+        (6, "intact", None, None, "未知", " ", "day 20"),
+    ]
