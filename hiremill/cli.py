@@ -8,6 +8,7 @@ from dataclasses import dataclass
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill.board import JobBoard
 from hiremill.execution import STEP_ERRORS
@@ -16,8 +17,9 @@ from hiremill.models.pay import train_pay_model
 from hiremill.models.roles import train_role_model
 from hiremill.operators.enrich import current_postings
 from hiremill.operators.records import normalize_snapshots
+from hiremill.operators.repair import repair_jobs
 from hiremill.operators.snapshots import newest_snapshot
-from hiremill.operators.worklist import slice_directory
+from hiremill.operators.worklist import in_range, preview_worklists, slice_directory
 from hiremill.plans import history, loading
 from hiremill.plans.append import append_job_files
 from hiremill.plans.batches import load_in_batches
@@ -25,16 +27,18 @@ from hiremill.plans.crawl import crawl_runs
 from hiremill.plans.enrich import enrich_newest_jobs
 from hiremill.plans.full_run import full_run
 from hiremill.plans.ingest import UNUSABLE_FEEDS, ingest_feeds
-from hiremill.plans.merge import merge_files
+from hiremill.plans.merge import merge_files, merge_saved
 from hiremill.plans.output import Output
-from hiremill.plans.publish import publish_files
+from hiremill.plans.publish import publish_files, publish_saved
 from hiremill.plans.scrape import scrape_jobs
+from hiremill.plans.snapshot_tables import build_snapshot_tables
 from hiremill.plans.update import update
 from hiremill.plans.validate import validate_jobs
 from hiremill.queries import catalog
 from hiremill.session import build_session
 from hiremill.sinks.daily_jobs import write_export
-from hiremill.sinks.serving import SERVING_TABLES, FolderTarget, JdbcTarget, ServingTarget
+from hiremill.sinks.database import JdbcTarget
+from hiremill.sinks.serving import SERVING_TABLES, FolderTarget, ServingTarget, max_length
 from hiremill.sinks.stamped import make_stamp
 from hiremill.sources.feeds import feeds_in_files
 from hiremill.sources.result_files import read_workspace_folder
@@ -44,6 +48,9 @@ from hiremill.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+PREVIEW_COMPANIES = 10
+SCREEN_ROWS = 1_000
+
 
 @dataclass(frozen=True)
 class Invocation:
@@ -85,12 +92,17 @@ class Invocation:
     def companies(self) -> DataFrame:
         return read_table_as_stored(self.spark, self.args.data, "company_snapshots")
 
+    @property
+    def worklists(self) -> DataFrame:
+        worklists = preview_worklists(with_company_fields(self.output.companies.read_newest()))
+        return worklists if self.args.only is None else worklists.where(F.col("workspace_id") == self.args.only)
+
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.args.data, table)
 
 
 HISTORIES: dict[str, Callable[[Invocation], DataFrame]] = {
-    "postings": lambda run: history.merge_deliveries(history.complete_deliveries(run.jobs), run.args.output),
+    "postings": lambda run: history.merge_deliveries(run.jobs, run.args.output),
     "served-jobs": lambda run: history.sync_jobs(run.jobs, run.args.output),
     "companies": lambda run: history.merge_company_snapshots(run.companies, run.args.output),
 }
@@ -126,8 +138,26 @@ def run_ingest(run: Invocation) -> None:
 
 
 def run_preview(run: Invocation) -> None:
+    """Show the first companies of each workspace's newest saved feed, how many more there are, and the total."""
+    start, size = run.args.start_index or 0, run.args.max_companies or PREVIEW_COMPANIES
+    shown = run.worklists.where(in_range(F.col("position"), F.lit(start), F.lit(size)))
+    columns = ["workspace_id", "number", "position", "slug", "name"]
+    shown.select(columns).orderBy(columns).show(max(size, SCREEN_ROWS), truncate=False)
+    _totals(run).withColumn("more", F.greatest(F.col("total") - start - size, F.lit(0))).show(SCREEN_ROWS)
+
+
+def run_count(run: Invocation) -> None:
+    """Show how many companies each workspace's newest saved feed has to crawl."""
+    _totals(run).show(SCREEN_ROWS)
+
+
+def _totals(run: Invocation) -> DataFrame:
+    return run.worklists.select("workspace_id", "snapshot_date", "total").distinct().orderBy("workspace_id")
+
+
+def run_slice(run: Invocation) -> None:
     """Show a range of the newest company directory, and how many companies it has."""
-    start, size = run.args.start_index or 0, run.args.max_companies or 10
+    start, size = run.args.start_index or 0, run.args.max_companies or PREVIEW_COMPANIES
     shown = slice_directory(newest_snapshot(run.companies), {"preview": (start, size)})
     shown.drop("slice_name").orderBy("position").show(size, truncate=False)
 
@@ -145,8 +175,9 @@ def run_crawl(run: Invocation) -> None:
 
 
 def run_merge(run: Invocation) -> None:
-    """Merge each workspace's newest jobs file with its newest companies file."""
-    report = merge_files(run.files, run.output, run.stamp).report
+    """Merge each workspace's newest saved jobs with its newest saved companies, or its files in --data."""
+    merged = merge_files(run.files, run.output, run.stamp) if run.args.data else merge_saved(run.output, run.stamp)
+    report = merged.report
     report.show()
     if report.where("problem IS NULL").isEmpty():
         raise RuntimeError("no workspace could be merged")
@@ -175,6 +206,11 @@ def run_validate(run: Invocation) -> None:
     validate_jobs(run.jobs, run.args.output, run.stamp, run.board).counts.show()
 
 
+def run_repair(run: Invocation) -> None:
+    """Save the job snapshots with failed records filled from their posting's last intact one."""
+    run.output.stamped("repaired_jobs").save(repair_jobs(run.jobs), run.stamp).groupBy("state").count().show()
+
+
 def run_enrich(run: Invocation) -> None:
     """Join the newest job snapshot to the newest company snapshot by name."""
     enrich_newest_jobs(run.jobs, run.companies, run.args.output, run.stamp)
@@ -189,9 +225,13 @@ def run_check(run: Invocation) -> None:
 
 
 def run_publish(run: Invocation) -> None:
-    """Refresh the serving tables from each workspace's newest files."""
-    report = run.output.stamped("reports/publishing").save(publish_files(run.files, run.target), run.stamp)
-    report.groupBy("table_name", "status").sum("n_rows", "n_failed").show()
+    """Refresh the serving tables from each workspace's newest saved results, or its files in --data."""
+    if run.args.data:
+        report = publish_files(run.files, run.target, run.output, run.stamp)
+    else:
+        report = publish_saved(run.output, run.target, run.stamp)
+    report = run.output.stamped("reports/publishing").save(report, run.stamp)
+    report.groupBy("table_name", "status").sum("n_loaded", "n_failed").show()
     if report.where("run_passed").isEmpty():
         raise RuntimeError("no table passed")
 
@@ -199,18 +239,36 @@ def run_publish(run: Invocation) -> None:
 def run_refresh(run: Invocation) -> None:
     """Replace the rows of the jobs table by the newest job snapshot."""
     run.target.check()
-    loading.refresh_table(run.target, SERVING_TABLES["jobs"], loading.fill_missing(newest_snapshot(run.jobs)))
+    loading.refresh_table(run.target, SERVING_TABLES["jobs"], loading.served_form(newest_snapshot(run.jobs)))
 
 
 def run_load(run: Invocation) -> None:
-    """Load the job snapshots into the jobs table in batches, skipping those that it would reject."""
+    """Load the job snapshots into the jobs table in batches, skipping those that the target rejects."""
     audit = load_in_batches(run.jobs, run.target, f"{run.args.output}/load_audit")
     audit.groupBy("error").sum("n_rows", "n_loaded").show(truncate=False)
 
 
 def run_update(run: Invocation) -> None:
     """Do a full run of each workspace's newest crawl and refresh all serving tables."""
-    update(run.inputs, run.output, run.target, run.stamp, run.board).groupBy("table_name").sum("n_rows").show()
+    report = update(run.inputs, run.output, run.target, run.stamp, run.board)
+    report.groupBy("table_name").sum("n_rows", "n_failed").show()
+
+
+def run_limit(run: Invocation) -> None:
+    """Make a folder target reject every batch with a longer text in a column, as a database would."""
+    if not isinstance(run.target, FolderTarget):
+        raise ValueError("a database's constraints are declared in the database")
+    run.target.add_constraint(max_length(run.args.header, run.args.length))
+
+
+def run_tables(run: Invocation) -> None:
+    """Build the job and company snapshot tables, which the reports read, from the saved crawl results."""
+    build_snapshot_tables(run.output, run.args.into)
+
+
+def run_compact(run: Invocation) -> None:
+    """Copy each company's current jobs to a new folder, without the superseded updates."""
+    run.output.company_jobs.compact_into(run.args.into)
 
 
 def run_history(run: Invocation) -> None:
@@ -261,30 +319,41 @@ ARGUMENTS = {
     "--max-companies": {"type": int, "help": "number of positions"},
     "--append": {"action": "store_true", "help": "add to the days' jobs instead of replacing them"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch this often, as in '1 minute'"},
+    "--only": {"type": int, "metavar": "ID", "help": "show only this workspace"},
+    "--into": {"required": True, "metavar": "PATH", "help": "folder to write to"},
     "--save": {"metavar": "PATH", "help": "write the result there as Parquet"},
     "company_url": {"nargs": "?", "help": "the company's page on the board"},
+    "header": {"help": "the column's header in the published files"},
+    "length": {"type": int, "help": "the most characters allowed"},
     "table": {"choices": HISTORIES},
     "model": {"choices": MODELS},
     "stream": {"choices": STREAMS},
     "query": {"choices": catalog(), "metavar": "name", "help": "one of the queries below"},
 }
 
+# Each command's handler and arguments. One in brackets is optional there.
 COMMANDS = {
     "ingest": (run_ingest, "--data --workspace --output"),
-    "preview": (run_preview, "--data --start-index --max-companies"),
+    "preview": (run_preview, "--output --only --start-index --max-companies"),
+    "count": (run_count, "--output --only"),
+    "slice": (run_slice, "--data --start-index --max-companies"),
     "scrape": (run_scrape, "company_url --data --output --append --board"),
     "crawl": (run_crawl, "--data --output --start-index --max-companies --board"),
-    "merge": (run_merge, "--data --workspace --output"),
+    "merge": (run_merge, "[--data] --workspace --output"),
     "full-run": (run_full_run, "--data --output --board"),
     "append": (run_append, "--data --workspace --output"),
     "export": (run_export, "--data --output"),
     "validate": (run_validate, "--data --output --board"),
+    "repair": (run_repair, "--data --output"),
     "enrich": (run_enrich, "--data --output"),
     "check": (run_check, "--target --jdbc"),
-    "publish": (run_publish, "--data --workspace --output --target --jdbc"),
+    "publish": (run_publish, "[--data] --workspace --output --target --jdbc"),
     "refresh": (run_refresh, "--data --target --jdbc"),
     "load": (run_load, "--data --output --target --jdbc"),
     "update": (run_update, "--data --output --target --jdbc --board"),
+    "limit": (run_limit, "header length --target --jdbc"),
+    "tables": (run_tables, "--output --into"),
+    "compact": (run_compact, "--output --into"),
     "history": (run_history, "table --data --output"),
     "train": (run_train, "model --data --output"),
     "stream": (run_stream, "stream --data --output --every --board"),
@@ -302,7 +371,8 @@ def build_parser() -> argparse.ArgumentParser:
             command.epilog = "\n".join(f"{query.__name__:<28} {query.__doc__}" for query in catalog().values())
         command.set_defaults(handler=handler)
         for argument in arguments.split():
-            command.add_argument(argument, **ARGUMENTS[argument])
+            option = argument.strip("[]")
+            command.add_argument(option, **ARGUMENTS[option] | ({} if option == argument else {"required": False}))
     return parser
 
 

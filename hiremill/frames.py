@@ -1,6 +1,7 @@
 """Small general helpers for making and reshaping DataFrames."""
 
-from collections.abc import Callable, Sequence
+import json
+from collections.abc import Callable, Iterable, Sequence
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -14,6 +15,8 @@ def as_struct(schema: StructType | str) -> StructType:
 
 def small_frame(spark: SparkSession, rows: Sequence[tuple], schema: str) -> DataFrame:
     """A few report rows. Handed over as Arrow, they become part of the plan and need no Python task."""
+    if not rows:
+        return empty_frame(spark, schema)
     columns = dict(zip(as_struct(schema).names, map(list, zip(*rows))))
     return spark.createDataFrame(pa.table(columns), schema)
 
@@ -23,9 +26,19 @@ def empty_frame(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(F.lit(None).cast(as_struct(schema)).alias("row")).select("row.*").limit(0)
 
 
+def quoted(name: str) -> str:
+    """Any name as an identifier in Spark's SQL."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def column_named(name: str) -> Column:
     """A top-level column, even if its name holds dots, as flattened names do."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.col(quoted(name))
+
+
+def text_array(texts: Iterable[str]) -> Column:
+    """A constant array of any length. Unlike ``lit``, this takes one call to the JVM and not one per element."""
+    return F.from_json(F.lit(json.dumps(list(texts))), "array<string>")
 
 
 def computed_once(value: Column, use: Callable[[Column], Column]) -> Column:

@@ -33,6 +33,18 @@ def _unquote(cell: Column) -> Column:
     return F.when(cell.startswith('"'), F.when(~cell.isin('"', '""'), inner)).when(cell != "", cell)
 
 
+def join_cells(cells: Column | str) -> Column:
+    """The record that ``split_cells`` would read as these cells, quoted only where it must be."""
+
+    def quote(cell: Column) -> Column:
+        quoted = F.concat(F.lit('"'), F.replace(cell, F.lit('"'), F.lit('""')), F.lit('"'))
+        return F.when(cell.rlike(r'[",\r\n]'), quoted).otherwise(F.coalesce(cell, F.lit("")))
+
+    record = F.array_join(F.transform(cells, quote), ",")
+    # An empty line would be skipped.
+    return computed_once(record, lambda line: F.when(line != "", line).otherwise('""'))
+
+
 def cell_under(header: Column | str, cells: Column | str, name: Column | str) -> Column:
     """The cell under the first header called ``name``; null if there is none. A ``str`` name is a literal."""
     return F.get(cells, F.array_position(header, name).cast("int") - 1)

@@ -7,6 +7,7 @@ no more rows than there are dates.
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from hiremill.execution import materialize
 from hiremill.functions.dates import date_after, date_before
 from hiremill.operators.jobs import CAPTURE_ORDER, has_html
 from hiremill.operators.ordering import with_previous
@@ -61,7 +62,7 @@ def job_changes(jobs: DataFrame) -> DataFrame:
 
 
 def company_versions(snapshots: DataFrame, open_versions: DataFrame | None = None) -> DataFrame:
-    """The versions of each company ``id``: a new one starts whenever ``VERSIONED_COLUMNS`` change.
+    """The versions of each company ``id`` and the dates ``seen_on``; one starts whenever ``VERSIONED_COLUMNS`` change.
 
     ``open_versions`` are the last versions known from earlier snapshots. They are continued or
     closed, and returned with the new ones. A date on which a company is absent changes nothing.
@@ -71,7 +72,7 @@ def company_versions(snapshots: DataFrame, open_versions: DataFrame | None = Non
         F.lit(1).alias("version"),
         F.col("snapshot_date").alias("valid_from"),
         *VERSIONED_COLUMNS,
-        F.lit(1).cast("bigint").alias("n_snapshots"),
+        F.array("snapshot_date").alias("seen_on"),
     )
     if open_versions is not None:
         observed = observed.unionByName(open_versions.drop("valid_to"))
@@ -79,18 +80,19 @@ def company_versions(snapshots: DataFrame, open_versions: DataFrame | None = Non
     by_date = Window.partitionBy("id").orderBy("valid_from")
     values = F.struct(*VERSIONED_COLUMNS)
     changed = values != F.lag(values).over(by_date)
+    all_dates = F.sort_array(F.flatten(F.collect_list("seen_on")))
     return (
         observed.withColumn("changed", changed)
         .withColumn("version", (F.first("version").over(by_date) + F.count_if("changed").over(by_date)).cast("int"))
         .groupBy("id", "version", *VERSIONED_COLUMNS)
-        .agg(F.min("valid_from").alias("valid_from"), F.sum("n_snapshots").alias("n_snapshots"))
+        .agg(F.min("valid_from").alias("valid_from"), all_dates.alias("seen_on"))
         .select(
             "id",
             "version",
             "valid_from",
             F.lead("valid_from").over(by_date).alias("valid_to"),
             *VERSIONED_COLUMNS,
-            "n_snapshots",
+            "seen_on",
         )
     )
 
@@ -100,7 +102,7 @@ def capture_changes(pages: DataFrame) -> DataFrame:
     captures = pages.where(has_html()).select("url", *CAPTURE_ORDER, F.unhex(F.sha2("html", 256)).alias("digest"))
     changed = F.col("digest") != F.col("previous_digest")
     return (
-        with_previous(captures, ["url"], CAPTURE_ORDER, "digest", "previous_digest")
+        with_previous(materialize(captures), ["url"], CAPTURE_ORDER, "digest", "previous_digest")
         .groupBy("url")
         .agg(
             F.count("*").alias("n_captures"),

@@ -1,17 +1,19 @@
 """From captured pages to job records.
 
-Links and details are extracted where the pages are read. Only those results are shuffled, never HTML.
+Links and details are extracted where the pages are read. Only those results are shuffled, never HTML,
+and pages that nothing asks for are not parsed.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.board import DEFAULT_BOARD, JobBoard
+from hiremill.execution import materialize
 from hiremill.functions.detail_page import ATTRIBUTE_KEYS
 from hiremill.functions.job_fields import experience_text
 from hiremill.functions.text import null_if_empty
 from hiremill.operators import details
-from hiremill.operators.keyed import join_skewed, latest
+from hiremill.operators.keyed import join_skewed, latest, sieve
 from hiremill.operators.links import job_links, with_links
 from hiremill.operators.records import with_salary_bounds
 from hiremill.schemas import JOB_COLUMNS
@@ -61,7 +63,9 @@ def page_details(detail_pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> Da
 
 def attach_details(links: DataFrame, detail_pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
     """Complete each link to a job record. A link whose page is missing stays, as ``fetch_failed``."""
-    jobs = join_skewed(links, page_details(detail_pages, board), ["run_id", "link_url"])
+    links = materialize(links)
+    linked_pages = sieve(detail_pages, links.select("run_id", F.col("link_url").alias("url")))
+    jobs = join_skewed(links, page_details(linked_pages, board), ["run_id", "link_url"])
     return jobs.withColumns(
         {
             "is_remote": F.when(F.isnull("status"), False).otherwise(F.col("is_remote")),
@@ -75,31 +79,29 @@ def assemble_jobs(listing_pages: DataFrame, detail_pages: DataFrame, board: JobB
     return attach_details(job_links(listing_pages, board), detail_pages, board)
 
 
-def visit_companies(
-    visits: DataFrame, listing_pages: DataFrame, detail_pages: DataFrame, board: JobBoard = DEFAULT_BOARD
-) -> DataFrame:
-    """The jobs on the listing of each planned visit, with the visit's columns and its ``outcome``.
+def visit_links(visits: DataFrame, listing_pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
+    """The links on the listing of each planned visit, with the visit's columns and its ``outcome``.
 
-    A visit without jobs keeps one row, in which ``pos`` is null. Its outcome is ``fetch_failed`` if
+    A visit without links keeps one row, in which ``pos`` is null. Its outcome is ``fetch_failed`` if
     the run holds no usable capture of the listing, and otherwise ``no_jobs``.
     """
-    parsed = with_links(listing_pages.withColumn("has_html", has_html()), board).select(
+    visited_pages = sieve(listing_pages, visits.select("run_id", F.col("listing_url").alias("url")))
+    parsed = with_links(visited_pages.withColumn("has_html", has_html()), board).select(
         "run_id", F.col("url").alias("listing_url"), *CAPTURE_ORDER, "has_html", "company", "links"
     )
     listings = latest(parsed, ["run_id", "listing_url"], CAPTURE_ORDER)
     outcome = F.when(F.size("links") > 0, "ok").when(F.col("has_html"), "no_jobs").otherwise("fetch_failed")
     origin = [*visits.columns, *CAPTURE_ORDER, "company"]
-    links = (
+    return (
         join_skewed(visits, listings, ["run_id", "listing_url"])
         .withColumn("outcome", outcome)
         .select(*origin, "outcome", F.posexplode_outer("links").alias("pos", "link"))
         .select(*origin, "outcome", "pos", "link.job_name", "link.link_url")
     )
-    return attach_details(links, detail_pages, board)
 
 
-def visit_outcomes(visited: DataFrame) -> DataFrame:
-    """One row per visit of ``visit_companies``, with its numbers of jobs and of complete jobs."""
-    return visited.groupBy(*VISIT_KEY, "slug", "outcome").agg(
+def visit_outcomes(visited: DataFrame, *kept: str) -> DataFrame:
+    """One row per visit, from its links with their details, with its numbers of jobs and of complete jobs."""
+    return visited.groupBy(*VISIT_KEY, "slug", "outcome", *kept).agg(
         F.count("pos").alias("n_jobs"), F.count_if(F.col("status") == "ok").alias("n_ok")
     )

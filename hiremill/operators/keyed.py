@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from hiremill.execution import materialize
 
 MAX_BROADCAST_IDS = 1_000_000
-MAX_MATCHES = 10_000
+SIEVE_SLOTS = 1 << 22
 
 
 def latest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
@@ -47,19 +47,30 @@ def join_skewed(
     return left.join(right, condition if where is None else condition & where, how).drop("_key")
 
 
-def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str], max_matches: int = MAX_MATCHES) -> DataFrame:
+def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """A left join in which the right side may have a hot key too.
 
-    Spark can split both sides of an inner join, but not the right side of a left join. So if some
-    key has more than ``max_matches`` rows there, matched and unmatched rows are found separately.
+    Spark can split both sides of an inner join, but not the right side of a left join. So matched and
+    unmatched rows are found separately.
     """
-    sizes = right.groupBy(*keys).count().dropna()
-    if sizes.where(F.col("count") > max_matches).isEmpty():
-        return join_skewed(left, right, keys)
-    unmatched = join_skewed(left, sizes, keys, "left_anti")
+    unmatched = join_skewed(left, right.select(*keys).distinct(), keys, "left_anti")
     return join_skewed(left, right, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """All rows that agree with one of ``wanted`` in its columns, and few others, without moving any.
+
+    It goes before costly parsing that an exact join follows. The range of the first column is pushed
+    into the scan. The keys are hashed into ``SIEVE_SLOTS`` slots, which bounds what is broadcast; the
+    more slots are taken, the more other rows slip through.
+    """
+    leading = wanted.columns[0]
+    slot = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in wanted.columns)), F.lit(SIEVE_SLOTS))
+    in_range = rows.where(F.col(leading).between(*wanted.select(F.min(leading), F.max(leading)).first()))
+    taken = wanted.select(slot.alias("_slot")).distinct()
+    return in_range.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
+
+
 class IdFilter:
     """Keeps the rows whose id is in a one-column table, meant for rows that are costly to move or parse.
 

@@ -1,59 +1,89 @@
-"""Turning records that each bring their own ``header`` and ``cells`` into one wide table."""
+"""Tables whose columns come from the data: every cell under every header gets a column.
 
-from collections.abc import Sequence
+Neither Spark nor most databases can hold names that repeat, are empty or differ only in case. Such a
+column gets the first free suffix ``~1``, ``~2`` and so on, which ``header_name`` takes off again.
+"""
+
+import re
+from collections import Counter
+from collections.abc import Iterable, Sequence
+from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.frames import computed_once
-from hiremill.functions.csv_text import cells_under
+from hiremill.frames import computed_once, text_array
+from hiremill.functions.text import empty_if_null
+
+_SUFFIX = re.compile(r"~[0-9]+\Z")
+
+
+def header_name(column: str) -> str:
+    """The exact header whose cells a column holds."""
+    return _SUFFIX.sub("", column)
+
+
+def header_names(headers: DataFrame) -> list[str]:
+    """Every name in the column ``header``, as often as any one header repeats it, in the headers' order."""
+    labels = headers.select("header").distinct().select(F.posexplode(_labels("header")).alias("place", "label"))
+    first_places = labels.groupBy("label").agg(F.min("place").alias("place")).select("place", "label")
+    return [header_name(label) for _, label in sorted(first_places.collect())]
+
 
-MAX_COLUMNS = 500
-# Holds, as JSON, every cell that has no column of its own.
-OVERFLOW_COLUMN = "_other"
-_OVERFLOW_SCHEMA = "array<struct<name: string, value: string>>"
+def name_columns(names: Sequence[str], reserved: Iterable[str], existing: Sequence[str] = ()) -> list[str]:
+    """The column for each of ``names``: the one among ``existing`` that holds it, or else a new one."""
+    columns = dict(zip(_label_each(map(header_name, existing)), existing))
+    taken = {_folded(column) for column in (*reserved, *existing, "")}
+    for name, label in zip(names, _label_each(names)):
+        if label not in columns:
+            spellings = chain([] if _SUFFIX.search(name) else [name], (f"{name}~{number}" for number in count(1)))
+            columns[label] = next(spelling for spelling in spellings if _folded(spelling) not in taken)
+            taken.add(_folded(columns[label]))
+    return [columns[label] for label in _label_each(names)]
 
 
-def choose_columns(headers: DataFrame, reserved: Sequence[str], max_columns: int = MAX_COLUMNS) -> list[str]:
-    """The most used header names, in the order in which headers list them.
+def column_places(header: Column | str, columns: Sequence[str]) -> Column:
+    """Where in a header each of ``columns`` stands, from 1; 0 for one that it lacks."""
+    wanted = text_array(_label_each(map(header_name, columns)))
+    return computed_once(_labels(header), lambda labels: places_of(wanted, labels))
 
-    Of names that differ only in case one is chosen, since neither Spark nor most databases can hold both.
-    """
-    taken = [name.lower() for name in (*reserved, OVERFLOW_COLUMN, "")]
-    chosen = (
-        headers.select(F.posexplode("header").alias("place", "name"))
-        .groupBy("name")
-        .agg(F.count("*").alias("uses"), F.min("place").alias("place"))
-        .where(~F.lower("name").isin(taken))
-        .orderBy(F.desc("uses"), "name")
-        .take(max_columns)
-    )
-    most_used_spelling = {row.name.lower(): (row.place, row.name) for row in reversed(chosen)}
-    return [name for _, name in sorted(most_used_spelling.values())]
+
+def places_of(names: Column | str, header: Column | str) -> Column:
+    """Where in a header each of ``names`` first stands, from 1; 0 for one that it lacks."""
+    return F.transform(names, lambda name: F.array_position(header, name).cast("int"))
+
+
+def cells_at(places: Column | str, cells: Column | str = "cells") -> Column:
+    return F.transform(places, lambda place: F.get(cells, place - 1))
 
 
 def widen(records: DataFrame, kept: Sequence[str], columns: Sequence[str]) -> DataFrame:
-    """The ``kept`` columns, one text column for each of ``columns``, and ``OVERFLOW_COLUMN``.
+    """The ``kept`` columns and a text column for each of ``columns``, from ``cells`` and their ``places``."""
+    picked = records.select(*kept, cells_at("places").alias("_picked"))
+    return picked.selectExpr(*kept, *(f"_picked[{index}]" for index in range(len(columns)))).toDF(*kept, *columns)
+
+
+def _folded(name: str) -> str:
+    return "".join(letter.upper().lower()[0] for letter in name)
+
 
-    No cell is lost: those under any other name, or under a repeated one, go to the overflow.
-    """
+def _label_each(names: Iterable[str]) -> list[str]:
+    """Each name with the number of its occurrence, which tells repeats apart."""
+    seen, labels = Counter(), []
+    for name in names:
+        seen[name] += 1
+        labels.append(f"{name}~{seen[name]}")
+    return labels
 
-    def without_column(header: Column) -> Column:
-        def is_left_over(cell: Column, index: Column) -> Column:
-            is_first = F.array_position(header, cell["name"]) == index + 1
-            return ~F.coalesce(cell["name"].isin(*columns) & is_first, F.lit(False))
 
-        return F.filter(F.arrays_zip(header, "cells").cast(_OVERFLOW_SCHEMA), is_left_over)
+def _labels(header: Column | str) -> Column:
+    """``_label_each`` for a header, in which null is the empty name."""
 
-    others = computed_once(F.col("header"), without_column)
-    overflow = computed_once(others, lambda cells: F.when(F.size(cells) > 0, F.to_json(cells)))
-    return (
-        records.withColumns({"_picked": cells_under("header", "cells", columns), OVERFLOW_COLUMN: overflow})
-        .selectExpr(*kept, *(f"_picked[{index}]" for index in range(len(columns))), OVERFLOW_COLUMN)
-        .toDF(*kept, *columns, OVERFLOW_COLUMN)
-    )
+    def label_all(names: Column) -> Column:
+        def label(name: Column, index: Column) -> Column:
+            others_before = F.size(F.array_remove(F.slice(names, 1, index), name))
+            return F.concat_ws("~", name, index + 1 - others_before)
 
+        return F.transform(names, label)
 
-def overflow_cells() -> Column:
-    """The values in ``OVERFLOW_COLUMN`` as an array."""
-    return F.coalesce(F.from_json(OVERFLOW_COLUMN, _OVERFLOW_SCHEMA)["value"], F.array())
+    return computed_once(F.transform(header, empty_if_null), label_all)

@@ -2,7 +2,10 @@
 
 Each job applies the dates that its table has not seen, oldest first. A backlog is worked off
 ``dates_per_commit`` dates at a time: larger steps read the table less often, smaller ones lose less
-work to a stop. A date is applied once; rows that join it afterwards are not seen.
+work to a stop. With every date a table records its number of rows and its greatest ``row_id``, so it
+notices late rows and late dates and redoes what depends on them. Running on part of the input and then
+on all gives the same as running once on all. A date may be left out of the input once it is applied,
+unless it has to be redone; one that is handed over must be whole.
 """
 
 from collections.abc import Iterator
@@ -14,10 +17,9 @@ from pyspark.sql import functions as F
 
 from hiremill.functions.dates import utc_week
 from hiremill.operators.changes import SERVED_COLUMNS, company_versions, job_changes
-from hiremill.operators.keyed import latest
-from hiremill.operators.snapshots import RECENCY, list_dates
-from hiremill.sinks.files import partitioned
-from hiremill.sinks.stored_table import KeyedTable
+from hiremill.operators.keyed import join_skewed, latest
+from hiremill.operators.snapshots import RECENCY, last_of_each_date
+from hiremill.sinks.stored_table import KeyedTable, StoredTable
 
 DATES_PER_COMMIT = 4
 
@@ -28,55 +30,81 @@ _POSTING_SCHEMA = """
 _SERVED_SCHEMA = ", ".join(f"{column} string" for column in ["link_url", *SERVED_COLUMNS])
 _VERSION_SCHEMA = """
     id bigint, version int, valid_from date, valid_to date, slug string, name string, team_size int,
-    latest_funding_stage string, n_snapshots bigint"""
+    latest_funding_stage string, seen_on array<date>"""
 
 
 def applied_dates(table: KeyedTable) -> list[date]:
-    return [date.fromisoformat(day) for day in table.progress.get("applied", [])]
+    return sorted(map(date.fromisoformat, table.progress))
 
 
-def _pending_dates(table: KeyedTable, dates: list[date], in_order: bool) -> list[date]:
-    applied = applied_dates(table)
-    pending = sorted(set(dates) - set(applied))
-    if in_order and pending and applied and pending[0] < max(applied):
-        raise ValueError(f"the snapshot of {pending[0]} is older than {max(applied)}, which is already applied")
-    return pending
+class _Backlog:
+    """The dates of an input, set against those that a table has applied."""
 
+    def __init__(self, table: KeyedTable, rows: DataFrame, column: str = "snapshot_date"):
+        self.table = table
+        tallies = rows.groupBy(column).agg(F.count("*"), F.max("row_id")).collect()
+        self.tallies = {day: tally for day, *tally in tallies}
 
-def _steps(table: KeyedTable, pending: list[date], size: int) -> Iterator[tuple[list[date], dict]]:
-    """Each group of pending dates, with the progress to record once it is applied."""
-    for dates in batched(pending, size):
-        yield list(dates), {"applied": sorted(day.isoformat() for day in [*applied_dates(table), *dates])}
+    @property
+    def pending(self) -> list[date]:
+        """The dates that are new, or differ from what was applied."""
+        progress = self.table.progress
+        return sorted(day for day, tally in self.tallies.items() if progress.get(day.isoformat()) != tally)
 
+    @property
+    def outdated(self) -> list[date]:
+        """The applied dates from the first pending one onwards."""
+        first = min(self.pending, default=date.max)
+        return [day for day in applied_dates(self.table) if day >= first]
 
-def postings_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/postings", ["link_url"], _POSTING_SCHEMA)
+    def require(self, dates: list[date]) -> None:
+        if missing := [day for day in dates if day not in self.tallies]:
+            raise ValueError(f"the rows of {self.pending[0]} came late, so those of {missing[0]} are needed again")
+
+    def progress_with(self, dates: list[date]) -> dict:
+        return self.table.progress | {day.isoformat(): self.tallies[day] for day in dates}
+
+    def progress_before(self, first: date) -> dict:
+        return {day: tally for day, tally in self.table.progress.items() if day < first.isoformat()}
+
+    def steps(self, size: int) -> Iterator[tuple[list[date], dict]]:
+        """Each group of pending dates, with the progress to record once it is applied."""
+        for dates in map(list, batched(self.pending, size)):
+            yield dates, self.progress_with(dates)
 
 
-def complete_deliveries(jobs: DataFrame) -> DataFrame:
-    """The records of all weeks but the present one, to which more may still be added."""
-    return jobs.where(utc_week("saved_at") < utc_week(F.lit(datetime.now(UTC))))
+def postings_table(spark: SparkSession, root: str) -> KeyedTable:
+    return KeyedTable(spark, f"{root}/postings", ["link_url"], _POSTING_SCHEMA, bucketed=True)
 
 
 def merge_deliveries(jobs: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMMIT) -> DataFrame:
     """Merge weekly deliveries into one current row per posting, and return the table.
 
     A delivery is the records saved in one UTC week. A late record of an older date can lower
-    ``first_seen`` but never overwrites newer values, so deliveries may come in any order.
+    ``first_seen`` but never overwrites newer values, so deliveries may come in any order. If a week
+    has grown since it was merged, its postings are worked out afresh.
     """
     table = postings_table(jobs.sparkSession, root)
-    delivered = jobs.withColumn("week", utc_week("saved_at"))
-    pending = _pending_dates(table, list_dates(delivered, "week"), in_order=False)
-    for weeks, progress in _steps(table, pending, dates_per_commit):
-        # Unlike the test of the week, the range of instants can be pushed into the scan.
-        start, end = (datetime.combine(day, time.min, UTC) for day in (weeks[0], weeks[-1] + timedelta(weeks=1)))
-        records = delivered.where(F.col("saved_at").between(start, end) & F.col("week").isin(weeks)).selectExpr(
-            "link_url", "snapshot_date AS first_seen", "snapshot_date AS last_seen", "1L AS n_records", *_POSTING_VALUES
-        )
-        table.merge(records, _one_row_per_posting, progress)
+    backlog = _Backlog(table, jobs.withColumn("week", utc_week("saved_at")), "week")
+    applied = applied_dates(table)
+    if grown := [week for week in backlog.pending if week in applied]:
+        backlog.require(applied)
+        links = _delivered(jobs, grown).select("link_url").distinct()
+        records = join_skewed(_delivered(jobs, applied), links, ["link_url"], "left_semi")
+        table.upsert(_one_row_per_posting(records), backlog.progress_with(grown))
+    for weeks, progress in backlog.steps(dates_per_commit):
+        table.merge(_delivered(jobs, weeks), _one_row_per_posting, progress)
     return table.read()
 
 
+def _delivered(jobs: DataFrame, weeks: list[date]) -> DataFrame:
+    # Unlike the test of the week, the range of instants can be pushed into the scan.
+    start, end = (datetime.combine(day, time.min, UTC) for day in (weeks[0], weeks[-1] + timedelta(weeks=1)))
+    return jobs.where(F.col("saved_at").between(start, end) & utc_week("saved_at").isin(weeks)).selectExpr(
+        "link_url", "snapshot_date AS first_seen", "snapshot_date AS last_seen", "1L AS n_records", *_POSTING_VALUES
+    )
+
+
 def _one_row_per_posting(rows: DataFrame) -> DataFrame:
     combined = rows.groupBy("link_url").agg(
         F.min("first_seen").alias("first_seen"),
@@ -92,43 +120,57 @@ def served_jobs_table(spark: SparkSession, root: str) -> KeyedTable:
 
 
 def sync_jobs(jobs: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMMIT) -> DataFrame:
-    """Save each new date's change set, apply it to the served jobs, and return all saved change sets."""
-    spark, path = jobs.sparkSession, f"{root}/change_sets"
-    table = served_jobs_table(spark, root)
-    pending = _pending_dates(table, list_dates(jobs), in_order=True)
-    states = jobs.where(F.col("snapshot_date").isin(pending)).select("link_url", *RECENCY, *SERVED_COLUMNS)
-    if table.exists():
-        states = states.unionByName(_served_state(table, jobs))
-
-    changes = job_changes(states)
-    partitioned(changes.where(F.col("snapshot_date").isin(pending)), ["snapshot_date"]).parquet(path)
-    saved = spark.read.schema(changes.schema).parquet(path).select(changes.columns)
-    for step_dates, progress in _steps(table, pending, dates_per_commit):
-        net_changes = latest(saved.where(F.col("snapshot_date").isin(step_dates)), ["link_url"], ["snapshot_date"])
+    """Save each pending date's change set, apply it to the served jobs, and return all saved change sets.
+
+    After late rows, the served jobs are first put back to the last date before them.
+    """
+    table = served_jobs_table(jobs.sparkSession, root)
+    change_sets = StoredTable(jobs.sparkSession, f"{root}/change_sets", bucket_by="snapshot_date")
+    backlog = _Backlog(table, jobs)
+    if outdated := backlog.outdated:
+        last_sound = [day for day in applied_dates(table) if day < outdated[0]][-1:]
+        backlog.require(last_sound + outdated)
+        state = last_of_each_date(_on(jobs, last_sound), "link_url", SERVED_COLUMNS)
+        table.replace(state.fillna("", SERVED_COLUMNS), backlog.progress_before(outdated[0]))
+
+    pending = _on(jobs, backlog.pending).select("link_url", *RECENCY, *SERVED_COLUMNS)
+    states = pending.unionByName(_served_state(table, jobs)) if table.progress else pending
+    change_sets.replace(_on(job_changes(states), backlog.pending), buckets=change_sets.buckets_of(pending))
+    for dates, progress in backlog.steps(dates_per_commit):
+        net_changes = latest(_on(change_sets.read(), dates), ["link_url"], ["snapshot_date"])
         table.upsert(net_changes, progress, deleted=F.col("action") == "delete")
-    return saved
+    return change_sets.read()
 
 
-def _served_state(table: KeyedTable, jobs: DataFrame) -> DataFrame:
-    """What the table holds, as the snapshot that the next one is compared with.
+def _on(snapshots: DataFrame, dates: list[date]) -> DataFrame:
+    return snapshots.where(F.col("snapshot_date").isin(dates))
 
-    The last applied snapshot itself would not do: late records may have joined it since.
-    """
+
+def _served_state(table: KeyedTable, jobs: DataFrame) -> DataFrame:
+    """What the table holds, as the snapshot that the next one is compared with."""
     day = applied_dates(table)[-1]
-    row_ids = jobs.where(F.col("snapshot_date") == day).groupBy("link_url").agg(F.max("row_id").alias("row_id"))
+    row_ids = _on(jobs, [day]).groupBy("link_url").agg(F.max("row_id").alias("row_id"))
     return table.read().join(row_ids, "link_url", "left").withColumn("snapshot_date", F.lit(day))
 
 
 def versions_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/company_versions", ["id", "version"], _VERSION_SCHEMA)
+    return KeyedTable(spark, f"{root}/company_versions", ["id", "version"], _VERSION_SCHEMA, bucketed=True)
 
 
 def merge_company_snapshots(companies: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMMIT) -> DataFrame:
-    """Continue or close each company's open version with the new snapshots, and return all versions."""
+    """Continue or close each company's open version with the pending snapshots, and return all versions.
+
+    After late rows, what their date and the later ones did to the versions is first undone.
+    """
     table = versions_table(companies.sparkSession, root)
-    pending = _pending_dates(table, list_dates(companies), in_order=True)
-    for dates, progress in _steps(table, pending, dates_per_commit):
-        snapshots = companies.where(F.col("snapshot_date").isin(dates))
+    backlog = _Backlog(table, companies)
+    if outdated := backlog.outdated:
+        backlog.require(outdated)
+        affected = table.read().where(F.isnull("valid_to") | (F.col("valid_to") >= outdated[0]))
+        before = {"valid_to": F.lit(None), "seen_on": F.filter("seen_on", lambda day: day < outdated[0])}
+        table.upsert(affected.withColumns(before), backlog.progress_before(outdated[0]), deleted=F.size("seen_on") == 0)
+    for dates, progress in backlog.steps(dates_per_commit):
+        snapshots = _on(companies, dates)
         open_versions = table.read(matching=snapshots.select("id")).where("valid_to IS NULL")
         table.upsert(company_versions(snapshots, open_versions), progress)
-    return table.read()
+    return table.read().withColumn("n_snapshots", F.size("seen_on").cast("bigint")).drop("seen_on")

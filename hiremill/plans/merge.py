@@ -1,7 +1,6 @@
-"""Merging each workspace's current jobs file with its current companies file.
+"""Merging each workspace's current jobs with its current companies, whatever columns they have.
 
-Every workspace has its own columns, so records travel as arrays of cells beside their header. All
-workspaces are merged in one join.
+All workspaces are merged in one join, through which records travel as bare arrays of cells.
 """
 
 from dataclasses import dataclass
@@ -10,17 +9,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.execution import materialize, together
-from hiremill.functions.csv_text import cell_under
 from hiremill.functions.text import empty_if_null
 from hiremill.operators.enrich import DROPPED_COLUMNS, NAME_COLUMNS, RENAMED_COLUMNS
-from hiremill.operators.keyed import join_skewed
-from hiremill.operators.open_columns import choose_columns, widen
+from hiremill.operators.keyed import join_skewed, left_join_many
+from hiremill.operators.open_columns import cells_at, places_of
+from hiremill.operators.ordering import number_rows
+from hiremill.operators.sheets import Sheets
 from hiremill.plans.output import Output
-from hiremill.sources.csv_files import explode_records, split_files
+from hiremill.sinks.sheet_files import read_sheets, write_sheets
+from hiremill.sources.csv_files import file_sheets, split_files
 from hiremill.sources.encodings import decode_files
 from hiremill.sources.result_files import current_files
 
-FILE_BACKUPS = "job_files_backup"
+BACKUP_HEADERS, BACKUP_RECORDS = "job_files_backup/headers", "job_files_backup/records"
 MERGED_FILES = "merged_files"
 MERGE_REPORTS = "reports/merges"
 
@@ -29,106 +30,120 @@ ROW_KEY = ["workspace_id", "job_row", "company_row"]
 
 @dataclass(frozen=True)
 class MergeResult:
-    """``rows`` holds ``ROW_KEY``, ``header`` and ``cells``; ``report`` has one row per workspace."""
+    """The merged sheets, whose records also hold ``ROW_KEY``, and a ``report`` with one row per workspace."""
 
-    rows: DataFrame
+    sheets: Sheets
     report: DataFrame
 
 
 def merge_files(files: DataFrame, output: Output, stamp: str) -> MergeResult:
-    """Back up the jobs, left-join them to the companies by name, and save the result as CSV.
-
-    The rules are those of ``operators.enrich.enrich_by_name``. A workspace that lacks a file or a
-    key column is skipped, and its ``problem`` is in the saved report.
-    """
+    """``merge_sheets`` for each workspace's current jobs file and companies file, in any encoding."""
     chosen = current_files(files, ["companies", "jobs"]).select("workspace_id", "dataset", "path", "content")
     split = materialize(split_files(decode_files(chosen)))
-    _, layouts = together(
-        output.spark,
-        lambda: output.stamped(FILE_BACKUPS).save(split.where("dataset = 'jobs'"), stamp),
-        lambda: materialize(_layouts(files, split)),
-    )
-    rows = materialize(_merged_rows(split, layouts.where("problem IS NULL")))
-    _, report = together(
+    return merge_sheets(file_sheets(split, "jobs"), file_sheets(split, "companies"), files, output, stamp)
+
+
+def merge_saved(output: Output, stamp: str) -> MergeResult:
+    """``merge_sheets`` for each workspace's newest day of saved jobs and its newest saved companies."""
+    saved = output.newest_sheets()
+    workspaces = saved["jobs"].headers.unionByName(saved["companies"].headers)
+    return merge_sheets(saved["jobs"], saved["companies"], workspaces, output, stamp)
+
+
+def saved_merge(output: Output) -> Sheets | None:
+    """The result of the newest merge, read from its CSV files; ``None`` if there has been none."""
+    merges = output.stamped(MERGED_FILES)
+    stamp = merges.newest_stamp()
+    return read_sheets(output.spark, merges.folder(stamp)) if stamp else None
+
+
+def merge_sheets(jobs: Sheets, companies: Sheets, workspaces: DataFrame, output: Output, stamp: str) -> MergeResult:
+    """Back up the jobs, left-join them to the companies by name, and save each workspace's result as CSV.
+
+    The rules are those of ``operators.enrich.enrich_by_name``. Any of ``workspaces`` that lacks a sheet
+    or a key column is skipped, and its ``problem`` is in the saved report. What else the headers say of
+    their sheets is reported too, as ``jobs_<column>`` and ``companies_<column>``.
+    """
+    _, job_records, layouts = together(
         output.spark,
-        lambda: output.stamped(MERGED_FILES).save_csv(widen(rows, ROW_KEY, choose_columns(layouts, ROW_KEY)), stamp),
-        lambda: output.stamped(MERGE_REPORTS).save(_report(layouts, rows), stamp),
+        lambda: output.stamped(BACKUP_HEADERS).save(jobs.headers, stamp),
+        lambda: output.stamped(BACKUP_RECORDS).save(jobs.records, stamp),
+        lambda: materialize(_layouts(workspaces, jobs, companies)),
     )
-    return MergeResult(rows, report)
+    usable = layouts.where("problem IS NULL")
+    rows = materialize(_merged_rows(job_records, companies.records, usable))
 
+    def save_files() -> Sheets:
+        numbered = number_rows(rows, ["workspace_id"], ["job_row", "company_row"], "record_no")
+        sheets = Sheets(usable.select("workspace_id", "header"), numbered)
+        write_sheets(sheets, output.stamped(MERGED_FILES).folder(stamp))
+        return sheets
 
-def _tidy_names(header: str) -> Column:
-    """A header under its merged names, with null for a column that is dropped."""
+    def save_report() -> DataFrame:
+        return output.stamped(MERGE_REPORTS).save(_report(layouts, rows), stamp)
 
-    def tidy(name: Column) -> Column:
-        merged_name = F.when(name.isin(*DROPPED_COLUMNS), None)
-        for old, new in RENAMED_COLUMNS.items():
-            merged_name = merged_name.when(name == old, new)
-        return merged_name.otherwise(empty_if_null(name))
+    return MergeResult(*together(output.spark, save_files, save_report))
 
-    return F.transform(header, tidy)
 
+def _layouts(workspaces: DataFrame, jobs: Sheets, companies: Sheets) -> DataFrame:
+    """Each workspace's ``problem``, or else its company ``key``, its merged ``header`` and the names behind that."""
+
+    def side(sheets: Sheets, name: str) -> DataFrame:
+        headers = sheets.headers.withColumn("header", F.transform("header", empty_if_null))
+        return headers.toDF(*(column if column == "workspace_id" else f"{name}_{column}" for column in headers.columns))
+
+    def renamed(name: Column) -> Column:
+        return F.coalesce(*(F.when(name == old, new) for old, new in RENAMED_COLUMNS.items()), name)
 
-def _layouts(files: DataFrame, split: DataFrame) -> DataFrame:
-    """Each workspace's ``problem``, or else its company ``key`` column and its merged ``header``."""
-    headers = split.groupBy("workspace_id").agg(
-        *(F.max(F.when(F.col("dataset") == name, F.col("header"))).alias(name) for name in ("jobs", "companies"))
-    )
     problem = (
-        F.when(F.isnull("jobs"), "no jobs file")
-        .when(F.isnull("companies"), "no companies file")
-        .when(F.array_position("jobs", "company") == 0, "the jobs have no company column")
+        F.when(F.isnull("jobs_header"), "no jobs file")
+        .when(F.isnull("companies_header"), "no companies file")
+        .when(F.array_position("jobs_header", "company") == 0, "the jobs have no company column")
         .when(F.isnull("key"), "the companies have no name column")
     )
-    merged_header = F.array_compact(F.array_union(_tidy_names("jobs"), _tidy_names("companies")))
+    names = F.array_except(F.concat("jobs_header", "companies_header"), F.lit(list(DROPPED_COLUMNS)))
     return (
-        files.select("workspace_id")
+        workspaces.select("workspace_id")
         .distinct()
-        .join(headers, "workspace_id", "left")
-        .withColumn("key", F.get(F.array_intersect(F.lit(list(NAME_COLUMNS)), "companies"), 0))
+        .join(side(jobs, "jobs"), "workspace_id", "left")
+        .join(side(companies, "companies"), "workspace_id", "left")
+        .withColumn("key", F.get(F.array_intersect(F.lit(list(NAME_COLUMNS)), "companies_header"), 0))
         .withColumn("problem", problem)
-        .withColumn("header", F.when(F.isnull("problem"), merged_header))
-        .withColumn("added_columns", F.array_except("header", F.transform("jobs", empty_if_null)))
-        .select("workspace_id", "problem", "key", "header", "added_columns")
+        .withColumn("names", F.when(F.isnull("problem"), names))
+        .withColumn("renamed", F.transform("names", renamed))
+        # Of two columns that renaming has made alike, the first stays.
+        .withColumn("header", F.array_distinct("renamed"))
+        .withColumn("sources", cells_at(places_of("header", "renamed"), "names"))
+        .drop("names", "renamed")
     )
 
 
-def _aligned_records(split: DataFrame, layouts: DataFrame, dataset: str, key: Column | str) -> DataFrame:
-    """One file's records per workspace, with their join ``name`` and their cells in merged column order."""
-    placed = (
-        split.where(F.col("dataset") == dataset)
-        .join(layouts.select("workspace_id", "key", F.col("header").alias("merged_header")), "workspace_id")
-        .withColumn("own_names", _tidy_names("header"))
-        .withColumn(
-            "places", F.transform("merged_header", lambda name: F.array_position("own_names", name).cast("int"))
-        )
-    )
-    return explode_records(placed).select(
+def _aligned(records: DataFrame, layouts: DataFrame, header: str, key: Column) -> DataFrame:
+    """One side's records with their join ``name`` and their cells in merged column order."""
+    places = layouts.select(
         "workspace_id",
-        "record_no",
-        "merged_header",
-        cell_under("header", "cells", key).alias("name"),
-        F.transform("places", lambda place: F.get("cells", place - 1)).alias("cells"),
+        places_of("sources", header).alias("places"),
+        F.array_position(header, key).cast("int").alias("key_place"),
     )
+    name = F.get("cells", F.col("key_place") - 1)
+    placed = join_skewed(records, places, ["workspace_id"], "inner")
+    return placed.select("workspace_id", "record_no", name.alias("name"), cells_at("places").alias("cells"))
 
 
-def _merged_rows(split: DataFrame, layouts: DataFrame) -> DataFrame:
-    jobs = _aligned_records(split, layouts, "jobs", "company")
-    companies = _aligned_records(split, layouts, "companies", F.col("key")).selectExpr(
+def _merged_rows(job_records: DataFrame, company_records: DataFrame, layouts: DataFrame) -> DataFrame:
+    jobs = _aligned(job_records, layouts, "jobs_header", F.lit("company"))
+    companies = _aligned(company_records, layouts, "companies_header", F.col("key")).selectExpr(
         "workspace_id", "name", "record_no AS company_row", "cells AS company_cells"
     )
     reconciled = F.zip_with("company_cells", "cells", lambda company, job: F.coalesce(company, job))
-    return join_skewed(jobs, companies, ["workspace_id", "name"]).select(
-        "workspace_id",
-        F.col("record_no").alias("job_row"),
-        "company_row",
-        F.col("merged_header").alias("header"),
-        F.coalesce(reconciled, "cells").alias("cells"),
-    )
+    joined = left_join_many(jobs.withColumnRenamed("record_no", "job_row"), companies, ["workspace_id", "name"])
+    return joined.select(*ROW_KEY, F.coalesce(reconciled, "cells").alias("cells"))
 
 
 def _report(layouts: DataFrame, rows: DataFrame) -> DataFrame:
     counts = rows.groupBy("workspace_id").agg(
         F.count("company_row").alias("n_matched"), F.count_if(F.isnull("company_row")).alias("n_unmatched")
     )
-    return layouts.drop("header").join(counts, "workspace_id", "left").fillna(0)
+    described = layouts.withColumn("added_columns", F.array_except("header", "jobs_header"))
+    brief = described.drop("header", "sources", "jobs_header", "companies_header")
+    return brief.join(counts, "workspace_id", "left").fillna(0)

@@ -1,14 +1,26 @@
 """The layout of the folder in which the crawl jobs save their results."""
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
+from hiremill.execution import materialize, together
 from hiremill.operators.jobs import VISIT_KEY
+from hiremill.operators.keyed import join_skewed
+from hiremill.operators.records import export_form
+from hiremill.operators.sheets import Sheets, company_sheets, table_sheets
+from hiremill.operators.snapshots import list_dates
+from hiremill.schemas import JOB_HEADERS
 from hiremill.sinks.company_files import CompanyJobs, CompanySnapshots
 from hiremill.sinks.daily_jobs import DailyJobs
 from hiremill.sinks.stamped import StampedDataset
 from hiremill.sinks.stored_table import KeyedTable
+from hiremill.sources.feeds import with_leaves
 
-_OUTCOME_SCHEMA = "run_id bigint, position int, slug string, outcome string, n_jobs bigint, n_ok bigint"
+_WORKSPACE_DAY = ["workspace_id", "snapshot_date"]
+# A visit's result; then where its jobs are saved, and a digest of the captures that its run had by then.
+_OUTCOME_SCHEMA = """
+    run_id bigint, position int, slug string, outcome string, n_jobs bigint, n_ok bigint,
+    workspace_id bigint, snapshot_date date, captures bigint"""
 
 
 class Output:
@@ -20,8 +32,23 @@ class Output:
         self.companies = CompanySnapshots(spark, f"{root}/companies")
         self.jobs = DailyJobs(spark, f"{root}/jobs")
         self.company_jobs = CompanyJobs(spark, f"{root}/company_jobs")
-        self.outcomes = KeyedTable(spark, f"{root}/outcomes", VISIT_KEY, _OUTCOME_SCHEMA)
+        self.outcomes = KeyedTable(spark, f"{root}/outcomes", VISIT_KEY, _OUTCOME_SCHEMA, bucketed=True)
 
     def stamped(self, name: str) -> StampedDataset:
         """A dataset that keeps one copy per run: backups, merged results and reports."""
         return StampedDataset(self.spark, f"{self.root}/{name}")
+
+    def newest_sheets(self) -> dict[str, Sheets]:
+        """Each workspace's newest ``companies``, flattened, and its last day of crawled ``jobs`` in export form."""
+        return dict(zip(("companies", "jobs"), together(self.spark, self._company_sheets, self._job_sheets)))
+
+    def _company_sheets(self) -> Sheets:
+        return company_sheets(materialize(with_leaves(self.companies.read_newest())), _WORKSPACE_DAY)
+
+    def _job_sheets(self) -> Sheets:
+        """The outcomes tell each workspace's last day, so the jobs of other days are not read."""
+        fruitful = self.outcomes.read().where("n_jobs > 0").groupBy("workspace_id")
+        last_days = materialize(fruitful.agg(F.max("snapshot_date").alias("snapshot_date")))
+        jobs = materialize(join_skewed(self.jobs.read(list_dates(last_days)), last_days, _WORKSPACE_DAY, "left_semi"))
+        order = [*VISIT_KEY, "pos"]
+        return table_sheets(export_form(jobs, *_WORKSPACE_DAY, *order), _WORKSPACE_DAY, order, JOB_HEADERS)

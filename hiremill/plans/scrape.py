@@ -7,7 +7,6 @@ from hiremill.board import DEFAULT_BOARD, JobBoard
 from hiremill.execution import together
 from hiremill.functions.urls import as_listing_url
 from hiremill.operators.jobs import assemble_jobs
-from hiremill.operators.keyed import IdFilter
 from hiremill.plans.output import Output
 from hiremill.sinks.daily_jobs import gather_by_day
 
@@ -27,8 +26,6 @@ def scrape_jobs(
     """
     if company_url is not None:
         listing_pages = listing_pages.where(F.col("url") == as_listing_url(F.lit(company_url)))
-        of_same_runs = IdFilter(listing_pages.select("run_id"))
-        detail_pages = of_same_runs(detail_pages)
     jobs = gather_by_day(assemble_jobs(listing_pages, detail_pages, board))
     save_days = output.jobs.append if append else output.jobs.replace_days
     together(output.spark, lambda: save_days(jobs), lambda: output.company_jobs.update(jobs))

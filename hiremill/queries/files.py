@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.functions.csv_text import cell_under
 from hiremill.plans.append import append_job_files
 from hiremill.plans.merge import ROW_KEY, merge_files
 from hiremill.plans.output import Output
@@ -52,11 +51,12 @@ def merge_jobs_with_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     shown = "company job_name link_url job_id location job_description company_id slug one_liner team_size tags".split()
     output = Output(spark, scratch_folder(spark, "merge"))
     merged = merge_files(read_documents(spark, data_dir, "result_files"), output, make_stamp())
-    cells = [cell_under("header", "cells", name).alias(name) for name in shown]
-    return merged.rows.select(*ROW_KEY, *cells, F.size("header").alias("n_columns"))
+    widths = merged.sheets.headers.select("workspace_id", F.size("header").alias("n_columns"))
+    return merged.sheets.as_table(ROW_KEY, shown).join(widths, "workspace_id")
 
 
 def file_merge_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each workspace, why its files could not be merged, or what the merge matched and added."""
     output = Output(spark, scratch_folder(spark, "merge"))
-    return merge_files(read_documents(spark, data_dir, "result_files"), output, make_stamp()).report
+    report = merge_files(read_documents(spark, data_dir, "result_files"), output, make_stamp()).report
+    return report.select("workspace_id", "problem", "key", "added_columns", "n_matched", "n_unmatched")

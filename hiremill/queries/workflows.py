@@ -1,17 +1,25 @@
 """Queries that run the crawl's batch jobs from feeds and pages to saved results."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from hiremill.execution import materialize
+from hiremill.execution import materialize, together
+from hiremill.functions.csv_text import cell_under
+from hiremill.operators.enrich import current_postings
 from hiremill.operators.jobs import assemble_jobs
+from hiremill.operators.worklist import preview_worklists
 from hiremill.plans.crawl import crawl_runs
 from hiremill.plans.full_run import full_run
 from hiremill.plans.ingest import ingest_feeds
+from hiremill.plans.merge import merge_saved
 from hiremill.plans.output import Output
+from hiremill.plans.publish import publish_saved, served_cells
 from hiremill.plans.scrape import scrape_jobs
-from hiremill.schemas import JOB_COLUMNS
+from hiremill.plans.snapshot_tables import build_snapshot_tables
+from hiremill.schemas import JOB_COLUMNS, JOB_HEADERS
+from hiremill.sinks.serving import SERVING_TABLES, FolderTarget
 from hiremill.sinks.stamped import make_stamp
-from hiremill.sources.tables import CrawlInputs
+from hiremill.sources.tables import CrawlInputs, read_table
 from hiremill.storage import scratch_folder
 
 
@@ -47,7 +55,7 @@ def batch_crawl(spark: SparkSession, data_dir: str) -> DataFrame:
     """The outcome for every company in each run's range, after saving all their jobs."""
     inputs, output = _set_up(spark, data_dir, "crawl")
     crawl_runs(inputs, output, make_stamp())
-    return output.outcomes.read()
+    return output.outcomes.read().select("run_id", "position", "slug", "outcome", "n_jobs", "n_ok")
 
 
 def hiring_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,3 +65,54 @@ def hiring_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     job = ["company", "job_name", "link_url", "job_id", "status", "salary_min", "salary_max", "location", "is_remote"]
     company = ["company_id", "website", "team_size", "batch", "tags"]
     return report.merged.select("run_id", "position", "pos", "company_ord", *job, *company)
+
+
+def preview_saved_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The work list of each workspace's newest saved feed, at the positions that a start index refers to."""
+    inputs, output = _set_up(spark, data_dir, "preview")
+    ingest_feeds(inputs.feeds(), output, make_stamp())
+    worklists = preview_worklists(output.companies.read_newest())
+    return inputs.feeds().select("workspace_id").distinct().join(worklists, "workspace_id", "left").fillna({"total": 0})
+
+
+def stepwise_update(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The served jobs with every company column, after ingest, crawl, merge and publish have run one by one."""
+    inputs, output = _set_up(spark, data_dir, "stepwise")
+    target, stamp = FolderTarget(spark, f"{output.root}/serving"), make_stamp()
+    ingest_feeds(inputs.feeds(), output, stamp)
+    crawl_runs(inputs, output, stamp)
+    merge_report = merge_saved(output, stamp).report
+    publish_saved(output, target, stamp)
+
+    added = F.filter("cells", lambda cell: ~cell["name"].isin(JOB_HEADERS) & (cell["value"] != ""))
+    pairs = F.transform(added, lambda cell: F.concat_ws("=", cell["name"], cell["value"]))
+    shown = ["company", "job_name", "link_url", "location"]
+    served = served_cells(target, SERVING_TABLES["merged"]).join(merge_report, "workspace_id")
+    return served.select(
+        "workspace_id",
+        F.col("jobs_snapshot_date").alias("jobs_date"),
+        F.col("companies_snapshot_date").alias("companies_date"),
+        *(cell_under("cells.name", "cells.value", name).alias(name) for name in shown),
+        F.sort_array(pairs).alias("added_cells"),
+    )
+
+
+def build_history_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each posting with its company, from the two snapshot tables as built from freshly crawled data."""
+    inputs, output = _set_up(spark, data_dir, "snapshot-tables")
+    together(
+        spark,
+        lambda: ingest_feeds(inputs.feeds(), output, make_stamp()),
+        lambda: scrape_jobs(inputs.listing_pages(), inputs.detail_pages(), output),
+    )
+    tables = f"{output.root}/tables"
+    build_snapshot_tables(output, tables)
+
+    jobs, companies = (read_table(spark, tables, name) for name in ("job_snapshots", "company_snapshots"))
+    sightings = jobs.groupBy("link_url").agg(
+        F.min("snapshot_date").alias("first_seen"),
+        F.max("snapshot_date").alias("last_seen"),
+        F.count("*").alias("n_records"),
+        *(F.max_by(name, "row_id").alias(name) for name in ("job_id", "apply_url")),
+    )
+    return sightings.join(current_postings(jobs, companies).drop("row_id", "industry"), "link_url")

@@ -1,17 +1,19 @@
 """The two outputs that are replaced piece by piece: each company's jobs and each workspace's directory."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremill import storage
 from hiremill.execution import materialize, together
 from hiremill.functions.dates import utc_day
-from hiremill.functions.json_leaves import leaves
-from hiremill.operators.open_columns import choose_columns, widen
+from hiremill.operators.sheets import company_sheets
+from hiremill.operators.snapshots import list_dates
 from hiremill.schemas import JOB_SCHEMA
-from hiremill.sinks import files
-from hiremill.sinks.bucketed import FOLDERS, BucketedJson
+from hiremill.sinks import sheet_files
+from hiremill.sinks.versioned import VersionedJson
 from hiremill.sources.feeds import with_company_fields
 
 
@@ -20,7 +22,7 @@ class CompanyJobs:
 
     def __init__(self, spark: SparkSession, root: str):
         schema = f"company_key string, page_id bigint, fetched_at timestamp, pos int, {JOB_SCHEMA}, status string"
-        self._files = BucketedJson(
+        self._files = VersionedJson(
             spark, root, schema, owner="company_key", version=["fetched_at", "page_id"], order="pos"
         )
 
@@ -35,20 +37,23 @@ class CompanyJobs:
     def look_up(self, company: str, day: date) -> DataFrame:
         return self._files.look_up(company.lower(), day)
 
+    def compact_into(self, root: str) -> None:
+        """Write the same outputs to another folder, in few files and without superseded updates."""
+        CompanyJobs(self._files.spark, root).update(materialize(self.read()))
+
 
 class CompanySnapshots:
     """Each workspace's companies of a day, from its last usable feed: nested JSON and flat CSV."""
 
-    # Underscores keep the CSV's own columns apart from any key that a feed may use.
-    _CSV_KEYS = {"workspace_id": "_workspace_id", "feed_id": "_feed_id", "ord": "_ord"}
+    _DAY = ["snapshot_date", "workspace_id"]
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
-        self.csv_path = f"{root}/csv"
+        self.json_path, self.csv_path = f"{root}/json", f"{root}/csv"
         schema = "record string, workspace_id bigint, feed_id bigint, fetched_at timestamp, ord int, position int"
-        self._files = BucketedJson(
+        self._files = VersionedJson(
             spark,
-            f"{root}/json",
+            self.json_path,
             schema,
             owner="workspace_id",
             version=["fetched_at", "feed_id"],
@@ -57,30 +62,30 @@ class CompanySnapshots:
         )
 
     def update(self, companies: DataFrame) -> None:
-        """Save scanned companies in both forms; raises unless both were written."""
-        if companies.isEmpty():
-            return
-        content = self._files.updated_folders(companies.withColumn("snapshot_date", utc_day("fetched_at")))
-        content = materialize(content.withColumn("leaves", leaves("record")))
-        together(self.spark, lambda: self._files.write_folders(content), lambda: self._write_csv(content))
-
-    def read(self) -> DataFrame:
-        """All saved companies with their typed fields."""
-        return with_company_fields(self._files.read().drop("bucket"))
+        """Save scanned companies, which carry their ``leaves``, in both forms; raises unless both were written."""
+        chosen = self._files.newest(companies.withColumn("snapshot_date", utc_day("fetched_at")))
+        if storage.exists(self.spark, self.json_path):
+            version = F.struct(*self._files.version)
+            stored = self._files.read_all_versions(list_dates(chosen)).groupBy(*self._DAY)
+            compared = chosen.join(stored.agg(F.max(version).alias("stored")), self._DAY, "left")
+            chosen = compared.where(F.isnull("stored") | (version >= F.col("stored")))
+        chosen = materialize(chosen)
+        if not chosen.isEmpty():
+            together(
+                self.spark,
+                lambda: self._files.update(chosen),
+                lambda: sheet_files.replace_sheets(company_sheets(chosen, self._DAY), self._DAY, self.csv_path),
+            )
+
+    def read(self, days: Sequence[date] | None = None) -> DataFrame:
+        """The saved companies, each with its typed fields and its whole object as JSON text in ``record``."""
+        return with_company_fields(self._files.read(days))
 
     def read_newest(self) -> DataFrame:
         """The companies of each workspace's newest snapshot."""
-        newest = F.max_by("feed_id", F.struct("fetched_at", "feed_id")).alias("feed_id")
-        feeds = self._files.read().groupBy("workspace_id").agg(newest)
-        return self.read().join(feeds, "feed_id", "left_semi")
+        workspaces = self._files.read_all_versions().groupBy("workspace_id")
+        days = workspaces.agg(F.max("snapshot_date").alias("snapshot_date"))
+        return self.read().join(days, self._DAY, "left_semi")
 
     def look_up(self, workspace_id: int, day: date) -> DataFrame:
-        return with_company_fields(self._files.look_up(workspace_id, day).drop("bucket"))
-
-    def _write_csv(self, content: DataFrame) -> None:
-        records = content.withColumnsRenamed(self._CSV_KEYS).withColumns(
-            {"header": F.col("leaves.column_name"), "cells": F.col("leaves.value")}
-        )
-        kept = [*FOLDERS, *self._CSV_KEYS.values()]
-        flat = widen(records, kept, choose_columns(records, kept))
-        files.write_csv(files.partitioned(flat.sortWithinPartitions(*kept), FOLDERS), self.csv_path)
+        return with_company_fields(self._files.look_up(workspace_id, day))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.execution import materialize
-from hiremill.frames import as_struct
+from hiremill.frames import as_struct, small_frame
 from hiremill.functions.dates import utc_day
 from hiremill.operators.records import export_form
 from hiremill.operators.snapshots import list_dates
@@ -59,7 +59,7 @@ class DailyJobs:
         self.spark = spark
         self.json_path = f"{root}/json"
         self.csv_path = f"{root}/csv"
-        self._redo_log = files.RedoLog(spark, root, lambda jobs: self._write(jobs, append=False))
+        self._redo_log = files.RedoLog(spark, root, self._rewrite)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
         return files.read_json(self.spark, self.json_path, SCHEMA, days)
@@ -72,23 +72,30 @@ class DailyJobs:
         self._redo_log.finish()
         self._write(as_saved(jobs), append=True)
 
-    def append_once(self, jobs: DataFrame, key: Sequence[str]) -> None:
-        """Append, replacing whatever an interrupted attempt has already saved under the same ``key``.
+    def replace_parts(self, jobs: DataFrame, parts: DataFrame) -> None:
+        """Append, in place of the saved jobs that agree with a row of ``parts`` in all its columns.
 
-        Only the days that hold such leftovers are rewritten.
+        Those include ``snapshot_date``. Only days that hold such jobs, left by an interrupted attempt or
+        outdated since, are rewritten.
         """
         self._redo_log.finish()
         jobs = as_saved(jobs)
         if storage.exists(self.spark, self.json_path):
-            keys = jobs.select(*key).distinct()
-            damaged_days = list_dates(self.read(list_dates(jobs)).join(keys, list(key), "left_semi"))
-            if damaged_days:
-                on_damaged_day = F.col("snapshot_date").isin(damaged_days)
-                others = self.read(damaged_days).join(keys, list(key), "left_anti")
-                self._redo_log.run(jobs.where(on_damaged_day).unionByName(others))
-                jobs = jobs.where(~on_damaged_day)
+            parts = parts.distinct()
+            if days := list_dates(self.read(list_dates(parts)).join(parts, parts.columns, "left_semi")):
+                is_rewritten = F.col("snapshot_date").isin(days)
+                content = jobs.where(is_rewritten).unionByName(self.read(days).join(parts, parts.columns, "left_anti"))
+                day_marks = small_frame(self.spark, [(day,) for day in days], "snapshot_date date")
+                self._redo_log.run(content.unionByName(day_marks, allowMissingColumns=True))
+                jobs = jobs.where(~is_rewritten)
         self.append(jobs)
 
+    def _rewrite(self, content: DataFrame) -> None:
+        """Each day also has a row that holds only its date, so that a day without jobs is emptied."""
+        jobs, days = content.where("pos IS NOT NULL"), list_dates(content)
+        files.replace_days(jobs, days, files.write_json, self.json_path)
+        files.replace_days(export_form(jobs, "snapshot_date"), days, files.write_csv, self.csv_path)
+
     def _write(self, jobs: DataFrame, append: bool) -> None:
         if not jobs.isEmpty():
             files.write_json(files.partitioned(jobs, ["snapshot_date"], append), self.json_path)

@@ -1,77 +1,182 @@
-"""Inserting batches into a database that may reject some of them.
+"""Serving tables in a database that is reached through JDBC.
 
-Spark's JDBC writer commits a partition at a time and fails the job on the first bad row. Here the
-executors open Python DB-API connections instead and give every batch a transaction of its own.
+Spark's JDBC writer commits a partition at a time and fails the job on the first bad row. So executors
+only fill a staging table, which has no constraints. One transaction then clears the old rows and moves
+the new ones in, all inside the database. A stop or a retried task therefore never changes a serving table.
 """
 
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import closing
-from dataclasses import dataclass
-from itertools import groupby
-from typing import Any
+import uuid
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import ExitStack, closing, contextmanager
+from dataclasses import dataclass, field
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
-from hiremill.execution import materialize, ship_with_tasks
+from hiremill.execution import materialize
+from hiremill.frames import small_frame
+from hiremill.operators.ordering import number_rows
+from hiremill.sinks.serving import conformed
 
-ship_with_tasks(__name__)
+# The SQLSTATE classes by which a database blames the data: bad values, constraints, checks and triggers.
+_DATA_FAULTS = ("22", "23", "27", "44", "45", "P0")
 
 
 @dataclass(frozen=True)
-class BatchDatabase:
-    """An existing ``table``, reached through the connections that ``connect`` opens on the executors.
+class JdbcTarget:
+    """A ``ServingTarget`` that is read and written over up to ``connections`` connections at once.
 
-    A batch enters its ``batch_id`` in ``ledger`` within its own transaction. A retried task or a
-    restarted job finds it there and sends nothing, so no batch is loaded twice. ``placeholder`` is
-    how the database's client library marks a parameter.
+    ``options`` are Spark's JDBC options, credentials included; the user must be allowed to create and
+    alter tables. ``probe`` is any query that the database can answer. A table is read in ranges of the
+    first ``split_on`` column that it has.
     """
 
-    connect: Callable[[], Any]
-    table: str
-    ledger: str = "loaded_batches"
-    placeholder: str = "%s"
+    spark: SparkSession
+    url: str = field(repr=False)
+    options: Mapping[str, str] = field(default_factory=dict, repr=False)
+    probe: str = "SELECT 1 AS probe"
     connections: int = 8
+    split_on: Sequence[str] = ("row_id", "workspace_id")
+    identifier_quote: str = '"'
 
-    def insert(self, rows: DataFrame, batch_id: str) -> DataFrame:
-        """Send the rows' other columns, batch by batch. Returns each ``batch_id`` and its ``error``, if any."""
-        with closing(self.connect()) as connection:
-            connection.cursor().execute(f"CREATE TABLE IF NOT EXISTS {self.ledger} (batch_id VARCHAR(200) PRIMARY KEY)")
-            connection.commit()
-        columns = [column for column in rows.columns if column != batch_id]
-        in_batches = rows.repartition(self.connections, batch_id).sortWithinPartitions(batch_id)
-        outcomes = in_batches.mapInArrow(
-            lambda chunks: self._send(chunks, batch_id, columns), "id string, error string"
-        )
-        return materialize(outcomes).withColumnRenamed("id", batch_id)
-
-    def _send(
-        self, chunks: Iterator[pa.RecordBatch], batch_id: str, columns: Sequence[str]
-    ) -> Iterator[pa.RecordBatch]:
-        records = (record for chunk in chunks for record in chunk.to_pylist())
-        with closing(self.connect()) as connection:
-            for name, batch in groupby(records, lambda record: record[batch_id]):
-                values = [[record[column] for column in columns] for record in batch]
-                error = self._insert_once(connection, f"{self.table}/{name}", columns, values)
-                yield pa.record_batch({"id": [name], "error": pa.array([error], pa.string())})
-
-    def _insert_once(self, connection, entry: str, columns: Sequence[str], values: list[list]) -> str | None:
-        """Only a fault in the data rejects a batch. Any other error fails the task, which Spark then retries."""
-        if self._is_loaded(connection, entry):
-            return None
-        names, marks = ", ".join(f'"{column}"' for column in columns), ", ".join([self.placeholder] * len(columns))
-        cursor = connection.cursor()
+    def check(self) -> None:
+        self._reader(query=self.probe).load().first()
+
+    def exists(self, table: str) -> bool:
+        try:
+            self._reader(dbtable=table).load()
+        except (Py4JJavaError, PySparkException):
+            # Databases have no common way to say "no such table"; a lost connection must not pass for it.
+            self.check()
+            return False
+        return True
+
+    def read(self, table: str) -> DataFrame:
+        whole = self._reader(dbtable=table).load()
+        column = next((name for name in self.split_on if name in whole.columns), None)
+        if column is None:
+            return whole
+        bounds = f"SELECT MIN({self._quoted(column)}) AS low, MAX({self._quoted(column)}) AS high FROM {table}"
+        low, high = self._reader(query=bounds).load().first()
+        if low is None:
+            return whole
+        ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+        return self._reader(dbtable=table, **ranges).load()
+
+    def execute(self, *statements: str) -> None:
+        """Run statements in one transaction."""
+        with self._transaction() as connection:
+            for statement in statements:
+                _update(connection, statement)
+
+    def append(self, table: str, rows: DataFrame) -> None:
+        with self._staged_for(table, rows) as insert:
+            self.execute(insert)
+
+    def replace(self, table: str, rows: DataFrame) -> None:
+        with self._staged_for(table, rows) as insert:
+            self.execute(f"DELETE FROM {table}", insert)
+
+    def load(self, table: str, rows: DataFrame, batch: Sequence[str], workspaces: DataFrame | None = None) -> DataFrame:
+        sizes = rows.groupBy(*batch).count().withColumnRenamed("count", "n_rows")
+        batches = materialize(number_rows(sizes, [], batch, "staged_batch").drop("staged_batch_total"))
+        numbered = rows.join(batches.drop("n_rows"), list(batch))
+        with self._staged_for(table, numbered) as insert, ExitStack() as stack:
+            cleared = None if workspaces is None else stack.enter_context(self._staged(workspaces))
+            with self._transaction() as connection:
+                if cleared:
+                    owner = self._quoted("workspace_id")
+                    _update(connection, f"DELETE FROM {table} WHERE {owner} IN (SELECT {owner} FROM {cleared})")
+                insert_where = f"{insert} WHERE {self._quoted('staged_batch')}"
+                rejected = list(_insert_batches(connection, insert_where, 1, batches.count()))
+        errors = small_frame(self.spark, rejected, "staged_batch bigint, error string")
+        return batches.join(errors, "staged_batch", "left").drop("staged_batch")
+
+    @contextmanager
+    def _staged_for(self, table: str, rows: DataFrame) -> Iterator[str]:
+        """Stage the rows, give the table all their columns, and yield the statement that moves them in."""
+        if not self.exists(table):
+            self._write(table, rows.drop("staged_batch").limit(0))
+        stored = self._reader(dbtable=table).load()
+        # Columns that the rows lack are left to the table's defaults.
+        rows = conformed(rows, stored.drop(*set(stored.columns) - set(rows.columns)))
+        columns = [name for name in rows.columns if name != "staged_batch"]
+        with self._staged(rows) as staging:
+            kinds = dict(zip(rows.columns, self._column_types(staging)))
+            added = [name for name in columns if name not in stored.columns]
+            self.execute(*(f"ALTER TABLE {table} ADD {self._quoted(name)} {kinds[name]}" for name in added))
+            if "staged_batch" in rows.columns:
+                self.execute(f"CREATE INDEX {staging}_batch ON {staging} ({self._quoted('staged_batch')})")
+            names = ", ".join(map(self._quoted, columns))
+            yield f"INSERT INTO {table} ({names}) SELECT {names} FROM {staging}"
+
+    @contextmanager
+    def _staged(self, rows: DataFrame) -> Iterator[str]:
+        """A new table that holds exactly ``rows``, and is dropped afterwards."""
+        staging, rows = f"staged_{uuid.uuid4().hex[:16]}", materialize(rows)
         try:
-            cursor.execute(f"INSERT INTO {self.ledger} VALUES ({self.placeholder})", [entry])
-            cursor.executemany(f"INSERT INTO {self.table} ({names}) VALUES ({marks})", values)
-            connection.commit()
-        except (connection.IntegrityError, connection.DataError) as error:
-            connection.rollback()
-            # A second attempt at the same task may have got its entry in first.
-            return None if self._is_loaded(connection, entry) else str(error)
-        return None
-
-    def _is_loaded(self, connection, entry: str) -> bool:
-        cursor = connection.cursor()
-        cursor.execute(f"SELECT 1 FROM {self.ledger} WHERE batch_id = {self.placeholder}", [entry])
-        return bool(cursor.fetchall())
+            self._write(staging, rows)
+            (found,) = self._reader(query=f"SELECT COUNT(*) AS n FROM {staging}").load().first()
+            if found != (expected := rows.count()):
+                raise RuntimeError(f"{found} rows were staged instead of {expected}; nothing was loaded")
+            yield staging
+        finally:
+            if self.exists(staging):
+                self.execute(f"DROP TABLE {staging}")
+
+    @contextmanager
+    def _transaction(self) -> Iterator:
+        java = self.spark._jvm.java
+        properties = java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, str(value))
+        with closing(java.sql.DriverManager.getConnection(self.url, properties)) as connection:
+            connection.setAutoCommit(False)
+            try:
+                yield connection
+                connection.commit()
+            except BaseException:
+                connection.rollback()
+                raise
+
+    def _column_types(self, table: str) -> list[str]:
+        with self._transaction() as connection, closing(connection.createStatement()) as statement:
+            columns = statement.executeQuery(f"SELECT * FROM {table} WHERE 1 = 0").getMetaData()
+            return [columns.getColumnTypeName(number + 1) for number in range(columns.getColumnCount())]
+
+    def _quoted(self, name: str) -> str:
+        quote = self.identifier_quote
+        return quote + name.replace(quote, quote * 2) + quote
+
+    def _reader(self, **options) -> DataFrameReader:
+        return self.spark.read.format("jdbc").options(**self.options).options(url=self.url, **options)
+
+    def _write(self, table: str, rows: DataFrame) -> None:
+        writer = rows.write.format("jdbc").options(numPartitions=self.connections).options(**self.options)
+        writer.options(url=self.url, dbtable=table).save()
+
+
+def _update(connection, sql: str) -> None:
+    with closing(connection.createStatement()) as statement:
+        statement.executeUpdate(sql)
+
+
+def _insert_batches(connection, insert_where: str, first: int, last: int) -> Iterator[tuple[int, str]]:
+    """Insert the batches from ``first`` to ``last`` in order, and give the rejected ones with their errors.
+
+    A run of batches goes in with one statement, and is halved only if the database rejects it.
+    """
+    savepoint = connection.setSavepoint()
+    try:
+        _update(connection, f"{insert_where} BETWEEN {first} AND {last}")
+    except Py4JJavaError as error:
+        if not (error.java_exception.getSQLState() or "").startswith(_DATA_FAULTS):
+            raise
+        connection.rollback(savepoint)
+        if first == last:
+            yield first, error.java_exception.getMessage()
+        else:
+            middle = (first + last) // 2
+            yield from _insert_batches(connection, insert_where, first, middle)
+            yield from _insert_batches(connection, insert_where, middle + 1, last)

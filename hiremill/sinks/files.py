@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.frames import empty_frame
+from hiremill.operators.snapshots import list_dates
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 # By default the writer trims cells, and the reader garbles one that holds both a quote and a NUL.
@@ -25,6 +26,15 @@ def partitioned(rows: DataFrame, folders: Sequence[str], append: bool = False) -
     return writer.mode("append") if append else writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
+def replace_days(
+    rows: DataFrame, days: Sequence[date], write: Callable[[DataFrameWriter, str], None], path: str
+) -> None:
+    """Replace the folder of every ``snapshot_date`` in ``rows``, and empty those of ``days`` that have none."""
+    write(partitioned(rows, ["snapshot_date"]), path)
+    for day in days and set(days) - set(list_dates(rows)):
+        write(rows.drop("snapshot_date").limit(0).write.mode("overwrite"), f"{path}/snapshot_date={day}")
+
+
 class RedoLog:
     """Guards a ``rewrite`` of folders whose old rows exist nowhere else.
 

@@ -5,7 +5,6 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from hiremill import storage
-from hiremill.sinks.files import write_csv
 
 
 def make_stamp(moment: datetime | None = None) -> str:
@@ -31,9 +30,6 @@ class StampedDataset:
         rows.write.parquet(self.folder(stamp))
         return self.spark.read.schema(rows.schema).parquet(self.folder(stamp))
 
-    def save_csv(self, rows: DataFrame, stamp: str) -> None:
-        write_csv(rows.write, self.folder(stamp))
-
     def is_complete(self, stamp: str) -> bool:
         return storage.exists(self.spark, f"{self.folder(stamp)}/_SUCCESS")
 

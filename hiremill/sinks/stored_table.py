@@ -6,9 +6,8 @@ the record of having applied it can never disagree after a stop. A table has one
 Nothing is deleted: folders that the newest manifest does not list may be expired from outside.
 """
 
-import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,17 +18,27 @@ from hiremill.execution import materialize
 from hiremill.frames import as_struct, empty_frame
 from hiremill.operators.keyed import join_skewed, latest
 
-# How many folders of changes a keyed table collects before they are folded into one.
+BUCKET_COLUMN = "table_bucket"
+BUCKETS_SETTING = "spark.hiremill.buckets"
+# How many folders of changes a bucket of a keyed table collects before they are folded into one.
 MAX_CHANGE_FOLDERS = 16
 
 
 class StoredTable:
-    """A table that can be appended to or replaced."""
+    """A table that can be appended to or replaced, wholly or in part.
 
-    def __init__(self, spark: SparkSession, root: str):
+    Rows are filed in buckets by the column ``bucket_by``, so that a reader or writer of a few of its
+    values touches only their buckets. Each date has a bucket of its own. Other values are hashed into
+    as many as ``BUCKETS_SETTING`` says when the table is created, by default one per core.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, bucket_by: str | None = None):
         self.spark = spark
         self.root = root
-        self._manifest = {"version": 0, "folders": [], "schema": None, "progress": {}}
+        self.bucket_by = bucket_by
+        n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
+        blank = {"n_buckets": n_buckets, "folders": {}, "schema": None, "progress": {}}
+        self._manifests = storage.Journal(spark, f"{root}/manifests", blank)
 
     def exists(self) -> bool:
         return self.version > 0
@@ -37,65 +46,75 @@ class StoredTable:
     @property
     def version(self) -> int:
         """The number of changes made so far."""
-        return self._current()["version"]
+        return self._manifests.newest()["version"]
 
     @property
-    def folder_count(self) -> int:
-        return len(self._current()["folders"])
+    def folder_counts(self) -> dict[int, int]:
+        """The number of folders of each bucket that has any."""
+        return {int(bucket): len(folders) for bucket, folders in self._manifests.newest()["folders"].items()}
 
     @property
     def progress(self) -> dict:
         """What the writer recorded with its last change."""
-        return self._current()["progress"]
+        return self._manifests.newest()["progress"]
+
+    def buckets_of(self, rows: DataFrame) -> list[int]:
+        return rows.select(F.collect_set(self._bucket(rows))).first()[0]
 
-    def read(self) -> DataFrame:
-        manifest = self._current()
-        if not manifest["folders"]:
+    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
+        if not self.exists():
             raise FileNotFoundError(f"there is no table at {self.root}")
-        reader = self.spark.read.schema(StructType.fromJson(manifest["schema"]))
-        return reader.parquet(*(f"{self.root}/{folder}" for folder in manifest["folders"]))
+        manifest = self._manifests.newest()
+        schema = StructType.fromJson(manifest["schema"])
+        paths = [
+            f"{self.root}/{folder}/{BUCKET_COLUMN}={bucket}"
+            for bucket in (manifest["folders"] if buckets is None else buckets)
+            for folder in manifest["folders"].get(str(bucket), [])
+        ]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        self._commit(rows, progress, keep_folders=True)
-
-    def replace(self, rows: DataFrame, progress: dict | None = None) -> None:
-        self._commit(rows, progress, keep_folders=False)
-
-    def _commit(self, rows: DataFrame, progress: dict | None, keep_folders: bool) -> None:
-        before = self._current()
-        version = before["version"] + 1
-        folder = f"data/{version:010d}-{uuid.uuid4().hex}"
-        rows.write.parquet(f"{self.root}/{folder}")
-        manifest = {
-            "version": version,
-            "folders": [*before["folders"], folder] if keep_folders else [folder],
-            "schema": rows.schema.jsonValue(),
-            "progress": before["progress"] if progress is None else progress,
-        }
-        storage.create_text(self.spark, self._manifest_path(version), json.dumps(manifest))
-        self._manifest = manifest
-
-    def _manifest_path(self, version: int) -> str:
-        return f"{self.root}/manifests/{version:010d}.json"
-
-    def _current(self) -> dict:
-        """The newest manifest. The folder is only listed when this object may have fallen behind."""
-        known = self._manifest["version"]
-        if known == 0 or storage.exists(self.spark, self._manifest_path(known + 1)):
-            folder = f"{self.root}/manifests"
-            names = [name for name in storage.list_names(self.spark, folder) if name.endswith(".json")]
-            if names:
-                self._manifest = json.loads(storage.read_text(self.spark, f"{folder}/{names[-1]}"))
-        return self._manifest
+        self.replace(rows, progress, buckets=())
+
+    def replace(self, rows: DataFrame, progress: dict | None = None, buckets: Collection[int] | None = None) -> None:
+        """Empty ``buckets``, by default all, and add ``rows``."""
+        before = self._manifests.newest()
+        folder = f"data/{before['version'] + 1:010d}-{uuid.uuid4().hex}"
+        filed = rows.withColumn(BUCKET_COLUMN, self._bucket(rows))
+        if self.bucket_by in rows.columns:
+            filed = filed.hint("rebalance", BUCKET_COLUMN)
+        filed.write.partitionBy(BUCKET_COLUMN).parquet(f"{self.root}/{folder}")
+
+        emptied = set(map(str, before["folders"] if buckets is None else buckets))
+        folders = {bucket: list(own) for bucket, own in before["folders"].items() if bucket not in emptied}
+        for name in storage.list_names(self.spark, f"{self.root}/{folder}"):
+            if name.startswith(BUCKET_COLUMN):
+                folders.setdefault(name.partition("=")[2], []).append(folder)
+        changes = {"folders": folders, "schema": rows.schema.toNullable().jsonValue()}
+        self._manifests.record(before | changes | ({} if progress is None else {"progress": progress}))
+
+    def _bucket(self, rows: DataFrame) -> Column:
+        kind = dict(rows.dtypes).get(self.bucket_by)
+        if kind is None:
+            return F.lit(0)
+        if kind == "date":
+            return F.zeroifnull(F.unix_date(self.bucket_by))
+        n_buckets = self._manifests.newest()["n_buckets"]
+        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(n_buckets))
 
 
 class KeyedTable:
-    """A table with one row per key. A change writes only the rows that it touches."""
+    """A table with one row per key. A change writes only the rows that it touches.
 
-    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str):
+    With ``bucketed``, rows are filed by their first key, for tables that are read a few keys at a time.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str, bucketed: bool = False
+    ):
         self.keys = list(keys)
         self.schema = as_struct(schema).toNullable()
-        self._stored = StoredTable(spark, root)
+        self._stored = StoredTable(spark, root, self.keys[0] if bucketed else None)
 
     def exists(self) -> bool:
         return self._stored.exists()
@@ -105,22 +124,23 @@ class KeyedTable:
         return self._stored.progress
 
     def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with some row of ``matching`` in its key columns."""
+        """The current rows, or only those that agree with some row of ``matching`` in its leading key columns."""
         if not self.exists():
             return empty_frame(self._stored.spark, self.schema)
-        rows = self._stored.read()
-        if matching is not None:
-            shared = [key for key in self.keys if key in matching.columns]
-            rows = join_skewed(rows, matching.select(*shared).distinct(), shared, "left_semi")
-        if self._stored.folder_count > 1:
-            rows = latest(rows, self.keys, ["_version"])
-        return rows.where("NOT _deleted").select(self.schema.names)
+        if matching is None:
+            return self._current(self._stored.read())
+        wanted = matching.select(*(key for key in self.keys if key in matching.columns))
+        nearby = self._stored.read(self._stored.buckets_of(wanted.select(self.keys[0])))
+        return self._current(join_skewed(nearby, wanted.distinct(), wanted.columns, "left_semi"))
 
     def upsert(self, rows: DataFrame, progress: dict | None = None, deleted: Column | None = None) -> None:
         """Insert or overwrite ``rows``, at most one per key. Those marked by ``deleted`` remove their key."""
         self._stored.append(self._as_change(rows, deleted), progress)
-        if self._stored.folder_count > MAX_CHANGE_FOLDERS:
-            self._stored.replace(self._as_change(self.read(), None))
+        if crowded := [bucket for bucket, count in self._stored.folder_counts.items() if count > MAX_CHANGE_FOLDERS]:
+            self._stored.replace(self._as_change(self._current(self._stored.read(crowded))), buckets=crowded)
+
+    def replace(self, rows: DataFrame, progress: dict) -> None:
+        self._stored.replace(self._as_change(rows), progress)
 
     def merge(self, rows: DataFrame, combine: Callable[[DataFrame], DataFrame], progress: dict) -> None:
         """Fold ``rows`` into the table. ``combine`` reduces any rows, stored or new, to one per key."""
@@ -130,7 +150,12 @@ class KeyedTable:
             combined = combine(combined.unionByName(self.read(matching=combined)))
         self.upsert(combined, progress)
 
-    def _as_change(self, rows: DataFrame, deleted: Column | None) -> DataFrame:
+    def _current(self, changes: DataFrame) -> DataFrame:
+        if max(self._stored.folder_counts.values(), default=0) > 1:
+            changes = latest(changes, self.keys, ["_version"])
+        return changes.where("NOT _deleted").select(self.schema.names)
+
+    def _as_change(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         return rows.select(
             *(F.col(field.name).cast(field.dataType) for field in self.schema),
             F.lit(self._stored.version + 1).cast("bigint").alias("_version"),

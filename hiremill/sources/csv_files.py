@@ -7,7 +7,8 @@ from hiremill.execution import materialize
 from hiremill.frames import column_named, unnest
 from hiremill.functions import csv_text
 from hiremill.functions.text import matches_fully
-from hiremill.operators.open_columns import choose_columns, widen
+from hiremill.operators.open_columns import column_places, header_name, header_names, name_columns, widen
+from hiremill.operators.sheets import Sheets
 from hiremill.schemas import JOB_FIELDS, JOB_HEADERS
 from hiremill.sources.encodings import decode_files
 
@@ -38,6 +39,12 @@ def explode_records(split: DataFrame) -> DataFrame:
     return unnest(split, "records", "index", "record").withColumns(parsed).drop("index", "record")
 
 
+def file_sheets(split: DataFrame, dataset: str) -> Sheets:
+    """The files of ``split_files`` that belong to one ``dataset``, of which a workspace has one at most."""
+    own = split.where(F.col("dataset") == dataset)
+    return Sheets(own.drop("dataset", "records"), explode_records(own).select("workspace_id", "record_no", "cells"))
+
+
 def profile_files(files: DataFrame) -> DataFrame:
     """Each CSV file's encoding and header, and its numbers of records, filled cells and characters."""
     split = split_files(decode_files(files.where(F.col("path").endswith(".csv"))))
@@ -71,14 +78,14 @@ def read_job_records(job_files: DataFrame) -> DataFrame:
 
 
 def read_typed_records(files: DataFrame) -> DataFrame:
-    """The records of one dataset's files under their own header names, typed by ``infer_column_types``."""
+    """The records of one dataset's files with a column for every header, typed by ``infer_column_types``."""
     split = materialize(split_files(decode_files(files)))
     kept = ["file_id", "record_no"]
-    names = choose_columns(split, kept)
-    inferred = _column_types(split).where(F.col("column_name").isin(names))
-    types = dict(inferred.select("column_name", "inferred_type").take(len(names)))
-    texts = widen(explode_records(split), kept, names)
-    return texts.withColumns({name: column_named(name).cast(types[name]) for name in names})
+    columns = name_columns(header_names(split), kept)
+    types = dict(_column_types(split).select("column_name", "inferred_type").collect())
+    texts = widen(explode_records(split.withColumn("places", column_places("header", columns))), kept, columns)
+    typed = (column_named(name).cast(types.get(header_name(name), "string")).alias(name) for name in columns)
+    return texts.select(*kept, *typed)
 
 
 def infer_column_types(files: DataFrame) -> DataFrame:

@@ -111,6 +111,18 @@ def with_company_fields(records: DataFrame) -> DataFrame:
     return records.withColumn("_members", members).withColumns(fields).drop("_members")
 
 
+def with_leaves(companies: DataFrame) -> DataFrame:
+    """Add the ``leaves`` of each company's ``record``, as an array."""
+    return companies.withColumn("leaves", leaves("record"))
+
+
+def without_mistyped_leaves(companies: DataFrame) -> DataFrame:
+    """Drop those ``leaves`` of scanned companies that their typed field rejects, such as a number for a slug."""
+    rejected = F.array_compact(F.array(*(F.when(F.isnull(name), key) for name, (key, _) in COMPANY_FIELDS.items())))
+    sound = F.filter("leaves", lambda leaf: ~F.array_contains(rejected, leaf["column_name"]))
+    return companies.withColumn("leaves", sound)
+
+
 def flatten_records(companies: DataFrame) -> DataFrame:
     """Replace each company's ``record`` by one row per leaf: ``column_name``, ``value_type``, ``value``."""
     return companies.select("*", F.inline(leaves("record"))).drop("record")

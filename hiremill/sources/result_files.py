@@ -6,7 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill import storage
+from hiremill.frames import small_frame
 from hiremill.functions.text import matches_fully
+from hiremill.operators.keyed import IdFilter
 
 # The CSV file name of each dataset. Whole names are matched, so a backup never passes for the jobs.
 DATASET_FILES = {
@@ -20,15 +22,20 @@ RESULT_FOLDER = "result/"
 def read_workspace_folder(spark: SparkSession, folder: str, workspace_id: int = 0) -> DataFrame:
     """All files under a folder, in the form of the ``result_files`` table.
 
-    ``file_id`` is a hash of the workspace and the path. Spark does not list files of zero bytes.
+    ``file_id`` is a hash of the workspace and of the file's path, time and length, so a rewritten file
+    is a new one. Spark's reader skips files of zero bytes; those are added from a listing.
     """
-    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    relative_path = F.substr("path", F.lit(len(storage.qualified(spark, folder)) + 2))
+    relative_path = F.substr("path", F.lit(len(storage.qualified(spark, folder)) + 2)).alias("path")
+    read = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
+    listed = small_frame(spark, list(storage.empty_files(spark, folder)), "path string, millis bigint")
+    files = read.select(relative_path, F.col("modificationTime").alias("modified_at"), "length", "content").union(
+        listed.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b""))
+    )
     return files.select(
-        F.xxhash64(F.lit(workspace_id), relative_path).alias("file_id"),
+        F.xxhash64(F.lit(workspace_id), "path", "modified_at", "length").alias("file_id"),
         F.lit(workspace_id).cast("bigint").alias("workspace_id"),
-        relative_path.alias("path"),
-        F.col("modificationTime").alias("modified_at"),
+        "path",
+        "modified_at",
         "content",
     )
 
@@ -70,4 +77,4 @@ def current_files(files: DataFrame, datasets: Sequence[str] = tuple(DATASET_FILE
     """The current file of each workspace and dataset, with its content. The choice reads names only."""
     candidates = dataset_files(files, datasets)
     chosen = candidates.groupBy("workspace_id", "dataset").agg(F.min_by("file_id", _staleness()).alias("file_id"))
-    return candidates.join(chosen, "file_id", "left_semi")
+    return IdFilter(chosen.select("file_id"))(candidates)

@@ -9,18 +9,18 @@ from hiremill.execution import spread
 from hiremill.schemas import TABLES
 
 
-def _table_path(data_dir: str, name: str) -> str:
+def table_path(data_dir: str, name: str) -> str:
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with its declared schema."""
-    return spark.read.schema(TABLES[name]).parquet(_table_path(data_dir, name))
+    return spark.read.schema(TABLES[name]).parquet(table_path(data_dir, name))
 
 
 def read_table_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """A table with all columns found in its files, for jobs that pass unknown ones through."""
-    return spark.read.parquet(_table_path(data_dir, name))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -32,7 +32,7 @@ def read_documents(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int = 10_000) -> DataFrame:
     """A table as a stream of the files that land in it, whatever their age."""
     # Without a pattern the source insists on a folder; braces make the path one that names itself.
-    pattern = _table_path(data_dir, f"{{{name}}}")
+    pattern = table_path(data_dir, f"{{{name}}}")
     reader = spark.readStream.schema(TABLES[name])
     return reader.options(maxFilesPerTrigger=files_per_batch, maxFileAge="36500d").parquet(pattern)
 

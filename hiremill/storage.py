@@ -1,7 +1,9 @@
 """Small file operations on whatever file system a path names, and the shared scratch area."""
 
+import json
 import tempfile
 import uuid
+from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -36,6 +38,22 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(entry.getPath().getName() for entry in file_system.listStatus(location))
 
 
+def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
+    """The relative path and modification time, in milliseconds, of each file of zero bytes below a folder.
+
+    Names that start with a dot or an underscore are passed over, as Spark's readers do.
+    """
+    file_system, location = _locate(spark, folder)
+    for entry in file_system.listStatus(location):
+        name = entry.getPath().getName()
+        if name.startswith((".", "_")):
+            continue
+        if entry.isDirectory():
+            yield from ((f"{name}/{path}", modified) for path, modified in empty_files(spark, f"{folder}/{name}"))
+        elif entry.getLen() == 0:
+            yield name, entry.getModificationTime()
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -58,6 +76,32 @@ def create_text(spark: SparkSession, path: str, text: str) -> None:
         raise FileExistsError(path)
 
 
+class Journal:
+    """A small JSON object, each ``version`` of which is a numbered file in a folder. Version 0 is ``blank``."""
+
+    def __init__(self, spark: SparkSession, folder: str, blank: dict):
+        self.spark = spark
+        self.folder = folder
+        self._newest = blank | {"version": 0}
+
+    def newest(self) -> dict:
+        """The folder is only listed when this object may have fallen behind."""
+        known = self._newest["version"]
+        if known == 0 or exists(self.spark, self._path(known + 1)):
+            if names := [name for name in list_names(self.spark, self.folder) if name.endswith(".json")]:
+                self._newest = json.loads(read_text(self.spark, f"{self.folder}/{names[-1]}"))
+        return self._newest
+
+    def record(self, edited: dict) -> None:
+        """Save an edited copy of ``newest``. It is an error if another writer has come in between."""
+        entry = edited | {"version": edited["version"] + 1}
+        create_text(self.spark, self._path(entry["version"]), json.dumps(entry))
+        self._newest = entry
+
+    def _path(self, version: int) -> str:
+        return f"{self.folder}/{version:010d}.json"
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The folder in ``spark.checkpoint.dir``, which every executor can reach.
 

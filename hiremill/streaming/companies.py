@@ -24,7 +24,7 @@ def rejected_feeds(spark: SparkSession, root: str) -> KeyedTable:
 def company_directory(feeds: DataFrame, root: str) -> StreamJob:
     """One row per slug, with the values of its newest feed, whatever the order in which feeds arrive."""
     spark = feeds.sparkSession
-    table = KeyedTable(spark, f"{root}/table", ["slug"], _COMPANY_SCHEMA)
+    table = KeyedTable(spark, f"{root}/table", ["slug"], _COMPANY_SCHEMA, bucketed=True)
     rejected = rejected_feeds(spark, root)
 
     def apply(batch: DataFrame, batch_id: int) -> None:

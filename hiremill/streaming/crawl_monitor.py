@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.execution import materialize
+from hiremill.execution import materialize_as_table
 from hiremill.operators.fetches import attempt_result, counted_attempts, decision, lost_urls
 from hiremill.reports.crawls import task_succeeded
 from hiremill.sinks.stored_table import KeyedTable
@@ -56,16 +56,15 @@ def refetch_queue(attempts: DataFrame, root: str) -> StreamJob:
     added, revised and removed alike, and a repeated batch changes nothing.
     """
     spark = attempts.sparkSession
-    requests = KeyedTable(spark, f"{root}/requests", ["url", "request_id"], _REQUEST_SCHEMA)
-    queue = KeyedTable(spark, f"{root}/table", ["url"], f"{_REQUEST_SCHEMA}, n_lost bigint")
+    requests = KeyedTable(spark, f"{root}/requests", ["url", "request_id"], _REQUEST_SCHEMA, bucketed=True)
+    queue = KeyedTable(spark, f"{root}/table", ["url"], f"{_REQUEST_SCHEMA}, n_lost bigint", bucketed=True)
 
     def apply(batch: DataFrame, _: int) -> None:
-        changed = materialize(batch)
+        # Unlike a stateful stream's session, the caller's has adaptive execution to split a much-requested URL.
+        changed = materialize_as_table(batch, spark)
         # Should a request's tries name several URLs, it counts only for that of the deciding try.
         requests.upsert(changed, deleted=F.expr("url != decided_url OR outcome = 'incomplete'"))
         urls = changed.select("url").distinct()
-        # Starting from the stored table runs this in the caller's session, which unlike that of a
-        # stateful stream has adaptive execution to split a much-requested URL.
         entries = lost_urls(requests.read(matching=urls)).join(urls, "url", "right")
         queue.upsert(entries, deleted=F.isnull("request_id"))
 

@@ -36,8 +36,3 @@ def keep_table_of(aggregates: DataFrame, keys: list[str], root: str) -> StreamJo
     table = KeyedTable(aggregates.sparkSession, f"{root}/table", keys, aggregates.schema)
     writer = aggregates.writeStream.outputMode("update").foreachBatch(lambda changed, _: table.upsert(changed))
     return StreamJob(writer, root, table.read)
-
-
-def spread_stream(documents: DataFrame, unique_key: str) -> DataFrame:
-    """A batch is often a handful of files; this gives every core a share of the parsing."""
-    return documents.repartition(documents.sparkSession.sparkContext.defaultParallelism, unique_key)

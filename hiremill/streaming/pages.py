@@ -9,13 +9,13 @@ from hiremill.board import DEFAULT_BOARD, JobBoard
 from hiremill.execution import materialize, spread, together
 from hiremill.functions.detail_page import job_id
 from hiremill.operators.jobs import assemble_jobs, has_html
-from hiremill.operators.keyed import IdFilter
+from hiremill.operators.keyed import latest
 from hiremill.operators.links import job_links
 from hiremill.operators.ordering import with_previous
 from hiremill.plans.output import Output
 from hiremill.sinks.daily_jobs import gather_by_day
 from hiremill.sinks.stored_table import KeyedTable
-from hiremill.streaming.job import StreamJob, spread_stream
+from hiremill.streaming.job import StreamJob
 
 # How long after its listing a detail page may have been captured and still belong to it.
 MAX_PAGE_DELAY_SECONDS = 300
@@ -33,21 +33,20 @@ def ingest_jobs(
     """Add each arriving listing's jobs to the day's jobs and replace its company's own output.
 
     ``read_detail_pages`` is called for every batch, so pages that land after the start are seen. A
-    listing's detail pages must land before it does.
+    listing's detail pages must land before it does; only those that a batch links to are parsed.
     """
     last_saved_batch = None
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_saved_batch
-        of_same_runs = IdFilter(batch.select("run_id"))
-        detail_pages = of_same_runs(read_detail_pages())
-        jobs = gather_by_day(assemble_jobs(spread(batch, "page_id"), detail_pages, board))
+        jobs = gather_by_day(assemble_jobs(spread(batch, "page_id"), read_detail_pages(), board))
+        listings = jobs.select("snapshot_date", "page_id")
         # Only a batch that does not directly follow a completed one can be the replay of a stopped one.
         may_be_replay = last_saved_batch != batch_id - 1
         last_saved_batch = None
         together(
             output.spark,
-            lambda: output.jobs.append_once(jobs, ["page_id"]) if may_be_replay else output.jobs.append(jobs),
+            lambda: output.jobs.replace_parts(jobs, listings) if may_be_replay else output.jobs.append(jobs),
             lambda: output.company_jobs.update(jobs),
         )
         last_saved_batch = batch_id
@@ -56,12 +55,20 @@ def ingest_jobs(
 
 
 def posting_alerts(listing_pages: DataFrame, root: str, board: JobBoard = DEFAULT_BOARD) -> StreamJob:
-    """One alert for each company and link, when it is first seen. Spark's state remembers the pairs."""
-    spark, path = listing_pages.sparkSession, f"{root}/alerts"
-    links = job_links(spread_stream(listing_pages, "page_id"), board)
-    alerts = links.select("company", "link_url", "page_id", "job_name").dropDuplicates(["company", "link_url"])
-    writer = alerts.writeStream.format("parquet").option("path", path)
-    return StreamJob(writer, root, lambda: spark.read.schema(alerts.schema).parquet(path))
+    """One alert for each company and link, when it is first seen.
+
+    The stored alerts are the memory, so a repeated batch adds none. Each task reduces its sightings of
+    a link to one before they are shuffled.
+    """
+    posting, schema = ["company", "link_url"], "company string, link_url string, page_id bigint, job_name string"
+    alerts = KeyedTable(listing_pages.sparkSession, f"{root}/alerts", posting, schema, bucketed=True)
+
+    def apply(batch: DataFrame, _: int) -> None:
+        links = job_links(spread(batch, "page_id"), board).select(*alerts.schema.names, "pos")
+        seen = materialize(latest(links, posting, ["page_id", "pos"]))
+        alerts.upsert(seen.join(alerts.read(matching=seen), posting, "left_anti"))
+
+    return StreamJob(listing_pages.writeStream.foreachBatch(apply), root, alerts.read)
 
 
 def paired_links(
@@ -73,9 +80,10 @@ def paired_links(
     sides are stored without their HTML, and each batch pairs the URLs that it touches afresh.
     """
     spark = listing_pages.sparkSession
-    pages = KeyedTable(spark, f"{root}/pages", [*_ADDRESS, "page_id"], f"{_CAPTURE_SCHEMA}, job_id string")
+    page_schema = f"{_CAPTURE_SCHEMA}, job_id string"
+    pages = KeyedTable(spark, f"{root}/pages", [*_ADDRESS, "page_id"], page_schema, bucketed=True)
     pair_schema = f"{_CAPTURE_SCHEMA}, pos int, detail_page_id bigint, job_id string"
-    pairs = KeyedTable(spark, f"{root}/table", [*_ADDRESS, "page_id", "pos"], pair_schema)
+    pairs = KeyedTable(spark, f"{root}/table", [*_ADDRESS, "page_id", "pos"], pair_schema, bucketed=True)
 
     def apply(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch)
@@ -87,7 +95,7 @@ def paired_links(
             lambda: pages.upsert(arrived.where("pos IS NULL")),
         )
 
-    links = job_links(spread_stream(listing_pages, "page_id"), board).select(*_ADDRESS, "page_id", "fetched_at", "pos")
+    links = job_links(listing_pages, board).select(*_ADDRESS, "page_id", "fetched_at", "pos")
     captures = detail_pages.where(has_html()).select(
         "run_id", F.col("url").alias("link_url"), "page_id", "fetched_at", job_id("html", board).alias("job_id")
     )

@@ -15,7 +15,9 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from hiremill.operators import jobs
 from hiremill.queries.sql import equivalent_sql
 from hiremill.schemas import TABLES
 
@@ -50,14 +52,17 @@ def at(seconds: float) -> datetime:
 
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]):
-    before = {key: spark.conf.get(key) for key in settings}
+    before = {key: spark.conf.get(key, None) for key in settings}
     for key, value in settings.items():
         spark.conf.set(key, value)
     try:
         yield
     finally:
         for key, value in before.items():
-            spark.conf.set(key, value)
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
 
 
 @contextmanager
@@ -67,6 +72,21 @@ def failing(owner: type, method: str):
         yield
 
 
+@contextmanager
+def parsed_detail_pages(spark: SparkSession):
+    """Gives an accumulator of the detail pages whose HTML reaches the extraction."""
+    parsed, extract = spark.sparkContext.accumulator(0), jobs.page_details
+
+    @F.arrow_udf("string")
+    def counted(html: pa.Array) -> pa.Array:
+        parsed.add(len(html))
+        return html
+
+    html = counted.asNondeterministic()("html")
+    with patch.object(jobs, "page_details", lambda pages, board: extract(pages.withColumn("html", html), board)):
+        yield parsed
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The files that a reader of the folder sees, which are not those below a name with a leading underscore."""
     paths = Path(folder).rglob("part-*")

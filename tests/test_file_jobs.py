@@ -2,12 +2,15 @@
 
 import json
 import os
+from codecs import BOM_UTF8
 
 from hiremill.plans.append import append_job_files, unreadable_files
-from hiremill.plans.merge import FILE_BACKUPS, MERGED_FILES, merge_files
-from hiremill.sources.csv_files import explode_records, split_files
+from hiremill.plans.merge import BACKUP_HEADERS, BACKUP_RECORDS, MERGED_FILES, merge_files
+from hiremill.sinks.sheet_files import read_sheets, write_sheets
+from hiremill.sources.csv_files import explode_records, file_sheets, split_files
 from hiremill.sources.encodings import decode_files
 from hiremill.sources.result_files import latest_files, read_workspace_folder
+from hiremill.sources.tables import read_table_as_stored
 from tests.support import at, csv_records, tuples
 
 JOBS_FILE = "result/all_jobs_20250101.csv"
@@ -37,6 +40,47 @@ def test_files_in_a_folder_are_decoded_one_by_one(spark, tmp_path):
     assert tuples(newest, "workspace_id", "n_candidates", "path") == [(5, 3, "all_jobs_20250101.csv")]
 
 
+def test_an_empty_file_in_a_folder_can_be_the_newest(spark, tmp_path):
+    (tmp_path / "result").mkdir()
+    for age, (name, content) in enumerate([("20250102", b"company\nAcme"), ("20250101", b"")]):
+        (tmp_path / f"result/all_jobs_{name}.csv").write_bytes(content)
+        os.utime(tmp_path / f"result/all_jobs_{name}.csv", (age, age))
+    newest = latest_files(read_workspace_folder(spark, str(tmp_path))).where("dataset = 'jobs'")
+    assert tuples(newest, "n_candidates", "path") == [(2, JOBS_FILE)]
+
+
+def test_the_encoding_is_judged_before_a_byte_order_mark_is_dropped(table):
+    contents = [BOM_UTF8 + text.encode("gbk") for text in ('"中"', "a中", "a")]
+    decoded = decode_files(table("result_files", *({"content": content} for content in contents)))
+    assert tuples(decoded, "encoding", "text") == [("gbk", "a中"), ("latin-1", '"ÖÐ"'), ("utf-8", "a")]
+
+
+def test_hand_edited_sheets_survive_being_saved_in_parts(spark, data_dirs, tmp_path):
+    files = read_table_as_stored(spark, data_dirs["sample"], "edited_files")
+    split = split_files(decode_files(files.selectExpr("file_id AS workspace_id", "'companies' AS dataset", "content")))
+    sheets = file_sheets(split.where("size(header) > 0"), "companies")
+    write_sheets(sheets, str(tmp_path / "sheets"), records_per_part=4)
+    saved = read_sheets(spark, str(tmp_path / "sheets"))
+    assert tuples(saved.headers) == tuples(sheets.headers, "workspace_id", "header")
+    assert tuples(saved.records) == tuples(sheets.records)
+
+
+def test_merged_files_have_each_workspaces_exact_header(table, output):
+    extra = [f"key{number}" for number in range(600)]
+    companies = f"company_id,Company,id,{','.join(extra)}\n,Acme,7,{','.join(extra)}".encode()
+    files = table(
+        "result_files",
+        *({"workspace_id": workspace, "path": JOBS_FILE, "content": b"company\nAcme"} for workspace in (1, 2)),
+        {"workspace_id": 1, "path": COMPANIES_FILE, "content": companies},
+        {"workspace_id": 2, "path": COMPANIES_FILE, "content": b"id,name,Name,company_id\n1,Acme,Other,2"},
+    )
+    merge_files(files, output, "1")
+    first, second = (csv_records(f"{output.stamped(MERGED_FILES).folder('1')}/workspace_id={n}") for n in (1, 2))
+    assert first == [{"company": "Acme", "company_id": "", "Company": "Acme", **dict(zip(extra, extra))}]
+    assert second == [{"company": "Acme", "company_id": "1", "Name": "Other"}]
+    assert list(second[0]) == ["company", "company_id", "Name"]
+
+
 def test_merge_saves_a_backup_all_columns_and_a_report(table, output):
     files = table(
         "result_files",
@@ -56,7 +100,8 @@ def test_merge_saves_a_backup_all_columns_and_a_report(table, output):
         (1, None, ["company_id", "links.blog"], 2, 1),
         (2, "no companies file", None, 0, 0),
     ]
-    backup = explode_records(output.stamped(FILE_BACKUPS).read()).where("workspace_id = 1 AND record_no = 1")
+    headers, records = (output.stamped(name).read() for name in (BACKUP_HEADERS, BACKUP_RECORDS))
+    backup = headers.join(records, "workspace_id").where("workspace_id = 1 AND record_no = 1")
     assert tuples(backup, "path", "cells") == [(JOBS_FILE, ["Acme", "Oslo", "keen"])]
 
 
@@ -77,3 +122,14 @@ def test_appending_goes_on_from_what_is_stored(spark, table, tmp_path):
     jobs = append_job_files(table("result_files", *first, saved("jobs_info/a", "b", "a")), str(tmp_path), "2")
     assert tuples(jobs, "seq", "job_name") == [(1, "x"), (2, "y"), (3, "b"), (4, "b"), (5, "a")]
     assert tuples(unreadable_files(spark, str(tmp_path)).read(), "file_id") == [(3,)]
+
+
+def test_a_rewritten_company_file_is_appended_again(spark, tmp_path):
+    path = tmp_path / "files" / "result" / "jobs_info" / "acme_20250101.json"
+    path.parent.mkdir(parents=True)
+    for stamp, titles in enumerate([["a"], ["b", "c"], None]):
+        if titles:
+            path.write_text(json.dumps([{"job_name": title} for title in titles]))
+        files = read_workspace_folder(spark, str(tmp_path / "files"))
+        jobs = append_job_files(files, str(tmp_path / "out"), str(stamp))
+    assert tuples(jobs, "seq", "job_name") == [(1, "a"), (2, "b"), (3, "c")]

@@ -1,7 +1,10 @@
 """Every query with a fixed result against an independent definition, in SQL or in plain Python."""
 
+from collections import Counter
+
 import pytest
 
+from hiremill.operators.open_columns import header_name
 from hiremill.queries import catalog
 from hiremill.queries.sql import has_sql
 from tests import brute_force
@@ -23,8 +26,18 @@ def test_query_equals_its_brute_force_version(data_dir, result_of, name):
     assert_rows(result_of(name), getattr(brute_force, name)(data_dir))
 
 
+def test_every_cell_of_the_company_files_has_a_column_under_its_exact_header(data_dir, result_of):
+    cells = Counter(
+        (row["file_id"], row["record_no"], header_name(column), value)
+        for row in result_of("company_csv_scan").to_pylist()
+        for column, value in list(row.items())[2:]
+        if value is not None
+    )
+    assert cells == Counter(brute_force.typed_company_cells(data_dir))
+
+
 def test_only_queries_without_a_fixed_result_lack_a_second_definition():
     open_ended = """
         approx_distinct_postings approx_fetch_latency cluster_job_roles frequent_job_titles predict_industry
         predict_pay similar_companies stream_new_postings"""
-    assert sorted(catalog().keys() - {*WITH_SQL, *WITH_BRUTE_FORCE}) == open_ended.split()
+    assert sorted(catalog().keys() - {*WITH_SQL, *WITH_BRUTE_FORCE, "company_csv_scan"}) == open_ended.split()

@@ -5,13 +5,14 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from hiremill.operators.jobs import assemble_jobs, visit_companies
+from hiremill.operators.jobs import assemble_jobs, visit_links
 from hiremill.operators.keyed import join_skewed
 from hiremill.operators.ordering import number_rows
 from hiremill.operators.worklist import plan_visits
 from hiremill.queries import catalog
 from hiremill.sources.feeds import scan_companies, scan_feeds
-from hiremill.sources.tables import CrawlInputs
+from hiremill.sources.result_files import current_files
+from hiremill.sources.tables import CrawlInputs, read_table
 from tests.support import final_plan, session_settings, tuples
 
 QUERIES = catalog()
@@ -39,11 +40,23 @@ def test_extraction_never_shuffles_and_calls_python_at_most_once(many_splits, da
     assert plan.count("EvalPython") == (name in ROW_BY_ROW_WITH_PYTHON)
 
 
+def shuffled_columns(rows) -> list[str]:
+    """The input of every shuffle in the plan."""
+    plan = rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
+    return re.findall(r"\) Exchange\nInput (.*)", plan)
+
+
 def test_html_is_never_shuffled(many_splits, data_dirs):
     inputs = CrawlInputs.from_folder(many_splits, data_dirs["sample"])
-    lines = final_plan(assemble_jobs(inputs.listing_pages(), inputs.detail_pages())).splitlines()
-    shuffled = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
-    assert len(shuffled) >= 2 and not any("html#" in line for line in shuffled)
+    listings, visits = inputs.listing_pages(), plan_visits(inputs.runs(), scan_companies(inputs.feeds()))
+    for rows in (assemble_jobs(listings, inputs.detail_pages()), visit_links(visits, listings)):
+        shuffled = shuffled_columns(rows)
+        assert len(shuffled) >= 2 and not any("html#" in columns for columns in shuffled)
+
+
+def test_file_content_is_never_shuffled(strained, data_dirs):
+    chosen = current_files(read_table(strained, data_dirs["sample"], "result_files"))
+    assert "content" in chosen.columns and not any("content#" in columns for columns in shuffled_columns(chosen))
 
 
 @pytest.mark.parametrize("name", ["latest_result_files", "enrich_jobs_by_slug", "enrich_jobs_as_of", "hiring_overview"])
@@ -61,7 +74,7 @@ def test_top_rows_are_cut_before_the_shuffle(spark, data_dirs, name):
 def test_exploded_rows_do_not_carry_a_copy_of_their_document(spark, data_dirs):
     inputs = CrawlInputs.from_folder(spark, data_dirs["sample"])
     visits = plan_visits(inputs.runs(), scan_companies(inputs.feeds()))
-    visited = visit_companies(visits, inputs.listing_pages(), inputs.detail_pages())
+    visited = visit_links(visits, inputs.listing_pages())
     for rows in (scan_feeds(inputs.feeds()), visited, QUERIES["job_csv_scan"](spark, data_dirs["sample"])):
         carried = re.findall(r"\), \[([^\]]*)\], (?:true|false), \[", final_plan(rows))
         assert carried and not re.search(r"\b(body|listed|links|content|records)#", " ".join(carried))

@@ -1,19 +1,17 @@
 """Refreshing, publishing and loading, into folders and into databases that run inside this process."""
 
-import sqlite3
 import uuid
-from contextlib import closing
-from functools import partial
 
 import pytest
 from py4j.protocol import Py4JJavaError
 
-from hiremill.plans.batches import load_in_batches, load_into_database
-from hiremill.plans.loading import check_tables, fill_missing, refresh_table
-from hiremill.plans.publish import publish_files
-from hiremill.sinks.database import BatchDatabase
-from hiremill.sinks.serving import FolderTarget, JdbcTarget
-from tests.support import at, data_files, tuples
+from hiremill.plans.batches import load_in_batches
+from hiremill.plans.loading import check_tables, fill_missing, refresh_table, served_form
+from hiremill.plans.publish import BATCH_AUDITS, publish_files, served_figures
+from hiremill.sinks import database
+from hiremill.sinks.database import JdbcTarget
+from hiremill.sinks.serving import FolderTarget, max_length
+from tests.support import at, data_files, failing, tuples
 
 
 def embedded_database(spark, create: bool) -> JdbcTarget:
@@ -23,9 +21,17 @@ def embedded_database(spark, create: bool) -> JdbcTarget:
 
 @pytest.fixture(params=["folder", "database"])
 def target(request, spark, tmp_path):
-    return FolderTarget(
-        spark, str(tmp_path / "serving")
-    ) if request.param == "folder" else embedded_database(spark, True)
+    if request.param == "folder":
+        return FolderTarget(spark, str(tmp_path / "serving"))
+    return embedded_database(spark, create=True)
+
+
+def limit_length(target, column: str, limit: int) -> None:
+    """Give the jobs table a constraint of which only the target knows."""
+    if isinstance(target, FolderTarget):
+        FolderTarget(target.spark, target.root).add_constraint(max_length(column, limit))
+    else:
+        target.execute(f'ALTER TABLE jobs ADD CHECK (LENGTH("{column}") <= {limit})')
 
 
 @pytest.fixture
@@ -40,10 +46,18 @@ def test_a_refresh_replaces_every_row_and_keeps_the_definition(spark, target):
     for _ in range(2):
         assert refresh_table(target, "jobs", fresh) == 2
         assert tuples(target.read("jobs")) == [(1, "", None), (9, "new", None)]
-    with pytest.raises(ValueError, match="surprise"):
-        refresh_table(target, "jobs", fresh.withColumnRenamed("title", "surprise"))
     assert refresh_table(target, "jobs", fresh.limit(0)) == 0
     assert target.read("jobs").dtypes == definition
+    refresh_table(target, "jobs", fresh.withColumnRenamed("title", "surprise"))
+    assert target.read("jobs").dtypes == [*definition, ("surprise", "string")]
+
+
+def test_a_refresh_that_the_target_rejects_deletes_nothing(spark, target):
+    target.append("jobs", spark.sql("SELECT 'ok' AS title"))
+    limit_length(target, "title", 2)
+    with pytest.raises(Exception, match="longer than|check constraint"):
+        refresh_table(target, "jobs", spark.sql("SELECT explode(array('a', 'too long')) AS title"))
+    assert tuples(target.read("jobs")) == [("ok",)]
 
 
 def test_a_refresh_whose_input_fails_deletes_nothing(spark, target):
@@ -73,69 +87,98 @@ def jobs_file(workspace: int, content: bytes, **columns) -> dict:
     return {"workspace_id": workspace, "path": "all_jobs_20250101.csv", "content": content, **columns}
 
 
-def test_publishing_replaces_only_workspaces_with_a_readable_file(table, target):
+def test_publishing_replaces_only_workspaces_with_a_readable_file_and_adds_columns(table, target, output):
     first = [jobs_file(workspace, b"title,links.blog\nold,") for workspace in (1, 2, 3, 4)]
-    publish_files(table("result_files", *first), target)
+    publish_files(table("result_files", *first), target, output, "1")
     assert not target.exists("jobs_join")
     # The second file is deliberately not UTF-8.
-    newer = [jobs_file(1, b"extra,title\n,new"), jobs_file(2, b"title\ncaf\xe9"), jobs_file(3, b"title\n")]
-    for _ in range(2):
-        report = publish_files(table("result_files", *newer), target).where("table_name = 'jobs'")
-        assert tuples(report, "workspace_id", "status", "n_rows", "n_empty", "run_passed") == [
-            (1, "complete", 1, 1, True),
-            (2, "unreadable", 0, 0, False),
-            (3, "complete", 0, 0, True),
+    newer = [jobs_file(1, b"extra,title,Title\n,new,New"), jobs_file(2, b"title\ncaf\xe9"), jobs_file(3, b"title\n")]
+    for stamp in "23":
+        report = publish_files(table("result_files", *newer), target, output, stamp).where("table_name = 'jobs'")
+        assert tuples(report, "workspace_id", "status", "n_loaded", "run_passed") == [
+            (1, "complete", 1, True),
+            (2, "unreadable", 0, False),
+            (3, "complete", 0, True),
+        ]
+        assert tuples(target.read("jobs").toArrow(), "workspace_id", "title", "links.blog", "extra", "Title~1") == [
+            (1, "new", None, "", "New"),
+            (2, "old", "", None, None),
+            (4, "old", "", None, None),
         ]
-        overflow = '[{"name":"extra","value":""}]'
-        assert tuples(target.read("jobs")) == [
-            (1, 1, "new", None, overflow),
-            (2, 1, "old", "", None),
-            (4, 1, "old", "", None),
+    assert tuples(served_figures(target))[0] == (1, "jobs", 1, 1, ["Title", "title"])
+
+
+def test_600_columns_are_published_and_other_buckets_are_left_alone(spark, table, output, tmp_path):
+    target, names = FolderTarget(spark, str(tmp_path / "serving")), [f"c{number}" for number in range(600)]
+    publish_files(table("result_files", *(jobs_file(n, b"c0\nold") for n in range(12))), target, output, "1")
+    before = set(target.read("jobs").inputFiles())
+    publish_files(table("result_files", jobs_file(1, "\n".join([",".join(names)] * 2).encode())), target, output, "2")
+    assert tuples(target.read("jobs").where("workspace_id = 1"), *names) == [tuple(names)]
+    assert target.read("jobs").count() == 12 and len(before - set(target.read("jobs").inputFiles())) == 1 < len(before)
+
+
+def test_a_batch_that_the_target_rejects_stops_no_other_and_a_retry_loads_nothing_twice(table, target, output):
+    publish_files(table("result_files", *(jobs_file(n, b"n\nold") for n in (1, 2, 3))), target, output, "1")
+    limit_length(target, "n", 3)
+    records = ["n", *("too long" if number == 150 else str(number) for number in range(250))]
+    files = table("result_files", jobs_file(1, "\n".join(records).encode()), jobs_file(2, b"n\ntoo long"))
+    for stamp in "23":
+        report = publish_files(files, target, output, stamp).where("status != 'no_file'")
+        assert tuples(report, "workspace_id", "status", "n_loaded", "n_failed", "run_passed") == [
+            (1, "partial", 150, 100, True),
+            (2, "failed", 0, 1, False),
         ]
+        assert tuples(target.read("jobs").groupBy("workspace_id").count()) == [(1, 150), (3, 1)]
+    audit = output.stamped(BATCH_AUDITS).read().selectExpr("workspace_id", "batch_no", "n_rows", "error IS NULL")
+    assert tuples(audit) == [(1, 1, 100, True), (1, 2, 100, False), (1, 3, 50, True), (2, 1, 1, False)]
+
+
+def test_a_table_that_fails_does_not_stop_the_others(spark, table, output, tmp_path):
+    target = FolderTarget(spark, str(tmp_path / "serving"))
+    target.append("hiring_companies", spark.sql("SELECT 1L AS workspace_id, 7 AS name"))
+    companies = jobs_file(1, b"name\nAcme", path="all_hiring_companies_20250101.csv", modified_at=at(1))
+    report = publish_files(table("result_files", jobs_file(1, b"n\n1"), companies), target, output, "1")
+    assert tuples(report, "table_name", "status", "n_loaded", "n_failed", "run_passed") == [
+        ("hiring_companies", "failed", 0, 1, True),
+        ("jobs", "complete", 1, 0, True),
+        ("jobs_join", "no_file", 0, 0, True),
+    ]
+    assert tuples(target.read("hiring_companies")) == [(1, 7)]
 
 
-def test_a_bad_batch_or_table_does_not_stop_the_others(spark, table, tmp_path):
-    target = FolderTarget(spark, str(tmp_path))
-    target.append("hiring_companies", spark.range(1))
-    files = table(
-        "result_files",
-        jobs_file(1, "\n".join(["n", *map(str, range(250))]).encode()),
-        jobs_file(2, b"n\n150"),
-        jobs_file(1, b"name\nAcme", path="all_hiring_companies_20250101.csv", modified_at=at(1)),
-    )
-    report = publish_files(files, target, {"jobs": {"forbidden": "n != '150'"}}).where("status != 'no_file'")
-    assert tuples(report, "workspace_id", "table_name", "status", "n_rows", "n_failed", "run_passed") == [
-        (1, "hiring_companies", "failed", 0, 1, True),
-        (1, "jobs", "partial", 150, 100, True),
-        (2, "jobs", "failed", 0, 1, False),
-    ]
+def test_a_stop_between_clearing_and_inserting_leaves_the_database_as_it_was(spark, table, output):
+    target = embedded_database(spark, create=True)
+    publish_files(table("result_files", jobs_file(1, b"n\nold")), target, output, "1")
+    with failing(database, "_insert_batches"):
+        report = publish_files(table("result_files", jobs_file(1, b"n\nnew")), target, output, "2")
+    assert tuples(report.where("table_name = 'jobs'"), "status") == [("failed",)]
+    assert tuples(target.read("jobs"), "n") == [("old",)]
+    assert tuples(target.read("SYS.SYSTABLES").where("TABLETYPE = 'T'"), "TABLENAME") == [("JOBS",)]
+
 
+def test_rows_staged_twice_by_a_retried_task_never_reach_the_table(spark, monkeypatch):
+    target, write = embedded_database(spark, create=True), JdbcTarget._write
+    target.append("jobs", spark.range(2))
+    monkeypatch.setattr(JdbcTarget, "_write", lambda self, table, rows: write(self, table, rows.union(rows)))
+    with pytest.raises(RuntimeError, match="6 rows were staged instead of 3"):
+        target.replace("jobs", spark.range(3))
+    assert target.read("jobs").count() == 2
 
-def test_nothing_is_published_to_an_unreachable_target(spark, table):
+
+def test_nothing_is_published_to_an_unreachable_target(spark, table, output):
     with pytest.raises(Py4JJavaError, match="not found"):
-        publish_files(table("result_files"), embedded_database(spark, create=False))
+        publish_files(table("result_files"), embedded_database(spark, create=False), output, "1")
 
 
 def test_a_restarted_load_sends_no_row_twice(jobs_with_one_long_title, target, tmp_path):
-    target.append("jobs", fill_missing(jobs_with_one_long_title.where("row_id <= 30")))
+    target.append("jobs", served_form(jobs_with_one_long_title.where("row_id <= 30")))
+    limit_length(target, "job_name", 200)
     for _ in range(2):
         audit = load_in_batches(jobs_with_one_long_title, target, str(tmp_path / "audit"))
-        assert tuples(audit, "batch_no", "n_rows", "n_loaded", "error") == [
-            (1, 100, 100, None),
-            (2, 100, 0, "job_name is longer than 200 characters"),
-            (3, 50, 50, None),
+        assert tuples(audit, "batch_no", "n_rows", "n_loaded", "ok") == [
+            (1, 100, 100, True),
+            (2, 100, 0, False),
+            (3, 50, 50, True),
         ]
         assert tuples(target.read("jobs"), "job_name") == [("",)] * 150
-
-
-def test_the_database_itself_may_reject_a_batch(jobs_with_one_long_title, tmp_path):
-    connect = partial(sqlite3.connect, str(tmp_path / "serving.db"), timeout=60)
-    with closing(connect()) as connection:
-        connection.execute("CREATE TABLE jobs (row_id, snapshot_date, job_name CHECK (length(job_name) <= 200))")
-        # This database has no date type.
-        jobs = jobs_with_one_long_title.selectExpr("row_id", "string(snapshot_date) AS snapshot_date", "job_name")
-        for _ in range(2):
-            audit = load_into_database(jobs, BatchDatabase(connect, "jobs", placeholder="?"), str(tmp_path / "audit"))
-            assert tuples(audit, "batch_no", "ok", "n_loaded") == [(1, True, 100), (2, False, 0), (3, True, 50)]
-            assert connection.execute("SELECT count(*), count(DISTINCT row_id) FROM jobs").fetchall() == [(150, 150)]
-    assert "CHECK constraint" in audit.where("NOT ok").first().error
+    assert tuples(audit.where("error RLIKE 'longer than 200|check constraint'"), "batch_no") == [(2,)]

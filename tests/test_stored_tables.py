@@ -1,6 +1,6 @@
 """Stored tables, and the jobs that keep them in step with the snapshots."""
 
-from datetime import UTC, date, datetime, timedelta
+from datetime import UTC, date, datetime
 
 import pytest
 from pyspark.sql import functions as F
@@ -34,14 +34,26 @@ def test_a_change_without_its_manifest_never_shows(spark, tmp_path):
     assert (reader.read().count(), reader.progress) == (3, {"step": 1})
 
 
-def test_upserts_and_deletes_survive_the_folding_of_folders(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("bucketed", [False, True])
+def test_upserts_and_deletes_survive_the_folding_of_folders(spark, tmp_path, monkeypatch, bucketed):
     monkeypatch.setattr(stored_table, "MAX_CHANGE_FOLDERS", 2)
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], "key int, value int"), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], "key int, value int", bucketed), {}
     for change in [{1: 1, 2: 2}, {1: None}, {3: 3}, {1: 4, 2: None}, {3: 5, 9: None}]:
         table.upsert(spark.createDataFrame(change.items(), table.schema), deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | change).items() if value}
         assert dict(tuples(table.read())) == expected
-        assert StoredTable(spark, str(tmp_path)).folder_count <= 2
+        assert max(StoredTable(spark, str(tmp_path)).folder_counts.values()) <= 2
+
+
+def test_a_small_change_reads_and_folds_only_its_own_bucket(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_FOLDERS", 1)
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value int", bucketed=True)
+    table.upsert(spark.range(100).withColumn("value", F.lit(0)))
+    before = set(table.read().inputFiles())
+    assert len(before) == 3 and len(table.read(matching=spark.range(1)).inputFiles()) == 1
+    table.upsert(spark.range(1).withColumn("value", F.lit(1)))
+    assert len(before & set(table.read().inputFiles())) == 2
+    assert tuples(table.read().groupBy("value").count()) == [(0, 99), (1, 1)]
 
 
 def test_the_newest_stamp_is_the_newest_complete_one(spark, tmp_path):
@@ -83,10 +95,21 @@ def test_a_late_record_of_an_applied_date_does_not_hide_a_posting(spark, table,
     assert tuples(history.served_jobs_table(spark, str(tmp_path)).read(), "link_url") == [("late",)]
 
 
-def test_the_present_week_is_held_back(table):
-    now = datetime.now(UTC)
-    jobs = table("job_snapshots", {"saved_at": now - timedelta(weeks=1)}, {"saved_at": now + timedelta(minutes=5)})
-    assert tuples(history.complete_deliveries(jobs), "row_id") == [(1,)]
+@pytest.mark.parametrize(
+    "job, source, query",
+    [
+        (history.merge_deliveries, "job_snapshots", "upsert_postings"),
+        (history.sync_jobs, "job_snapshots", "sync_serving_jobs"),
+        (history.merge_company_snapshots, "company_snapshots", "company_history"),
+    ],
+)
+def test_late_rows_and_a_late_older_date_give_the_result_of_a_single_run(spark, awkward, tmp_path, job, source, query):
+    rows, expected = read_table(spark, awkward, source), sql_rows(awkward, query)
+    dates, day = list_dates(rows), F.col("snapshot_date")
+    on_time = rows.where((day < dates[-2]) | (F.col("row_id") % 3 != 0))
+    for landed in (on_time.where(day != dates[0]), on_time, rows):
+        result = job(landed, str(tmp_path))
+    assert_rows(result.select(*expected[0]), expected)
 
 
 def test_company_versions_do_not_depend_on_how_snapshots_are_handed_over(spark, awkward, tmp_path):
@@ -94,7 +117,7 @@ def test_company_versions_do_not_depend_on_how_snapshots_are_handed_over(spark,
     for day in list_dates(companies):
         history.merge_company_snapshots(companies.where(F.col("snapshot_date") == day), root)
     assert_rows(history.merge_company_snapshots(companies, root), sql_rows(awkward, "company_history"))
-    with pytest.raises(ValueError, match="is older"):
+    with pytest.raises(ValueError, match="are needed again"):
         history.merge_company_snapshots(companies.withColumn("snapshot_date", F.date_sub("snapshot_date", 1)), root)
 
 

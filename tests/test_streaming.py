@@ -11,7 +11,8 @@ from hiremill.sinks import files
 from hiremill.sources.tables import read_table, stream_table
 from hiremill.streaming import companies, crawl_monitor, pages
 from tests import brute_force
-from tests.support import assert_rows, csv_records, failing, load, sql_rows, tuples, write_tables
+from tests.pages import detail, listing
+from tests.support import assert_rows, csv_records, failing, load, parsed_detail_pages, sql_rows, tuples, write_tables
 
 PORTIONS = 3
 
@@ -123,4 +124,15 @@ def test_job_ingest_sees_late_detail_pages_and_survives_a_stop(spark, arrivals):
     expected = brute_force.scrape_company_jobs(arrivals.source)
     assert_rows(jobs.drop("workspace_id", "feed_id", "position", "sitting"), expected)
     assert len(csv_records(output.jobs.csv_path)) == len(expected)
-    assert_rows(output.company_jobs.read().drop("bucket"), brute_force.refresh_company_files(arrivals.source))
+    assert_rows(output.company_jobs.read(), brute_force.refresh_company_files(arrivals.source))
+
+
+def test_a_run_that_arrives_in_ten_batches_has_each_detail_page_parsed_once(spark, table, arrivals):
+    slugs = [f"firm{number}" for number in range(10)]
+    for number, slug in enumerate(slugs):
+        write_tables(arrivals.folder, {"listing_pages": [listing(slug, "a", "b", page_id=number)]}, number)
+    captures = table("detail_pages", *(detail(slug, posting) for slug in slugs for posting in ("a", "b", "unlisted")))
+    job = pages.ingest_jobs(arrivals.stream("listing_pages"), lambda: captures, Output(spark, arrivals.root))
+    with parsed_detail_pages(spark) as parsed:
+        jobs = job.drain()
+    assert tuples(jobs.groupBy("status").count()) == [("ok", 20)] and parsed.value == 20
