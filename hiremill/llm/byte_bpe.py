@@ -180,9 +180,9 @@ class Encoder:
         stretches = _cut_at_spaces(texts)
         return as_lists(*join_ids(stretches, self.stretches(stretches.distinct)))
 
-    def _encode_stretches(self, stretches: list[str]) -> list[bytes]:
+    def _encode_stretches(self, stretches: list[str]) -> pa.Array:
         words = index_words(pa.array(list(map(self.split, stretches)), pa.list_(pa.binary())))
-        return as_python(as_blobs(*join_ids(words, self._encode_words(as_python(words.distinct)))))
+        return as_blobs(*join_ids(words, pa.array(self._encode_words(as_python(words.distinct)), pa.binary())))
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
         """A word that is itself a token is taken as it is, whatever merging would make of it."""

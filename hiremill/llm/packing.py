@@ -125,12 +125,13 @@ class _Encoder:
         self.words = WordCache(self._encode_each) if by_word else None
         self.projection = np.random.default_rng(seed).integers(-127, 128, shape, dtype=np.int8)
 
-    def _encode_each(self, texts: list[str]) -> list[bytes]:
-        return [
+    def _encode_each(self, texts: list[str]) -> pa.Array:
+        ids = [
             array("i", encoding.ids).tobytes()
             for some in batched(texts, _TEXTS_PER_CALL)
             for encoding in self.tokenizer.encode_batch_fast(list(some), add_special_tokens=False)
         ]
+        return pa.array(ids, pa.binary())
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """All ids of the texts, each text's bounds in them, and each text's key."""
@@ -138,7 +139,7 @@ class _Encoder:
             words = index_words(pc.ascii_split_whitespace(texts))
             ids, bounds = join_ids(words, self.words(words.distinct))
         else:
-            ids, bounds = from_blobs(pa.array(self._encode_each(texts.to_pylist()), pa.large_binary()), np.int32)
+            ids, bounds = from_blobs(self._encode_each(texts.to_pylist()), np.int32)
         ids, bounds = np.insert(ids, bounds[1:], self.end_id), bounds + np.arange(len(bounds))
         return ids, bounds, self._keys(ids, bounds)
 

@@ -21,7 +21,6 @@ from hiremill.llm.tasks import as_blobs, as_lists, from_blobs, text_portions
 ship_with_tasks(__name__)
 
 THRESHOLD = 0.7
-_PORTION_BYTES = 2 << 20
 _PASSAGE_BYTES = 4 * N_FEATURES
 
 
@@ -54,7 +53,7 @@ def train_quality_model(
 
     @F.arrow_udf("binary")
     def passage_features(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for features, bounds in map(describe_passages, text_portions(batches, _PORTION_BYTES)):
+        for features, bounds in map(describe_passages, text_portions(batches)):
             yield as_blobs(features.ravel(), bounds * N_FEATURES)
 
     described = sample.select("draw", "label", passage_features("text").alias("features"))
@@ -90,7 +89,7 @@ def passage_attention(model: AttentionModel, text_column: str = "text") -> Colum
 
     @F.arrow_udf("array<double>")
     def attention(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for bags in map(describe_passages, text_portions(batches, _PORTION_BYTES)):
+        for bags in map(describe_passages, text_portions(batches)):
             yield as_lists(model.apply(bags).attention, bags.bounds)
 
     return attention(text_of(text_column))
@@ -99,7 +98,7 @@ def passage_attention(model: AttentionModel, text_column: str = "text") -> Colum
 def _score(model: AttentionModel, text: Column) -> Column:
     @F.arrow_udf("double")
     def quality_score(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for bags in map(describe_passages, text_portions(batches, _PORTION_BYTES)):
+        for bags in map(describe_passages, text_portions(batches)):
             yield pa.array(model.apply(bags).score)
 
     return quality_score(text)

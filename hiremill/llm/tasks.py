@@ -14,7 +14,7 @@ from hiremill.execution import ship_with_tasks
 ship_with_tasks(__name__)
 
 # How much text a task works on at a time. Its arrays take ten to twenty times as much memory.
-PORTION_BYTES = 4 << 20
+PORTION_BYTES = 2 << 20
 
 
 def once_per_worker(spark: SparkSession, build: Callable[[Any], Any], source: Any) -> Callable[[], Any]:
@@ -63,14 +63,22 @@ def portions(rows: pa.Array | pa.RecordBatch, sizes: pa.Array, limit: int) -> It
 
 def text_portions(batches: Iterable[pa.Array | pa.RecordBatch], limit: int = PORTION_BYTES) -> Iterator:
     """Arrays of texts, or batches with a column ``text``, in slices of about ``limit`` bytes."""
-    for rows in batches:
+    for rows in _releasing(batches):
         yield from portions(rows, pc.binary_length(rows if isinstance(rows, pa.Array) else rows["text"]), limit)
 
 
+def _releasing(batches: Iterable) -> Iterator:
+    """Hand freed memory back after each batch. Workers outlive their tasks, and would keep their peak."""
+    for batch in batches:
+        yield batch
+        pa.default_memory_pool().release_unused()
+        pa.system_memory_pool().release_unused()
+
+
 def sorted_groups(batches: Iterable[pa.RecordBatch], keys: Sequence[str]) -> Iterator[pa.RecordBatch]:
     """One batch for each group of a partition that is sorted by the integer columns ``keys``."""
     parts, open_key = [], None
-    for batch in batches:
+    for batch in _releasing(batches):
         columns = [batch[key].to_numpy() for key in keys]
         for start, stop in pairwise(run_bounds(*columns)):
             key = [column[start] for column in columns]

@@ -66,7 +66,7 @@ class UnigramCounter:
         for piece, score in scores.items():
             self.pieces.add_word(piece, (len(piece), score))
         self.pieces.make_automaton()
-        self.counts = WordCache(lambda words: list(map(self._count_word, words)))
+        self.counts = WordCache(lambda words: pa.array(map(self._count_word, words), pa.int32()))
 
     def count(self, texts: pa.Array) -> np.ndarray:
         normalized = [self.model.normalize(text) for text in texts.to_pylist()]
@@ -75,7 +75,7 @@ class UnigramCounter:
         # Every path has a cut before each run of spaces, so the stretches between can be searched alone.
         marked = pc.replace_substring(pa.array(normalized, pa.large_string()), SPACE, f" {SPACE}")
         words = index_words(pc.split_pattern(pc.replace_substring(marked, f"{SPACE} ", SPACE), " "))
-        return sums_between(np.array(self.counts(words.distinct), np.int64)[words.codes], words.bounds)
+        return sums_between(self.counts(words.distinct).to_numpy()[words.codes], words.bounds)
 
     def _count_word(self, word: str) -> int:
         """The automaton gives matches by their end, longest first, and only a better score displaces a path."""

@@ -1,7 +1,6 @@
 """Texts as references to their distinct words, so that costly work is done once per word."""
 
-from collections.abc import Callable, Collection
-from itertools import islice
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -13,8 +12,7 @@ from hiremill.llm.tasks import as_python, bounds_of, from_blobs
 
 ship_with_tasks(__name__)
 
-CACHE_BYTES = 96 << 20
-_ENTRY_BYTES, _CHARACTER_BYTES = 140, 4
+CACHE_BYTES = 24 << 20
 
 
 class Words(NamedTuple):
@@ -36,33 +34,34 @@ def index_words(lists: pa.Array) -> Words:
     return Words(encoded.dictionary, encoded.indices.to_numpy(), bounds)
 
 
-def join_ids(words: Words, ids_of_distinct: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+def join_ids(words: Words, ids_of_distinct: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """All token ids of the texts and each text's bounds, given each distinct word's ids as 32-bit integers."""
-    ids, word_bounds = from_blobs(pa.array(ids_of_distinct, pa.large_binary()).take(words.codes), np.int32)
+    ids, word_bounds = from_blobs(ids_of_distinct.take(words.codes), np.int32)
     return ids, word_bounds[words.bounds]
 
 
 class WordCache:
-    """Remembers what ``compute`` gave for each word, within about ``max_bytes``.
+    """Remembers what ``compute`` gave for each word, in two Arrow arrays of at most ``max_bytes``.
 
-    When it is full, the half that was met first stays, as frequent words tend to be met early.
+    When it is full, the words that were met first stay, as frequent words tend to be met early.
     """
 
-    def __init__(self, compute: Callable[[list], list], max_bytes: int = CACHE_BYTES):
+    def __init__(self, compute: Callable[[list[str]], pa.Array], max_bytes: int = CACHE_BYTES):
         self.compute, self.max_bytes = compute, max_bytes
-        self.known, self.n_bytes = {}, 0
-
-    def __call__(self, distinct: pa.Array) -> list:
-        words = as_python(distinct)
-        if missing := [word for word in words if word not in self.known]:
-            self.known.update(zip(missing, self.compute(missing), strict=True))
-            self.n_bytes += _cost(missing)
-        values = list(map(self.known.__getitem__, words))
-        while self.n_bytes > self.max_bytes:
-            self.known = dict(islice(self.known.items(), len(self.known) // 2))
-            self.n_bytes = _cost(self.known)
+        self.known = self._entries(pa.array([], pa.string()))
+
+    def __call__(self, distinct: pa.Array) -> pa.Array:
+        distinct = distinct.cast(pa.string())
+        found = pc.index_in(self.known["word"], distinct)
+        places = np.full(len(distinct), -1)
+        places[found.drop_null()] = pc.indices_nonzero(found.is_valid())
+        missing = np.flatnonzero(places < 0)
+        places[missing] = len(self.known) + np.arange(len(missing))
+        self.known = pa.concat_batches([self.known, self._entries(distinct.take(missing))])
+        values = self.known["value"].take(places)
+        while self.known.nbytes > self.max_bytes:
+            self.known = self.known[: len(self.known) * 3 // 4]
         return values
 
-
-def _cost(words: Collection[str]) -> int:
-    return _ENTRY_BYTES * len(words) + _CHARACTER_BYTES * sum(map(len, words))
+    def _entries(self, words: pa.Array) -> pa.RecordBatch:
+        return pa.record_batch({"word": words, "value": self.compute(as_python(words))})

@@ -66,10 +66,10 @@ def test_of_equal_paths_the_longest_last_piece_wins_even_with_more_tokens():
 
 def test_a_full_cache_changes_nothing(model_path, library_count):
     counter = UnigramCounter(Path(model_path).read_bytes())
-    counter.counts.max_bytes = 20_000
+    counter.counts.max_bytes = 2_000
     for text in (prose(seed, 80) for seed in range(8)):
         assert counter.count(pa.array([text])).tolist() == [library_count(text)]
-        assert counter.counts.n_bytes <= 20_000
+        assert counter.counts.known.nbytes <= 2_000
 
 
 def test_odd_rows(spark, model_path, library_count):
