@@ -94,7 +94,7 @@ class Invocation:
 
     @property
     def worklists(self) -> DataFrame:
-        worklists = preview_worklists(with_company_fields(self.output.companies.read_newest()))
+        worklists = preview_worklists(self.output.companies.read_newest())
         return worklists if self.args.only is None else worklists.where(F.col("workspace_id") == self.args.only)
 
     def stream(self, table: str) -> DataFrame:
