@@ -33,9 +33,10 @@ def one_row_per_id(rows: DataFrame, id_column: str, value_column: str) -> DataFr
     return latest(comparable, ["id"], ["value", "content"]).select("row.*")
 
 
-def id_and_text(docs: DataFrame, id_column: str, text_column: str) -> DataFrame:
-    """Just ``doc_id`` and a ``text`` that is never null."""
-    return docs.select(column_named(id_column).cast("bigint").alias("doc_id"), text_of(text_column).alias("text"))
+def id_and_text(docs: DataFrame, id_column: str, text_column: str, *others: Column) -> DataFrame:
+    """Just ``doc_id``, a ``text`` that is never null, and the ``others``."""
+    doc_id = column_named(id_column).cast("bigint")
+    return docs.select(doc_id.alias("doc_id"), text_of(text_column).alias("text"), *others)
 
 
 def packed(rows: DataFrame, **working: Column) -> DataFrame:

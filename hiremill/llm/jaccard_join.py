@@ -73,12 +73,13 @@ def jaccard_classes(
     exactly at the threshold is found with probability ``recall``, a more similar one more surely, and
     a less similar one never. N-grams are compared by 64-bit hashes.
 
-    Words are lower-cased and separated by white space. A text of fewer than ``n`` words is one n-gram;
-    a null, empty or blank text has none and links with nothing. Long texts count whole. Rows without
-    an id are left out, rows that share one count once with their greatest text, and other columns
-    are ignored. An empty table gives no rows.
+    Words are lower-cased and separated by white space. A text of fewer than ``n`` words is one n-gram.
+    Empty and blank texts have none and are copies of each other; a null text links with nothing. Long
+    texts count whole. Rows without an id are left out, rows that share one count once with their
+    greatest text, and other columns are ignored. An empty table gives no rows.
     """
-    texts = id_and_text(one_row_per_id(docs, id_column, text_column), id_column, text_column)
+    has_text = column_named(text_column).isNotNull().alias("has_text")
+    texts = id_and_text(one_row_per_id(docs, id_column, text_column), id_column, text_column, has_text)
     bands, rows = choose_bands(threshold, recall, max_hashes)
     sketch = partial(_sketch, n=n, bands=bands, rows=rows, seed=seed)
     sketches = materialize_as_table(texts.mapInArrow(sketch, _SKETCH))
@@ -165,7 +166,7 @@ def _sketch(batches: Iterator[pa.RecordBatch], n: int, bands: int, rows: int, se
             for start in range(0, len(odd), _NGRAMS_AT_ONCE):
                 np.minimum(signature, (permutations * odd[start : start + _NGRAMS_AT_ONCE]).min(axis=1), out=signature)
         buckets = (signatures.reshape(-1, bands, rows) * band_weights).sum(axis=2).view(np.int64)
-        fingerprints = pa.array([xxhash.xxh3_128_digest(grams) if len(grams) else None for grams in sets], pa.binary())
+        fingerprints = pc.if_else(docs["has_text"], pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary()), None)
         columns = [docs["doc_id"], fingerprints, pa.array(map(len, sets), pa.int64()), as_lists(buckets)]
         yield pa.record_batch(columns, names=["id", "fingerprint", "n_grams", "buckets"])
 

@@ -9,13 +9,17 @@ from hiremill.llm.queries import near_duplicate_classes
 from tests.llm.corpus import classes_from_links, edited, frame, prose, tuples
 
 
+def similarity(one: set, other: set) -> float:
+    return 1 if one == other else len(one & other) / len(one | other)
+
+
 def brute_force(rows, n=5, threshold=0.8):
     sets = {}
     for doc_id, text in rows:
         words = (text or "").lower().split()
         sets[doc_id] = {tuple(words[start : start + n]) for start in range(max(len(words) - n + 1, bool(words)))}
-    filled = [doc_id for doc_id in sets if sets[doc_id]]
-    links = [(a, b) for a, b in combinations(filled, 2) if len(sets[a] & sets[b]) / len(sets[a] | sets[b]) >= threshold]
+    pairs = combinations([doc_id for doc_id, text in rows if text is not None], 2)
+    links = [(a, b) for a, b in pairs if similarity(sets[a], sets[b]) >= threshold]
     return classes_from_links(list(sets), links)
 
 
@@ -48,7 +52,7 @@ def test_odd_rows(spark):
     rows = list(enumerate(texts))
     result = tuples(jaccard_classes(frame(spark, [*rows, rows[4], (6, "a b"), (None, "a b")])))
     assert result == brute_force(rows)
-    assert [class_id for _, class_id, _, _ in result] == [0, 1, 2, 3, 4, 4, 6, 7, 7, 9, 9, 11, 12, 12, 14]
+    assert [class_id for _, class_id, _, _ in result] == [0, 1, 2, 2, 4, 4, 6, 7, 7, 9, 9, 11, 12, 12, 14]
 
 
 def test_dropping_keeps_columns_whose_names_clash(spark):
