@@ -10,7 +10,6 @@ task knows where its first sequence starts. The id is part of the sort key, so e
 over several stretches, and the result does not depend on how the curve was cut.
 """
 
-import math
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -34,8 +33,8 @@ from hiremill.llm.words import WordCache, index_words, join_ids
 
 ship_with_tasks(__name__)
 
-# About how many tokens one task packs.
-STRETCH_TOKENS = 8 << 20
+# The curve is cut into as many stretches as there are shuffle partitions, unless they would be shorter than this.
+STRETCH_TOKENS = 1 << 20
 _KEY_BITS = 60
 _TEXTS_PER_CALL = 2048
 _CUT_BYTES = 2 << 20
@@ -107,7 +106,7 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int =
 def _stretches(measured: DataFrame, stretch_tokens: int) -> tuple[list[tuple[int, int]], list[int]]:
     """The first (key, id) and the number of tokens of each stretch of the curve: one row per task."""
     n_tokens = measured.select(F.zeroifnull(F.sum("n_tokens"))).first()[0]
-    wanted = max(math.ceil(n_tokens / stretch_tokens), measured.sparkSession.sparkContext.defaultParallelism)
+    wanted = min(n_tokens // stretch_tokens + 1, int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions")))
     ranges = measured.repartitionByRange(wanted, "key", "doc_id").groupBy(F.spark_partition_id())
     found = ranges.agg(F.min(F.struct("key", "doc_id")).alias("first"), F.sum("n_tokens").alias("n_tokens")).collect()
     found.sort(key=lambda stretch: stretch.first)

@@ -12,6 +12,7 @@ from hiremill.llm.inputs import tokenizer_file
 from hiremill.llm.packing import assemble_sequences, pack_documents
 from hiremill.llm.queries import packed_sequences
 from tests.llm.corpus import ODD_TEXTS, edited, frame, prose, tuples
+from tests.support import session_settings
 
 WORD_BPE = "word_bpe_49k.json"
 
@@ -48,10 +49,11 @@ def test_odd_rows(spark, tokenizer_name, by_word):
 
 def test_copies_spread_over_tasks_and_the_cut_changes_nothing(spark):
     docs = frame(spark, [(index, prose(index if index % 2 else 0, 40)) for index in range(300)])
-    few, many = (
-        pack_documents(docs, tokenizer_file(WORD_BPE), end_id=1, by_word=True, stretch_tokens=size)
-        for size in (10**9, 2500)
-    )
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "16"}):
+        few, many = (
+            pack_documents(docs, tokenizer_file(WORD_BPE), end_id=1, by_word=True, stretch_tokens=size)
+            for size in (10**9, 2500)
+        )
     located = many.withColumn("task", F.spark_partition_id()).toArrow()
     assert tuples(located.drop_columns("task")) == tuples(few)
     assert np.bincount(located["task"]).max() < len(located) / 6
