@@ -4,8 +4,9 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of table
 as Parquet to the shared folder in ``spark.checkpoint.dir`` and read again by the next, so a lost
 executor never costs more than part of one stage. All but the last return the columns they were given.
 
-Null texts count as empty. The quality filter judges every row by its text; the later stages leave out
-rows without a ``doc_id`` and keep one of the rows that share it. An empty table passes through empty.
+Null texts count as empty, except that they are no copies of each other. The quality filter judges every
+row by its text; the later stages leave out rows without a ``doc_id`` and keep one of the rows that share
+it. An empty table passes through empty.
 """
 
 from pyspark.sql import DataFrame, SparkSession
