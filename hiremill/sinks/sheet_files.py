@@ -52,4 +52,6 @@ def _lines(sheets: Sheets, keys: Sequence[str]) -> DataFrame:
     lines = headers.union(sheets.records.select(*keys, "record_no", join_cells("cells")))
     # Opening files costs more than the bytes suggest, so the tasks are not merged by size.
     n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return lines.repartition(n_tasks, *keys).sortWithinPartitions(*keys, "record_no").drop("record_no")
+    # Given the bare keys, Spark would skip this shuffle when both sides were last shuffled by them.
+    gathered = lines.repartition(n_tasks, F.xxhash64(*keys))
+    return gathered.sortWithinPartitions(*keys, "record_no").drop("record_no")

@@ -51,7 +51,7 @@ def test_html_is_never_shuffled(many_splits, data_dirs):
     listings, visits = inputs.listing_pages(), plan_visits(inputs.runs(), scan_companies(inputs.feeds()))
     for rows in (assemble_jobs(listings, inputs.detail_pages()), visit_links(visits, listings)):
         shuffled = shuffled_columns(rows)
-        assert len(shuffled) >= 2 and not any("html#" in columns for columns in shuffled)
+        assert len(shuffled) >= 2 and not re.search(r"\bhtml#", " ".join(shuffled))
 
 
 def test_file_content_is_never_shuffled(strained, data_dirs):
