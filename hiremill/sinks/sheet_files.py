@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremill.execution import materialize
+from hiremill.frames import as_struct
 from hiremill.functions.csv_text import join_cells
 from hiremill.operators.sheets import Sheets
 from hiremill.sinks.files import partitioned
@@ -36,8 +37,8 @@ def write_sheets(sheets: Sheets, path: str, records_per_part: int = RECORDS_PER_
 
 def read_sheets(spark: SparkSession, path: str) -> Sheets:
     """What ``write_sheets`` wrote."""
-    texts = spark.read.schema("text string, workspace_id bigint, part bigint").text(path, wholetext=True)
-    parts = materialize(split_files(texts))
+    texts = spark.read.text(path, wholetext=True).withColumnRenamed("value", "text")
+    parts = materialize(split_files(texts.to(as_struct("text string, workspace_id bigint, part bigint"))))
     before = F.sum("size").over(Window.partitionBy("workspace_id").orderBy("part")) - F.col("size")
     offsets = parts.select(*_PART, F.size("records").alias("size")).select(*_PART, before.alias("before"))
     records = explode_records(parts.join(offsets, _PART))
