@@ -1,8 +1,9 @@
 """Helpers that decide when and how widely a plan runs, never what it returns."""
 
 import sys
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.protocol import Py4JJavaError
@@ -28,9 +29,19 @@ def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) ->
     A checkpoint inherits its plan's estimate. Joins multiply estimates, so in a loop they would grow
     until planning never ends. The result belongs to the session ``reader``, by default that of the rows.
     """
-    folder = storage.scratch_folder(rows.sparkSession, "table")
+    return _through_parquet(rows, storage.scratch_folder(rows.sparkSession, "table"), reader or rows.sparkSession)
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """``materialize_as_table`` for rows that are only read inside the block, after which they are removed."""
+    with storage.temporary_folder(rows.sparkSession, "table") as folder:
+        yield _through_parquet(rows, folder, rows.sparkSession)
+
+
+def _through_parquet(rows: DataFrame, folder: str, reader: SparkSession) -> DataFrame:
     rows.write.parquet(folder, compression="zstd")
-    return (reader or rows.sparkSession).read.schema(rows.schema).parquet(folder)
+    return reader.read.schema(rows.schema).parquet(folder)
 
 
 def spread(rows: DataFrame, unique_key: str) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.execution import materialize, materialize_as_table, ship_with_tasks
+from hiremill.execution import materialize, ship_with_tasks, temporary_table
 from hiremill.operators.keyed import join_skewed
 
 ship_with_tasks(__name__)
@@ -29,14 +29,17 @@ def connected_components(links: DataFrame, chunk_edges: int = CHUNK_EDGES) -> Da
 
     Returns ``node`` and ``component`` for every node that is not itself that least node.
     """
-    one, other = links.columns
-    edges = links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent"))
-    while True:
+
+    def collapsed(edges: DataFrame) -> DataFrame:
         distinct = edges.where("node != parent").distinct()
-        edges = materialize(distinct.mapInArrow(lambda batches: _collapse(batches, chunk_edges), distinct.schema))
-        if _all_stars(edges):
-            return edges.withColumnRenamed("parent", "component")
-        edges = _small_star(materialize_as_table(_large_star(edges)))
+        return materialize(distinct.mapInArrow(lambda batches: _collapse(batches, chunk_edges), distinct.schema))
+
+    one, other = links.columns
+    edges = collapsed(links.select(F.greatest(one, other).alias("node"), F.least(one, other).alias("parent")))
+    while not _all_stars(edges):
+        with temporary_table(_large_star(edges)) as moved:
+            edges = collapsed(_small_star(moved))
+    return edges.withColumnRenamed("parent", "component")
 
 
 def _all_stars(edges: DataFrame) -> bool:
