@@ -10,6 +10,7 @@ task knows where its first sequence starts. The id is part of the sort key, so e
 over several stretches, and the result does not depend on how the curve was cut.
 """
 
+import os
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
@@ -117,6 +118,8 @@ class _Encoder:
     """One worker's tokenizer, and the hash that gives every token id a small vector."""
 
     def __init__(self, definition: str, end_id: int, by_word: bool, shape: tuple[int, int], seed: int):
+        # A task has one core; left alone, the library would start a thread for each of the machine's.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_str(definition)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
