@@ -29,13 +29,23 @@ from tokenizers import Tokenizer
 from hiremill.execution import materialize_as_table, ship_with_tasks
 from hiremill.llm.hilbert import hilbert_keys
 from hiremill.llm.inputs import id_and_text, one_row_per_id
-from hiremill.llm.tasks import as_blobs, bounds_of, from_blobs, once_per_worker, places_within, portions, text_portions
+from hiremill.llm.tasks import (
+    as_blobs,
+    bounds_of,
+    from_blobs,
+    once_per_worker,
+    places_within,
+    portions,
+    run_bounds,
+    text_portions,
+)
 from hiremill.llm.words import WordCache, index_words, join_ids
 
 ship_with_tasks(__name__)
 
 # The curve is cut into as many stretches as there are shuffle partitions, unless they would be shorter than this.
 STRETCH_TOKENS = 1 << 20
+_RANGES_PER_TASK = 8
 _KEY_BITS = 60
 _TEXTS_PER_CALL = 2048
 _CUT_BYTES = 2 << 20
@@ -104,14 +114,20 @@ def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int =
     )
 
 
-def _stretches(measured: DataFrame, stretch_tokens: int) -> tuple[list[tuple[int, int]], list[int]]:
-    """The first (key, id) and the number of tokens of each stretch of the curve: one row per task."""
+def _stretches(measured: DataFrame, stretch_tokens: int) -> tuple[list[tuple[int, int]], np.ndarray]:
+    """The first (key, id) and the number of tokens of each stretch of the curve.
+
+    Spark's ranges hold equally many documents, not tokens. So a few are made per task, and neighbours
+    are put together by their tokens.
+    """
     n_tokens = measured.select(F.zeroifnull(F.sum("n_tokens"))).first()[0]
-    wanted = min(n_tokens // stretch_tokens + 1, int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    ranges = measured.repartitionByRange(wanted, "key", "doc_id").groupBy(F.spark_partition_id())
+    n_tasks = min(n_tokens // stretch_tokens + 1, int(measured.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    ranges = measured.repartitionByRange(_RANGES_PER_TASK * n_tasks, "key", "doc_id").groupBy(F.spark_partition_id())
     found = ranges.agg(F.min(F.struct("key", "doc_id")).alias("first"), F.sum("n_tokens").alias("n_tokens")).collect()
-    found.sort(key=lambda stretch: stretch.first)
-    return [tuple(stretch.first) for stretch in found], [stretch.n_tokens for stretch in found]
+    found.sort(key=lambda row: row.first)
+    bounds = bounds_of([row.n_tokens for row in found])
+    cuts = run_bounds(bounds[:-1] // (n_tokens // n_tasks + 1))
+    return [tuple(found[cut].first) for cut in cuts[:-1]], np.diff(bounds[cuts])
 
 
 class _Encoder:
