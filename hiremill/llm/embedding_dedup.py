@@ -1,7 +1,10 @@
 """Near duplicates among embeddings, by random-hyperplane hashing.
 
 In each of several tables, a vector's bucket is the sides of some random hyperplanes on which it lies.
-Vectors in one bucket are compared exactly, and the links are closed into connected components.
+The tables receive only a *sketch* of each vector, its sides of 128 further hyperplanes. The vector itself
+follows to just those buckets in which a like sketch lies, so most vectors go to none. There they are
+compared exactly, and the links are closed into connected components.
+
 Equal vectors are compared only once. A crowded bucket is cut into blocks whose tiles run side by side.
 A pair that shares a bucket in several tables counts in the first.
 """
@@ -9,6 +12,7 @@ A pair that shares a bucket in several tables counts in the first.
 import math
 from collections.abc import Iterator
 from functools import partial
+from itertools import batched
 
 import numpy as np
 import pyarrow as pa
@@ -19,7 +23,15 @@ from pyspark.sql import functions as F
 from hiremill.execution import materialize_as_table, ship_with_tasks
 from hiremill.frames import column_named
 from hiremill.llm.inputs import is_finite_vector, one_row_per_id
-from hiremill.llm.links import LINK_SUMMARY, classes_of, collapse_copies, summarize_tile, summary_batches, with_nodes
+from hiremill.llm.links import (
+    LINK_SUMMARY,
+    TILES_PER_BATCH,
+    classes_of,
+    collapse_copies,
+    summarize_tile,
+    summary_batches,
+    with_nodes,
+)
 from hiremill.llm.tasks import as_lists, as_matrix, sorted_groups
 from hiremill.operators.keyed import join_skewed
 
@@ -27,7 +39,11 @@ ship_with_tasks(__name__)
 
 # About how many vectors a block holds. Buckets are sized to be a quarter of that on average.
 BLOCK_VECTORS = 1024
-_TILE = ["table", "width", "code", "low", "high"]
+SKETCH_BITS = 128
+# The share of the misses allowed by ``recall`` that is left to the sketches; the tables get the rest.
+_SKETCH_MISSES = 0.01
+_BUCKET = ["table", "width", "code"]
+_TILE = [*_BUCKET, "low", "high"]
 
 
 def choose_tables(n_vectors: int, threshold: float, recall: float, bucket_vectors: float) -> tuple[int, int]:
@@ -42,6 +58,14 @@ def choose_tables(n_vectors: int, threshold: float, recall: float, bucket_vector
     return math.ceil(math.log(1 - recall) / math.log(1 - same_bucket)), planes
 
 
+def sketch_tolerance(threshold: float, miss: float) -> int:
+    """The number of differing bits that the sketches of a pair at ``threshold`` exceed with at most that chance."""
+    apart = math.acos(threshold) / math.pi
+    counts = range(SKETCH_BITS + 1)
+    chances = [math.comb(SKETCH_BITS, bits) * apart**bits * (1 - apart) ** (SKETCH_BITS - bits) for bits in counts]
+    return next(bits for bits in counts if sum(chances[bits + 1 :]) <= miss)
+
+
 def embedding_components(
     vectors: DataFrame,
     *,
@@ -70,11 +94,19 @@ def embedding_components(
         vector.alias("vector"),
         F.when(has_direction, fingerprint).alias("fingerprint"),
     )
-    tables, planes = choose_tables(rows.count(), threshold, recall, block_vectors / 4)
-    hashes = {"codes": _sign_codes(F.col("vector"), tables, planes, seed), "width": F.size("vector")}
+    sketch_miss = _SKETCH_MISSES * (1 - recall)
+    tables, planes = choose_tables(rows.count(), threshold, recall + sketch_miss, block_vectors / 4)
+    hashes = {
+        "codes": _sign_codes(F.col("vector"), tables, planes, seed),
+        "sketch": _sign_codes(F.col("vector"), SKETCH_BITS // 64, 64, seed + 1),
+        "width": F.size("vector"),
+    }
     nodes = materialize_as_table(collapse_copies(rows, "vector").withColumns(hashes))
 
-    summaries = _tiles(nodes, block_vectors).mapInArrow(partial(_verify, threshold=threshold), LINK_SUMMARY)
+    candidates = materialize_as_table(_candidates(nodes, block_vectors, sketch_tolerance(threshold, sketch_miss)))
+    fetched = nodes.drop("width").join(candidates, "node")
+    tiles = _in_tiles(fetched, "copies", "vector", F.slice("codes", 1, F.col("table")).alias("earlier_codes"))
+    summaries = tiles.mapInArrow(partial(_verify, threshold=threshold), LINK_SUMMARY)
     return classes_of(with_nodes(rows, nodes), summaries).select(
         F.col("id").alias("vec_id"),
         "n_links",
@@ -106,25 +138,43 @@ def _sign_codes(vector: Column, tables: int, planes: int, seed: int) -> Column:
     return sign_codes(vector)
 
 
-def _tiles(nodes: DataFrame, block_vectors: int) -> DataFrame:
-    """Every node once per table and per block of its bucket there, sorted into tiles.
+def _candidates(nodes: DataFrame, block_vectors: int, tolerance: int) -> DataFrame:
+    """A node's ``block`` in each tile in which it meets a like sketch."""
+    members = nodes.select("node", "width", "sketch", F.posexplode("codes").alias("table", "code"))
+    sizes = members.groupBy(*_BUCKET).agg(F.ceil(F.count("*") / block_vectors).alias("n_blocks"))
+    # Saved, so that Spark can tell from their true size whether the crowded buckets may be broadcast.
+    sized = join_skewed(members, materialize_as_table(sizes.where("n_blocks > 1")), _BUCKET)
 
-    Buckets are counted on the codes alone, so that vectors are only copied on their way to a tile.
-    """
-    bucket = ["table", "width", "code"]
-    members = nodes.select("node", "width", F.posexplode("codes").alias("table", "code"))
-    sizes = members.groupBy(*bucket).agg(F.ceil(F.count("*") / block_vectors).alias("n_blocks"))
-    in_crowds = join_skewed(members, sizes.where("n_blocks > 1"), bucket, "inner").groupBy("node")
-    crowds = in_crowds.agg(F.map_from_entries(F.collect_list(F.struct("table", "n_blocks"))).alias("crowds"))
-
-    hashed = nodes.join(crowds, "node", "left").select("*", F.posexplode("codes").alias("table", "code"))
-    n_blocks = F.coalesce(F.try_element_at("crowds", F.col("table")), F.lit(1))
-    sent = hashed.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
+    n_blocks = F.coalesce("n_blocks", F.lit(1))
+    sent = sized.withColumn("block", F.pmod(F.xxhash64("node"), n_blocks))
     sent = sent.withColumn("partner", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
     named = sent.withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
-    earlier_codes = F.slice("codes", 1, F.col("table")).alias("earlier_codes")
-    tiles = named.select(*_TILE, "block", "node", "copies", "vector", earlier_codes)
-    return tiles.repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+    tiles = _in_tiles(named, "sketch")
+    return tiles.mapInArrow(partial(_screen, tolerance=tolerance), tiles.drop("sketch").schema)
+
+
+def _in_tiles(members: DataFrame, *carried: str | Column) -> DataFrame:
+    return members.select(*_TILE, "block", "node", *carried).repartition(*_TILE).sortWithinPartitions(*_TILE, "block")
+
+
+def _sides(tile: pa.RecordBatch) -> list[np.ndarray]:
+    """The rows of a tile's low block and those of its high one, which may be the same."""
+    return [np.flatnonzero(tile["block"].to_numpy() == tile[side][0].as_py()) for side in ("low", "high")]
+
+
+def _screen(batches: Iterator[pa.RecordBatch], tolerance: int) -> Iterator[pa.RecordBatch]:
+    screened = (tile.take(like_sketches(tile, tolerance)) for tile in sorted_groups(batches, _TILE))
+    return (pa.concat_batches(some).drop_columns("sketch") for some in batched(screened, TILES_PER_BATCH))
+
+
+def like_sketches(tile: pa.RecordBatch, tolerance: int) -> np.ndarray:
+    """The rows of a tile whose sketch differs in at most ``tolerance`` bits from another row's on the other side."""
+    low, high = _sides(tile)
+    differing = np.zeros((len(low), len(high)), np.uint8)
+    for word in as_matrix(tile["sketch"]).view(np.uint64).T:
+        differing += np.bitwise_count(word[low, None] ^ word[high])
+    alike = (differing <= tolerance) & (low[:, None] != high)
+    return np.union1d(low[alike.any(axis=1)], high[alike.any(axis=0)])
 
 
 def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.RecordBatch]:
@@ -134,9 +184,8 @@ def _verify(batches: Iterator[pa.RecordBatch], threshold: float) -> Iterator[pa.
 
 def _close_rows(tile: pa.RecordBatch, threshold: float) -> tuple[np.ndarray, np.ndarray]:
     """The pairs of a tile's rows that reach the threshold and have not met in an earlier table."""
-    matrix, blocks = _scaled(tile["vector"]), tile["block"].to_numpy()
+    matrix, (low, high) = _scaled(tile["vector"]), _sides(tile)
     norms = np.linalg.norm(matrix, axis=1)
-    low, high = (np.flatnonzero(blocks == tile[side][0].as_py()) for side in ("low", "high"))
     close = matrix[low] @ matrix[high].T / np.outer(norms[low], norms[high]) >= threshold
     left, right = np.nonzero(close & (low[:, None] < high))
     left, right = low[left], high[right]

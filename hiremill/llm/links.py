@@ -20,7 +20,7 @@ from hiremill.operators.keyed import join_skewed
 ship_with_tasks(__name__)
 
 LINK_SUMMARY = "node bigint, anchor bigint, n_links bigint"
-_TILES_PER_BATCH = 256
+TILES_PER_BATCH = 256
 
 
 def summarize_tile(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -38,7 +38,7 @@ def summarize_tile(tile: pa.RecordBatch, left: np.ndarray, right: np.ndarray) ->
 
 def summary_batches(summaries: Iterable[np.ndarray]) -> Iterator[pa.RecordBatch]:
     """The results of ``summarize_tile`` as batches of ``LINK_SUMMARY``."""
-    for some in batched(summaries, _TILES_PER_BATCH):
+    for some in batched(summaries, TILES_PER_BATCH):
         yield pa.record_batch(list(np.hstack(some)), names=["node", "anchor", "n_links"])
 
 

@@ -1,10 +1,17 @@
 import math
 
 import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from hiremill.llm.embedding_dedup import choose_tables, embedding_components
+from hiremill.llm.embedding_dedup import (
+    SKETCH_BITS,
+    choose_tables,
+    embedding_components,
+    like_sketches,
+    sketch_tolerance,
+)
 from hiremill.llm.queries import embedding_duplicates
 from tests.llm.corpus import VECTORS, classes_from_links, frame, tuples
 
@@ -61,6 +68,22 @@ def test_odd_rows(spark):
     assert tuples(embedding_components(clashing), *COLUMNS) == expected
 
 
+def test_only_rows_with_a_like_sketch_on_the_other_side_are_candidates():
+    sketches = [[0, 0], [-1, -1], [-1, -2], [3, -(2**63)], [15, 15]]
+    within = pa.record_batch({"sketch": sketches, "block": [0] * 5, "low": [0] * 5, "high": [0] * 5})
+    across = pa.record_batch({"sketch": sketches, "block": [0, 0, 0, 1, 1], "low": [0] * 5, "high": [1] * 5})
+    assert like_sketches(within, 2).tolist() == [1, 2]
+    assert like_sketches(within, 3).tolist() == [0, 1, 2, 3]
+    assert like_sketches(across, 3).tolist() == [0, 3]
+    assert like_sketches(across[:3], 3).tolist() == []
+
+
+def test_the_tolerance_is_the_least_that_keeps_the_misses_of_sketches_rare():
+    differing = np.random.default_rng(5).binomial(SKETCH_BITS, math.acos(0.95) / math.pi, 10**6)
+    tolerance = sketch_tolerance(0.95, 0.01)
+    assert np.mean(differing > tolerance) <= 0.01 < np.mean(differing >= tolerance)
+
+
 def test_empty_table(spark):
     assert tuples(embedding_components(frame(spark, [], VECTORS))) == []
 
