@@ -112,12 +112,13 @@ class PivotTable(NamedTuple):
     def search(self, query: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best ``k``, and how many vectors had to be scored."""
         bounds = self.score_bounds(float(query @ query), distances)
-        order = np.argsort(-bounds)
+        order = _greatest_first(bounds)
+        bounds = bounds[order]
         ids = scores = np.empty(0, np.int64)
         done = 0
-        while done < len(order) and (len(scores) < k or bounds[order[done]] >= scores[-1]):
+        while done < len(order) and (len(scores) < k or bounds[done:].max() >= scores[-1]):
             chosen = order[done : 2 * done + k]
-            fresh = np.einsum("ij,j->i", self.vectors.take(chosen, axis=0), query)
+            fresh = (self.vectors.take(chosen, axis=0) @ query).astype(np.int64)
             rivals = np.flatnonzero(fresh >= scores[-1]) if len(scores) == k else slice(None)
             ids, scores = np.append(ids, self.ids[chosen[rivals]]), np.append(scores, fresh[rivals])
             best = np.lexsort((ids, -scores))[:k]
@@ -125,6 +126,17 @@ class PivotTable(NamedTuple):
         return ids, scores, done
 
 
+def _greatest_first(bounds: np.ndarray) -> np.ndarray:
+    """The falling order of the bounds to 16 bits of their range, which a radix sort finds in linear time."""
+    drops = bounds.max(initial=-np.inf) - bounds
+    return np.argsort((drops * (0xFFFF / drops.max(initial=1))).astype(np.uint16), kind="stable")
+
+
+def exact_type(greatest_square: float) -> type:
+    """The fastest type in which inner products are exact. No partial sum exceeds the greatest squared length."""
+    return np.float32 if greatest_square < 2**24 else np.float64 if greatest_square < 2**53 else np.int64
+
+
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     vectors = one_row_per_id(rows, id_column, vector_column).select(
         column_named(id_column).cast("bigint").alias("id"), column_named(vector_column).alias("vector")
@@ -150,8 +162,9 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], k: int, exclude_own_id: boo
     for tile in sorted_groups(batches, ["tile"]):
         ids, vectors, distances = tile["id"].to_numpy(), as_matrix(tile["vector"]), as_matrix(tile["distances"])
         size = tile["is_query"].false_count
-        squares = np.einsum("ij,ij->i", vectors[:size], vectors[:size]).astype(float)
-        table = PivotTable(ids[:size], vectors[:size], squares, np.ascontiguousarray(distances[:size].T))
+        squares = np.einsum("ij,ij->i", vectors, vectors).astype(float)
+        vectors = vectors.astype(exact_type(squares.max()))
+        table = PivotTable(ids[:size], vectors[:size], squares[:size], np.ascontiguousarray(distances[:size].T))
         results = [np.empty((3, 0), np.int64)]
         for row in range(size, len(tile)):
             found, scores, _ = table.search(vectors[row], distances[row], k + exclude_own_id)
