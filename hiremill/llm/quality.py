@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from hiremill.execution import ship_with_tasks
 from hiremill.frames import column_named
 from hiremill.llm.attention import AttentionModel, fit
-from hiremill.llm.inputs import id_and_text, text_of
+from hiremill.llm.inputs import id_and_text, one_row_per_id, text_of
 from hiremill.llm.passages import N_FEATURES, Bags, describe_passages
 from hiremill.llm.tasks import as_blobs, as_lists, from_blobs, text_portions
 
@@ -41,10 +41,10 @@ def train_quality_model(
     and fewer if they hold over ``max_passages`` passages. Documents in it count whole.
 
     Labels that are null, neither 0 nor 1, or without a document are ignored. Several labels of one
-    document are averaged, and documents that share an id are an example each. With labels of one kind
-    the model predicts that kind, and without any it scores every text 1.
+    document are averaged, and rows that share an id are one example with their greatest text. With labels
+    of one kind the model predicts that kind, and without any it scores every text 1.
     """
-    texts = id_and_text(docs, id_column, text_column)
+    texts = id_and_text(one_row_per_id(docs, id_column, text_column), id_column, text_column)
     doc_id, mark = column_named(id_column).alias("doc_id"), column_named(label_column).cast("double")
     known = labels.where(mark.isin(0, 1)).groupBy(doc_id).agg(F.avg(mark).alias("label"))
     usable = known.join(texts.select("doc_id"), "doc_id", "left_semi")

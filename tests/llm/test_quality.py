@@ -113,3 +113,14 @@ def test_empty_tables(spark):
     untrained = train_quality_model(frame(spark, []), frame(spark, [], LABELS))
     assert tuples(score_quality(frame(spark, []), untrained)) == []
     assert tuples(score_quality(frame(spark, [(1, "any")]), untrained)) == [(1, "any", 1.0, 1)]
+
+
+def test_many_rows_under_one_id_are_one_example(spark):
+    rows = [(1, "A calm sentence that ends well."), (2, "$$$ 123 !!! 456")]
+    labels = frame(spark, [(1, 1), (2, 0)], "doc_id bigint, quality int")
+    plain, crowded = (
+        train_quality_model(frame(spark, some, "doc_id bigint, text string"), labels, max_documents=2)
+        for some in (rows, rows + rows[:1] * 500)
+    )
+    assert np.array_equal(plain.centre, crowded.centre)
+    assert np.array_equal(plain.weights.encoder, crowded.weights.encoder)
