@@ -28,7 +28,8 @@ from hiremill.operators.keyed import top_per_group
 
 ship_with_tasks(__name__)
 
-BLOCK_CANDIDATES, BLOCK_QUERIES = 16_384, 512
+# Each side is copied once for every block of the other, so blocks are as large as a task can well hold.
+BLOCK_VECTORS = 16_384
 # Bounds are loosened by this share of the figures behind them, which is more than rounding can take away.
 _ROUNDING = 1e-6
 
@@ -46,8 +47,8 @@ def top_inner_products(
     exclude_own_id: bool = True,
     n_pivots: int = 32,
     pivot_sample: int = 2048,
-    block_candidates: int = BLOCK_CANDIDATES,
-    block_queries: int = BLOCK_QUERIES,
+    block_candidates: int = BLOCK_VECTORS,
+    block_queries: int = BLOCK_VECTORS,
     id_column: str = "vec_id",
     vector_column: str = "embedding",
 ) -> DataFrame:
@@ -67,7 +68,8 @@ def top_inner_products(
     sample = candidates.orderBy(F.xxhash64("id")).limit(pivot_sample).toArrow()["vector"].combine_chunks()
     distances = _pivot_distances(F.col("vector"), choose_pivots(as_matrix(sample), n_pivots)).alias("distances")
     n_rows = max(math.ceil(queries.count() / block_queries), 1)
-    n_columns = max(math.ceil(candidates.count() / block_candidates), 1)
+    n_cores = queries.sparkSession.sparkContext.defaultParallelism
+    n_columns = math.ceil(max(candidates.count() / block_candidates, n_cores / n_rows))
 
     def sent(rows: DataFrame, is_query: bool, n_own: int, n_other: int) -> DataFrame:
         tabled = rows.select("id", "vector", distances, F.lit(is_query).alias("is_query"))
