@@ -18,6 +18,9 @@ QUERIES = {
         queries.deduplicated_lines,
         queries.sharded_documents,
         queries.nearest_embeddings,
+        queries.whitened_embeddings,
+        queries.url_verdicts,
+        queries.filter_interactions,
     )
 }
 

@@ -1,28 +1,42 @@
 """The operators with production settings over a folder of corpus tables, each ``(spark, data_dir) -> DataFrame``.
 
-The tables are ``documents`` (doc_id, text), ``labels`` (doc_id, quality) and ``embeddings`` (vec_id,
-embedding). Vocabularies are read from the folder that ``TOKENIZER_DIR`` names. Where an operator
-returns texts or token ids, the query reports their digests, by which two runs can be compared.
+The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``embeddings``
+(vec_id, embedding) and ``pages`` (page_id, url). Vocabularies are read from the folder that ``TOKENIZER_DIR``
+names. Where an operator returns texts or token ids, the query reports their digests, by which two runs
+can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.execution import spread
+from hiremill.frames import small_frame, text_array
 from hiremill.llm.attention import AttentionModel
 from hiremill.llm.byte_bpe import round_trip
 from hiremill.llm.embedding_dedup import embedding_components
-from hiremill.llm.inputs import tokenizer_file
+from hiremill.llm.filter_audit import audit_filters
+from hiremill.llm.inputs import is_finite_vector, tokenizer_file
 from hiremill.llm.jaccard_join import jaccard_classes
 from hiremill.llm.line_dedup import drop_shared_lines
 from hiremill.llm.packing import pack_documents
 from hiremill.llm.quality import score_quality, train_quality_model
 from hiremill.llm.sharding import assign_shards, shard_of, uniform_layout
+from hiremill.llm.text_filters import FILTERS, judge_texts
 from hiremill.llm.token_counts import count_tokens
 from hiremill.llm.top_k import quantize, top_inner_products
+from hiremill.llm.url_filters import ALLOW, BLOCK, judge_urls
+from hiremill.llm.whitening import fit_whitening, identity_error, whiten
+from hiremill.operators.keyed import join_skewed
 from hiremill.sources.tables import read_table_as_stored
 
 N_SHARDS = 16
+URL_RULES = [
+    ("org/", ALLOW),
+    ("example.org/es/", BLOCK),
+    ("example.org/en/1", BLOCK),
+    ("com/fr/", ALLOW),
+    ("com/de/", BLOCK),
+]
 
 
 def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -90,6 +104,38 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     return top_inner_products(vectors.where("vec_id % 20 = 0"), vectors, k=20)
 
 
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding, in steps of 1/1024, along its eight leading components, with figures that check the fit."""
+    embeddings = read_table_as_stored(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
+    vectors = embeddings.select("vec_id", F.transform("embedding", _offset_steps).alias("embedding"))
+    model = fit_whitening(vectors, n_components=8)
+    whitened = whiten(vectors, model).withColumn("deviation", _scaled_square_distance(vectors, model.n_vectors))
+    return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
+        "vec_id",
+        (F.col("index") + 1).alias("component"),
+        F.lit(model.n_vectors).cast("bigint").alias("n"),
+        "deviation",
+        "whitened",
+        F.get(F.lit(model.explained.tolist()).cast("array<double>"), "index").alias("explained"),
+        F.lit(identity_error(whitened, len(model.components))).alias("identity_error"),
+    )
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether each page's URL is allowed or blocked, and by which rule; one that no rule fits is allowed."""
+    pages = read_table_as_stored(spark, data_dir, "pages").select("page_id", "url")
+    return judge_urls(pages, small_frame(spark, URL_RULES, "pattern string, verdict string")).drop("url")
+
+
+def filter_interactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five text filters, A to E, remove from each source in each of their 120 orders, labelled texts included."""
+    marks = (F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic"))
+    labels = read_table_as_stored(spark, data_dir, "labels").groupBy("doc_id").agg(*marks)
+    judged = join_skewed(judge_texts(_documents(spark, data_dir)), labels, ["doc_id"])
+    tallies = {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")}
+    return audit_filters(judged, dict(zip("ABCDE", map(F.col, FILTERS))), tallies=tallies, separator="")
+
+
 def quality_model(spark: SparkSession, data_dir: str) -> AttentionModel:
     """The classifier learnt from the folder's labelled documents, a quarter of which are held out."""
     labels = read_table_as_stored(spark, data_dir, "labels")
@@ -111,5 +157,21 @@ def _is_held_out() -> Column:
     return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
 
 
+def _offset_steps(entry: Column) -> Column:
+    """Whole numbers far from zero, on which any carelessness in centring shows."""
+    steps = 1024 * entry.cast("double")
+    return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + 100_000).otherwise(F.raise_error("an entry is too large"))
+
+
+def _scaled_square_distance(vectors: DataFrame, n_vectors: int) -> Column:
+    """The squared distance of ``n_vectors`` times an ``embedding`` from their sum: exact, or null beyond 64 bits."""
+    exact = "decimal(38, 0)"
+    by_place = vectors.select(F.posexplode("embedding")).groupBy("pos").agg(F.sum(F.col("col").cast(exact)))
+    sums = text_array(f"{total:f}" for _, total in sorted(by_place.collect())).cast(f"array<{exact}>")
+    gaps = F.zip_with("embedding", sums, lambda x, total: F.zeroifnull(x).cast(exact) * n_vectors - total)
+    squares = F.transform(gaps.try_cast("array<bigint>"), lambda gap: F.try_multiply(gap, gap))
+    return F.aggregate(squares, F.lit(0).cast("bigint"), lambda total, square: F.try_add(total, square))
+
+
 def _text_bytes() -> Column:
     return F.coalesce("text", F.lit("")).cast("binary")
