@@ -1,13 +1,13 @@
 """A table of vectors as a centred matrix in blocks of rows, with the products that bidiagonalisation needs.
 
-The blocks are saved, dealt out and cached once, and never move again. Their stretches of the left
-vectors form a second table, which each step joins to them and writes anew to the shared folder. So a
-step is one pass, its lineage is two saved tables, and only sums with an entry per column leave the tasks.
+Each block lies in one row of a saved table, together with its stretch of all left vectors. A step is one
+pass without a shuffle that reads this table and writes the next to the shared folder, so a lost executor
+costs only its running tasks. Only sums with an entry per column and left vector leave the tasks.
 """
 
 import math
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import ExitStack
 from functools import partial
 from typing import NamedTuple
 
@@ -23,8 +23,9 @@ from hiremill.llm.tasks import as_lists, as_matrix
 
 ship_with_tasks(__name__)
 
-BLOCK_ENTRIES = 1 << 17
-BLOCKS_PER_TASK = 256
+# Spark reads thousands of a table's rows at a time, so a block has to be small.
+BLOCK_ENTRIES = 1 << 13
+_BLOCK = "n_rows int, entries binary, lefts binary, sums array<double>"
 
 
 class Pending(NamedTuple):
@@ -38,52 +39,43 @@ class Pending(NamedTuple):
 
 
 class CentredRows:
-    """A ``lanczos.TallMatrix``; get one from ``centred_rows``."""
+    """A ``lanczos.TallMatrix`` of the column ``vector``, which has at least one row, less ``mean``.
 
-    def __init__(self, blocks: DataFrame, mean: np.ndarray, norm: float):
-        self.blocks, self.mean, self.norm, self.width = blocks, mean, norm, len(mean)
-        self._lefts: DataFrame | None = None
+    Its table is removed when it is closed.
+    """
+
+    def __init__(self, vectors: DataFrame, mean: np.ndarray, block_entries: int = BLOCK_ENTRIES):
+        self.mean, self.width = mean, len(mean)
         self._pending: Pending | None = None
-        self._saved = ExitStack()
+        self._table = ExitStack()
+        cut = partial(_cut_blocks, mean=mean, n_rows=max(block_entries // len(mean), 1))
+        self.norm = math.sqrt(self._save(vectors.mapInArrow(cut, _BLOCK))[0])
+
+    def close(self) -> None:
+        self._table.close()
 
     def restart(self) -> None:
-        self._saved.close()
-        self._lefts = self._pending = None
+        self._pending = None
 
     def step(self, right: np.ndarray, beta: float) -> tuple[float, np.ndarray]:
-        blocks = self.blocks if self._lefts is None else self.blocks.join(self._lefts.hint("merge"), "block")
         multiply = partial(_multiply, mean=self.mean, right=right, beta=beta, pending=self._pending)
-        seen, totals = Observation(), vector_to_array(Summarizer.sum(array_to_vector(F.col("sums")))).alias("sums")
-        lefts = blocks.mapInArrow(multiply, "block bigint, lefts binary, sums array<double>").observe(seen, totals)
-        with self._saved.pop_all():
-            self._lefts = self._saved.enter_context(temporary_table(lefts.drop("sums")))
-
-        product, overlaps, (square,) = np.split(np.array(seen.get["sums"]), [self.width, -1])
+        product, overlaps, (square,) = np.split(self._save(self.blocks.mapInArrow(multiply, _BLOCK)), [self.width, -1])
         self._pending = Pending(overlaps, math.sqrt(max(square - overlaps @ overlaps, 0)))
         # The overlaps' share of the product lies among the earlier right vectors, and is removed with them.
         return self._pending.alpha, product
 
+    def _save(self, blocks: DataFrame) -> np.ndarray:
+        """Put ``blocks`` in place of the present ones, and return the total of their ``sums``."""
+        seen, total = Observation(), vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+        observed = blocks.observe(seen, total.alias("total")).drop("sums")
+        with self._table.pop_all():
+            self.blocks = self._table.enter_context(temporary_table(observed))
+        return np.array(seen.get["total"])
+
 
-@contextmanager
-def centred_rows(vectors: DataFrame, mean: np.ndarray, block_entries: int = BLOCK_ENTRIES) -> Iterator[CentredRows]:
-    """The column ``vector``, which has at least one row, less ``mean``. Its scratch tables are removed afterwards."""
-    cut = partial(_cut_blocks, mean=mean, n_rows=max(block_entries // len(mean), 1))
-    blocks = vectors.mapInArrow(cut, "n_rows int, entries binary, square double")
-    seen = Observation()
-    counted = blocks.observe(seen, F.count("*").alias("n_blocks"), F.sum("square").alias("square"))
-    with temporary_table(counted.withColumn("block", F.monotonically_increasing_id())) as saved:
-        n_blocks, norm = seen.get["n_blocks"], math.sqrt(seen.get["square"])
-        if not math.isfinite(norm):
-            raise ValueError("the variance of the vectors is too large for double precision")
-        n_cores = vectors.sparkSession.sparkContext.defaultParallelism
-        n_tasks = max(min(n_blocks, n_cores), n_blocks // BLOCKS_PER_TASK)
-        placed = saved.drop("square").repartition(n_tasks, "block").sortWithinPartitions("block").persist()
-        matrix = CentredRows(placed, mean, norm)
-        try:
-            yield matrix
-        finally:
-            matrix.restart()
-            placed.unpersist()
+def _block(n_rows: int, entries: bytes, lefts: bytes, sums: np.ndarray) -> pa.RecordBatch:
+    columns = {"n_rows": np.int32([n_rows]), "entries": [entries], "lefts": [lefts], "sums": as_lists(sums[None])}
+    return pa.record_batch(columns)
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], mean: np.ndarray, n_rows: int) -> Iterator[pa.RecordBatch]:
@@ -93,8 +85,7 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], mean: np.ndarray, n_rows: int
             rows = as_matrix(batch["vector"][start : start + n_rows], len(mean))
             with np.errstate(over="ignore"):
                 narrow, square = rows.astype(np.float32), np.square(rows - mean).sum()
-            entries = (narrow if np.array_equal(narrow, rows) else rows).tobytes()
-            yield pa.record_batch({"n_rows": np.int32([len(rows)]), "entries": [entries], "square": [square]})
+            yield _block(len(rows), (narrow if np.array_equal(narrow, rows) else rows).tobytes(), b"", square[None])
 
 
 def _multiply(
@@ -102,14 +93,13 @@ def _multiply(
 ) -> Iterator[pa.RecordBatch]:
     """Each block's stretch of the next left vector, and its share of that vector's products with X and all lefts."""
     for batch in batches:
-        for index, n_rows in enumerate(batch["n_rows"].to_pylist()):
-            entries = batch["entries"][index].as_buffer()
-            rows = np.frombuffer(entries, f"f{entries.size // n_rows // len(mean)}").reshape(n_rows, -1) - mean
+        for block in zip(*batch.columns):
+            n_rows, entries, stored = (value.as_py() for value in block)
+            rows = np.frombuffer(entries, f"f{len(entries) // n_rows // len(mean)}").reshape(n_rows, -1) - mean
             left, lefts = rows @ right, np.empty((0, n_rows))
             if pending:
-                lefts = np.frombuffer(batch["lefts"][index].as_buffer()).reshape(-1, n_rows).copy()
+                lefts = np.frombuffer(stored).reshape(-1, n_rows).copy()
                 lefts[-1] = (lefts[-1] - pending.overlaps @ lefts[:-1]) / pending.alpha
                 left -= beta * lefts[-1]
             lefts = np.vstack([lefts, left])
-            block, sums = batch["block"][index : index + 1], np.append(left @ rows, lefts @ left)
-            yield pa.record_batch({"block": block, "lefts": [lefts.tobytes()], "sums": as_lists(sums[None])})
+            yield _block(n_rows, entries, lefts.tobytes(), np.append(left @ rows, lefts @ left))

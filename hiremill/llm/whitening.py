@@ -5,6 +5,7 @@ bidiagonalisation over all rows. No covariance matrix is formed. Applying them i
 """
 
 import math
+from contextlib import closing
 from itertools import combinations_with_replacement
 from typing import NamedTuple
 
@@ -18,7 +19,7 @@ from hiremill.execution import ship_with_tasks
 from hiremill.frames import column_named
 from hiremill.llm.inputs import is_finite_vector
 from hiremill.llm.lanczos import leading_singular
-from hiremill.llm.row_blocks import BLOCK_ENTRIES, centred_rows
+from hiremill.llm.row_blocks import BLOCK_ENTRIES, CentredRows
 from hiremill.llm.tasks import as_lists, as_matrix
 
 ship_with_tasks(__name__)
@@ -70,7 +71,9 @@ def fit_whitening(
         return Whitening(int(n_vectors), np.empty(0), np.empty((0, 0)), np.empty(0), 0.0)
 
     mean = np.array(sums) / n_vectors
-    with centred_rows(vectors, mean, block_entries) as matrix:
+    with closing(CentredRows(vectors, mean, block_entries)) as matrix:
+        if not math.isfinite(matrix.norm):
+            raise ValueError("the variance of the vectors is too large for double precision")
         values, components = leading_singular(matrix, n_components, seed)
     # Even equal vectors differ from their mean by its rounding.
     varies = values / math.sqrt(n_vectors) > 1e-14 * np.linalg.norm(mean)

@@ -1,4 +1,5 @@
 import math
+from contextlib import closing
 
 import numpy as np
 import pyarrow as pa
@@ -9,7 +10,7 @@ from pyspark.sql import functions as F
 from hiremill import storage
 from hiremill.llm.lanczos import leading_singular
 from hiremill.llm.queries import whitened_embeddings
-from hiremill.llm.row_blocks import centred_rows
+from hiremill.llm.row_blocks import CentredRows
 from hiremill.llm.whitening import fit_whitening, identity_error, whiten
 from tests.llm.corpus import VECTORS, frame, tuples
 
@@ -121,21 +122,13 @@ def test_many_blocks_with_ties_and_a_repeated_row_in_a_third_of_them(strained):
     assert identity_error(whiten(vectors_of(strained, rows), model), 4) < 1e-9
 
 
-def test_left_vectors_stay_orthonormal_when_the_cached_blocks_are_lost(spark):
-    rows = with_spectrum(0.05 ** np.arange(7))
-    vectors = vectors_of(spark, rows).withColumnRenamed("embedding", "vector")
+def test_left_vectors_stay_orthonormal_and_no_scratch_table_is_left(spark):
+    vectors = vectors_of(spark, with_spectrum(0.05 ** np.arange(7))).withColumnRenamed("embedding", "vector")
     scratch = f"{storage.checkpoint_root(spark)}/hiremill"
     before = storage.list_names(spark, scratch)
-    with centred_rows(vectors, np.zeros(7), block_entries=700) as matrix:
-        step = matrix.step
-
-        def step_and_lose_blocks(right, beta):
-            spark.catalog.clearCache()
-            return step(right, beta)
-
-        matrix.step = step_and_lose_blocks
+    with closing(CentredRows(vectors, np.zeros(7), block_entries=700)) as matrix:
         np.testing.assert_allclose(leading_singular(matrix, 7).values, 0.05 ** np.arange(7), rtol=1e-7)
-        stretches = [np.frombuffer(blob).reshape(7, -1) for (blob,) in tuples(matrix._lefts, "lefts")]
+        stretches = [np.frombuffer(blob).reshape(7, -1) for (blob,) in tuples(matrix.blocks, "lefts")]
     finished = np.hstack(stretches)[:-1]
     assert len(stretches) >= 4 and np.abs(finished @ finished.T - np.eye(6)).max() < 1e-14
     assert storage.list_names(spark, scratch) == before
