@@ -9,7 +9,8 @@ from typing import Any
 from py4j.protocol import Py4JJavaError
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill import storage
 
@@ -23,6 +24,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame, where: Column | None = None) -> tuple[DataFrame, int]:
+    """``materialize``, and count on the way all rows or those that meet ``where``."""
+    seen = Observation()
+    saved = materialize(rows.observe(seen, (F.count("*") if where is None else F.count_if(where)).alias("count")))
+    return saved, seen.get["count"]
+
+
 def materialize_as_table(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
     """Like ``materialize``, but as Parquet, so that later plans know the true size of the rows.
 

@@ -1,7 +1,7 @@
 """Sheets as UTF-8 CSV, each in a folder of its own and under its own exact header.
 
 Spark's CSV writer takes one header for all files and refuses names that differ only in case. So the
-records are formatted here and written as text, which is why the file names end in ``.txt``.
+records are formatted here and written as ``named_files``.
 """
 
 from collections.abc import Sequence
@@ -9,30 +9,35 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from hiremill import storage
 from hiremill.execution import materialize
 from hiremill.frames import as_struct
 from hiremill.functions.csv_text import join_cells
 from hiremill.operators.sheets import Sheets
-from hiremill.sinks.files import partitioned
+from hiremill.sinks.named_files import write_files
 from hiremill.sources.csv_files import explode_records, split_files
 
 # A file is read back as one value, so none may grow large.
 RECORDS_PER_PART = 10_000
+_FILE = "part-00000.csv"
 _PART = ["workspace_id", "part"]
 
 
 def replace_sheets(sheets: Sheets, keys: Sequence[str], path: str) -> None:
     """Write one file per value of ``keys``, in place of that sheet's earlier file."""
-    partitioned(_lines(sheets, keys), keys).text(path)
+    write_files(_lines(sheets, keys), path)
 
 
 def write_sheets(sheets: Sheets, path: str, records_per_part: int = RECORDS_PER_PART) -> None:
     """Write ``workspace_id=<id>/part=<n>`` under a new folder. Each part repeats the header."""
+    if storage.exists(sheets.records.sparkSession, path):
+        raise FileExistsError(path)
     records = sheets.records.withColumn("part", F.expr(f"(record_no - 1) div {records_per_part}"))
     sizes = records.groupBy("workspace_id").count()
     parts = F.expr(f"sequence(0, greatest(count - 1, 0) div {records_per_part})")
     headers = sheets.headers.join(sizes, "workspace_id", "left").withColumn("part", F.explode(parts))
-    _lines(Sheets(headers, records), _PART).write.partitionBy(*_PART).text(path)
+    write_files(_lines(Sheets(headers, records), _PART), path)
+    storage.create_text(records.sparkSession, f"{path}/_SUCCESS", "")
 
 
 def read_sheets(spark: SparkSession, path: str) -> Sheets:
@@ -51,8 +56,5 @@ def read_sheets(spark: SparkSession, path: str) -> Sheets:
 def _lines(sheets: Sheets, keys: Sequence[str]) -> DataFrame:
     headers = sheets.headers.select(*keys, F.lit(0).alias("record_no"), join_cells("header").alias("line"))
     lines = headers.union(sheets.records.select(*keys, "record_no", join_cells("cells")))
-    # Opening files costs more than the bytes suggest, so the tasks are not merged by size.
-    n_tasks = int(lines.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Given the bare keys, Spark would skip this shuffle when both sides were last shuffled by them.
-    gathered = lines.repartition(n_tasks, F.xxhash64(*keys))
-    return gathered.sortWithinPartitions(*keys, "record_no").drop("record_no")
+    path = F.concat_ws("/", *(F.concat(F.lit(f"{key}="), lines[key].cast("string")) for key in keys), F.lit(_FILE))
+    return lines.select(path.alias("path"), F.col("record_no").alias("place"), "line")

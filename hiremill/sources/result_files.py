@@ -5,10 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill import storage
-from hiremill.frames import small_frame
 from hiremill.functions.text import matches_fully
 from hiremill.operators.keyed import IdFilter
+from hiremill.sources.folders import read_folder
 
 # The CSV file name of each dataset. Whole names are matched, so a backup never passes for the jobs.
 DATASET_FILES = {
@@ -23,21 +22,21 @@ def read_workspace_folder(spark: SparkSession, folder: str, workspace_id: int =
     """All files under a folder, in the form of the ``result_files`` table.
 
     ``file_id`` is a hash of the workspace and of the file's path, time and length, so a rewritten file
-    is a new one. Spark's reader skips files of zero bytes; those are added from a listing.
+    is a new one.
     """
-    relative_path = F.substr("path", F.lit(len(storage.qualified(spark, folder)) + 2)).alias("path")
-    read = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(folder)
-    listed = small_frame(spark, list(storage.empty_files(spark, folder)), "path string, millis bigint")
-    files = read.select(relative_path, F.col("modificationTime").alias("modified_at"), "length", "content").union(
-        listed.select("path", F.timestamp_millis("millis"), F.lit(0), F.lit(b""))
-    )
-    return files.select(
-        F.xxhash64(F.lit(workspace_id), "path", "modified_at", "length").alias("file_id"),
-        F.lit(workspace_id).cast("bigint").alias("workspace_id"),
-        "path",
-        "modified_at",
-        "content",
-    )
+    return _as_result_files(read_folder(spark, folder).withColumn("workspace_id", F.lit(workspace_id).cast("bigint")))
+
+
+def read_workspace_folders(spark: SparkSession, root: str) -> DataFrame:
+    """``read_workspace_folder`` for every folder in ``root`` whose name is a workspace's id."""
+    name, rest = (F.regexp_extract("path", r"(?s)\A(-?[0-9]+)/(.*)", group) for group in (1, 2))
+    files = read_folder(spark, root).withColumns({"workspace_id": name.try_cast("bigint"), "path": rest})
+    return _as_result_files(files.where("workspace_id IS NOT NULL"))
+
+
+def _as_result_files(files: DataFrame) -> DataFrame:
+    described = ["workspace_id", "path", "modified_at"]
+    return files.select(F.xxhash64(*described, "length").alias("file_id"), *described, "content")
 
 
 def _dataset(path: str, datasets: Sequence[str]) -> Column:
@@ -46,7 +45,7 @@ def _dataset(path: str, datasets: Sequence[str]) -> Column:
     )
 
 
-def _staleness() -> Column:
+def staleness() -> Column:
     """Least for the file modified last; ties go to the result folder, then to the smallest path."""
     return F.struct(-F.unix_micros("modified_at"), ~F.col("path").startswith(RESULT_FOLDER), "path", "file_id")
 
@@ -61,7 +60,7 @@ def latest_files(files: DataFrame) -> DataFrame:
 
     def choice(name: str) -> Column:
         belongs = F.col("dataset") == name
-        current = F.min_by(F.struct("file_id", "path", "modified_at"), F.when(belongs, _staleness()))
+        current = F.min_by(F.struct("file_id", "path", "modified_at"), F.when(belongs, staleness()))
         return F.struct(F.lit(name).alias("dataset"), F.count_if(belongs).alias("n_candidates"), current.alias("file"))
 
     return (
@@ -76,5 +75,5 @@ def latest_files(files: DataFrame) -> DataFrame:
 def current_files(files: DataFrame, datasets: Sequence[str] = tuple(DATASET_FILES)) -> DataFrame:
     """The current file of each workspace and dataset, with its content. The choice reads names only."""
     candidates = dataset_files(files, datasets)
-    chosen = candidates.groupBy("workspace_id", "dataset").agg(F.min_by("file_id", _staleness()).alias("file_id"))
+    chosen = candidates.groupBy("workspace_id", "dataset").agg(F.min_by("file_id", staleness()).alias("file_id"))
     return IdFilter(chosen.select("file_id"))(candidates)

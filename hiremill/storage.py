@@ -4,7 +4,7 @@ import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,6 +55,31 @@ def empty_files(spark: SparkSession, folder: str) -> Iterator[tuple[str, int]]:
             yield name, entry.getModificationTime()
 
 
+def file_size(spark: SparkSession, path: str) -> int:
+    file_system, location = _locate(spark, path)
+    status = file_system.getFileStatus(location)
+    if status.isDirectory():
+        raise IsADirectoryError(path)
+    return status.getLen()
+
+
+def last_byte(spark: SparkSession, path: str) -> bytes:
+    """Empty for an empty file."""
+    file_system, location = _locate(spark, path)
+    with closing(file_system.open(location)) as stream:
+        stream.seek(max(file_size(spark, path) - 1, 0))
+        return bytes(stream.readAllBytes())
+
+
+def move_over(spark: SparkSession, draft: str, path: str) -> None:
+    """Give a finished draft its name, or copy it over the file that has that name."""
+    (file_system, source), (_, location) = _locate(spark, draft), _locate(spark, path)
+    file_system.mkdirs(location.getParent())
+    if file_system.exists(location) or not file_system.rename(source, location):
+        copy = spark._jvm.org.apache.hadoop.fs.FileUtil.copy
+        copy(file_system, source, file_system, location, False, True, spark._jsc.hadoopConfiguration())
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     file_system, location = _locate(spark, path)
     stream = file_system.open(location)
@@ -125,9 +150,9 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 
 @contextmanager
-def temporary_folder(spark: SparkSession, purpose: str) -> Iterator[str]:
-    """A new ``scratch_folder`` that is removed afterwards."""
-    folder = scratch_folder(spark, purpose)
+def temporary_folder(spark: SparkSession, purpose: str, parent: str | None = None) -> Iterator[str]:
+    """A new folder in ``parent``, by default a ``scratch_folder``, that is removed afterwards."""
+    folder = scratch_folder(spark, purpose) if parent is None else f"{parent}/{purpose}-{uuid.uuid4().hex}"
     try:
         yield folder
     finally:
