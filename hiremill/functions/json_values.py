@@ -43,7 +43,7 @@ def _whole_document(marked: Column, kind: str) -> Column:
     return computed_once(parsed, lambda found: F.when(F.get(F.map_keys(found), 1) == "complete", found["document"]))
 
 
-def _is_one_value(marked: Column) -> Column:
+def is_one_value(marked: Column) -> Column:
     """Only a single valid value can stand both in an object and in an array. The parser merely skips over it."""
     envelopes = (F.format_string(f'{{"document":{place},"complete":true}}', marked) for place in ("%s", "[%s]"))
     in_object, in_array = (F.from_json(envelope, "complete boolean", _STRICT)["complete"] for envelope in envelopes)
@@ -54,6 +54,7 @@ def _top_level_parts(marked: Column) -> Column:
     """The items, or the keys and values, of a valid array or object, found by counting brackets; else null.
 
     This is the slow way, for what ``from_json`` cannot return as text: values over a thousand levels deep.
+    Like that function, it gives compact JSON.
     """
 
     def advance(state: Column, token: Column) -> Column:
@@ -65,17 +66,17 @@ def _top_level_parts(marked: Column) -> Column:
 
     def split(text: Column) -> Column:
         def between(left: Column, right: Column) -> Column:
-            part = F.substr(text.cast("binary"), left + 1, right - left - 1)
-            return F.btrim(part.cast("string"), F.lit(" \t\r\n"))
+            return F.substr(text.cast("binary"), left + 1, right - left - 1).cast("string")
 
         def parts(state: Column) -> Column:
             return F.array_compact(F.zip_with(F.array_prepend(state["cuts"], None), state["cuts"], between))
 
         tokens = F.regexp_extract_all(text, F.lit(rf'"{_CHARACTERS}"|[^"\[\]{{}},:]+|.'), 0)
         start = F.expr("named_struct('depth', 0, 'end', 0, 'cuts', CAST(array() AS array<int>))")
-        return F.when(_is_one_value(text), F.aggregate(tokens, start, advance, parts))
+        return F.aggregate(tokens, start, advance, parts)
 
-    return computed_once(F.btrim(marked, F.lit(" \t\r\n")), split)
+    compact = F.regexp_replace(marked, rf'("{_CHARACTERS}")|[ \t\r\n]+', "$1")
+    return F.when(is_one_value(marked), computed_once(compact, split))
 
 
 def _items(marked_array: Column) -> Column:

@@ -1,5 +1,6 @@
 """Schemas of the crawler's tables and of the job record."""
 
+_FILES = "file_id bigint, workspace_id bigint, path string, modified_at timestamp, content binary"
 _PAGES = "page_id bigint, run_id bigint, url string, fetched_at timestamp, html string"
 
 TABLES = {
@@ -27,7 +28,8 @@ TABLES = {
         hq_location string, location string, team_size int, founded_year int, total_funding string,
         latest_funding_stage string, logo_url string, batch string, industry string, tags array<string>,
         links struct<careers: string, blog: string>, is_hiring boolean, url string, api string""",
-    "result_files": "file_id bigint, workspace_id bigint, path string, modified_at timestamp, content binary",
+    "result_files": _FILES,
+    "edited_files": _FILES,
     "load_batches": """
         load_id bigint, table_name string, batch_no int, total_batches int, n_rows int, ok boolean,
         error string, sent_at timestamp""",

@@ -1,5 +1,7 @@
 """Saved CSV files, each with its own encoding and header."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -59,8 +61,8 @@ def profile_files(files: DataFrame) -> DataFrame:
     )
 
 
-def read_job_records(job_files: DataFrame) -> DataFrame:
-    """The records of daily job files with the 17 typed job fields, found by header name."""
+def typed_job_fields(cells: Sequence[Column]) -> list[Column]:
+    """The 17 job fields from their cells. A flag or a number that is not plainly written is null."""
 
     def typed(cell: Column, kind: str) -> Column:
         if kind == "string":
@@ -68,19 +70,22 @@ def read_job_records(job_files: DataFrame) -> DataFrame:
         pattern = _UNSIGNED_DECIMAL if kind == "double" else TYPE_PATTERNS[kind]
         return F.when(matches_fully(cell, pattern), cell.try_cast(kind))
 
-    cells = F.col("cells")
-    fields = [typed(cells[index], kind).alias(name) for index, (name, _, kind) in enumerate(JOB_FIELDS)]
+    return [typed(cell, kind).alias(name) for cell, (name, _, kind) in zip(cells, JOB_FIELDS)]
+
+
+def read_job_records(job_files: DataFrame) -> DataFrame:
+    """The records of daily job files with the 17 typed job fields, found by header name."""
     return (
         explode_records(split_files(decode_files(job_files)))
         .withColumn("cells", csv_text.cells_under("header", "cells", JOB_HEADERS))
-        .select("file_id", "record_no", *fields)
+        .select("file_id", "record_no", *typed_job_fields([F.col("cells")[index] for index in range(len(JOB_FIELDS))]))
     )
 
 
-def read_typed_records(files: DataFrame) -> DataFrame:
+def read_typed_records(files: DataFrame, file_key: Sequence[str] = ("file_id",)) -> DataFrame:
     """The records of one dataset's files with a column for every header, typed by ``infer_column_types``."""
     split = materialize(split_files(decode_files(files)))
-    kept = ["file_id", "record_no"]
+    kept = [*file_key, "record_no"]
     columns = name_columns(header_names(split), kept)
     types = dict(_column_types(split).select("column_name", "inferred_type").collect())
     texts = widen(explode_records(split.withColumn("places", column_places("header", columns))), kept, columns)

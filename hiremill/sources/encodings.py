@@ -8,20 +8,21 @@ from hiremill.execution import ship_with_tasks
 
 ship_with_tasks(__name__)
 
+ENCODINGS = ("utf-8", "gbk", "latin-1")
 BYTE_ORDER_MARK = b"\xef\xbb\xbf"
 
 
 def decode_files(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``text`` and its ``encoding``: the first of utf-8, gbk and latin-1 that fits.
 
-    The whole content is judged, and only then is a leading UTF-8 byte order mark dropped. Only the bytes
-    of files that are not UTF-8 leave the JVM.
+    A leading UTF-8 byte order mark is dropped, and all remaining bytes are judged, so none is ever replaced.
+    Only the bytes of files that are not UTF-8 leave the JVM.
     """
-    content, utf8, gbk = F.col("content"), F.col("utf8"), F.col("gbk")
+    content, utf8, gbk = _without_byte_order_mark(F.col("content")), F.col("utf8"), F.col("gbk")
     encoding = F.when(utf8.isNotNull(), "utf-8").when(gbk.isNotNull(), "gbk").otherwise("latin-1")
-    latin1 = F.decode(_without_byte_order_mark(content), "ISO-8859-1")
+    latin1 = decode_as(content, "latin-1")
     return (
-        files.withColumn("utf8", _utf8_text(_without_byte_order_mark(content)))
+        files.withColumn("utf8", _utf8_text(content))
         .withColumn("gbk", _gbk_text(F.when(utf8.isNull(), content)))
         .withColumns({"encoding": encoding, "text": F.coalesce(utf8, gbk, latin1)})
         .drop("content", "utf8", "gbk")
@@ -34,9 +35,19 @@ def decode_utf8_files(files: DataFrame) -> DataFrame:
     return files.withColumn("text", text).drop("content")
 
 
+def decode_as(content: Column, encoding: str) -> Column:
+    """Bytes as text in one of ``ENCODINGS``; null if they are not valid in it."""
+    if encoding == "latin-1":
+        return F.decode(content, "ISO-8859-1")
+    return _utf8_text(content) if encoding == "utf-8" else _gbk_text(content)
+
+
+def has_byte_order_mark(content: Column) -> Column:
+    return F.substring(content, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK)
+
+
 def _without_byte_order_mark(content: Column) -> Column:
-    marked = F.substring(content, 1, len(BYTE_ORDER_MARK)) == F.lit(BYTE_ORDER_MARK)
-    return F.when(marked, F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(content)
+    return F.when(has_byte_order_mark(content), F.substr(content, F.lit(len(BYTE_ORDER_MARK) + 1))).otherwise(content)
 
 
 def _utf8_text(content: Column) -> Column:
@@ -45,13 +56,10 @@ def _utf8_text(content: Column) -> Column:
 
 
 def _decode_gbk(content: bytes | None) -> str | None:
-    if content is None:
-        return None
     try:
-        text = content.decode("gbk")
+        return None if content is None else content.decode("gbk")
     except UnicodeDecodeError:
         return None
-    return content[len(BYTE_ORDER_MARK) :].decode("gbk", "replace") if content.startswith(BYTE_ORDER_MARK) else text
 
 
 def _gbk_text(content: Column) -> Column:

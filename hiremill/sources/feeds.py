@@ -86,6 +86,28 @@ def scan_feeds(feeds: DataFrame, fields: Sequence[str] = ALL_FIELDS) -> DataFram
     )
 
 
+def scan_feed_lines(lines: DataFrame) -> DataFrame:
+    """Replace each ``line`` of a feed in JSON Lines by its ``state``, its ``text`` and the typed fields.
+
+    The state is ``malformed``, ``not_object``, ``no_slug`` or ``company``. Only objects have fields.
+    """
+    kept = [column for column in lines.columns if column != "line"]
+    line, marked, members = F.col("line").cast("string"), F.col("marked"), F.col("members")
+    fault = (
+        F.when(~json_values.is_one_value(marked).eqNullSafe(True) | marked.isNull(), "malformed")
+        .when(~marked.rlike(r"\A\s*\{"), "not_object")
+        .alias("fault")
+    )
+    state = F.coalesce("fault", F.when(_field(members, "slug").isNull(), "no_slug").otherwise("company"))
+    text = F.regexp_replace(F.make_valid_utf8(line), r"\r\z", "")
+    return (
+        lines.select(*kept, text.alias("text"), json_values.mark(F.try_validate_utf8(line)).alias("marked"))
+        .select("*", fault)
+        .withColumn("members", _members(F.when(F.isnull("fault"), marked), ALL_FIELDS))
+        .select(*kept, state.alias("state"), "text", *(_field(members, name).alias(name) for name in ALL_FIELDS))
+    )
+
+
 def usable_rows(scanned: DataFrame) -> DataFrame:
     """The company rows of ``scan_feeds``."""
     return scanned.where("ord IS NOT NULL").drop("problem")
