@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from hiremill.execution import materialize
 from hiremill.frames import small_frame
 from hiremill.operators.ordering import number_rows
+from hiremill.sinks.batch_writer import BatchWriter
 from hiremill.sinks.serving import conformed
 
 # The SQLSTATE classes by which a database blames the data: bad values, constraints, checks and triggers.
@@ -30,6 +31,9 @@ class JdbcTarget:
     ``options`` are Spark's JDBC options, credentials included; the user must be allowed to create and
     alter tables. ``probe`` is any query that the database can answer. A table is read in ranges of the
     first ``split_on`` column that it has.
+
+    ``python_driver`` gives the ``module`` and ``arguments`` of a ``BatchWriter`` for the same database. Loads
+    that clear nothing then skip the staging table: the executors commit their batches side by side.
     """
 
     spark: SparkSession
@@ -39,6 +43,7 @@ class JdbcTarget:
     connections: int = 8
     split_on: Sequence[str] = ("row_id", "workspace_id")
     identifier_quote: str = '"'
+    python_driver: Mapping | None = field(default=None, repr=False)
 
     def check(self) -> None:
         self._reader(query=self.probe).load().first()
@@ -64,6 +69,9 @@ class JdbcTarget:
         ranges = {"partitionColumn": column, "lowerBound": low, "upperBound": high, "numPartitions": self.connections}
         return self._reader(dbtable=table, **ranges).load()
 
+    def count(self, table: str) -> int:
+        return int(self._reader(query=f"SELECT COUNT(*) AS n FROM {table}").load().first()[0])
+
     def execute(self, *statements: str) -> None:
         """Run statements in one transaction."""
         with self._transaction() as connection:
@@ -79,6 +87,10 @@ class JdbcTarget:
             self.execute(f"DELETE FROM {table}", insert)
 
     def load(self, table: str, rows: DataFrame, batch: Sequence[str], workspaces: DataFrame | None = None) -> DataFrame:
+        if self.python_driver and workspaces is None:
+            self.append(table, rows.limit(0))
+            dialect = {"connections": self.connections, "identifier_quote": self.identifier_quote}
+            return BatchWriter(**self.python_driver, **dialect).load(table, rows, batch)
         sizes = rows.groupBy(*batch).count().withColumnRenamed("count", "n_rows")
         batches = materialize(number_rows(sizes, [], batch, "staged_batch").drop("staged_batch_total"))
         numbered = rows.join(batches.drop("n_rows"), list(batch))
@@ -117,8 +129,7 @@ class JdbcTarget:
         staging, rows = f"staged_{uuid.uuid4().hex[:16]}", materialize(rows)
         try:
             self._write(staging, rows)
-            (found,) = self._reader(query=f"SELECT COUNT(*) AS n FROM {staging}").load().first()
-            if found != (expected := rows.count()):
+            if (found := self.count(staging)) != (expected := rows.count()):
                 raise RuntimeError(f"{found} rows were staged instead of {expected}; nothing was loaded")
             yield staging
         finally:
