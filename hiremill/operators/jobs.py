@@ -4,6 +4,8 @@ Links and details are extracted where the pages are read. Only those results are
 and pages that nothing asks for are not parsed.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,11 +15,12 @@ from hiremill.functions.detail_page import ATTRIBUTE_KEYS
 from hiremill.functions.job_fields import experience_text
 from hiremill.functions.text import null_if_empty
 from hiremill.operators import details
-from hiremill.operators.keyed import join_skewed, latest, sieve
+from hiremill.operators.keyed import join_skewed, sieve
 from hiremill.operators.links import job_links, with_links
 from hiremill.operators.records import with_salary_bounds
 from hiremill.schemas import JOB_COLUMNS
 
+ADDRESS = ["run_id", "url"]
 # A run may capture a URL more than once; the capture that comes last in this order counts.
 CAPTURE_ORDER = ["fetched_at", "page_id"]
 # The job fields that come from the detail page rather than from the link.
@@ -29,8 +32,25 @@ def has_html() -> Column:
     return F.coalesce(F.col("html") != "", F.lit(False))
 
 
+def addresses(rows: DataFrame, url_column: str) -> DataFrame:
+    return rows.select("run_id", F.col(url_column).alias("url"))
+
+
+def last_captures(pages: DataFrame) -> DataFrame:
+    """Each run's last capture of each URL. Every task sends on only its own last."""
+    values = F.struct(*(column for column in pages.columns if column not in ADDRESS))
+    last = pages.groupBy(ADDRESS).agg(F.max_by(values, F.struct(*CAPTURE_ORDER)).alias("_last"))
+    return last.select(*ADDRESS, "_last.*")
+
+
+def page_listings(listing_pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
+    """The ``company`` and ``links`` of each run's last capture of each listing, and whether it ``has_html``."""
+    parsed = with_links(listing_pages.withColumn("has_html", has_html()), board)
+    return last_captures(parsed.select(*ADDRESS, *CAPTURE_ORDER, "has_html", "company", "links"))
+
+
 def page_details(detail_pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
-    """The details and ``status`` of each run's last capture of each ``link_url``.
+    """The details and ``status`` of each run's last capture of each URL.
 
     The status is the first that applies of ``fetch_failed``, ``parse_error``, ``no_id`` and ``ok``.
     A salary that cannot be parsed discredits the page: all its details become null.
@@ -51,21 +71,30 @@ def page_details(detail_pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> Da
         .withColumn("min_experience", experience_text("min_experience"))
         .transform(with_salary_bounds)
         .select(
-            "run_id",
-            F.col("url").alias("link_url"),
+            *ADDRESS,
             *CAPTURE_ORDER,
             F.when(trusted, F.struct(*DETAIL_COLUMNS)).alias("details"),
             status.alias("status"),
         )
     )
-    return latest(extracted, ["run_id", "link_url"], CAPTURE_ORDER).select("run_id", "link_url", "details.*", "status")
+    return last_captures(extracted).select(*ADDRESS, *CAPTURE_ORDER, "details.*", "status")
 
 
 def attach_details(links: DataFrame, detail_pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
-    """Complete each link to a job record. A link whose page is missing stays, as ``fetch_failed``."""
+    """``with_details`` straight from the pages, of which only the linked ones are parsed."""
     links = materialize(links)
-    linked_pages = sieve(detail_pages, links.select("run_id", F.col("link_url").alias("url")))
-    jobs = join_skewed(links, page_details(linked_pages, board), ["run_id", "link_url"])
+    linked_pages = sieve(detail_pages, addresses(links, "link_url"))
+    return with_details(links, page_details(linked_pages, board)).drop("detail_capture")
+
+
+def with_details(links: DataFrame, extracted: DataFrame, join: Callable[..., DataFrame] = join_skewed) -> DataFrame:
+    """Complete each link to a job record from ``page_details``, and name the ``detail_capture`` that served it.
+
+    A link whose page is missing stays, as ``fetch_failed``.
+    """
+    capture = F.struct(*CAPTURE_ORDER).alias("detail_capture")
+    found = extracted.select("run_id", F.col("url").alias("link_url"), capture, *DETAIL_COLUMNS, "status")
+    jobs = join(links, found, ["run_id", "link_url"], "left")
     return jobs.withColumns(
         {
             "is_remote": F.when(F.isnull("status"), False).otherwise(F.col("is_remote")),
@@ -79,21 +108,16 @@ def assemble_jobs(listing_pages: DataFrame, detail_pages: DataFrame, board: JobB
     return attach_details(job_links(listing_pages, board), detail_pages, board)
 
 
-def visit_links(visits: DataFrame, listing_pages: DataFrame, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
-    """The links on the listing of each planned visit, with the visit's columns and its ``outcome``.
+def visit_links(visits: DataFrame, listings: DataFrame) -> DataFrame:
+    """The links that ``page_listings`` has for each planned visit, with the visit's columns and its ``outcome``.
 
     A visit without links keeps one row, in which ``pos`` is null. Its outcome is ``fetch_failed`` if
     the run holds no usable capture of the listing, and otherwise ``no_jobs``.
     """
-    visited_pages = sieve(listing_pages, visits.select("run_id", F.col("listing_url").alias("url")))
-    parsed = with_links(visited_pages.withColumn("has_html", has_html()), board).select(
-        "run_id", F.col("url").alias("listing_url"), *CAPTURE_ORDER, "has_html", "company", "links"
-    )
-    listings = latest(parsed, ["run_id", "listing_url"], CAPTURE_ORDER)
     outcome = F.when(F.size("links") > 0, "ok").when(F.col("has_html"), "no_jobs").otherwise("fetch_failed")
     origin = [*visits.columns, *CAPTURE_ORDER, "company"]
     return (
-        join_skewed(visits, listings, ["run_id", "listing_url"])
+        join_skewed(visits, listings.withColumnRenamed("url", "listing_url"), ["run_id", "listing_url"])
         .withColumn("outcome", outcome)
         .select(*origin, "outcome", F.posexplode_outer("links").alias("pos", "link"))
         .select(*origin, "outcome", "pos", "link.job_name", "link.link_url")

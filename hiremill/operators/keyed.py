@@ -1,6 +1,8 @@
 """Per-key building blocks that hold up when one key has a large share of the rows."""
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,6 +10,7 @@ from pyspark.sql import functions as F
 from hiremill.execution import materialize
 
 MAX_BROADCAST_IDS = 1_000_000
+MAX_PUSHED_KEYS = 256
 SIEVE_SLOTS = 1 << 22
 
 
@@ -57,16 +60,57 @@ def left_join_many(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Da
     return join_skewed(left, right, keys, "inner").unionByName(unmatched, allowMissingColumns=True)
 
 
+def key_condition(wanted: DataFrame) -> Column:
+    """A condition that a scan can push down, met by every row that agrees with one of ``wanted`` in its columns.
+
+    Up to ``MAX_PUSHED_KEYS`` keys are named one by one, because only then does Parquet hold each against its
+    statistics, page index and Bloom filters. Of more, only the first column's values are named, or else its
+    range. Null matches nothing.
+    """
+    leading, *others = wanted.columns
+    keys = sorted(wanted.dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect())
+    if len(keys) > MAX_PUSHED_KEYS and others:
+        return key_condition(wanted.select(leading))
+    if len(keys) > MAX_PUSHED_KEYS:
+        return F.col(leading).between(*wanted.select(F.min(leading), F.max(leading)).first())
+    if not others and all(isinstance(key, int) for (key,) in keys):
+        column = F.col(leading)
+        return _any_of([column == low if low == high else column.between(low, high) for low, high in _runs(keys)])
+    return _any_of([reduce(and_, (F.col(name) == value for name, value in key.asDict().items())) for key in keys])
+
+
+def _runs(keys: Sequence[tuple[int]]) -> list[list[int]]:
+    """The first and last of each run of consecutive numbers."""
+    runs = []
+    for (key,) in keys:
+        if runs and runs[-1][1] == key - 1:
+            runs[-1][1] = key
+        else:
+            runs.append([key, key])
+    return runs
+
+
+def _any_of(conditions: Sequence[Column]) -> Column:
+    """A balanced tree, since a long chain would exhaust the optimiser's stack."""
+    if len(conditions) < 2:
+        return conditions[0] if conditions else F.lit(False)
+    return _any_of(conditions[: len(conditions) // 2]) | _any_of(conditions[len(conditions) // 2 :])
+
+
+def rows_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Exactly the rows that agree with one of ``wanted`` in its columns, from a scan narrowed by ``key_condition``."""
+    return join_skewed(rows.where(key_condition(wanted)), wanted.distinct(), wanted.columns, "left_semi")
+
+
 def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """All rows that agree with one of ``wanted`` in its columns, and few others, without moving any.
 
-    It goes before costly parsing that an exact join follows. The range of the first column is pushed
+    It goes before costly parsing that an exact join follows. The first column's ``key_condition`` is pushed
     into the scan. The keys are hashed into ``SIEVE_SLOTS`` slots, which bounds what is broadcast; the
     more slots are taken, the more other rows slip through.
     """
-    leading = wanted.columns[0]
     slot = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in wanted.columns)), F.lit(SIEVE_SLOTS))
-    in_range = rows.where(F.col(leading).between(*wanted.select(F.min(leading), F.max(leading)).first()))
+    in_range = rows.where(key_condition(wanted.select(wanted.columns[0])))
     taken = wanted.select(slot.alias("_slot")).distinct()
     return in_range.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
 

@@ -20,10 +20,10 @@ def append_job_files(files: DataFrame, root: str, stamp: str) -> DataFrame:
     Within a workspace and day, ``seq`` goes on from what is stored: the daily file's records come
     first, then the company files' in the order in which they were saved. Records are never
     de-duplicated, but a ``file_id`` is taken only once, so the job can be rerun. Unreadable files
-    count as empty; they are reported and left as they are.
+    count as empty; they are reported and left as they are. Only the days that are added to are read.
     """
     spark = files.sparkSession
-    table = StoredTable(spark, f"{root}/appended_jobs")
+    table = StoredTable(spark, f"{root}/appended_jobs", cluster_by=["day_stamp", "workspace_id", "seq"])
     parsed = materialize(parse_job_files(files))
     unreadable = parsed.where("objects IS NULL").select("workspace_id", "file_id", "path")
     together(
@@ -44,9 +44,10 @@ def _numbered_records(parsed: DataFrame, table: StoredTable) -> DataFrame:
         *_DAY, "is_daily", "modified_at", "file_id", "size(objects) AS n"
     )
     if table.exists():
-        stored = table.read()
-        ends = stored.groupBy(*_DAY).agg(F.max("seq").alias("n_stored"))
-        sizes = join_skewed(sizes.join(stored.select("file_id").distinct(), "file_id", "left_anti"), ends, _DAY)
+        own_days = table.read(matching=sizes.select("day_stamp", "workspace_id"))
+        taken = materialize(own_days.groupBy(*_DAY, "file_id").agg(F.max("seq").alias("seq")))
+        ends = taken.groupBy(*_DAY).agg(F.max("seq").alias("n_stored"))
+        sizes = join_skewed(sizes.join(taken, "file_id", "left_anti"), ends, _DAY)
     else:
         sizes = sizes.withColumn("n_stored", F.lit(0))
     totals = running_totals(sizes, _DAY, [F.desc("is_daily"), "modified_at", "file_id"], {"so_far": F.col("n")})

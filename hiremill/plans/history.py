@@ -74,7 +74,7 @@ class _Backlog:
 
 
 def postings_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/postings", ["link_url"], _POSTING_SCHEMA, bucketed=True)
+    return KeyedTable(spark, f"{root}/postings", ["link_url"], _POSTING_SCHEMA)
 
 
 def merge_deliveries(jobs: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMMIT) -> DataFrame:
@@ -125,7 +125,7 @@ def sync_jobs(jobs: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMM
     After late rows, the served jobs are first put back to the last date before them.
     """
     table = served_jobs_table(jobs.sparkSession, root)
-    change_sets = StoredTable(jobs.sparkSession, f"{root}/change_sets", bucket_by="snapshot_date")
+    change_sets = StoredTable(jobs.sparkSession, f"{root}/change_sets", cluster_by=["snapshot_date", "link_url"])
     backlog = _Backlog(table, jobs)
     if outdated := backlog.outdated:
         last_sound = [day for day in applied_dates(table) if day < outdated[0]][-1:]
@@ -135,7 +135,7 @@ def sync_jobs(jobs: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMM
 
     pending = _on(jobs, backlog.pending).select("link_url", *RECENCY, *SERVED_COLUMNS)
     states = pending.unionByName(_served_state(table, jobs)) if table.progress else pending
-    change_sets.replace(_on(job_changes(states), backlog.pending), buckets=change_sets.buckets_of(pending))
+    change_sets.replace(_on(job_changes(states), backlog.pending), matching=pending.select("snapshot_date"))
     for dates, progress in backlog.steps(dates_per_commit):
         net_changes = latest(_on(change_sets.read(), dates), ["link_url"], ["snapshot_date"])
         table.upsert(net_changes, progress, deleted=F.col("action") == "delete")
@@ -154,7 +154,7 @@ def _served_state(table: KeyedTable, jobs: DataFrame) -> DataFrame:
 
 
 def versions_table(spark: SparkSession, root: str) -> KeyedTable:
-    return KeyedTable(spark, f"{root}/company_versions", ["id", "version"], _VERSION_SCHEMA, bucketed=True)
+    return KeyedTable(spark, f"{root}/company_versions", ["id", "version"], _VERSION_SCHEMA)
 
 
 def merge_company_snapshots(companies: DataFrame, root: str, dates_per_commit: int = DATES_PER_COMMIT) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
+from hiremill.board import DEFAULT_BOARD, JobBoard
 from hiremill.execution import materialize, together
-from hiremill.operators.jobs import VISIT_KEY
+from hiremill.operators.jobs import ADDRESS, VISIT_KEY
 from hiremill.operators.keyed import join_skewed
 from hiremill.operators.records import export_form
 from hiremill.operators.sheets import Sheets, company_sheets, table_sheets
@@ -12,15 +13,16 @@ from hiremill.operators.snapshots import list_dates
 from hiremill.schemas import JOB_HEADERS
 from hiremill.sinks.company_files import CompanyJobs, CompanySnapshots
 from hiremill.sinks.daily_jobs import DailyJobs
+from hiremill.sinks.page_store import PageStore
 from hiremill.sinks.stamped import StampedDataset
-from hiremill.sinks.stored_table import KeyedTable
+from hiremill.sinks.stored_table import KeyedTable, StoredTable
 from hiremill.sources.feeds import with_leaves
 
 _WORKSPACE_DAY = ["workspace_id", "snapshot_date"]
-# A visit's result; then where its jobs are saved, and a digest of the captures that its run had by then.
+# A visit's result; then where it came from, where its jobs are saved, and the sitting that saved them.
 _OUTCOME_SCHEMA = """
     run_id bigint, position int, slug string, outcome string, n_jobs bigint, n_ok bigint,
-    workspace_id bigint, snapshot_date date, captures bigint"""
+    feed_id bigint, workspace_id bigint, snapshot_date date, page_id bigint, sitting int"""
 
 
 class Output:
@@ -32,7 +34,16 @@ class Output:
         self.companies = CompanySnapshots(spark, f"{root}/companies")
         self.jobs = DailyJobs(spark, f"{root}/jobs")
         self.company_jobs = CompanyJobs(spark, f"{root}/company_jobs")
-        self.outcomes = KeyedTable(spark, f"{root}/outcomes", VISIT_KEY, _OUTCOME_SCHEMA, bucketed=True)
+        self.outcomes = KeyedTable(spark, f"{root}/outcomes", VISIT_KEY, _OUTCOME_SCHEMA)
+        self.page_uses = StoredTable(spark, f"{root}/page_uses", cluster_by=[*ADDRESS, "position"])
+
+    @property
+    def next_sitting(self) -> int:
+        """The number of the crawl's next sitting. One that stops before saving its outcomes does not count."""
+        return self.outcomes.progress.get("sitting", 0) + 1
+
+    def pages(self, board: JobBoard = DEFAULT_BOARD) -> PageStore:
+        return PageStore(self.spark, f"{self.root}/pages", board)
 
     def stamped(self, name: str) -> StampedDataset:
         """A dataset that keeps one copy per run: backups, merged results and reports."""

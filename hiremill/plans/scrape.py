@@ -4,9 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.board import DEFAULT_BOARD, JobBoard
-from hiremill.execution import together
+from hiremill.execution import materialize_counted, together
 from hiremill.functions.urls import as_listing_url
-from hiremill.operators.jobs import assemble_jobs
+from hiremill.operators.jobs import addresses
+from hiremill.operators.links import job_links
 from hiremill.plans.output import Output
 from hiremill.sinks.daily_jobs import gather_by_day
 
@@ -22,11 +23,16 @@ def scrape_jobs(
     """Extract and save the jobs of all listings, or of those of ``company_url``, and return them.
 
     The jobs replace their days, or with ``append`` are added to them. Either way each company's own
-    output for the day is replaced. Without any job, nothing is written.
+    output for the day is replaced. Without any job, nothing is written. Detail pages that the page store
+    knows are not read again.
     """
     if company_url is not None:
         listing_pages = listing_pages.where(F.col("url") == as_listing_url(F.lit(company_url)))
-    jobs = gather_by_day(assemble_jobs(listing_pages, detail_pages, board))
+    pages, (links, n_links) = output.pages(board), materialize_counted(job_links(listing_pages, board))
+    if n_links == 0:
+        return pages.attach_details(links)
+    pages.details.add_new(detail_pages, output.next_sitting, addresses(links, "link_url"))
+    jobs = gather_by_day(pages.attach_details(links), n_links)
     save_days = output.jobs.append if append else output.jobs.replace_days
     together(output.spark, lambda: save_days(jobs), lambda: output.company_jobs.update(jobs))
     return jobs

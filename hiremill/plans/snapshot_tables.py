@@ -21,11 +21,11 @@ from hiremill.operators.ordering import number_rows
 from hiremill.operators.records import with_placeholders
 from hiremill.plans.output import Output
 from hiremill.schemas import TABLES
-from hiremill.sinks.files import replace_days
+from hiremill.sinks.files import day_folders, replace_folders
 from hiremill.sources.tables import table_path
 
 # A row id is the day's number times this, plus the row's place in its day, so no day depends on another.
-_IDS_PER_DAY = 10**12
+IDS_PER_DAY = 10**12
 
 
 def build_snapshot_tables(output: Output, data_dir: str) -> None:
@@ -54,7 +54,7 @@ def _company_rows(companies: DataFrame) -> DataFrame:
 
 def _with_row_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:
     numbered = number_rows(rows, ["snapshot_date"], order, "row_id")
-    return numbered.withColumn("row_id", F.unix_date("snapshot_date") * _IDS_PER_DAY + F.col("row_id"))
+    return numbered.withColumn("row_id", F.unix_date("snapshot_date") * IDS_PER_DAY + F.col("row_id"))
 
 
 def _refresh(
@@ -67,7 +67,7 @@ def _refresh(
     days = sorted({date.fromisoformat(day) for day, _ in built["days"].items() ^ present.items()})
     if days or not built["version"]:
         rows = convert(read(days)).select(as_struct(TABLES[name]).names)
-        replace_days(rows, days, DataFrameWriter.parquet, table_path(data_dir, name))
+        replace_folders(rows, ["snapshot_date"], day_folders(days), DataFrameWriter.parquet, table_path(data_dir, name))
         journal.record(built | {"days": present})
 
 

@@ -7,12 +7,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill import storage
-from hiremill.execution import materialize, together
+from hiremill.execution import materialize, materialize_counted, together
 from hiremill.functions.dates import utc_day
 from hiremill.operators.sheets import company_sheets
 from hiremill.operators.snapshots import list_dates
 from hiremill.schemas import JOB_SCHEMA
 from hiremill.sinks import sheet_files
+from hiremill.sinks.stored_table import KeyedTable
 from hiremill.sinks.versioned import VersionedJson
 from hiremill.sources.feeds import with_company_fields
 
@@ -43,7 +44,10 @@ class CompanyJobs:
 
 
 class CompanySnapshots:
-    """Each workspace's companies of a day, from its last usable feed: nested JSON and flat CSV."""
+    """Each workspace's companies of a day, from its last usable feed: nested JSON and flat CSV.
+
+    A small table holds each workspace's newest day, so that finding it reads no snapshot.
+    """
 
     _DAY = ["snapshot_date", "workspace_id"]
 
@@ -60,6 +64,8 @@ class CompanySnapshots:
             order="ord",
             nested="record",
         )
+        day_schema = "workspace_id bigint, snapshot_date date"
+        self._newest_days = KeyedTable(spark, f"{root}/newest_days", ["workspace_id"], day_schema)
 
     def update(self, companies: DataFrame) -> None:
         """Save scanned companies, which carry their ``leaves``, in both forms; raises unless both were written."""
@@ -69,11 +75,11 @@ class CompanySnapshots:
             stored = self._files.read_all_versions(list_dates(chosen)).groupBy(*self._DAY)
             compared = chosen.join(stored.agg(F.max(version).alias("stored")), self._DAY, "left")
             chosen = compared.where(F.isnull("stored") | (version >= F.col("stored")))
-        chosen = materialize(chosen)
-        if not chosen.isEmpty():
+        chosen, n_rows = materialize_counted(chosen)
+        if n_rows:
             together(
                 self.spark,
-                lambda: self._files.update(chosen),
+                lambda: self._save_json(chosen),
                 lambda: sheet_files.replace_sheets(company_sheets(chosen, self._DAY), self._DAY, self.csv_path),
             )
 
@@ -82,10 +88,17 @@ class CompanySnapshots:
         return with_company_fields(self._files.read(days))
 
     def read_newest(self) -> DataFrame:
-        """The companies of each workspace's newest snapshot."""
-        workspaces = self._files.read_all_versions().groupBy("workspace_id")
-        days = workspaces.agg(F.max("snapshot_date").alias("snapshot_date"))
-        return self.read().join(days, self._DAY, "left_semi")
+        """The companies of each workspace's newest snapshot. No folder of another day or bucket is listed."""
+        return with_company_fields(self._files.read_owners(self._newest_days.read()))
 
     def look_up(self, workspace_id: int, day: date) -> DataFrame:
         return with_company_fields(self._files.look_up(workspace_id, day))
+
+    def _save_json(self, chosen: DataFrame) -> None:
+        """A day becomes the newest only once it can be read."""
+
+        def newest_days(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("workspace_id").agg(F.max("snapshot_date").alias("snapshot_date"))
+
+        self._files.update(chosen)
+        self._newest_days.merge(chosen, newest_days, progress={})

@@ -1,29 +1,36 @@
 """Each day's jobs, as typed JSON and as CSV in the export form."""
 
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.execution import materialize
 from hiremill.frames import as_struct, small_frame
 from hiremill.functions.dates import utc_day
+from hiremill.operators.keyed import join_skewed
 from hiremill.operators.records import export_form
 from hiremill.operators.snapshots import list_dates
 from hiremill.schemas import JOB_COLUMNS, JOB_HEADERS, JOB_SCHEMA
 from hiremill.sinks import files
+from hiremill.sinks.buckets import FOLDERS, bucket_count, bucket_of, folders_of, saved_folders
 
 # Where a job came from, its 17 fields and its status. Jobs saved outside a crawl lack the crawl's columns.
 SCHEMA = f"""
     workspace_id bigint, feed_id bigint, run_id bigint, position int, slug string, sitting int,
     page_id bigint, fetched_at timestamp, pos int, {JOB_SCHEMA}, status string, snapshot_date date"""
+_FILED = f"{SCHEMA}, bucket int"
 
 
-def gather_by_day(jobs: DataFrame) -> DataFrame:
-    """Materialise jobs in evenly sized parts that each hold few days, so that writers make few files."""
-    return materialize(jobs.withColumn("snapshot_date", utc_day("fetched_at")).hint("rebalance", "snapshot_date"))
+def gather_by_day(jobs: DataFrame, expected_rows: int = 0) -> DataFrame:
+    """Materialise jobs with their ``snapshot_date`` and their listing's ``bucket``, out of as many as the rows need.
+
+    The parts are evenly sized and each holds few folders, so that writers make few files.
+    """
+    bucket = bucket_of("page_id", bucket_count(jobs.sparkSession, expected_rows))
+    filed = jobs.withColumns({"snapshot_date": utc_day("fetched_at"), "bucket": bucket})
+    return materialize(filed.hint("rebalance", *FOLDERS))
 
 
 def as_saved(jobs: DataFrame) -> DataFrame:
@@ -31,14 +38,10 @@ def as_saved(jobs: DataFrame) -> DataFrame:
     return jobs.to(as_struct(SCHEMA))
 
 
-def _write_csv(jobs: DataFrame, path: str, append: bool) -> None:
-    files.write_csv(files.partitioned(export_form(jobs, "snapshot_date"), ["snapshot_date"], append), path)
-
-
 def write_export(jobs: DataFrame, path: str) -> None:
     """Write typed jobs as 17-column CSV, one folder per ``snapshot_date``. Other dates are left alone."""
     if not jobs.isEmpty():
-        _write_csv(jobs, path, append=False)
+        files.write_csv(files.partitioned(export_form(jobs, "snapshot_date"), ["snapshot_date"]), path)
 
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
@@ -49,54 +52,58 @@ def read_export(spark: SparkSession, path: str) -> DataFrame:
 
 
 class DailyJobs:
-    """Jobs filed under the UTC day on which their listing was captured.
+    """Jobs filed under the UTC day on which their listing was captured, in ``buckets`` of listings.
 
-    The JSON is always written first, so it is the record from which the CSV can be put right.
-    The methods take ``jobs`` as ``gather_by_day`` returns them.
+    The JSON is always written first, so it is the record from which the CSV can be put right. The
+    methods take ``jobs`` as ``gather_by_day`` returns them. ``parts`` name the saved jobs that agree with
+    one of their rows in all its columns, which include ``snapshot_date`` and ``page_id``.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.json_path = f"{root}/json"
         self.csv_path = f"{root}/csv"
-        self._redo_log = files.RedoLog(spark, root, self._rewrite)
+        self._redo_log = files.RedoLog(spark, root, self._redo)
+
+    def exists(self) -> bool:
+        return storage.exists(self.spark, self.json_path)
 
     def read(self, days: Sequence[date] | None = None) -> DataFrame:
-        return files.read_json(self.spark, self.json_path, SCHEMA, days)
+        return self._read(files.day_folders(days)).drop("bucket")
+
+    def read_parts(self, parts: DataFrame) -> DataFrame:
+        """Only the folders that can hold the parts are opened."""
+        return self._find(parts).drop("bucket")
 
     def replace_days(self, jobs: DataFrame) -> None:
         self._redo_log.finish()
-        self._write(as_saved(jobs), append=False)
+        if days := list_dates(jobs):
+            self._replace(jobs.to(as_struct(_FILED)), saved_folders(self.spark, self.json_path, days))
 
     def append(self, jobs: DataFrame) -> None:
         self._redo_log.finish()
-        self._write(as_saved(jobs), append=True)
+        files.write_json(files.partitioned(jobs.to(as_struct(_FILED)), FOLDERS, append=True), self.json_path)
+        files.write_csv(files.partitioned(export_form(jobs, *FOLDERS), FOLDERS, append=True), self.csv_path)
 
-    def replace_parts(self, jobs: DataFrame, parts: DataFrame) -> None:
-        """Append, in place of the saved jobs that agree with a row of ``parts`` in all its columns.
-
-        Those include ``snapshot_date``. Only days that hold such jobs, left by an interrupted attempt or
-        outdated since, are rewritten.
-        """
+    def remove_parts(self, parts: DataFrame) -> None:
+        """Only the folders that do hold such jobs, left by an interrupted attempt or outdated since, are rewritten."""
         self._redo_log.finish()
-        jobs = as_saved(jobs)
-        if storage.exists(self.spark, self.json_path):
-            parts = parts.distinct()
-            if days := list_dates(self.read(list_dates(parts)).join(parts, parts.columns, "left_semi")):
-                is_rewritten = F.col("snapshot_date").isin(days)
-                content = jobs.where(is_rewritten).unionByName(self.read(days).join(parts, parts.columns, "left_anti"))
-                day_marks = small_frame(self.spark, [(day,) for day in days], "snapshot_date date")
-                self._redo_log.run(content.unionByName(day_marks, allowMissingColumns=True))
-                jobs = jobs.where(~is_rewritten)
-        self.append(jobs)
-
-    def _rewrite(self, content: DataFrame) -> None:
-        """Each day also has a row that holds only its date, so that a day without jobs is emptied."""
-        jobs, days = content.where("pos IS NOT NULL"), list_dates(content)
-        files.replace_days(jobs, days, files.write_json, self.json_path)
-        files.replace_days(export_form(jobs, "snapshot_date"), days, files.write_csv, self.csv_path)
-
-    def _write(self, jobs: DataFrame, append: bool) -> None:
-        if not jobs.isEmpty():
-            files.write_json(files.partitioned(jobs, ["snapshot_date"], append), self.json_path)
-            _write_csv(jobs, self.csv_path, append)
+        parts = materialize(parts.distinct())
+        if folders := files.distinct_values(self._find(parts), FOLDERS):
+            others = join_skewed(self._read(folders), parts, parts.columns, "left_anti")
+            marks = small_frame(self.spark, list(folders), "snapshot_date date, bucket int")
+            self._redo_log.run(others.unionByName(marks, allowMissingColumns=True))
+
+    def _read(self, folders: Collection[tuple] | None) -> DataFrame:
+        return files.read_json(self.spark, self.json_path, _FILED, folders)
+
+    def _find(self, parts: DataFrame) -> DataFrame:
+        return join_skewed(self._read(folders_of(parts, "page_id", self.json_path)), parts, parts.columns, "left_semi")
+
+    def _redo(self, content: DataFrame) -> None:
+        """Each folder also has a row that holds only its name, so that one without jobs is emptied."""
+        self._replace(content.where("pos IS NOT NULL"), files.distinct_values(content, FOLDERS))
+
+    def _replace(self, jobs: DataFrame, folders: Collection[tuple]) -> None:
+        files.replace_folders(jobs, FOLDERS, folders, files.write_json, self.json_path)
+        files.replace_folders(export_form(jobs, *FOLDERS), FOLDERS, folders, files.write_csv, self.csv_path)

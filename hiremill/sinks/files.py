@@ -1,6 +1,6 @@
 """Partitioned CSV and JSON Lines folders whose text survives a write and a read unchanged."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.frames import empty_frame
-from hiremill.operators.snapshots import list_dates
+from hiremill.sinks.buckets import FOLDERS
 
 _CSV_DIALECT = {"header": "true", "escape": '"', "lineSep": "\n"}
 # By default the writer trims cells, and the reader garbles one that holds both a quote and a NUL.
@@ -26,13 +26,26 @@ def partitioned(rows: DataFrame, folders: Sequence[str], append: bool = False) -
     return writer.mode("append") if append else writer.mode("overwrite").option("partitionOverwriteMode", "dynamic")
 
 
-def replace_days(
-    rows: DataFrame, days: Sequence[date], write: Callable[[DataFrameWriter, str], None], path: str
+def replace_folders(
+    rows: DataFrame,
+    columns: Sequence[str],
+    folders: Collection[tuple],
+    write: Callable[[DataFrameWriter, str], None],
+    path: str,
 ) -> None:
-    """Replace the folder of every ``snapshot_date`` in ``rows``, and empty those of ``days`` that have none."""
-    write(partitioned(rows, ["snapshot_date"]), path)
-    for day in days and set(days) - set(list_dates(rows)):
-        write(rows.drop("snapshot_date").limit(0).write.mode("overwrite"), f"{path}/snapshot_date={day}")
+    """Replace the folder for every value of ``columns`` in ``rows``, and empty those of ``folders`` that get none."""
+    write(partitioned(rows, columns), path)
+    for values in folders and set(folders) - distinct_values(rows, columns):
+        write(rows.drop(*columns).limit(0).write.mode("overwrite"), _folder(path, columns, values))
+
+
+def distinct_values(rows: DataFrame, columns: Sequence[str]) -> set[tuple]:
+    """The folders that rows lie in or go to."""
+    return set(map(tuple, rows.select(*columns).distinct().collect()))
+
+
+def _folder(path: str, columns: Sequence[str], values: tuple) -> str:
+    return "/".join([path, *(f"{column}={value}" for column, value in zip(columns, values))])
 
 
 class RedoLog:
@@ -77,13 +90,21 @@ def read_csv(spark: SparkSession, path: str, schema: str) -> DataFrame:
     return spark.read.schema(schema).options(**_CSV_DIALECT, **_READ_VERBATIM).csv(path)
 
 
-def read_json(spark: SparkSession, path: str, schema: str, days: Sequence[date] | None = None) -> DataFrame:
-    """What ``write_json`` wrote; no rows if nothing was written yet. A damaged line is an error.
+def read_json(spark: SparkSession, path: str, schema: str, folders: Iterable[tuple] | None = None) -> DataFrame:
+    """What ``write_json`` wrote, as in ``read_folders``. A damaged line is an error."""
+    return read_folders(spark, "json", path, schema, folders)
+
 
-    With ``days``, the folders of every other ``snapshot_date`` are not even listed.
+def read_folders(spark: SparkSession, form: str, path: str, schema: str, folders: Iterable[tuple] | None) -> DataFrame:
+    """The files of one format under a path; no rows if nothing was written yet.
+
+    With ``folders``, each a day or a day and a bucket, no other folder is even listed.
     """
-    wanted = [path] if days is None else [f"{path}/snapshot_date={day}" for day in days]
-    folders = [folder for folder in wanted if storage.exists(spark, folder)]
-    if not folders:
-        return empty_frame(spark, schema)
-    return spark.read.schema(schema).options(mode="FAILFAST", basePath=path).json(folders)
+    wanted = [path] if folders is None else [_folder(path, FOLDERS, values) for values in folders]
+    if saved := [folder for folder in wanted if storage.exists(spark, folder)]:
+        return spark.read.schema(schema).options(mode="FAILFAST", basePath=path).load(saved, form)
+    return empty_frame(spark, schema)
+
+
+def day_folders(days: Iterable[date] | None) -> list[tuple] | None:
+    return None if days is None else [(day,) for day in days]

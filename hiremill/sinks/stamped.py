@@ -33,6 +33,10 @@ class StampedDataset:
     def is_complete(self, stamp: str) -> bool:
         return storage.exists(self.spark, f"{self.folder(stamp)}/_SUCCESS")
 
+    def stamps(self) -> list[str]:
+        """All stamps whose write was completed, oldest first."""
+        return list(filter(self.is_complete, storage.list_names(self.spark, self.root)))
+
     def newest_stamp(self) -> str | None:
         """The greatest stamp whose write was completed."""
         return next(filter(self.is_complete, reversed(storage.list_names(self.spark, self.root))), None)

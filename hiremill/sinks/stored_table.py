@@ -1,4 +1,4 @@
-"""Parquet tables that change all at once or not at all.
+"""Parquet tables that change all at once or not at all, and whose files are clustered by key.
 
 Each change is written to a new folder. It takes effect when a small numbered manifest appears that
 lists the table's current folders. The manifest also holds the writer's ``progress``, so data and
@@ -6,39 +6,38 @@ the record of having applied it can never disagree after a stop. A table has one
 Nothing is deleted: folders that the newest manifest does not list may be expired from outside.
 """
 
+import math
 import uuid
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from hiremill import storage
-from hiremill.execution import materialize
+from hiremill.execution import materialize, materialize_counted
 from hiremill.frames import as_struct, empty_frame
-from hiremill.operators.keyed import join_skewed, latest
+from hiremill.operators.keyed import join_skewed, latest, rows_matching
 
-BUCKET_COLUMN = "table_bucket"
-BUCKETS_SETTING = "spark.hiremill.buckets"
-# How many folders of changes a bucket of a keyed table collects before they are folded into one.
+# A table is cut into about this many files, as long as the number of rows in each stays within these bounds.
+FILES_PER_TABLE, MIN_FILE_ROWS, MAX_FILE_ROWS = 256, 1_000, 250_000
+# How many folders of changes a keyed table collects before some are folded into one.
 MAX_CHANGE_FOLDERS = 16
 
 
 class StoredTable:
     """A table that can be appended to or replaced, wholly or in part.
 
-    Rows are filed in buckets by the column ``bucket_by``, so that a reader or writer of a few of its
-    values touches only their buckets. Each date has a bucket of its own. Other values are hashed into
-    as many as ``BUCKETS_SETTING`` says when the table is created, by default one per core.
+    Each file of a write holds one range of those ``cluster_by`` columns that the rows have, in order and
+    with Bloom filters. So Parquet itself skips all but a few pages for a reader of a few keys, and
+    replacing a few keys rewrites only the files that hold them.
     """
 
-    def __init__(self, spark: SparkSession, root: str, bucket_by: str | None = None):
+    def __init__(self, spark: SparkSession, root: str, cluster_by: Sequence[str] = ()):
         self.spark = spark
         self.root = root
-        self.bucket_by = bucket_by
-        n_buckets = int(spark.conf.get(BUCKETS_SETTING, str(spark.sparkContext.defaultParallelism)))
-        blank = {"n_buckets": n_buckets, "folders": {}, "schema": None, "progress": {}}
-        self._manifests = storage.Journal(spark, f"{root}/manifests", blank)
+        self.cluster_by = cluster_by
+        self._manifests = storage.Journal(spark, f"{root}/manifests", {"folders": {}, "schema": None, "progress": {}})
 
     def exists(self) -> bool:
         return self.version > 0
@@ -49,72 +48,101 @@ class StoredTable:
         return self._manifests.newest()["version"]
 
     @property
-    def folder_counts(self) -> dict[int, int]:
-        """The number of folders of each bucket that has any."""
-        return {int(bucket): len(folders) for bucket, folders in self._manifests.newest()["folders"].items()}
+    def schema(self) -> StructType:
+        if not self.exists():
+            raise FileNotFoundError(f"there is no table at {self.root}")
+        return StructType.fromJson(self._manifests.newest()["schema"])
+
+    @property
+    def folder_sizes(self) -> dict[str, int]:
+        """The number of rows in each current folder, oldest first."""
+        return {name: folder["n_rows"] for name, folder in self._folders.items()}
 
     @property
     def progress(self) -> dict:
         """What the writer recorded with its last change."""
         return self._manifests.newest()["progress"]
 
-    def buckets_of(self, rows: DataFrame) -> list[int]:
-        return rows.select(F.collect_set(self._bucket(rows))).first()[0]
-
-    def read(self, buckets: Collection[int] | None = None) -> DataFrame:
-        if not self.exists():
-            raise FileNotFoundError(f"there is no table at {self.root}")
-        manifest = self._manifests.newest()
-        schema = StructType.fromJson(manifest["schema"])
-        paths = [
-            f"{self.root}/{folder}/{BUCKET_COLUMN}={bucket}"
-            for bucket in (manifest["folders"] if buckets is None else buckets)
-            for folder in manifest["folders"].get(str(bucket), [])
-        ]
-        return self.spark.read.schema(schema).parquet(*paths) if paths else empty_frame(self.spark, schema)
+    def read(self, matching: DataFrame | None = None) -> DataFrame:
+        """All rows, or those that agree with some row of ``matching`` in all its columns."""
+        rows = self._scan(self._folders)
+        return rows if matching is None else rows_matching(rows, matching)
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        self.replace(rows, progress, buckets=())
+        self._commit(rows, self._folders, progress)
+
+    def replace(self, rows: DataFrame, progress: dict | None = None, matching: DataFrame | None = None) -> None:
+        """Add ``rows`` in place of those that ``read(matching)`` gives."""
+        if matching is None or not self._folders:
+            return self._commit(rows, {}, progress)
+        place = F.slice(F.split("_metadata.file_path", "/"), -2, 2).alias("_place")
+        found = rows_matching(self._scan(self._folders).select(*matching.columns, place), matching)
+        touched = [tuple(place) for (place,) in found.select("_place").distinct().collect()]
+        kept = dict(self._folders)
+        if touched:
+            old = self._scan({folder for folder, _ in touched}).where(_is_in_files(name for _, name in touched))
+            for (folder, name), n_rows in old.groupBy(place).count().collect():
+                kept[folder] = {"n_rows": kept[folder]["n_rows"] - n_rows, "gone": [*kept[folder]["gone"], name]}
+            neighbours = join_skewed(old, matching.distinct(), matching.columns, "left_anti")
+            rows = rows.unionByName(neighbours, allowMissingColumns=True)
+        self._commit(rows, kept, progress)
+
+    def fold(self, folders: Collection[str], reduce: Callable[[DataFrame], DataFrame]) -> None:
+        """Replace some folders by one that holds what ``reduce`` makes of their rows."""
+        kept = {name: folder for name, folder in self._folders.items() if name not in folders}
+        self._commit(reduce(self._scan(folders)), kept, None)
 
-    def replace(self, rows: DataFrame, progress: dict | None = None, buckets: Collection[int] | None = None) -> None:
-        """Empty ``buckets``, by default all, and add ``rows``."""
+    @property
+    def _folders(self) -> dict[str, dict]:
+        """Each folder's ``n_rows``, and the names of its files that are ``gone`` from the table."""
+        return self._manifests.newest()["folders"]
+
+    def _scan(self, folders: Collection[str]) -> DataFrame:
+        schema, listed = self.schema, self._folders
+        if not folders:
+            return empty_frame(self.spark, schema)
+        rows = self.spark.read.schema(schema).parquet(*(f"{self.root}/data/{folder}" for folder in folders))
+        gone = [name for folder in folders for name in listed[folder]["gone"]]
+        return rows.where(~_is_in_files(gone)) if gone else rows
+
+    def _commit(self, rows: DataFrame, kept: dict[str, dict], progress: dict | None) -> None:
         before = self._manifests.newest()
-        folder = f"data/{before['version'] + 1:010d}-{uuid.uuid4().hex}"
-        filed = rows.withColumn(BUCKET_COLUMN, self._bucket(rows))
-        if self.bucket_by in rows.columns:
-            filed = filed.hint("rebalance", BUCKET_COLUMN)
-        filed.write.partitionBy(BUCKET_COLUMN).parquet(f"{self.root}/{folder}")
-
-        emptied = set(map(str, before["folders"] if buckets is None else buckets))
-        folders = {bucket: list(own) for bucket, own in before["folders"].items() if bucket not in emptied}
-        for name in storage.list_names(self.spark, f"{self.root}/{folder}"):
-            if name.startswith(BUCKET_COLUMN):
-                folders.setdefault(name.partition("=")[2], []).append(folder)
+        folders = {name: folder for name, folder in kept.items() if folder["n_rows"]}
+        rows, n_rows = materialize_counted(rows)
+        if n_rows:
+            name = f"{before['version'] + 1:010d}-{uuid.uuid4().hex}"
+            folders[name] = {"n_rows": n_rows, "gone": []}
+            share = sum(folder["n_rows"] for folder in folders.values()) // FILES_PER_TABLE
+            self._write(rows, n_rows, min(max(share, MIN_FILE_ROWS), MAX_FILE_ROWS), f"{self.root}/data/{name}")
         changes = {"folders": folders, "schema": rows.schema.toNullable().jsonValue()}
         self._manifests.record(before | changes | ({} if progress is None else {"progress": progress}))
 
-    def _bucket(self, rows: DataFrame) -> Column:
-        kind = dict(rows.dtypes).get(self.bucket_by)
-        if kind is None:
-            return F.lit(0)
-        if kind == "date":
-            return F.zeroifnull(F.unix_date(self.bucket_by))
-        n_buckets = self._manifests.newest()["n_buckets"]
-        return F.pmod(F.xxhash64(F.col(self.bucket_by).cast("string")), F.lit(n_buckets))
+    def _write(self, rows: DataFrame, n_rows: int, file_rows: int, path: str) -> None:
+        keys = [column for column in self.cluster_by if column in rows.columns]
+        options = {
+            "parquet.page.row.count.limit": 4 * math.isqrt(file_rows),
+            # URLs differ only after a long common start.
+            "parquet.columnindex.truncate.length": 256,
+            **{f"parquet.bloom.filter.enabled#{key}": True for key in keys},
+            **{f"parquet.bloom.filter.expected.ndv#{key}": file_rows for key in keys},
+        }
+        n_files = math.ceil(n_rows / file_rows)
+        rows = rows.repartitionByRange(n_files, *keys) if keys and n_files > 1 else rows.coalesce(n_files)
+        (rows.sortWithinPartitions(*keys) if keys else rows).write.options(**options).parquet(path)
 
 
-class KeyedTable:
-    """A table with one row per key. A change writes only the rows that it touches.
+def _is_in_files(names: Iterable[str]) -> Column:
+    """Spark judges this once per file, before opening any. No write reuses a name."""
+    return F.expr(f"_metadata.file_name IN ({', '.join(map(repr, names))})")
 
-    With ``bucketed``, rows are filed by their first key, for tables that are read a few keys at a time.
-    """
 
-    def __init__(
-        self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str, bucketed: bool = False
-    ):
+class KeyedTable:
+    """A table with one row per key. A change writes only the rows that it touches."""
+
+    def __init__(self, spark: SparkSession, root: str, keys: Sequence[str], schema: StructType | str):
         self.keys = list(keys)
         self.schema = as_struct(schema).toNullable()
-        self._stored = StoredTable(spark, root, self.keys[0] if bucketed else None)
+        self._stored = StoredTable(spark, root, self.keys)
 
     def exists(self) -> bool:
         return self._stored.exists()
@@ -123,21 +151,24 @@ class KeyedTable:
     def progress(self) -> dict:
         return self._stored.progress
 
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or only those that agree with some row of ``matching`` in its leading key columns."""
+    def read(self, matching: DataFrame | None = None, recent: Column | None = None) -> DataFrame:
+        """The current rows, or only those that agree with some row of ``matching`` in its leading key columns.
+
+        ``recent`` is a condition that holds for all of a key's rows after the first that meets it. Both
+        are pushed into the scan.
+        """
         if not self.exists():
             return empty_frame(self._stored.spark, self.schema)
-        if matching is None:
-            return self._current(self._stored.read())
-        wanted = matching.select(*(key for key in self.keys if key in matching.columns))
-        nearby = self._stored.read(self._stored.buckets_of(wanted.select(self.keys[0])))
-        return self._current(join_skewed(nearby, wanted.distinct(), wanted.columns, "left_semi"))
+        wanted = None if matching is None else matching.select(*(key for key in self.keys if key in matching.columns))
+        changes = self._stored.read(wanted)
+        newest = self._newest(changes if recent is None else changes.where(recent))
+        return newest.where("NOT _deleted").select(self.schema.names)
 
     def upsert(self, rows: DataFrame, progress: dict | None = None, deleted: Column | None = None) -> None:
         """Insert or overwrite ``rows``, at most one per key. Those marked by ``deleted`` remove their key."""
         self._stored.append(self._as_change(rows, deleted), progress)
-        if crowded := [bucket for bucket, count in self._stored.folder_counts.items() if count > MAX_CHANGE_FOLDERS]:
-            self._stored.replace(self._as_change(self._current(self._stored.read(crowded))), buckets=crowded)
+        if len(self._stored.folder_sizes) > MAX_CHANGE_FOLDERS:
+            self._fold()
 
     def replace(self, rows: DataFrame, progress: dict) -> None:
         self._stored.replace(self._as_change(rows), progress)
@@ -150,10 +181,17 @@ class KeyedTable:
             combined = combine(combined.unionByName(self.read(matching=combined)))
         self.upsert(combined, progress)
 
-    def _current(self, changes: DataFrame) -> DataFrame:
-        if max(self._stored.folder_counts.values(), default=0) > 1:
-            changes = latest(changes, self.keys, ["_version"])
-        return changes.where("NOT _deleted").select(self.schema.names)
+    def _fold(self) -> None:
+        """An old folder is left alone while it outweighs all later ones, so a row is seldom written again."""
+        folders, sizes = zip(*self._stored.folder_sizes.items())
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        first = next(outweighed, len(sizes) - 2)
+        # A deletion has to stay as long as an older folder may hold its key.
+        stays = ~F.col("_deleted") | (first > 0)
+        self._stored.fold(folders[first:], lambda changes: self._newest(changes).where(stays))
+
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        return latest(changes, self.keys, ["_version"]) if len(self._stored.folder_sizes) > 1 else changes
 
     def _as_change(self, rows: DataFrame, deleted: Column | None = None) -> DataFrame:
         return rows.select(

@@ -3,24 +3,22 @@
 An update is only ever appended, and readers take each owner's newest. So writing touches no stored
 file, and a stop cannot hide anything: the rows of one update lie in one file, which is there or not.
 
-A folder for each owner would mean millions of tiny files. Each write hashes its owners into as many
-buckets as its size calls for, a power of two ``n``, numbered from ``n`` to ``2n - 1``. Looking up an owner
-reads one ``<root>/snapshot_date=<day>/bucket=<number>`` for each ``n`` in use.
+The owners are filed in ``buckets``, so reading a few of them opens few files.
 """
 
 import time
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from hiremill.frames import as_struct
+from hiremill.frames import as_struct, small_frame
+from hiremill.operators.keyed import join_skewed
 from hiremill.sinks import files
-
-BUCKET_ROWS_SETTING, BUCKET_ROWS = "spark.hiremill.rowsPerBucket", 100_000
-_FOLDERS = ["snapshot_date", "bucket"]
+from hiremill.sinks.buckets import FOLDERS, bucket_count, bucket_of, folders_of
 
 
 @dataclass(frozen=True)
@@ -43,15 +41,17 @@ class VersionedJson:
         return self._current(self.read_all_versions(days))
 
     def read_all_versions(self, days: Sequence[date] | None = None) -> DataFrame:
-        schema = f"{self.schema}, written_at bigint, snapshot_date date, bucket int"
-        return files.read_json(self.spark, self.root, schema, days)
+        return self._parse(files.day_folders(days))
+
+    def read_owners(self, wanted: DataFrame) -> DataFrame:
+        """The rows of each owner and ``snapshot_date`` in ``wanted``, from the folders that can hold them."""
+        nearby = self._parse(folders_of(wanted, self.owner, self.root))
+        return self._current(join_skewed(nearby, wanted, wanted.columns, "left_semi"))
 
     def look_up(self, owner: str | int, day: date) -> DataFrame:
         """One owner's rows of one day."""
-        stored = self.read_all_versions([day])
-        value = F.lit(owner).cast(stored.schema[self.owner].dataType)
-        buckets = [_bucket(value, 1 << power) for power in range(30)]
-        return self._current(stored.where(F.col("bucket").isin(*buckets) & (F.col(self.owner) == value)))
+        kind = as_struct(self.schema)[self.owner].dataType.simpleString()
+        return self.read_owners(small_frame(self.spark, [(owner, day)], f"{self.owner} {kind}, snapshot_date date"))
 
     def newest(self, rows: DataFrame, *tie_breaks: str) -> DataFrame:
         """The newest update of each owner and day. Every task sends on only its own newest."""
@@ -63,13 +63,12 @@ class VersionedJson:
         n_rows = rows.count()
         if n_rows == 0:
             return
-        bucket_rows = int(self.spark.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
-        n_buckets = 1 << ((n_rows - 1) // bucket_rows).bit_length()
+        n_buckets = bucket_count(self.spark, n_rows)
         n_tasks = max(2 * n_buckets, self.spark.sparkContext.defaultParallelism)
-        address = [*_FOLDERS, self.owner, self.order]
-        placed = self.newest(rows).withColumn("bucket", _bucket(F.col(self.owner), n_buckets))
-        content = placed.repartition(n_tasks, *_FOLDERS).dropDuplicates(address).sortWithinPartitions(*address)
-        files.partitioned(content.select(self._line(), *_FOLDERS), _FOLDERS, append=True).text(self.root)
+        address = [*FOLDERS, self.owner, self.order]
+        placed = self.newest(rows).withColumn("bucket", bucket_of(self.owner, n_buckets))
+        content = placed.repartition(n_tasks, *FOLDERS).dropDuplicates(address).sortWithinPartitions(*address)
+        files.partitioned(content.select(self._line(), *FOLDERS), FOLDERS, append=True).text(self.root)
 
     def _line(self) -> Column:
         plain = [column for column in as_struct(self.schema).names if column != self.nested]
@@ -78,9 +77,18 @@ class VersionedJson:
             line = F.concat(F.lit(f'{{"{self.nested}":'), self.nested, F.lit(","), F.substr(line, F.lit(2)))
         return line.alias("line")
 
+    def _parse(self, folders: Iterable[tuple] | None) -> DataFrame:
+        """The nested value is cut out as text, since Spark's JSON reader refuses one that is very deep."""
+        filed = "snapshot_date date, bucket int"
+        if not self.nested:
+            return files.read_json(self.spark, self.root, f"{self.schema}, written_at bigint, {filed}", folders)
+        plain = StructType([f for f in as_struct(f"{self.schema}, written_at bigint") if f.name != self.nested])
+        opening, first_key = f'{{"{self.nested}":', f'"{plain.names[0]}":'
+        tail = F.concat(F.lit("{" + first_key), F.substring_index("value", f",{first_key}", -1))
+        nested = F.substr("value", F.lit(len(opening) + 1), F.length("value") - len(opening) - F.length(tail))
+        lines = files.read_folders(self.spark, "text", self.root, f"value string, {filed}", folders)
+        parsed = lines.withColumns({self.nested: nested, "plain": F.from_json(tail, plain, {"mode": "FAILFAST"})})
+        return parsed.select(self.nested, "plain.*", *FOLDERS)
+
     def _current(self, stored: DataFrame) -> DataFrame:
         return self.newest(stored, "written_at").drop("written_at", "bucket")
-
-
-def _bucket(owner: Column, n_buckets: int) -> Column:
-    return (n_buckets + F.pmod(F.xxhash64(owner), F.lit(n_buckets))).cast("int")

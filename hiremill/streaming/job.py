@@ -25,9 +25,13 @@ class StreamJob:
         """Start with the given trigger, such as ``processingTime="1 minute"``."""
         return self.writer.option("checkpointLocation", f"{self.root}/progress").trigger(**trigger).start()
 
-    def drain(self) -> DataFrame:
-        """Handle everything that has arrived, stop, and return the stored result."""
+    def catch_up(self) -> None:
+        """Handle everything that has arrived, and stop."""
         self.start(availableNow=True).awaitTermination()
+
+    def drain(self) -> DataFrame:
+        """``catch_up``, and return the stored result."""
+        self.catch_up()
         return self.read()
 
 

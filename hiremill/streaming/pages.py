@@ -1,14 +1,12 @@
 """Jobs from pages as they are captured."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from hiremill.board import DEFAULT_BOARD, JobBoard
-from hiremill.execution import materialize, spread, together
+from hiremill.execution import materialize, materialize_counted, spread, together
 from hiremill.functions.detail_page import job_id
-from hiremill.operators.jobs import assemble_jobs, has_html
+from hiremill.operators.jobs import has_html
 from hiremill.operators.keyed import latest
 from hiremill.operators.links import job_links
 from hiremill.operators.ordering import with_previous
@@ -24,31 +22,40 @@ _ADDRESS = ["run_id", "link_url"]
 _CAPTURE_SCHEMA = "run_id bigint, link_url string, page_id bigint, fetched_at timestamp"
 
 
+def extract_details(detail_pages: DataFrame, output: Output, board: JobBoard = DEFAULT_BOARD) -> StreamJob:
+    """Extract each landing detail page into the page store. Spark remembers the files read, also over a restart."""
+    details = output.pages(board).details
+
+    def apply(batch: DataFrame, _: int) -> None:
+        details.add(spread(batch, "page_id"), output.next_sitting)
+
+    return StreamJob(detail_pages.writeStream.foreachBatch(apply), f"{details.root}_stream", details.read)
+
+
 def ingest_jobs(
-    listing_pages: DataFrame,
-    read_detail_pages: Callable[[], DataFrame],
-    output: Output,
-    board: JobBoard = DEFAULT_BOARD,
+    listing_pages: DataFrame, detail_pages: DataFrame, output: Output, board: JobBoard = DEFAULT_BOARD
 ) -> StreamJob:
     """Add each arriving listing's jobs to the day's jobs and replace its company's own output.
 
-    ``read_detail_pages`` is called for every batch, so pages that land after the start are seen. A
-    listing's detail pages must land before it does; only those that a batch links to are parsed.
+    Two streams are chained. For every batch of listings, ``extract_details`` first catches up with the
+    detail pages that have landed, and the links are then joined to its store. So each page is read once,
+    however many batches its run is spread over. A listing's detail pages must land before it does.
     """
-    last_saved_batch = None
+    pages, details, last_saved_batch = output.pages(board), extract_details(detail_pages, output, board), None
+
+    def save_days(jobs: DataFrame, may_be_replay: bool) -> None:
+        if may_be_replay and output.jobs.exists():
+            output.jobs.remove_parts(jobs.select("snapshot_date", "page_id"))
+        output.jobs.append(jobs)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
         nonlocal last_saved_batch
-        jobs = gather_by_day(assemble_jobs(spread(batch, "page_id"), read_detail_pages(), board))
-        listings = jobs.select("snapshot_date", "page_id")
         # Only a batch that does not directly follow a completed one can be the replay of a stopped one.
-        may_be_replay = last_saved_batch != batch_id - 1
-        last_saved_batch = None
-        together(
-            output.spark,
-            lambda: output.jobs.replace_parts(jobs, listings) if may_be_replay else output.jobs.append(jobs),
-            lambda: output.company_jobs.update(jobs),
-        )
+        may_be_replay, last_saved_batch = last_saved_batch != batch_id - 1, None
+        found = job_links(spread(batch, "page_id"), board)
+        (links, n_links), _ = together(output.spark, lambda: materialize_counted(found), details.catch_up)
+        jobs = gather_by_day(pages.attach_details(links), n_links)
+        together(output.spark, lambda: save_days(jobs, may_be_replay), lambda: output.company_jobs.update(jobs))
         last_saved_batch = batch_id
 
     return StreamJob(listing_pages.writeStream.foreachBatch(apply), f"{output.root}/job_stream", output.jobs.read)
@@ -61,7 +68,7 @@ def posting_alerts(listing_pages: DataFrame, root: str, board: JobBoard = DEFAUL
     a link to one before they are shuffled.
     """
     posting, schema = ["company", "link_url"], "company string, link_url string, page_id bigint, job_name string"
-    alerts = KeyedTable(listing_pages.sparkSession, f"{root}/alerts", posting, schema, bucketed=True)
+    alerts = KeyedTable(listing_pages.sparkSession, f"{root}/alerts", posting, schema)
 
     def apply(batch: DataFrame, _: int) -> None:
         links = job_links(spread(batch, "page_id"), board).select(*alerts.schema.names, "pos")
@@ -81,9 +88,9 @@ def paired_links(
     """
     spark = listing_pages.sparkSession
     page_schema = f"{_CAPTURE_SCHEMA}, job_id string"
-    pages = KeyedTable(spark, f"{root}/pages", [*_ADDRESS, "page_id"], page_schema, bucketed=True)
+    pages = KeyedTable(spark, f"{root}/pages", [*_ADDRESS, "page_id"], page_schema)
     pair_schema = f"{_CAPTURE_SCHEMA}, pos int, detail_page_id bigint, job_id string"
-    pairs = KeyedTable(spark, f"{root}/table", [*_ADDRESS, "page_id", "pos"], pair_schema, bucketed=True)
+    pairs = KeyedTable(spark, f"{root}/table", [*_ADDRESS, "page_id", "pos"], pair_schema)
 
     def apply(batch: DataFrame, _: int) -> None:
         arrived = materialize(batch)
