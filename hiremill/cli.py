@@ -10,8 +10,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from hiremill import storage
 from hiremill.board import JobBoard
 from hiremill.execution import STEP_ERRORS
+from hiremill.frames import empty_frame
 from hiremill.models.industry import train_industry_model
 from hiremill.models.pay import train_pay_model
 from hiremill.models.roles import train_role_model
@@ -22,11 +24,15 @@ from hiremill.operators.snapshots import newest_snapshot
 from hiremill.operators.worklist import in_range, preview_worklists, slice_directory
 from hiremill.plans import history, loading
 from hiremill.plans.append import append_job_files
+from hiremill.plans.backfill import backfill_jobs, unusable_files
 from hiremill.plans.batches import load_in_batches
 from hiremill.plans.crawl import crawl_runs
 from hiremill.plans.enrich import enrich_newest_jobs
+from hiremill.plans.export import export_folders
 from hiremill.plans.full_run import full_run
+from hiremill.plans.imports import import_feed, import_jobs
 from hiremill.plans.ingest import UNUSABLE_FEEDS, ingest_feeds
+from hiremill.plans.late_pages import apply_late_pages, read_merged
 from hiremill.plans.merge import merge_files, merge_saved
 from hiremill.plans.output import Output
 from hiremill.plans.publish import publish_files, publish_saved
@@ -35,19 +41,21 @@ from hiremill.plans.snapshot_tables import build_snapshot_tables
 from hiremill.plans.update import update
 from hiremill.plans.validate import validate_jobs
 from hiremill.queries import catalog
+from hiremill.schemas import TABLES
 from hiremill.session import build_session
 from hiremill.sinks.daily_jobs import write_export
 from hiremill.sinks.database import JdbcTarget
 from hiremill.sinks.serving import SERVING_TABLES, FolderTarget, ServingTarget, max_length
 from hiremill.sinks.stamped import make_stamp
 from hiremill.sources.feeds import feeds_in_files
-from hiremill.sources.result_files import read_workspace_folder
-from hiremill.sources.tables import CrawlInputs, read_documents, read_table_as_stored, stream_table
+from hiremill.sources.result_files import read_workspace_folder, read_workspace_folders
+from hiremill.sources.tables import CrawlInputs, read_documents, read_table_as_stored, stream_table, table_path
 from hiremill.streaming import companies, crawl_monitor, pages
 from hiremill.streaming.job import StreamJob
 
 log = logging.getLogger(__name__)
 
+ALL_WORKSPACES = "all"
 PREVIEW_COMPANIES = 10
 SCREEN_ROWS = 1_000
 
@@ -80,6 +88,8 @@ class Invocation:
 
     @property
     def files(self) -> DataFrame:
+        if self.args.workspace == ALL_WORKSPACES:
+            return read_workspace_folders(self.spark, self.args.data)
         if self.args.workspace is not None:
             return read_workspace_folder(self.spark, self.args.data, self.args.workspace)
         return read_documents(self.spark, self.args.data, "result_files")
@@ -97,6 +107,17 @@ class Invocation:
         worklists = preview_worklists(self.output.companies.read_newest())
         return worklists if self.args.only is None else worklists.where(F.col("workspace_id") == self.args.only)
 
+    def pages_if_any(self, table: str) -> DataFrame:
+        if storage.exists(self.spark, table_path(self.args.data, table)):
+            return read_documents(self.spark, self.args.data, table)
+        return empty_frame(self.spark, TABLES[table])
+
+    def show(self, rows: DataFrame, at_least: int = 0) -> None:
+        """Show as many rows as a screen can take, and save all of them if ``--save`` is given."""
+        if self.args.save:
+            rows.write.parquet(self.args.save)
+        rows.show(max(at_least, SCREEN_ROWS), truncate=False)
+
     def stream(self, table: str) -> DataFrame:
         return stream_table(self.spark, self.args.data, table)
 
@@ -115,7 +136,7 @@ MODELS = {
 
 STREAMS: dict[str, Callable[[Invocation, str], StreamJob]] = {
     "jobs": lambda run, _: pages.ingest_jobs(
-        run.stream("listing_pages"), run.inputs.detail_pages, run.output, run.board
+        run.stream("listing_pages"), run.stream("detail_pages"), run.output, run.board
     ),
     "alerts": lambda run, root: pages.posting_alerts(run.stream("listing_pages"), root, run.board),
     "pairs": lambda run, root: pages.paired_links(
@@ -142,13 +163,13 @@ def run_preview(run: Invocation) -> None:
     start, size = run.args.start_index or 0, run.args.max_companies or PREVIEW_COMPANIES
     shown = run.worklists.where(in_range(F.col("position"), F.lit(start), F.lit(size)))
     columns = ["workspace_id", "number", "position", "slug", "name"]
-    shown.select(columns).orderBy(columns).show(max(size, SCREEN_ROWS), truncate=False)
+    run.show(shown.select(columns).orderBy(columns), size)
     _totals(run).withColumn("more", F.greatest(F.col("total") - start - size, F.lit(0))).show(SCREEN_ROWS)
 
 
 def run_count(run: Invocation) -> None:
     """Show how many companies each workspace's newest saved feed has to crawl."""
-    _totals(run).show(SCREEN_ROWS)
+    run.show(_totals(run))
 
 
 def _totals(run: Invocation) -> DataFrame:
@@ -191,6 +212,37 @@ def run_full_run(run: Invocation) -> None:
     report.raise_on_failure()
 
 
+def run_late(run: Invocation) -> None:
+    """Bring the saved full run up to date with the pages in --data, redoing only the companies that they touch."""
+    if not storage.exists(run.spark, run.args.data):
+        raise FileNotFoundError(f"there is no folder {run.args.data}")
+    listings, details = map(run.pages_if_any, ("listing_pages", "detail_pages"))
+    apply_late_pages(listings, details, run.output, run.stamp, run.board).groupBy("outcome").count().show()
+    if run.args.save:
+        read_merged(run.output).write.parquet(run.args.save)
+
+
+def run_export_folders(run: Invocation) -> None:
+    """Write each workspace's saved companies, jobs and merge as single dated .csv and .json files."""
+    export_folders(run.output, run.args.into, run.stamp)
+
+
+def run_backfill(run: Invocation) -> None:
+    """Build the job snapshot table from saved result files, each day from its best copy."""
+    backfill_jobs(run.files, run.args.into, run.stamp)
+    unusable_files(run.spark, run.args.into).read(run.stamp).groupBy("problem").count().show()
+
+
+def run_import_jobs(run: Invocation) -> None:
+    """Import one job CSV file of any size as a typed table."""
+    import_jobs(run.args.file, run.output, run.stamp)
+
+
+def run_import_feed(run: Invocation) -> None:
+    """Import one JSON Lines feed of any size as an ordered work list, setting bad lines aside."""
+    import_feed(run.args.file, run.output, run.stamp, run.board).set_aside.groupBy("state").count().show()
+
+
 def run_append(run: Invocation) -> None:
     """Append saved JSON job files to each workspace's jobs of the day."""
     append_job_files(run.files, run.args.output, run.stamp)
@@ -304,6 +356,10 @@ def run_query(run: Invocation) -> None:
         result.show()
 
 
+def _workspace(text: str) -> int | str:
+    return text if text == ALL_WORKSPACES else int(text)
+
+
 def _json_file(path: str) -> dict:
     return json.loads(Path(path).read_text(encoding="utf-8"))
 
@@ -314,7 +370,11 @@ ARGUMENTS = {
     "--target": {"required": True, "help": "folder or jdbc: URL of the serving tables"},
     "--jdbc": {"type": _json_file, "default": {}, "metavar": "FILE", "help": "JSON with further JdbcTarget fields"},
     "--board": {"type": _json_file, "default": {}, "metavar": "FILE", "help": "JSON with JobBoard fields"},
-    "--workspace": {"type": int, "metavar": "ID", "help": "read --data as the plain files of this one workspace"},
+    "--workspace": {
+        "type": _workspace,
+        "metavar": "ID",
+        "help": "read --data as the plain files of this workspace, or with 'all' as one such folder per id",
+    },
     "--start-index": {"type": int, "help": "first work-list position, from 0"},
     "--max-companies": {"type": int, "help": "number of positions"},
     "--append": {"action": "store_true", "help": "add to the days' jobs instead of replacing them"},
@@ -323,6 +383,7 @@ ARGUMENTS = {
     "--into": {"required": True, "metavar": "PATH", "help": "folder to write to"},
     "--save": {"metavar": "PATH", "help": "write the result there as Parquet"},
     "company_url": {"nargs": "?", "help": "the company's page on the board"},
+    "file": {"help": "the file to import"},
     "header": {"help": "the column's header in the published files"},
     "length": {"type": int, "help": "the most characters allowed"},
     "table": {"choices": HISTORIES},
@@ -334,13 +395,18 @@ ARGUMENTS = {
 # Each command's handler and arguments. One in brackets is optional there.
 COMMANDS = {
     "ingest": (run_ingest, "--data --workspace --output"),
-    "preview": (run_preview, "--output --only --start-index --max-companies"),
-    "count": (run_count, "--output --only"),
+    "preview": (run_preview, "--output --only --start-index --max-companies --save"),
+    "count": (run_count, "--output --only --save"),
     "slice": (run_slice, "--data --start-index --max-companies"),
     "scrape": (run_scrape, "company_url --data --output --append --board"),
     "crawl": (run_crawl, "--data --output --start-index --max-companies --board"),
     "merge": (run_merge, "[--data] --workspace --output"),
     "full-run": (run_full_run, "--data --output --board"),
+    "late": (run_late, "--data --output --board --save"),
+    "export-folders": (run_export_folders, "--output --into"),
+    "backfill": (run_backfill, "--data --workspace --into"),
+    "import-jobs": (run_import_jobs, "file --output"),
+    "import-feed": (run_import_feed, "file --output --board"),
     "append": (run_append, "--data --workspace --output"),
     "export": (run_export, "--data --output"),
     "validate": (run_validate, "--data --output --board"),

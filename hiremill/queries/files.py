@@ -4,8 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.plans.append import append_job_files
+from hiremill.plans.backfill import backfill_jobs
 from hiremill.plans.merge import ROW_KEY, merge_files
 from hiremill.plans.output import Output
+from hiremill.schemas import JOB_COLUMNS
 from hiremill.sinks.stamped import make_stamp
 from hiremill.sources.csv_files import infer_column_types, profile_files, read_job_records, read_typed_records
 from hiremill.sources.result_files import dataset_files, latest_files
@@ -29,8 +31,11 @@ def job_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def company_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records of all company CSV files as one table, whose columns and types come from the files."""
-    return read_typed_records(dataset_files(read_documents(spark, data_dir, "result_files"), ["companies"]))
+    """The records of all saved and all hand-edited company CSV files as one table, typed from the files."""
+    saved = dataset_files(read_documents(spark, data_dir, "result_files"), ["companies"])
+    edited = read_documents(spark, data_dir, "edited_files").withColumn("dataset", F.lit("companies"))
+    files = saved.withColumn("is_edited", F.lit(False)).unionByName(edited.withColumn("is_edited", F.lit(True)))
+    return read_typed_records(files, file_key=["is_edited", "file_id"])
 
 
 def infer_csv_column_types(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,6 +51,14 @@ def append_daily_jobs(spark: SparkSession, data_dir: str) -> DataFrame:
     return appended.select("workspace_id", "day_stamp", "seq", "file_id", *shown)
 
 
+def backfill_job_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The job history built from the saved files, each workspace's day from its best copy that has records."""
+    files = read_documents(spark, data_dir, "result_files")
+    history = backfill_jobs(files, scratch_folder(spark, "backfill"), make_stamp())
+    texts = [column for column in JOB_COLUMNS if column in history.columns]
+    return history.select("file_id", "record_no", "workspace_id", "snapshot_date", "source", "saved_at", *texts)
+
+
 def merge_jobs_with_companies(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main columns of each workspace's newest jobs file merged with its newest companies file."""
     shown = "company job_name link_url job_id location job_description company_id slug one_liner team_size tags".split()

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.plans.output import Output
-from hiremill.sources.tables import read_documents, stream_table
+from hiremill.sources.tables import stream_table
 from hiremill.storage import scratch_folder
 from hiremill.streaming import companies, crawl_monitor, pages
 
@@ -12,8 +12,8 @@ from hiremill.streaming import companies, crawl_monitor, pages
 def incremental_job_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily jobs built from arriving listings, and whether each is in its company's own output."""
     output = Output(spark, scratch_folder(spark, "job-stream"))
-    listing_pages = stream_table(spark, data_dir, "listing_pages")
-    jobs = pages.ingest_jobs(listing_pages, lambda: read_documents(spark, data_dir, "detail_pages"), output).drain()
+    listing_pages, detail_pages = (stream_table(spark, data_dir, name) for name in ("listing_pages", "detail_pages"))
+    jobs = pages.ingest_jobs(listing_pages, detail_pages, output).drain()
     current = output.company_jobs.read().select("page_id", "pos", "company_key")
     fields = ["company", "job_name", "link_url", "job_id", "salary_min", "salary_max", "location", "is_remote"]
     return jobs.join(current, ["page_id", "pos"], "left").select(

@@ -9,6 +9,7 @@ from hiremill.operators.enrich import current_postings
 from hiremill.operators.jobs import assemble_jobs
 from hiremill.operators.worklist import preview_worklists
 from hiremill.plans.crawl import crawl_runs
+from hiremill.plans.export import export_folders
 from hiremill.plans.full_run import full_run
 from hiremill.plans.ingest import ingest_feeds
 from hiremill.plans.merge import merge_saved
@@ -19,9 +20,17 @@ from hiremill.plans.snapshot_tables import build_snapshot_tables
 from hiremill.schemas import JOB_COLUMNS, JOB_HEADERS
 from hiremill.sinks.serving import SERVING_TABLES, FolderTarget
 from hiremill.sinks.stamped import make_stamp
+from hiremill.sources.file_records import file_records
+from hiremill.sources.result_files import read_workspace_folders
 from hiremill.sources.tables import CrawlInputs, read_table
 from hiremill.storage import scratch_folder
 
+# What the merged result says of an opening: its place in the crawl, the job and the company.
+OPENING_COLUMNS = """
+    run_id position pos company_ord
+    company job_name link_url job_id status salary_min salary_max location is_remote
+    company_id website team_size batch tags""".split()
+
 
 def _set_up(spark: SparkSession, data_dir: str, purpose: str) -> tuple[CrawlInputs, Output]:
     return CrawlInputs.from_folder(spark, data_dir), Output(spark, scratch_folder(spark, purpose))
@@ -62,9 +71,7 @@ def hiring_full_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which jobs are open, at which company, at what salary, and whether they are remote."""
     report = full_run(*_set_up(spark, data_dir, "full-run"), make_stamp())
     report.raise_on_failure()
-    job = ["company", "job_name", "link_url", "job_id", "status", "salary_min", "salary_max", "location", "is_remote"]
-    company = ["company_id", "website", "team_size", "batch", "tags"]
-    return report.merged.select("run_id", "position", "pos", "company_ord", *job, *company)
+    return report.merged.select(OPENING_COLUMNS)
 
 
 def preview_saved_feed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -97,6 +104,16 @@ def stepwise_update(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def export_result_folders(spark: SparkSession, data_dir: str, stamp: str = "20251001_120000") -> DataFrame:
+    """Every record of the dated files that each workspace hands to other tools after ingest, crawl and merge."""
+    inputs, output = _set_up(spark, data_dir, "export")
+    together(spark, lambda: ingest_feeds(inputs.feeds(), output, stamp), lambda: crawl_runs(inputs, output, stamp))
+    merge_saved(output, stamp)
+    folders = f"{output.root}/workspaces"
+    export_folders(output, folders, stamp)
+    return file_records(read_workspace_folders(spark, folders), ["slug", "long_description", "link_url", "job_id"])
+
+
 def build_history_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each posting with its company, from the two snapshot tables as built from freshly crawled data."""
     inputs, output = _set_up(spark, data_dir, "snapshot-tables")
