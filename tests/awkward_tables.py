@@ -108,6 +108,7 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         "company_snapshots": _companies,
         "result_files": _files,
         "load_batches": _batches,
+        "edited_files": _files,
     }
     return {name: make(random) for name, make in makers.items()}
 

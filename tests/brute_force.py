@@ -5,6 +5,7 @@ import re
 from codecs import BOM_UTF8
 from collections import Counter, defaultdict
 from contextlib import suppress
+from datetime import date
 from decimal import Decimal
 from functools import cache
 from html.parser import HTMLParser
@@ -108,15 +109,15 @@ def parse_csv(text: str) -> list[list[str | None]]:
 
 
 @cache
-def _csv_files(data_dir) -> dict[int, dict]:
+def _csv_files(data_dir, table="result_files") -> dict[int, dict]:
     files = {}
-    for file in load(data_dir, "result_files"):
-        if file["path"].endswith(".csv"):
-            content = file["content"]
+    for file in load(data_dir, table):
+        if file["path"].endswith(".csv") or table == "edited_files":
+            content = file["content"].removeprefix(BOM_UTF8)
             encoding = next(
                 name for name in ("utf-8", "gbk", "latin-1") if content.decode(name, "ignore").encode(name) == content
             )
-            header, *data = parse_csv(content.removeprefix(BOM_UTF8).decode(encoding, "replace")) or [[]]
+            header, *data = parse_csv(content.decode(encoding)) or [[]]
             records = [(cells + [None] * len(header))[: len(header)] for cells in data]
             shape = re.sub("[0-9]", "9", file["path"].removeprefix("result/"))
             dataset = {
@@ -152,8 +153,12 @@ def job_csv_scan(data_dir):
 
 
 def infer_csv_column_types(data_dir):
+    return _column_types(_csv_files(data_dir).values())
+
+
+def _column_types(files):
     file_ids, cells = defaultdict(set), defaultdict(list)
-    for file in _csv_files(data_dir).values():
+    for file in files:
         for place, name in enumerate(file["header"]):
             if name and file["dataset"]:
                 file_ids[file["dataset"], name].add(file["file_id"])
@@ -175,14 +180,15 @@ def infer_csv_column_types(data_dir):
 
 
 def typed_company_cells(data_dir) -> list[tuple]:
-    """(file, record, header, typed value) for every filled cell of the company files."""
+    """(is edited, file, record, header, typed value) for every filled cell of the company files."""
     readers = {"boolean": lambda cell: cell.lower() == "true", "bigint": int, "double": float, "string": str}
-    columns = [column for column in infer_csv_column_types(data_dir) if column["dataset"] == "companies"]
-    reader_of = {column["column_name"]: readers[column["inferred_type"]] for column in columns}
+    files = [file for file in _csv_files(data_dir).values() if file["dataset"] == "companies"]
+    files += [dict(file, dataset="companies", is_edited=True) for file in _csv_files(data_dir, "edited_files").values()]
+    reader_of = {column["column_name"]: readers[column["inferred_type"]] for column in _column_types(files)}
     return [
-        (file["file_id"], number, name or "", reader_of.get(name, str)(cell))
-        for file in _csv_files(data_dir).values()
-        for number, record in enumerate(file["records"] if file["dataset"] == "companies" else [], 1)
+        ("is_edited" in file, file["file_id"], number, name or "", reader_of.get(name, str)(cell))
+        for file in files
+        for number, record in enumerate(file["records"], 1)
         for name, cell in zip(file["header"], record)
         if cell
     ]
@@ -309,6 +315,33 @@ def append_daily_jobs(data_dir):
                 }
 
 
+def backfill_job_history(data_dir):
+    names = {"csv": "all_jobs_D.csv", "json": "all_jobs_D.json", "backup": "all_jobs_D_backup.csv"}
+    names["company_files"] = "jobs_info/[^/]+_D.json"
+    usable = []
+    for file in load(data_dir, "result_files"):
+        for rank, (source, name) in enumerate(names.items()):
+            found = re.fullmatch("(result/)?" + name.replace(".", "[.]").replace("D", "([0-9]{8})"), file["path"])
+            with suppress(ValueError):
+                if found and (records := _job_records(data_dir, file)):
+                    order = (rank, -file["modified_at"].timestamp(), not found[1], file["path"], file["file_id"])
+                    day = {"snapshot_date": date.fromisoformat(found[2]), "saved_at": file["modified_at"]}
+                    usable.append(dict(file | day, source=source, order=order, records=records))
+    for copies in _grouped(usable, "workspace_id", "snapshot_date").values():
+        best = min(copies, key=lambda file: file["order"])
+        for file in copies if best["source"] == "company_files" else [best]:
+            for number, record in enumerate(file["records"], 1):
+                texts = (record.get(key) if isinstance(record.get(key), str) else "" for key in JOB_HEADERS)
+                yield dict(file, record_no=number, **dict(zip(JOB_COLUMNS, texts)))
+
+
+def _job_records(data_dir, file: dict) -> list[dict]:
+    if file["path"].endswith(".csv"):
+        return _csv_files(data_dir)[file["file_id"]]["named"]
+    items = json.loads(file["content"].decode("utf-8-sig"))
+    return [item for item in items if isinstance(item, dict)] if isinstance(items, list) else []
+
+
 class _Tree(HTMLParser):
     """A page as an element tree, with a map from each element to its ancestors, nearest first."""
 
@@ -491,6 +524,16 @@ def hiring_full_run(data_dir):
                 yield dict(job, company_ord=company.get("ord"), company_id=company.get("id"), **own)
 
 
+def apply_late_pages(data_dir, is_late=lambda page: page["fetched_at"].second < 3):
+    captures = _detail_captures(data_dir)
+    for jobs in _grouped(hiring_full_run(data_dir), "run_id", "position").values():
+        chosen = [jobs[0], *(page for job in jobs for page in captures[job["run_id"], job["link_url"]][-1:])]
+        for job in jobs:
+            in_time = [page for page in captures[job["run_id"], job["link_url"]] if not is_late(page)]
+            old_status = None if is_late(job) else _details(in_time)["status"]
+            yield dict(job, redone=any(map(is_late, chosen)), old_status=old_status)
+
+
 def update_and_publish(data_dir):
     companies = _grouped(sql_rows(data_dir, "company_feed_scan"), "feed_id")
     merged = _grouped(hiring_full_run(data_dir), "run_id")
@@ -551,6 +594,44 @@ def stepwise_update(data_dir):
             yield origin | {name: cells[name] or "" for name in JOB_HEADERS} | {"added_cells": added}
 
 
+def export_result_folders(data_dir):
+    workspace_of = {feed["feed_id"]: feed["workspace_id"] for feed in load(data_dir, "company_feeds")}
+    leaves, files, newest = _grouped(flatten_company_records(data_dir), "feed_id", "ord"), {}, defaultdict(dict)
+
+    listed = sorted(sql_rows(data_dir, "ingest_company_feed"), key=lambda row: (row["snapshot_date"], row["ord"]))
+    for (workspace, day), companies in _grouped(listed, "workspace_id", "snapshot_date").items():
+        own = [leaves[company["feed_id"], company["ord"]] for company in companies]
+        cells = [{leaf["column_name"]: leaf["value"] for leaf in each} for each in own]
+        strings = ([leaf for leaf in each if leaf["value_type"] == "string"] for each in own)
+        texts = [{leaf["column_name"]: leaf["value"] for leaf in each} for each in strings]
+        header = list({name for record in cells for name in record})
+        files[workspace, f"all_hiring_companies_{day:%Y%m%d}.json"] = None, texts
+        files[workspace, f"all_hiring_companies_{day:%Y%m%d}.csv"] = len(header), cells if header else []
+        newest[workspace]["companies"] = {"header": header, "named": cells}
+
+    crawled = [
+        dict(_with_placeholders(job), workspace_id=workspace_of[run["feed_id"]])
+        for run, visits in _visits_by_run(data_dir)
+        for visit in _in_range(run, visits)
+        for job in visit["jobs"]
+    ]
+    crawled.sort(key=lambda job: [job[key] for key in ("snapshot_date", "run_id", "position", "pos")])
+    for (workspace, day), jobs in _grouped(crawled, "workspace_id", "snapshot_date").items():
+        records = [{header: job[column] for column, header in zip(JOB_COLUMNS, JOB_HEADERS)} for job in jobs]
+        files[workspace, f"all_jobs_{day:%Y%m%d}.json"] = None, records
+        files[workspace, f"all_jobs_{day:%Y%m%d}.csv"] = len(JOB_HEADERS), records
+        newest[workspace]["jobs"] = {"header": JOB_HEADERS, "named": records}
+
+    for workspace, sheets in newest.items():
+        if merged := [cells for _, _, cells in _merged(sheets.get("jobs"), sheets.get("companies"))]:
+            files[workspace, "all_jobs_company_info_20251001_120000.csv"] = len(merged[0]), merged
+    for (workspace, name), (n_columns, records) in files.items():
+        file = dict(workspace_id=workspace, path=f"result/{name}", n_columns=n_columns)
+        for number, record in enumerate(records, 1):
+            shown = {key: record.get(key) or None for key in ("slug", "long_description", "link_url", "job_id")}
+            yield dict(file | shown, record_no=number, has_bom="hiring" in name and name.endswith(".csv"))
+
+
 def build_history_tables(data_dir):
     fetched = {feed["feed_id"]: feed["fetched_at"] for feed in load(data_dir, "company_feeds")}
     strings = (leaf for leaf in flatten_company_records(data_dir) if leaf["value_type"] == "string")

@@ -1,6 +1,7 @@
 """Made-up feeds and pages for the tests."""
 
 import json
+from random import Random
 
 from tests.support import SITE
 
@@ -23,3 +24,8 @@ def embedded(salary: str = "$100K - $120K", school_year: str | None = "Any") ->
 def detail(slug: str, posting: str, job_id: str = "1", salary: str = "$100K - $120K", **columns) -> dict:
     html = f"{embedded(salary)}\n<div><strong>Location</strong></div><span>Remote</span> signup_job_id={job_id}"
     return {"url": f"{SITE}/companies/{slug}/jobs/{posting}", "html": html, **columns}
+
+
+def bulky(page: dict, n_bytes: int = 400_000) -> dict:
+    """The page with a comment that cannot be compressed, so that reading its HTML shows in the bytes read."""
+    return page | {"html": f"{page['html']}<!-- {Random(str(page)).randbytes(n_bytes).hex()} -->"}

@@ -3,6 +3,8 @@
 import csv
 import json
 import math
+import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping, Sequence
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
@@ -17,9 +19,9 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.operators import jobs
 from hiremill.queries.sql import equivalent_sql
 from hiremill.schemas import TABLES
+from hiremill.sinks import page_store
 
 START = datetime(2025, 9, 1, 12, tzinfo=UTC)
 SITE = "https://jobs.example.com"
@@ -75,7 +77,7 @@ def failing(owner: type, method: str):
 @contextmanager
 def parsed_detail_pages(spark: SparkSession):
     """Gives an accumulator of the detail pages whose HTML reaches the extraction."""
-    parsed, extract = spark.sparkContext.accumulator(0), jobs.page_details
+    parsed, extract = spark.sparkContext.accumulator(0), page_store.page_details
 
     @F.arrow_udf("string")
     def counted(html: pa.Array) -> pa.Array:
@@ -83,10 +85,34 @@ def parsed_detail_pages(spark: SparkSession):
         return html
 
     html = counted.asNondeterministic()("html")
-    with patch.object(jobs, "page_details", lambda pages, board: extract(pages.withColumn("html", html), board)):
+    with patch.object(page_store, "page_details", lambda pages, board: extract(pages.withColumn("html", html), board)):
         yield parsed
 
 
+@contextmanager
+def file_traffic(spark: SparkSession):
+    """Gives a counter that afterwards holds the bytes which Spark has ``read`` from and ``written`` to files."""
+
+    def totals() -> Counter:
+        figures = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        return Counter(read=figures.getLong("bytesRead"), written=figures.getLong("bytesWritten"))
+
+    before, traffic = totals(), Counter()
+    yield traffic
+    traffic += totals() - before
+
+
+def size_of(folder: str | Path) -> int:
+    return sum(path.stat().st_size for path in data_files(folder))
+
+
+def through_spark_only(spark: SparkSession, folder: Path) -> str:
+    """A folder under a mount point that only Spark's own readers and writers know."""
+    name = f"mount{uuid.uuid4().hex}"
+    spark._jsc.hadoopConfiguration().set(f"fs.viewfs.mounttable.{name}.link./data", folder.as_uri())
+    return f"viewfs://{name}/data"
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The files that a reader of the folder sees, which are not those below a name with a leading underscore."""
     paths = Path(folder).rglob("part-*")
@@ -203,3 +229,13 @@ def final_plan(frame: DataFrame) -> str:
     """The physical plan as adaptive execution left it after running the frame."""
     frame.collect()
     return frame._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+
+
+def rows_scanned(frame: DataFrame) -> int:
+    """How many rows the file scans of a frame's plan deliver, by their own metrics."""
+    with session_settings(frame.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        frame = frame.select("*")
+        frame.collect()
+    leaves = frame._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = [leaf for leaf in map(leaves.apply, range(leaves.size())) if leaf.nodeName().startswith("Scan parquet")]
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)

@@ -49,10 +49,10 @@ def test_an_empty_file_in_a_folder_can_be_the_newest(spark, tmp_path):
     assert tuples(newest, "n_candidates", "path") == [(2, JOBS_FILE)]
 
 
-def test_the_encoding_is_judged_before_a_byte_order_mark_is_dropped(table):
+def test_the_encoding_is_judged_after_a_byte_order_mark_is_dropped(table):
     contents = [BOM_UTF8 + text.encode("gbk") for text in ('"中"', "a中", "a")]
     decoded = decode_files(table("result_files", *({"content": content} for content in contents)))
-    assert tuples(decoded, "encoding", "text") == [("gbk", "a中"), ("latin-1", '"ÖÐ"'), ("utf-8", "a")]
+    assert tuples(decoded, "encoding", "text") == [("gbk", '"中"'), ("gbk", "a中"), ("utf-8", "a")]
 
 
 def test_hand_edited_sheets_survive_being_saved_in_parts(spark, data_dirs, tmp_path):

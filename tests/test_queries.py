@@ -28,9 +28,9 @@ def test_query_equals_its_brute_force_version(data_dir, result_of, name):
 
 def test_every_cell_of_the_company_files_has_a_column_under_its_exact_header(data_dir, result_of):
     cells = Counter(
-        (row["file_id"], row["record_no"], header_name(column), value)
+        (row["is_edited"], row["file_id"], row["record_no"], header_name(column), value)
         for row in result_of("company_csv_scan").to_pylist()
-        for column, value in list(row.items())[2:]
+        for column, value in list(row.items())[3:]
         if value is not None
     )
     assert cells == Counter(brute_force.typed_company_cells(data_dir))

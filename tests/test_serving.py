@@ -11,7 +11,7 @@ from hiremill.plans.publish import BATCH_AUDITS, publish_files, served_figures
 from hiremill.sinks import database
 from hiremill.sinks.database import JdbcTarget
 from hiremill.sinks.serving import FolderTarget, max_length
-from tests.support import at, data_files, failing, tuples
+from tests.support import at, data_files, failing, file_traffic, size_of, tuples
 
 
 def embedded_database(spark, create: bool) -> JdbcTarget:
@@ -108,13 +108,31 @@ def test_publishing_replaces_only_workspaces_with_a_readable_file_and_adds_colum
     assert tuples(served_figures(target))[0] == (1, "jobs", 1, 1, ["Title", "title"])
 
 
-def test_600_columns_are_published_and_other_buckets_are_left_alone(spark, table, output, tmp_path):
+def test_600_columns_are_published_beside_other_workspaces_rows(spark, table, output, tmp_path):
     target, names = FolderTarget(spark, str(tmp_path / "serving")), [f"c{number}" for number in range(600)]
     publish_files(table("result_files", *(jobs_file(n, b"c0\nold") for n in range(12))), target, output, "1")
-    before = set(target.read("jobs").inputFiles())
     publish_files(table("result_files", jobs_file(1, "\n".join([",".join(names)] * 2).encode())), target, output, "2")
     assert tuples(target.read("jobs").where("workspace_id = 1"), *names) == [tuple(names)]
-    assert target.read("jobs").count() == 12 and len(before - set(target.read("jobs").inputFiles())) == 1 < len(before)
+    assert tuples(target.read("jobs").where("workspace_id != 1"), "c0", "c1") == [("old", None)] * 11
+
+
+def test_publishing_5_of_500_workspaces_reads_and_writes_under_a_tenth_of_the_table(spark, table, output, tmp_path):
+    target, chosen = FolderTarget(spark, str(tmp_path / "serving")), (3, 120, 121, 333, 499)
+    text = "array_join(transform(sequence(1, 6), n -> sha2(concat(id, '/', n), 512)), '') AS title"
+    target.append("jobs", spark.range(150_000).selectExpr("id % 500 AS workspace_id", "id div 500 AS record_no", text))
+    size, files = size_of(target.root), table("result_files", *(jobs_file(n, b"title\nnew") for n in chosen))
+    with file_traffic(spark) as traffic:
+        publish_files(files, target, output, "1")
+    assert 0 < traffic["written"] < size / 10 and 0 < traffic["read"] < size / 10
+    sizes = dict(tuples(target.read("jobs").groupBy("workspace_id").count()))
+    assert sizes == dict.fromkeys(range(500), 300) | dict.fromkeys(chosen, 1)
+
+
+def test_the_database_does_the_counting(spark):
+    target = embedded_database(spark, create=True)
+    target.append("jobs", spark.range(3))
+    with failing(JdbcTarget, "read"):
+        assert refresh_table(target, "jobs", spark.range(5)) == 5
 
 
 def test_a_batch_that_the_target_rejects_stops_no_other_and_a_retry_loads_nothing_twice(table, target, output):

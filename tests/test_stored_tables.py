@@ -16,7 +16,7 @@ from hiremill.sinks import stored_table
 from hiremill.sinks.stamped import StampedDataset, make_stamp
 from hiremill.sinks.stored_table import KeyedTable, StoredTable
 from hiremill.sources.tables import read_table
-from tests.support import assert_rows, failing, rows_of, sql_rows, tuples
+from tests.support import SITE, assert_rows, failing, rows_of, rows_scanned, sql_rows, tuples
 
 
 @pytest.fixture
@@ -34,26 +34,49 @@ def test_a_change_without_its_manifest_never_shows(spark, tmp_path):
     assert (reader.read().count(), reader.progress) == (3, {"step": 1})
 
 
-@pytest.mark.parametrize("bucketed", [False, True])
-def test_upserts_and_deletes_survive_the_folding_of_folders(spark, tmp_path, monkeypatch, bucketed):
+def test_upserts_and_deletes_survive_the_folding_of_folders(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(stored_table, "MAX_CHANGE_FOLDERS", 2)
-    table, expected = KeyedTable(spark, str(tmp_path), ["key"], "key int, value int", bucketed), {}
+    table, expected = KeyedTable(spark, str(tmp_path), ["key"], "key int, value int"), {}
     for change in [{1: 1, 2: 2}, {1: None}, {3: 3}, {1: 4, 2: None}, {3: 5, 9: None}]:
         table.upsert(spark.createDataFrame(change.items(), table.schema), deleted=F.isnull("value"))
         expected = {key: value for key, value in (expected | change).items() if value}
         assert dict(tuples(table.read())) == expected
-        assert max(StoredTable(spark, str(tmp_path)).folder_counts.values()) <= 2
+        assert len(StoredTable(spark, str(tmp_path)).folder_sizes) <= 2
 
 
-def test_a_small_change_reads_and_folds_only_its_own_bucket(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(stored_table, "MAX_CHANGE_FOLDERS", 1)
-    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value int", bucketed=True)
+def test_small_changes_are_folded_without_rewriting_the_bulk_or_losing_a_deletion(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MAX_CHANGE_FOLDERS", 2)
+    table = KeyedTable(spark, str(tmp_path), ["id"], "id bigint, value int")
     table.upsert(spark.range(100).withColumn("value", F.lit(0)))
-    before = set(table.read().inputFiles())
-    assert len(before) == 3 and len(table.read(matching=spark.range(1)).inputFiles()) == 1
-    table.upsert(spark.range(1).withColumn("value", F.lit(1)))
-    assert len(before & set(table.read().inputFiles())) == 2
-    assert tuples(table.read().groupBy("value").count()) == [(0, 99), (1, 1)]
+    bulk = set(table.read().inputFiles())
+    for key in range(3):
+        table.upsert(spark.range(key, key + 1).withColumn("value", F.lit(1)), deleted=F.col("id") == 0)
+    assert bulk < set(table.read().inputFiles()) and len(table.read().inputFiles()) == 2
+    assert tuples(table.read().groupBy("value").count()) == [(0, 97), (1, 2)]
+
+
+def test_a_hundred_scattered_keys_read_a_small_share_of_a_large_table(spark, tmp_path):
+    table = KeyedTable(spark, str(tmp_path), ["url"], "url string, id bigint")
+    rows = spark.range(200_000).withColumn("url", F.expr(f"'{SITE}/companies/' || sha2(string(id), 256)"))
+    table.upsert(rows)
+    found = table.read(matching=rows.where("id % 2000 = 7").select("url"))
+    assert rows_scanned(found) < 20_000
+    assert tuples(found, "id") == [(number,) for number in range(7, 200_000, 2000)]
+    assert table.read(matching=rows.where("id % 100 = 7").select("url")).count() == 2000
+
+
+def test_replacing_some_keys_keeps_their_neighbours_and_forgets_emptied_folders(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(stored_table, "MIN_FILE_ROWS", 10)
+    table = StoredTable(spark, str(tmp_path), cluster_by=["key", "id"])
+    table.append(spark.range(90).selectExpr("CASE WHEN id < 30 THEN 0 WHEN id < 89 THEN id END AS key", "id"))
+    assert len(table.read().where("key = 0").select(F.input_file_name()).distinct().collect()) > 1
+    for new_id in (100, 101):
+        replaced = spark.sql("SELECT explode(array(0L, 50L, 50L, NULL)) AS key")
+        table.replace(spark.sql(f"SELECT 50L AS key, {new_id}L AS id"), matching=replaced)
+        assert tuples(table.read(), "id") == [(number,) for number in (*range(30, 50), *range(51, 90), new_id)]
+        assert sum(table.folder_sizes.values()) == 60
+    table.replace(table.read().limit(0), matching=spark.range(200))
+    assert table.folder_sizes == {} and table.read().columns == ["key", "id"]
 
 
 def test_the_newest_stamp_is_the_newest_complete_one(spark, tmp_path):

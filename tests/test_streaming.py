@@ -8,11 +8,22 @@ from pyspark.errors import StreamingQueryException
 from hiremill import storage
 from hiremill.plans.output import Output
 from hiremill.sinks import files
-from hiremill.sources.tables import read_table, stream_table
+from hiremill.sources.tables import stream_table
 from hiremill.streaming import companies, crawl_monitor, pages
 from tests import brute_force
-from tests.pages import detail, listing
-from tests.support import assert_rows, csv_records, failing, load, parsed_detail_pages, sql_rows, tuples, write_tables
+from tests.pages import bulky, detail, listing
+from tests.support import (
+    assert_rows,
+    csv_records,
+    failing,
+    file_traffic,
+    load,
+    parsed_detail_pages,
+    size_of,
+    sql_rows,
+    tuples,
+    write_tables,
+)
 
 PORTIONS = 3
 
@@ -100,9 +111,7 @@ def test_job_ingest_sees_late_detail_pages_and_survives_a_stop(spark, arrivals):
     output = Output(spark, arrivals.root)
 
     def make_job():
-        return pages.ingest_jobs(
-            arrivals.stream("listing_pages"), lambda: read_table(spark, str(arrivals.folder), "detail_pages"), output
-        )
+        return pages.ingest_jobs(arrivals.stream("listing_pages"), arrivals.stream("detail_pages"), output)
 
     write_tables(arrivals.folder, {"listing_pages": [], "detail_pages": []}, part=PORTIONS)
     running = make_job().start(processingTime="100 milliseconds")
@@ -127,12 +136,15 @@ def test_job_ingest_sees_late_detail_pages_and_survives_a_stop(spark, arrivals):
     assert_rows(output.company_jobs.read(), brute_force.refresh_company_files(arrivals.source))
 
 
-def test_a_run_that_arrives_in_ten_batches_has_each_detail_page_parsed_once(spark, table, arrivals):
-    slugs = [f"firm{number}" for number in range(10)]
-    for number, slug in enumerate(slugs):
-        write_tables(arrivals.folder, {"listing_pages": [listing(slug, "a", "b", page_id=number)]}, number)
-    captures = table("detail_pages", *(detail(slug, posting) for slug in slugs for posting in ("a", "b", "unlisted")))
-    job = pages.ingest_jobs(arrivals.stream("listing_pages"), lambda: captures, Output(spark, arrivals.root))
-    with parsed_detail_pages(spark) as parsed:
-        jobs = job.drain()
+def test_a_run_that_arrives_in_ten_batches_around_a_restart_has_each_detail_page_read_once(spark, arrivals):
+    with parsed_detail_pages(spark) as parsed, file_traffic(spark) as traffic:
+        for half in (range(5), range(5, 10)):
+            captures = [bulky(detail(f"firm{number}", posting)) for number in half for posting in "ab"]
+            write_tables(arrivals.folder, {"detail_pages": captures}, half.start)
+            for number in half:
+                listings = [listing(f"firm{number}", "a", "b", page_id=number)]
+                write_tables(arrivals.folder, {"listing_pages": listings}, number)
+            streams = map(arrivals.stream, ("listing_pages", "detail_pages"))
+            jobs = pages.ingest_jobs(*streams, Output(spark, arrivals.root)).drain()
     assert tuples(jobs.groupBy("status").count()) == [("ok", 20)] and parsed.value == 20
+    assert 1 <= traffic["read"] / size_of(arrivals.folder / "detail_pages.parquet") < 1.3
