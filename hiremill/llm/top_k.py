@@ -32,10 +32,15 @@ ship_with_tasks(__name__)
 BLOCK_VECTORS = 16_384
 # Bounds are loosened by this share of the figures behind them, which is more than rounding can take away.
 _ROUNDING = 1e-6
+# A component or score of this size stands for any that 64 bits cannot hold.
+_BEYOND = 2**63 - 1
 
 
 def quantize(vector: Column, scale: float) -> Column:
-    """``floor(scale * x)`` for every component, as doubles; null if the vector or a component is null or not finite."""
+    """``floor(scale * x)`` for every component, as doubles; null if the vector or a component is null or not finite.
+
+    A result beyond 64 bits becomes the nearest end of their range.
+    """
     return F.when(is_finite_vector(vector), F.transform(vector, lambda x: F.floor(scale * x.cast("double"))))
 
 
@@ -58,9 +63,10 @@ def top_inner_products(
     and the exact ``score``; of equal scores the smaller id ranks first. The pivots are picked from at
     most ``pivot_sample`` candidates, which affects only the speed.
 
-    A vector that is null, holds a null, or is so large that its square exceeds 62 bits takes no part.
-    A shorter vector counts as padded with zeros. Rows without an id are left out, rows that share one
-    count once with their greatest vector, and other columns are ignored. An empty table gives no rows.
+    A vector that is null or holds a null takes no part. All others do, however large: it is an error only
+    if a score that has to be returned does not fit into 64 bits. A shorter vector counts as padded with
+    zeros. Rows without an id are left out, rows that share one count once with their greatest vector, and
+    other columns are ignored. An empty table gives no rows.
     """
     if min(k, n_pivots, pivot_sample) < 1:
         raise ValueError("k, n_pivots and pivot_sample must be positive")
@@ -84,7 +90,9 @@ def top_inner_products(
     search = partial(_search_tiles, k=k, exclude_own_id=exclude_own_id)
     found = tiles.mapInArrow(search, "query_id bigint, vec_id bigint, score bigint")
     best = top_per_group(found, ["query_id"], [F.desc("score"), "vec_id"], k, "rank")
-    return best.select("query_id", "rank", "vec_id", "score")
+    overflow = F.raise_error(F.format_string("the score of %d for query %d exceeds 64 bits", "vec_id", "query_id"))
+    score = F.when(F.abs("score") < _BEYOND, F.col("score")).otherwise(overflow)
+    return best.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
@@ -113,7 +121,8 @@ class PivotTable(NamedTuple):
 
     def search(self, query: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
         """The ids and scores of the best ``k``, and how many vectors had to be scored."""
-        bounds = self.score_bounds(float(query @ query), distances)
+        square = np.square(query, dtype=float).sum()
+        bounds = self.score_bounds(square, distances)
         order = _greatest_first(bounds)
         bounds = bounds[order]
         ids = scores = np.empty(0, np.int64)
@@ -121,6 +130,9 @@ class PivotTable(NamedTuple):
         while done < len(order) and (len(scores) < k or bounds[done:].max() >= scores[-1]):
             chosen = order[done : 2 * done + k]
             fresh = (self.vectors.take(chosen, axis=0) @ query).astype(np.int64)
+            if query.dtype == np.int64:
+                for place in np.flatnonzero(self.squares[chosen] * square >= 2.0**124):
+                    fresh[place] = _wide_product(self.vectors[chosen[place]], query)
             rivals = np.flatnonzero(fresh >= scores[-1]) if len(scores) == k else slice(None)
             ids, scores = np.append(ids, self.ids[chosen[rivals]]), np.append(scores, fresh[rivals])
             best = np.lexsort((ids, -scores))[:k]
@@ -128,6 +140,14 @@ class PivotTable(NamedTuple):
         return ids, scores, done
 
 
+def _wide_product(one: np.ndarray, other: np.ndarray) -> int:
+    """An inner product whose terms may exceed 64 bits: exact, or else ``_BEYOND`` with the sign that it can have."""
+    pairs = list(zip(one.tolist(), other.tolist()))
+    if unknown := [a * b for a, b in pairs if a * b and max(abs(a), abs(b)) >= _BEYOND]:
+        return _BEYOND if max(unknown) > 0 else -_BEYOND
+    return max(-_BEYOND, min(sum(a * b for a, b in pairs), _BEYOND))
+
+
 def _greatest_first(bounds: np.ndarray) -> np.ndarray:
     """The falling order of the bounds to 16 bits of their range, which a radix sort finds in linear time."""
     drops = bounds.max(initial=-np.inf) - bounds
@@ -145,8 +165,7 @@ def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
     )
     if not vectors.schema["vector"].dataType.simpleString().endswith("int>"):
         raise ValueError(f"{vector_column} must hold whole numbers; quantize it first")
-    square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
-    return vectors.where(square <= 2.0**62).withColumn("vector", F.col("vector").cast("array<bigint>"))
+    return vectors.where(F.forall("vector", F.isnotnull)).withColumn("vector", F.col("vector").cast("array<bigint>"))
 
 
 def _pivot_distances(vector: Column, pivots: np.ndarray) -> Column:
@@ -164,7 +183,7 @@ def _search_tiles(batches: Iterator[pa.RecordBatch], k: int, exclude_own_id: boo
     for tile in sorted_groups(batches, ["tile"]):
         ids, vectors, distances = tile["id"].to_numpy(), as_matrix(tile["vector"]), as_matrix(tile["distances"])
         size = tile["is_query"].false_count
-        squares = np.einsum("ij,ij->i", vectors, vectors).astype(float)
+        squares = np.einsum("ij,ij->i", vectors, vectors, dtype=float)
         vectors = vectors.astype(exact_type(squares.max()))
         table = PivotTable(ids[:size], vectors[:size], squares[:size], np.ascontiguousarray(distances[:size].T))
         results = [np.empty((3, 0), np.int64)]
