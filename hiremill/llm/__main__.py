@@ -16,6 +16,7 @@ QUERIES = {
         queries.embedding_duplicates,
         queries.bpe_round_trip,
         queries.deduplicated_lines,
+        queries.formatted_conversations,
         queries.sharded_documents,
         queries.nearest_embeddings,
         queries.whitened_embeddings,

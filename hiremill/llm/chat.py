@@ -1,8 +1,9 @@
 """Conversations as training examples: one per assistant turn, with all turns before it as context.
 
-Only built-in functions are used. A conversation is never gathered whole. Its turns are rendered once,
-in *parts* of a bounded number of turns, and each part then emits its share of every example that
-reaches into it. So the texts are shuffled once, and a very long conversation spreads over many tasks.
+Only built-in functions are used. A conversation's turns are rendered once, in *parts* of a bounded number
+of turns, and each part then emits its share of every example that reaches into it. So the texts are
+shuffled once, and a very long conversation spreads over many tasks. ``format_examples`` gives whole
+examples, and ``expand_replies`` their parts, for readers that can stream them.
 """
 
 import re
@@ -66,6 +67,19 @@ class ChatTemplate:
         return F.transform(F.array_remove(F.split(formatted, re.escape(self.turn_start)), ""), read)
 
 
+def format_examples(turns: DataFrame, template: ChatTemplate = ChatTemplate(), **options) -> DataFrame:
+    """One row per example, however long: ``conv_id``, ``example``, ``formatted``, ``loss_start`` and ``loss_length``.
+
+    The ``options`` and the treatment of odd rows are those of ``expand_replies``. Only the examples of
+    conversations with several parts are shuffled again, each to a task of its own.
+    """
+    parts = expand_replies(turns, template, **options)
+    formatted = F.array_join(F.sort_array(F.collect_list(F.struct("part", "formatted")))["formatted"], "")
+    joined = parts.where("n_parts > 1").groupBy("conv_id", "example").agg(formatted, F.max("loss_length"))
+    whole = parts.where("n_parts = 1").select("conv_id", "example", "formatted", "loss_length").union(joined)
+    return whole.select("conv_id", "example", "formatted", _loss_start(template), "loss_length")
+
+
 def expand_replies(
     turns: DataFrame,
     template: ChatTemplate = ChatTemplate(),
@@ -105,8 +119,13 @@ def expand_replies(
     reply = F.get("replies", F.least(F.col("example") - F.col("first_example"), F.size("replies")).cast("int"))
     formatted = F.array_join(F.slice("rendered", 1, F.coalesce(reply["n_turns"], F.size("rendered"))), "")
     masked = examples.withColumns({"formatted": formatted, "loss_length": reply["length"]})
-    loss_start = (F.length("formatted") - len(template.turn_end) - F.col("loss_length")).alias("loss_start")
-    return masked.select("conv_id", "example", "n_examples", "part", "n_parts", "formatted", loss_start, "loss_length")
+    placed = ["conv_id", "example", "n_examples", "part", "n_parts"]
+    return masked.select(*placed, "formatted", _loss_start(template), "loss_length")
+
+
+def _loss_start(template: ChatTemplate) -> Column:
+    """The trainable reply is always the last turn."""
+    return (F.length("formatted") - len(template.turn_end) - F.col("loss_length")).alias("loss_start")
 
 
 def _render_parts(rows: DataFrame, template: ChatTemplate, assistant: str) -> DataFrame:

@@ -5,6 +5,31 @@ from pyspark.sql import functions as F
 
 from hiremill.llm.chat import ChatTemplate
 
+# The audit of a table ``conversations`` in DuckDB's SQL. The default template's marks take 15 characters a
+# turn, and every escape four more.
+CONVERSATION_DIGESTS_SQL = r"""
+WITH turns AS (
+    SELECT conv_id, turn, coalesce(role, '') AS role, coalesce(text, '') AS text FROM conversations
+    WHERE conv_id IS NOT NULL
+),
+placed AS (
+    SELECT *, row_number() OVER (PARTITION BY conv_id ORDER BY turn NULLS FIRST, role, text) AS place,
+           15 + length(role || text) + 4 * len(regexp_extract_all(
+               role || ' ' || text, '&#|</?s>|<\|text\|>|\[/?INST\]|<\|endoftext\|>')) AS width
+    FROM turns
+),
+measured AS (
+    SELECT *, sum(width) OVER (PARTITION BY conv_id ORDER BY place) AS reach,
+           place = max(place) OVER (PARTITION BY conv_id) AS is_last, if(role = 'assistant', text, '') AS loss
+    FROM placed
+)
+SELECT conv_id, count(*) AS n_turns,
+       sha256(string_agg(role || chr(10) || text || chr(10), '' ORDER BY place)) AS turns_sha256,
+       sum(length(loss))::BIGINT AS loss_chars, sha256(string_agg(loss, '' ORDER BY place)) AS loss_sha256,
+       (sum(reach) FILTER (role = 'assistant' OR is_last))::BIGINT AS formatted_chars
+FROM measured GROUP BY conv_id
+"""
+
 
 def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate()) -> DataFrame:
     """Digest each conversation in a result of ``expand_replies``, using only formatted text and masks.
@@ -13,6 +38,9 @@ def audit_examples(examples: DataFrame, template: ChatTemplate = ChatTemplate())
     example. ``loss_chars`` and ``loss_sha256`` cover the unescaped text under all masks in order, and
     ``formatted_chars`` counts all examples. A conversation of one part is digested where it lies. SHA-256
     cannot be put together from pieces, so a longer one's plain text meets in one row here.
+
+    A conversation without a reply has the digest of the empty text. Other columns are ignored, and no
+    examples give no rows.
     """
     turns = F.when(F.col("example") == F.col("n_examples") - 1, template.parse(F.col("formatted")))
     loss = template.unescape(F.substr("formatted", F.col("loss_start") + 1, "loss_length"))

@@ -99,7 +99,8 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame, *, pad_id: int, sequence_length: int = 2048) -> DataFrame:
     """One row per sequence of ``pack_documents``: ``doc_ids`` and ``lengths`` of its pieces, and all ``ids``.
 
-    A short sequence is filled up with ``pad_id``, unless its length is a power of two.
+    A short sequence is filled up with ``pad_id``, unless its length is a power of two. Other columns are
+    ignored, and no pieces give no rows.
     """
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "length", "ids"))).alias("pieces")
     sequences = pieces.groupBy("sequence_id").agg(in_order, F.sum("length").alias("n_tokens"))

@@ -1,9 +1,9 @@
 """The operators with production settings over a folder of corpus tables, each ``(spark, data_dir) -> DataFrame``.
 
 The tables are ``documents`` (doc_id, text, source), ``labels`` (doc_id, quality, toxic), ``embeddings``
-(vec_id, embedding) and ``pages`` (page_id, url). Vocabularies are read from the folder that ``TOKENIZER_DIR``
-names. Where an operator returns texts or token ids, the query reports their digests, by which two runs
-can be compared.
+(vec_id, embedding), ``pages`` (page_id, url) and ``conversations`` (conv_id, turn, role, text). Vocabularies
+are read from the folder that ``TOKENIZER_DIR`` names. Where an operator returns texts or token ids, the
+query reports their digests, by which two runs can be compared.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -13,6 +13,8 @@ from hiremill.execution import spread
 from hiremill.frames import small_frame, text_array
 from hiremill.llm.attention import AttentionModel
 from hiremill.llm.byte_bpe import round_trip
+from hiremill.llm.chat import expand_replies
+from hiremill.llm.chat_audit import audit_examples
 from hiremill.llm.embedding_dedup import embedding_components
 from hiremill.llm.filter_audit import audit_filters
 from hiremill.llm.inputs import is_finite_vector, tokenizer_file
@@ -58,7 +60,7 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2,048 tokens."""
-    return packing_report(_documents(spark, data_dir))
+    return packing_report(_documents(spark, data_dir)).drop("ids")
 
 
 def embedding_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,13 +85,17 @@ def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2(_text_bytes(), 256).alias("kept_sha256"))
 
 
+def formatted_conversations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each conversation and its trainable text, as read back from one example per reply."""
+    return formatting_report(read_table_as_stored(spark, data_dir, "conversations"))
+
+
 def sharded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's shard out of 16, decided by its id, its slot there, and its shard once a 17th is added."""
-    docs = read_table_as_stored(spark, data_dir, "documents").select("doc_id", "text")
+    size, checksum = F.length(_text_bytes()).cast("bigint") + 1, F.crc32(_text_bytes()).alias("text_crc32")
+    docs = read_table_as_stored(spark, data_dir, "documents").select("doc_id", size.alias("size"), checksum)
     return assign_shards(docs, uniform_layout(N_SHARDS)).select(
-        "doc_id",
-        (F.length(_text_bytes()).cast("bigint") + 1).alias("size"),
-        F.crc32(_text_bytes()).alias("text_crc32"),
+        *docs.columns,
         F.lit("key").alias("law"),
         "shard",
         "slot",
@@ -142,11 +148,16 @@ def quality_model(spark: SparkSession, data_dir: str) -> AttentionModel:
     return train_quality_model(_documents(spark, data_dir), labels.where(~_is_held_out()))
 
 
+def formatting_report(turns: DataFrame) -> DataFrame:
+    """The digests of the examples that ``turns`` give, unanswered last turns included."""
+    return audit_examples(expand_replies(turns, keep_unanswered=True))
+
+
 def packing_report(docs: DataFrame) -> DataFrame:
-    """The pieces of ``docs`` under the word-level BPE, each document ended by id 1, with a checksum for their ids."""
+    """The pieces of ``docs`` under the word-level BPE, each document ended by id 1, with their ids and a checksum."""
     pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, by_word=True)
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset", "ids")
 
 
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,3 +1,5 @@
+import zlib
+
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
@@ -28,7 +30,12 @@ def test_every_stages_decisions_take_effect(spark, tmp_path):
         docs = result
     kept = clean | {5: texts[5], 300: texts[300]}
     assert tuples(docs) == [(doc_id, text, len(text), "own", None) for doc_id, text in kept.items()]
-    assert_packed(corpus_pipeline.run(spark, str(tmp_path)), kept.items())
+    pieces = corpus_pipeline.run(spark, str(tmp_path))
+    assert_packed(pieces, kept.items())
+    assert all(zlib.crc32(ids) == checksum for ids, checksum in tuples(pieces, "ids", "ids_crc32"))
+
+    blank = corpus_pipeline.filter_quality(spark, frame(spark, [(1, None), (2, "")]), str(tmp_path))
+    assert tuples(blank) in ([], [(1, None), (2, "")])
 
 
 def test_a_null_text_and_one_of_the_empty_ones_pass_the_later_stages(spark):
