@@ -6,13 +6,17 @@ executor never costs more than part of one stage. All but the last return the co
 
 Null texts count as empty, except that they are no copies of each other. The quality filter judges every
 row by its text; the later stages leave out rows without a ``doc_id`` and keep one of the rows that share
-it. An empty table passes through empty.
+it, that with the greatest text. Long texts count whole at every stage and are cut only between sequences.
+Of tied documents, the one with the greatest id keeps a shared line and the one with the least stands for
+its copies. Extra columns pass through under any name. An empty table passes through empty.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hiremill.execution import materialize_as_table, spread
+from hiremill.execution import materialize_as_table, spread, temporary_table
 from hiremill.llm.jaccard_join import drop_near_duplicates
 from hiremill.llm.line_dedup import drop_shared_lines
 from hiremill.llm.quality import drop_low_quality
@@ -39,7 +43,7 @@ def deduplicate_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay the documents out in sequences of 2,048 tokens; one row per piece of a document."""
+    """Lay the documents out in sequences of 2,048 tokens; one row per piece of a document, with its ``ids``."""
     return packing_report(docs)
 
 
@@ -52,8 +56,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply all stages to the folder's ``documents``."""
+    """Apply all stages to the folder's ``documents``. Only the last stage's table is left behind."""
     docs = spread(read_table_as_stored(spark, sf_dir, "documents"), "doc_id")
-    for _, stage in STAGES:
-        docs = materialize_as_table(stage(spark, docs, sf_dir))
-    return docs
+    *cleaning, (_, last) = STAGES
+    with ExitStack() as tables:
+        for _, stage in cleaning:
+            with tables.pop_all():
+                docs = tables.enter_context(temporary_table(stage(spark, docs, sf_dir)))
+        return materialize_as_table(last(spark, docs, sf_dir))
