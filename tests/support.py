@@ -94,11 +94,15 @@ def file_traffic(spark: SparkSession):
     """Gives a counter that afterwards holds the bytes which Spark has ``read`` from and ``written`` to files."""
 
     def totals() -> Counter:
-        figures = spark._jvm.org.apache.hadoop.fs.FileSystem.getGlobalStorageStatistics().get("file")
+        hadoop = spark._jvm.org.apache.hadoop.fs.FileSystem
+        hadoop.getLocal(spark._jsc.hadoopConfiguration())
+        figures = hadoop.getGlobalStorageStatistics().get("file")
         return Counter(read=figures.getLong("bytesRead"), written=figures.getLong("bytesWritten"))
 
     before, traffic = totals(), Counter()
-    yield traffic
+    # Vectored reads bypass these statistics.
+    with session_settings(spark, {"parquet.hadoop.vectored.io.enabled": "false"}):
+        yield traffic
     traffic += totals() - before
 
 
