@@ -20,10 +20,12 @@ from hiremill.frames import as_struct, empty_frame
 from hiremill.operators.keyed import join_skewed, latest, rows_matching
 
 # A table is cut into about this many files, as long as the number of rows in each stays within these bounds.
-FILES_PER_TABLE, MIN_FILE_ROWS, MAX_FILE_ROWS = 256, 1_000, 250_000
+FILES_PER_TABLE, MIN_FILE_ROWS, MAX_FILE_ROWS = 256, 800, 250_000
 # How many folders of changes a keyed table collects before some are folded into one.
 MAX_CHANGE_FOLDERS = 16
 
+_MIN_TASK_ROWS = 10_000
+
 
 class StoredTable:
     """A table that can be appended to or replaced, wholly or in part.
@@ -69,28 +71,25 @@ class StoredTable:
         return rows if matching is None else rows_matching(rows, matching)
 
     def append(self, rows: DataFrame, progress: dict | None = None) -> None:
-        self._commit(rows, self._folders, progress)
+        self._commit(*materialize_counted(rows), self._folders, progress)
 
     def replace(self, rows: DataFrame, progress: dict | None = None, matching: DataFrame | None = None) -> None:
         """Add ``rows`` in place of those that ``read(matching)`` gives."""
-        if matching is None or not self._folders:
-            return self._commit(rows, {}, progress)
-        place = F.slice(F.split("_metadata.file_path", "/"), -2, 2).alias("_place")
-        found = rows_matching(self._scan(self._folders).select(*matching.columns, place), matching)
-        touched = [tuple(place) for (place,) in found.select("_place").distinct().collect()]
-        kept = dict(self._folders)
-        if touched:
-            old = self._scan({folder for folder, _ in touched}).where(_is_in_files(name for _, name in touched))
-            for (folder, name), n_rows in old.groupBy(place).count().collect():
-                kept[folder] = {"n_rows": kept[folder]["n_rows"] - n_rows, "gone": [*kept[folder]["gone"], name]}
+        rows, n_rows = materialize_counted(rows)
+        kept = {} if matching is None else dict(self._folders)
+        if kept and (replaced := _rows_per_file(self._scan(kept), matching)):
+            old = self._scan({folder for folder, _ in replaced}).where(_is_in_files(name for _, name in replaced))
+            for (folder, name), n_old in _rows_per_file(old).items():
+                kept[folder] = {"n_rows": kept[folder]["n_rows"] - n_old, "gone": [*kept[folder]["gone"], name]}
+                n_rows += n_old - replaced[folder, name]
             neighbours = join_skewed(old, matching.distinct(), matching.columns, "left_anti")
             rows = rows.unionByName(neighbours, allowMissingColumns=True)
-        self._commit(rows, kept, progress)
+        self._commit(rows, n_rows, kept, progress)
 
     def fold(self, folders: Collection[str], reduce: Callable[[DataFrame], DataFrame]) -> None:
         """Replace some folders by one that holds what ``reduce`` makes of their rows."""
         kept = {name: folder for name, folder in self._folders.items() if name not in folders}
-        self._commit(reduce(self._scan(folders)), kept, None)
+        self._commit(*materialize_counted(reduce(self._scan(folders))), kept, None)
 
     @property
     def _folders(self) -> dict[str, dict]:
@@ -105,10 +104,9 @@ class StoredTable:
         gone = [name for folder in folders for name in listed[folder]["gone"]]
         return rows.where(~_is_in_files(gone)) if gone else rows
 
-    def _commit(self, rows: DataFrame, kept: dict[str, dict], progress: dict | None) -> None:
+    def _commit(self, rows: DataFrame, n_rows: int, kept: dict[str, dict], progress: dict | None) -> None:
         before = self._manifests.newest()
         folders = {name: folder for name, folder in kept.items() if folder["n_rows"]}
-        rows, n_rows = materialize_counted(rows)
         if n_rows:
             name = f"{before['version'] + 1:010d}-{uuid.uuid4().hex}"
             folders[name] = {"n_rows": n_rows, "gone": []}
@@ -120,17 +118,26 @@ class StoredTable:
     def _write(self, rows: DataFrame, n_rows: int, file_rows: int, path: str) -> None:
         keys = [column for column in self.cluster_by if column in rows.columns]
         options = {
+            # Ranges come from a sample, so a task's share may exceed the plan a little without getting a second file.
+            "maxRecordsPerFile": file_rows * 5 // 4,
             "parquet.page.row.count.limit": 4 * math.isqrt(file_rows),
             # URLs differ only after a long common start.
             "parquet.columnindex.truncate.length": 256,
             **{f"parquet.bloom.filter.enabled#{key}": True for key in keys},
             **{f"parquet.bloom.filter.expected.ndv#{key}": file_rows for key in keys},
         }
-        n_files = math.ceil(n_rows / file_rows)
-        rows = rows.repartitionByRange(n_files, *keys) if keys and n_files > 1 else rows.coalesce(n_files)
+        n_tasks = math.ceil(n_rows / max(file_rows, _MIN_TASK_ROWS))
+        rows = rows.repartitionByRange(n_tasks, *keys) if keys and n_tasks > 1 else rows.coalesce(n_tasks)
         (rows.sortWithinPartitions(*keys) if keys else rows).write.options(**options).parquet(path)
 
 
+def _rows_per_file(scan: DataFrame, matching: DataFrame | None = None) -> dict[tuple[str, str], int]:
+    """The folder and name of each file that has rows, or rows that match, with their number. Only keys are read."""
+    placed = scan.withColumn("_file", F.slice(F.split("_metadata.file_path", "/"), -2, 2))
+    counts = (placed if matching is None else rows_matching(placed, matching)).groupBy("_file").count()
+    return {tuple(place): n_rows for place, n_rows in counts.collect()}
+
+
 def _is_in_files(names: Iterable[str]) -> Column:
     """Spark judges this once per file, before opening any. No write reuses a name."""
     return F.expr(f"_metadata.file_name IN ({', '.join(map(repr, names))})")
