@@ -65,31 +65,19 @@ def key_condition(wanted: DataFrame) -> Column:
 
     Up to ``MAX_PUSHED_KEYS`` keys are named one by one, because only then does Parquet hold each against its
     statistics, page index and Bloom filters. Of more, only the first column's values are named, or else its
-    range. Null matches nothing.
+    range; so too for numbers that fill most of their range. Null matches nothing.
     """
     leading, *others = wanted.columns
-    keys = sorted(wanted.dropna().distinct().limit(MAX_PUSHED_KEYS + 1).collect())
+    keys = wanted.dropna().distinct().orderBy(wanted.columns).limit(MAX_PUSHED_KEYS + 1).collect()
     if len(keys) > MAX_PUSHED_KEYS and others:
         return key_condition(wanted.select(leading))
     if len(keys) > MAX_PUSHED_KEYS:
-        return F.col(leading).between(*wanted.select(F.min(leading), F.max(leading)).first())
-    if not others and all(isinstance(key, int) for (key,) in keys):
-        column = F.col(leading)
-        return _any_of([column == low if low == high else column.between(low, high) for low, high in _runs(keys)])
+        return F.col(leading).between(keys[0][0], wanted.select(F.max(leading)).first()[0])
+    if len(keys) > 1 and not others and isinstance(keys[0][0], int) and keys[-1][0] - keys[0][0] < 2 * len(keys):
+        return F.col(leading).between(keys[0][0], keys[-1][0])
     return _any_of([reduce(and_, (F.col(name) == value for name, value in key.asDict().items())) for key in keys])
 
 
-def _runs(keys: Sequence[tuple[int]]) -> list[list[int]]:
-    """The first and last of each run of consecutive numbers."""
-    runs = []
-    for (key,) in keys:
-        if runs and runs[-1][1] == key - 1:
-            runs[-1][1] = key
-        else:
-            runs.append([key, key])
-    return runs
-
-
 def _any_of(conditions: Sequence[Column]) -> Column:
     """A balanced tree, since a long chain would exhaust the optimiser's stack."""
     if len(conditions) < 2:
@@ -102,15 +90,15 @@ def rows_matching(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     return join_skewed(rows.where(key_condition(wanted)), wanted.distinct(), wanted.columns, "left_semi")
 
 
-def sieve(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+def sieve(rows: DataFrame, wanted: DataFrame, near: Column | None = None) -> DataFrame:
     """All rows that agree with one of ``wanted`` in its columns, and few others, without moving any.
 
-    It goes before costly parsing that an exact join follows. The first column's ``key_condition`` is pushed
-    into the scan. The keys are hashed into ``SIEVE_SLOTS`` slots, which bounds what is broadcast; the
-    more slots are taken, the more other rows slip through.
+    It goes before costly parsing that an exact join follows. The condition ``near``, by default the first
+    column's ``key_condition``, is pushed into the scan. The keys are hashed into ``SIEVE_SLOTS`` slots, which
+    bounds what is broadcast; the more slots are taken, the more other rows slip through.
     """
     slot = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in wanted.columns)), F.lit(SIEVE_SLOTS))
-    in_range = rows.where(key_condition(wanted.select(wanted.columns[0])))
+    in_range = rows.where(key_condition(wanted.select(wanted.columns[0])) if near is None else near)
     taken = wanted.select(slot.alias("_slot")).distinct()
     return in_range.join(F.broadcast(taken), slot == F.col("_slot"), "left_semi")
 

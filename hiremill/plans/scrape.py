@@ -10,6 +10,7 @@ from hiremill.operators.jobs import addresses
 from hiremill.operators.links import job_links
 from hiremill.plans.output import Output
 from hiremill.sinks.daily_jobs import gather_by_day
+from hiremill.sinks.page_store import Wanted, runs_of
 
 
 def scrape_jobs(
@@ -29,10 +30,11 @@ def scrape_jobs(
     if company_url is not None:
         listing_pages = listing_pages.where(F.col("url") == as_listing_url(F.lit(company_url)))
     pages, (links, n_links) = output.pages(board), materialize_counted(job_links(listing_pages, board))
+    near = runs_of(links)
     if n_links == 0:
-        return pages.attach_details(links)
-    pages.details.add_new(detail_pages, output.next_sitting, addresses(links, "link_url"))
-    jobs = gather_by_day(pages.attach_details(links), n_links)
+        return pages.attach_details(links, near)
+    pages.details.add_new(detail_pages, output.next_sitting, Wanted(addresses(links, "link_url"), near))
+    jobs = gather_by_day(pages.attach_details(links, near), n_links)
     save_days = output.jobs.append if append else output.jobs.replace_days
     together(output.spark, lambda: save_days(jobs), lambda: output.company_jobs.update(jobs))
     return jobs

@@ -12,6 +12,7 @@ import uuid
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from functools import partial
+from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -30,7 +31,7 @@ from hiremill.operators.jobs import (
     page_listings,
     with_details,
 )
-from hiremill.operators.keyed import key_condition, rows_matching, sieve
+from hiremill.operators.keyed import join_skewed, key_condition, sieve
 from hiremill.schemas import JOB_FIELDS
 
 BUCKETS_SETTING = "spark.hiremill.buckets"
@@ -41,6 +42,18 @@ _LISTING = f"has_html boolean, company string, links array<struct<{_LINK}>>"
 _DETAILS = ", ".join([*(f"{name} {kind}" for name, _, kind in JOB_FIELDS if name in DETAIL_COLUMNS), "status string"])
 
 
+class Wanted(NamedTuple):
+    """Some materialised ``addresses``, and the condition of ``runs_of`` for them."""
+
+    addresses: DataFrame
+    near: Column
+
+
+def runs_of(rows: DataFrame) -> Column:
+    """A condition on ``run_id`` by which scans skip the pages of most other runs."""
+    return key_condition(rows.select("run_id"))
+
+
 class CaptureTable:
     """What ``extract`` made of each page, with the ``sitting`` that it arrived for.
 
@@ -67,18 +80,19 @@ class CaptureTable:
         """The last capture of each address that meets ``near``, which is pushed into the scan."""
         return last_captures(self.read().where(near).drop("sitting"))
 
-    def add_new(self, pages: DataFrame, sitting: int, wanted: DataFrame | None = None) -> None:
-        """``add`` those pages that come after their address's stored capture and, if given, have a ``wanted`` one.
+    def add_new(self, pages: DataFrame, sitting: int, wanted: Wanted | None = None) -> None:
+        """``add`` those pages that come after their address's stored capture and, if given, are ``wanted``.
 
         They are picked without reading any HTML, which is then read only from the files that hold them.
         """
         if not self.exists():
-            return self.add(pages if wanted is None else sieve(pages, wanted), sitting)
+            return self.add(sieve(pages, *wanted) if wanted else pages, sitting)
         pages = pages.withColumn("landed", _landing_time(pages))
-        offered = pages.select(*ADDRESS, *CAPTURE_ORDER, "landed")
-        offered = offered if wanted is None else rows_matching(offered, wanted)
-        nearby = self.read().where(key_condition((offered if wanted is None else wanted).select("run_id")))
-        known = nearby.groupBy(ADDRESS).agg(F.max(F.struct(*CAPTURE_ORDER)).alias("known"))
+        near = wanted.near if wanted else runs_of(pages)
+        offered = pages.where(near).select(*ADDRESS, *CAPTURE_ORDER, "landed")
+        if wanted:
+            offered = join_skewed(offered, wanted.addresses.distinct(), ADDRESS, "left_semi")
+        known = self.read().where(near).groupBy(ADDRESS).agg(F.max(F.struct(*CAPTURE_ORDER)).alias("known"))
         is_new = F.isnull("known") | (F.struct(*CAPTURE_ORDER) > F.col("known"))
         new, n_new = materialize_counted(last_captures(offered).join(known, ADDRESS, "left").where(is_new))
         if n_new:
@@ -119,9 +133,8 @@ class PageStore:
         self.listings = CaptureTable(spark, f"{root}/listings", _LISTING, partial(page_listings, board=board))
         self.details = CaptureTable(spark, f"{root}/details", _DETAILS, partial(page_details, board=board))
 
-    def attach_details(self, links: DataFrame, near: Column | None = None) -> DataFrame:
-        """Complete materialised links to jobs. Only the links move, and only the pages of their runs are read."""
-        near = key_condition(links.select("run_id")) if near is None else near
+    def attach_details(self, links: DataFrame, near: Column) -> DataFrame:
+        """Complete links to jobs from the pages that meet ``near``. Only the links move."""
         return with_details(links, self.details.current(near), DataFrame.join)
 
     def arrived_after(self, sitting: int) -> DataFrame:

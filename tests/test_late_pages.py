@@ -13,6 +13,7 @@ from hiremill.plans.output import Output
 from hiremill.queries.workflows import OPENING_COLUMNS
 from hiremill.sinks import files
 from hiremill.sinks.buckets import BUCKET_ROWS_SETTING
+from hiremill.sinks.page_store import runs_of
 from hiremill.sinks.stamped import StampedDataset
 from hiremill.sinks.stored_table import KeyedTable
 from hiremill.sources.tables import CrawlInputs
@@ -134,7 +135,8 @@ def test_links_are_joined_to_stored_details_without_shuffling_those(strained, ta
     for sitting, job_id in ((1, "1"), (2, "2")):
         captures = (detail(slug, "a", job_id, fetched_at=at(sitting)) for slug in SLUGS)
         pages.details.add(table("detail_pages", *captures), sitting)
-    jobs = pages.attach_details(table("detail_pages", detail("firm1", "a")).selectExpr("run_id", "url AS link_url"))
+    links = table("detail_pages", detail("firm1", "a")).selectExpr("run_id", "url AS link_url")
+    jobs = pages.attach_details(links, runs_of(links))
     plan = final_plan(jobs)
     assert "Bucketed: true" in plan and len(re.findall("Exchange hashpartitioning", plan)) == 1
     assert tuples(jobs, "job_id") == [("2",)]
