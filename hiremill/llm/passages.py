@@ -1,4 +1,8 @@
-"""Texts as bags of passages, each described by figures that mean the same in any spaced language."""
+"""Texts as bags of passages, each described by its form and by its spelling.
+
+The figures of form mean the same in any spaced language. Spelling is the share of each hashed pair of
+letters, for which the classifier's encoder learns an embedding; it tells words from gibberish of their shape.
+"""
 
 from typing import NamedTuple
 
@@ -7,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from hiremill.execution import ship_with_tasks
-from hiremill.llm.tasks import bounds_of, places_within
+from hiremill.llm.tasks import bounds_of, from_blobs, places_within
 from hiremill.llm.words import Words, index_words
 
 ship_with_tasks(__name__)
@@ -26,8 +30,9 @@ WORD_KINDS = {
     "ends a clause": r"[,;:]$",
     "short": r"^.{1,3}$",
 }
+N_SPELLINGS = 128
 # Besides those: word length, three kinds of repetition and the passage's length.
-N_FEATURES = len(WORD_KINDS) + 5
+N_FEATURES = len(WORD_KINDS) + 5 + N_SPELLINGS
 _PHRASE_WORDS = 3
 
 
@@ -64,10 +69,23 @@ def describe_passages(texts: pa.Array) -> Bags:
         mean(in_order[1:] == in_order[:-1], in_order[1:] >> 32),
         mean(_ends_repeated_phrase(words, text, place)),
         np.sqrt(lengths / PASSAGE_WORDS),
+        _spelling_shares(words, passage, bounds[-1]),
     ]
     return Bags(np.column_stack(features).astype(np.float32), bounds)
 
 
+def _spelling_shares(words: Words, passage: np.ndarray, n_passages: int) -> np.ndarray:
+    """Each byte of a lower-cased word pairs with the one before it, and its first byte with a space."""
+    letters, bounds = from_blobs(pc.utf8_lower(words.distinct).take(words.codes), np.uint8)
+    before = np.roll(letters, 1).astype(np.uint16)
+    before[bounds[:-1]] = ord(" ")
+    slot_of = np.random.default_rng(0).integers(N_SPELLINGS, size=1 << 16, dtype=np.uint8)
+    cells = np.repeat(passage * N_SPELLINGS, np.diff(bounds))
+    cells += slot_of[before << 8 | letters]
+    counts = np.bincount(cells, minlength=n_passages * N_SPELLINGS).reshape(n_passages, N_SPELLINGS)
+    return counts / np.maximum(counts.sum(axis=1, keepdims=True), 1)
+
+
 def _ends_repeated_phrase(words: Words, text: np.ndarray, place: np.ndarray) -> np.ndarray:
     """For every word, whether it ends a phrase that its text holds more than once."""
     hashes = np.random.default_rng(0).integers(1 << 64, size=(_PHRASE_WORDS, len(words.distinct)), dtype=np.uint64)

@@ -29,7 +29,7 @@ def train_quality_model(
     labels: DataFrame,
     *,
     max_documents: int = 20_000,
-    max_passages: int = 500_000,
+    max_passages: int = 50_000,
     seed: int = 0,
     id_column: str = "doc_id",
     text_column: str = "text",

@@ -1,4 +1,8 @@
+import codecs
+import math
 import zlib
+from collections import Counter
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -7,7 +11,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from hiremill.llm.attention import fit, forward, gradient, initial_weights
-from hiremill.llm.passages import PASSAGE_WORDS, Bags, describe_passages
+from hiremill.llm.passages import N_SPELLINGS, PASSAGE_WORDS, Bags, describe_passages
 from hiremill.llm.quality import drop_low_quality, passage_attention, score_quality, train_quality_model
 from hiremill.llm.queries import quality_scores
 from tests.llm.corpus import ODD_TEXTS, frame, prose, tuples
@@ -58,6 +62,39 @@ def test_attention_finds_one_bad_passage_at_the_end_of_a_long_text(spark, model)
     assert len(attention) == 31 and sum(attention) == pytest.approx(1) and attention[-1] > 0.5
 
 
+def test_prose_is_told_from_gibberish_of_the_same_shape():
+    def described(seeds: range) -> Bags:
+        texts = [prose(seed, 40 + seed) for seed in seeds]
+        return describe_passages(pa.array(texts + [codecs.encode(text, "rot13") for text in texts]))
+
+    labels = np.repeat([1.0, 0.0], 60)
+    assert np.array_equal(fit(described(range(60)), labels).apply(described(range(60, 120))).score >= 0.7, labels)
+
+
+def test_spelling_shares_equal_a_plain_count_of_letter_pairs():
+    text, slot_of = "Ab, abé BA", np.random.default_rng(0).integers(N_SPELLINGS, size=1 << 16, dtype=np.uint8)
+    slots = [slot_of[256 * a + b] for word in text.lower().split() for a, b in pairwise(f" {word}".encode())]
+    (shares,) = describe_passages(pa.array([text])).features[:, -N_SPELLINGS:]
+    assert shares == pytest.approx([Counter(slots)[slot] / len(slots) for slot in range(N_SPELLINGS)])
+
+
+def test_scores_equal_a_plain_forward_pass():
+    random = np.random.default_rng(2)
+    bags, weights = Bags(random.normal(size=(9, 4)), np.array([0, 1, 5, 9])), initial_weights(4, random)
+
+    def sigmoid(value):
+        return 1 / (1 + np.exp(-value))
+
+    def score(passages: np.ndarray) -> float:
+        encoded = [np.tanh(passage @ weights.encoder + weights.encoder_bias) for passage in passages]
+        gated = [np.tanh(h @ weights.content) * sigmoid(h @ weights.gate) for h in encoded]
+        raised = [math.exp(each @ weights.attention) for each in gated]
+        pooled = sum(weight / sum(raised) * h for weight, h in zip(raised, encoded))
+        return sigmoid(pooled @ weights.classifier + weights.classifier_bias[0])
+
+    assert forward(weights, bags).score == pytest.approx([score(bags.features[a:b]) for a, b in pairwise(bags.bounds)])
+
+
 def test_gradient_equals_finite_differences():
     random = np.random.default_rng(1)
     bags, labels = Bags(random.normal(size=(9, 4)), np.array([0, 1, 5, 9])), np.array([1.0, 0.0, 1.0])
