@@ -101,7 +101,8 @@ def assign_shards(
 def write_shards(sharded: DataFrame, path: str, run_rows: int = 100_000) -> None:
     """Write the result of ``assign_shards`` to a new folder, with a subfolder ``shard=N`` for each shard.
 
-    A file holds runs of ``run_rows`` consecutive slots in order, so many tasks can write one shard.
+    A file holds runs of ``run_rows`` consecutive slots in order, so many tasks can write one shard. Every
+    row and column is written as it is, and an empty table gives a folder without shards.
     """
     runs = sharded.repartition("shard", F.call_function("div", F.col("slot"), F.lit(run_rows)))
     runs.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -17,14 +17,31 @@ def by_sql(documents) -> list[tuple]:
     return sorted(duckdb.connect().register("documents", documents).execute(KEPT_LINES_SQL).fetchall())
 
 
+def by_brute_force(rows: list[tuple]) -> list[tuple]:
+    def key(line: str) -> str:
+        return line.encode().strip().lower().decode()
+
+    lines, holders, result = {doc_id: (text or "").split("\n") for doc_id, text in rows}, {}, []
+    for doc_id, own in lines.items():
+        for line in own:
+            holders.setdefault(key(line), set()).add(doc_id)
+    keepers = {shared: max(ids) for shared, ids in holders.items() if len(shared) >= 40 and len(ids) >= 5}
+    for doc_id, own in sorted(lines.items()):
+        kept = [line for line in own if keepers.get(key(line), doc_id) == doc_id]
+        result.append((doc_id, len(own), len(own) - len(kept), sha256("\n".join(kept).encode()).hexdigest()))
+    return result
+
+
 def digests(cleaned) -> list[tuple]:
     rows = tuples(cleaned, "doc_id", "n_lines", "n_dropped", "text")
     return [(*counts, sha256((text or "").encode()).hexdigest()) for *counts, text in rows]
 
 
-def test_sample_equals_sql(spark, data_root):
+def test_sample_equals_sql_and_brute_force(spark, data_root):
     folder = data_root / "sf0.01"
-    expected = by_sql(pq.read_table(folder / "documents.parquet"))
+    documents = pq.read_table(folder / "documents.parquet")
+    expected = by_sql(documents)
+    assert expected == by_brute_force(tuples(documents, "doc_id", "text"))
     assert any(n_dropped for _, _, n_dropped, _ in expected)
     assert tuples(deduplicated_lines(spark, str(folder))) == expected
 
