@@ -112,8 +112,8 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each embedding, in steps of 1/1024, along its eight leading components, with figures that check the fit."""
-    embeddings = read_table_as_stored(spark, data_dir, "embeddings").where(is_finite_vector(F.col("embedding")))
-    vectors = embeddings.select("vec_id", F.transform("embedding", _offset_steps).alias("embedding"))
+    steps = F.when(is_finite_vector(F.col("embedding")), F.transform("embedding", _offset_steps)).alias("embedding")
+    vectors = read_table_as_stored(spark, data_dir, "embeddings").select("vec_id", steps).dropna(subset="embedding")
     model = fit_whitening(vectors, n_components=8)
     whitened = whiten(vectors, model).withColumn("deviation", _scaled_square_distance(vectors, model.n_vectors))
     return whitened.select("vec_id", "deviation", F.posexplode("whitened").alias("index", "whitened")).select(
