@@ -6,8 +6,10 @@ so their inner product is at most ``(|q|² + |x|² - d²) / 2``. Candidates are
 bound, until it falls below the k-th best score; compare Micó et al., "A new version of the
 nearest-neighbour approximating and eliminating search algorithm" (1994).
 
-Queries and candidates are hashed into blocks of bounded size. Each task searches one block of
-candidates for one block of queries, and only its best rows per query are merged.
+Candidates are grouped into cells by their nearest pivot. The same bound, taken over a cell's range of
+distances, keeps a query away from every cell that cannot beat what it scores on a sample. A cell's candidates
+and queries are hashed into blocks of bounded size. Each task searches one block of candidates for one
+block of queries, and only its best rows per query are merged.
 """
 
 import math
@@ -20,10 +22,10 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from hiremill.execution import ship_with_tasks
-from hiremill.frames import column_named
+from hiremill.execution import materialize_as_table, ship_with_tasks
+from hiremill.frames import column_named, small_frame
 from hiremill.llm.inputs import is_finite_vector, one_row_per_id
-from hiremill.llm.tasks import as_lists, as_matrix, sorted_groups
+from hiremill.llm.tasks import as_lists, as_matrix, bounds_of, sorted_groups
 from hiremill.operators.keyed import top_per_group
 
 ship_with_tasks(__name__)
@@ -34,6 +36,7 @@ BLOCK_VECTORS = 16_384
 _ROUNDING = 1e-6
 # A component or score of this size stands for any that 64 bits cannot hold.
 _BEYOND = 2**63 - 1
+_QUERIES_PER_PRODUCT = 512
 
 
 def quantize(vector: Column, scale: float) -> Column:
@@ -60,8 +63,8 @@ def top_inner_products(
     """Each query's ``k`` candidates of greatest inner product, or all if there are fewer.
 
     The vectors hold whole numbers; see ``quantize``. Returns ``query_id``, ``rank`` (from 1), ``vec_id``
-    and the exact ``score``; of equal scores the smaller id ranks first. The pivots are picked from at
-    most ``pivot_sample`` candidates, which affects only the speed.
+    and the exact ``score``; of equal scores the smaller id ranks first. The pivots and a first score
+    to beat come from at most ``pivot_sample`` candidates, which affects only the speed.
 
     A vector that is null or holds a null takes no part. All others do, however large: it is an error only
     if a score that has to be returned does not fit into 64 bits. A shorter vector counts as padded with
@@ -71,20 +74,21 @@ def top_inner_products(
     if min(k, n_pivots, pivot_sample) < 1:
         raise ValueError("k, n_pivots and pivot_sample must be positive")
     queries, candidates = (_usable(rows, id_column, vector_column) for rows in (queries, candidates))
-    sample = candidates.orderBy(F.xxhash64("id")).limit(pivot_sample).toArrow()["vector"].combine_chunks()
-    distances = _pivot_distances(F.col("vector"), choose_pivots(as_matrix(sample), n_pivots)).alias("distances")
-    n_rows = max(math.ceil(queries.count() / block_queries), 1)
-    n_cores = queries.sparkSession.sparkContext.defaultParallelism
-    n_columns = math.ceil(max(candidates.count() / block_candidates, n_cores / n_rows))
-
-    def sent(rows: DataFrame, is_query: bool, n_own: int, n_other: int) -> DataFrame:
-        tabled = rows.select("id", "vector", distances, F.lit(is_query).alias("is_query"))
-        copies = tabled.withColumn("other", F.explode(F.sequence(F.lit(0).cast("bigint"), F.lit(n_other - 1))))
-        own, other = F.pmod(F.xxhash64("id"), F.lit(n_own)), F.col("other")
-        return copies.withColumn("tile", own * n_columns + other if is_query else other * n_columns + own).drop("other")
-
-    both = sent(queries, True, n_rows, n_columns).unionByName(sent(candidates, False, n_columns, n_rows))
-    n_tasks = min(n_rows * n_columns, int(queries.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    drawn = candidates.orderBy(F.xxhash64("id")).limit(pivot_sample)
+    sample = as_matrix(drawn.toArrow()["vector"].combine_chunks()).astype(float)
+    distances = _pivot_distances(F.col("vector"), choose_pivots(sample, n_pivots))
+
+    spark, n_candidates = queries.sparkSession, candidates.count()
+    n_blocks = max(math.ceil(n_candidates / block_candidates), spark.sparkContext.defaultParallelism)
+    rivals = F.slice("distances", 2, min(n_blocks, n_pivots))
+    cell = F.zeroifnull(F.array_position(rivals, F.array_min(rivals)))
+    candidates = materialize_as_table(candidates.withColumn("distances", distances).withColumn("cell", cell))
+    cells = Cells.of(candidates)
+    routed = materialize_as_table(cells.route(queries.withColumn("distances", distances), sample, k + exclude_own_id))
+    queries = routed.withColumn("cell", F.explode("cells")).drop("cells")
+
+    both, n_tiles = _tiled(queries, candidates, block_queries, min(block_candidates, 2 * n_candidates // n_blocks + 1))
+    n_tasks = max(min(n_tiles, int(spark.conf.get("spark.sql.shuffle.partitions"))), 1)
     task = (F.col("tile") % n_tasks).cast("int")
     tiles = both.repartitionById(n_tasks, task).sortWithinPartitions("tile", "is_query")
     search = partial(_search_tiles, k=k, exclude_own_id=exclude_own_id)
@@ -104,6 +108,56 @@ def choose_pivots(sample: np.ndarray, n_pivots: int) -> np.ndarray:
     return np.array(pivots)
 
 
+class Cells(NamedTuple):
+    """For each cell of candidates, its least and its greatest distance to each pivot, the origin first."""
+
+    numbers: np.ndarray
+    nearest: np.ndarray
+    farthest: np.ndarray
+
+    @classmethod
+    def of(cls, candidates: DataFrame) -> "Cells":
+        """There are at most as many cells as pivots."""
+        ranges = candidates.select("cell", F.posexplode("distances")).groupBy("cell", "pos")
+        rows = np.array(sorted(ranges.agg(F.min("col"), F.max("col")).collect())).reshape(-1, 4)
+        numbers = np.unique(rows[:, 0]).astype(np.int64)
+        return cls(numbers, *rows[:, 2:].T.reshape(2, len(numbers), int(rows[:, 1].max(initial=0)) + 1))
+
+    def route(self, queries: DataFrame, sample: np.ndarray, k: int) -> DataFrame:
+        """Add a ``floor`` that ``k`` of the sample reach, and the ``cells`` that may hold a score as high."""
+
+        @F.arrow_udf("floor double, cells array<bigint>")
+        def routes(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
+            for batch in batches:
+                for start in range(0, len(batch[0]), _QUERIES_PER_PRODUCT):
+                    vectors, distances = (as_matrix(column[start : start + _QUERIES_PER_PRODUCT]) for column in batch)
+                    floors = _floors(vectors.astype(float), sample, k)
+                    is_open = self._score_bounds(distances.astype(float)) >= floors[:, None]
+                    cells = as_lists(self.numbers[is_open.nonzero()[1]], bounds_of(is_open.sum(axis=1)))
+                    yield pa.StructArray.from_arrays([floors, cells], ["floor", "cells"])
+
+        return queries.withColumn("route", routes("vector", "distances")).select(*queries.columns, "route.*")
+
+    def _score_bounds(self, distances: np.ndarray) -> np.ndarray:
+        apart = np.maximum(self.nearest - distances[:, None], distances[:, None] - self.farthest).max(axis=2)
+        squares = self.farthest[:, 0] ** 2 + distances[:, :1] ** 2
+        return _score_bound(squares, apart, distances.max(axis=1, keepdims=True))
+
+
+def _floors(queries: np.ndarray, sample: np.ndarray, k: int) -> np.ndarray:
+    if len(sample) < k:
+        return np.full(len(queries), -np.inf)
+    width = min(queries.shape[1], sample.shape[1])
+    rounding = _ROUNDING * np.outer(np.linalg.norm(queries, axis=1), np.linalg.norm(sample, axis=1))
+    return np.partition(queries[:, :width] @ sample[:, :width].T - rounding, -k)[:, -k]
+
+
+def _score_bound(squares: np.ndarray, apart: np.ndarray, reach: np.ndarray) -> np.ndarray:
+    """The greatest inner product of two vectors with this sum of ``squares`` that are at least so far ``apart``."""
+    apart = np.maximum(apart - _ROUNDING * (apart + reach), 0)
+    return ((1 + _ROUNDING) * squares - apart**2) / 2
+
+
 class PivotTable(NamedTuple):
     """A block of vectors with their squared lengths, and a row of ``distances`` for each pivot."""
 
@@ -116,14 +170,16 @@ class PivotTable(NamedTuple):
         """For each vector, a number that its inner product with a query of this square and distances cannot exceed."""
         gaps = self.distances - distances[:, None]
         apart = np.abs(gaps, out=gaps).max(axis=0).astype(float)
-        apart = np.maximum(apart - _ROUNDING * (apart + distances.max()), 0)
-        return ((1 + _ROUNDING) * (self.squares + square) - apart**2) / 2
+        return _score_bound(self.squares + square, apart, distances.max())
 
-    def search(self, query: np.ndarray, distances: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``k``, and how many vectors had to be scored."""
+    def search(
+        self, query: np.ndarray, distances: np.ndarray, k: int, floor: float = -np.inf
+    ) -> tuple[np.ndarray, np.ndarray, int]:
+        """The ids and scores of the best ``k`` that may reach ``floor``, and how many vectors had to be scored."""
         square = np.square(query, dtype=float).sum()
         bounds = self.score_bounds(square, distances)
         order = _greatest_first(bounds)
+        order = order[bounds[order] >= floor]
         bounds = bounds[order]
         ids = scores = np.empty(0, np.int64)
         done = 0
@@ -179,16 +235,36 @@ def _pivot_distances(vector: Column, pivots: np.ndarray) -> Column:
     return pivot_distances(vector)
 
 
+def _tiled(queries: DataFrame, candidates: DataFrame, *block_sizes: int) -> tuple[DataFrame, int]:
+    """Both sides with a copy for each ``tile`` of their cell that they take part in, and the number of tiles."""
+    counts = [dict(rows.groupBy("cell").count().collect()) for rows in (queries, candidates)]
+    grids, n_tiles = [], 0
+    for cell in sorted(counts[0]):
+        n_rows, n_columns = (math.ceil(count[cell] / size) for count, size in zip(counts, block_sizes))
+        grids.append((cell, n_rows, n_columns, n_tiles))
+        n_tiles += n_rows * n_columns
+    grids = F.broadcast(small_frame(queries.sparkSession, grids, "cell long, n_rows long, n_columns long, first long"))
+
+    def sent(rows: DataFrame, own: str, other: str) -> DataFrame:
+        placed = rows.join(grids, "cell").withColumn(own, F.pmod(F.xxhash64("id"), f"n_{own}s"))
+        copies = placed.withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"n_{other}s") - 1)))
+        tile = F.col("first") + F.col("row") * F.col("n_columns") + F.col("column")
+        return copies.select(*rows.columns, tile.alias("tile"), F.lit(rows is queries).alias("is_query")).drop("cell")
+
+    both = sent(queries, "row", "column").unionByName(sent(candidates, "column", "row"), allowMissingColumns=True)
+    return both, n_tiles
+
+
 def _search_tiles(batches: Iterator[pa.RecordBatch], k: int, exclude_own_id: bool) -> Iterator[pa.RecordBatch]:
     for tile in sorted_groups(batches, ["tile"]):
         ids, vectors, distances = tile["id"].to_numpy(), as_matrix(tile["vector"]), as_matrix(tile["distances"])
-        size = tile["is_query"].false_count
+        size, floors = tile["is_query"].false_count, tile["floor"].to_numpy(zero_copy_only=False)
         squares = np.einsum("ij,ij->i", vectors, vectors, dtype=float)
         vectors = vectors.astype(exact_type(squares.max()))
         table = PivotTable(ids[:size], vectors[:size], squares[:size], np.ascontiguousarray(distances[:size].T))
         results = [np.empty((3, 0), np.int64)]
         for row in range(size, len(tile)):
-            found, scores, _ = table.search(vectors[row], distances[row], k + exclude_own_id)
+            found, scores, _ = table.search(vectors[row], distances[row], k + exclude_own_id, floors[row])
             best = np.stack([np.full_like(found, ids[row]), found, scores])
             results.append((best[:, found != ids[row]] if exclude_own_id else best)[:, :k])
         yield pa.record_batch(list(np.hstack(results)), names=["query_id", "vec_id", "score"])

@@ -38,6 +38,21 @@ def test_sample_holds_the_librarys_ids(spark, data_root):
     assert_packed(packed_sequences(spark, str(folder)), rows)
 
 
+def test_documents_follow_the_keys_of_their_projected_token_counts(strained):
+    rows = [(seed, prose(seed % 50, 20 + seed % 50)) for seed in range(60)]
+    tokenizer = Tokenizer.from_file(tokenizer_file(WORD_BPE))
+    projection = np.random.default_rng(0).integers(-127, 128, (6, tokenizer.get_vocab_size()), dtype=np.int8)
+
+    def key(text: str) -> int:
+        point = projection[:, [*tokenizer.encode(text, add_special_tokens=False).ids, 1]].sum(axis=1).tolist()
+        reach = sum(map(abs, point))
+        return hilbert_keys(np.array([[(x + reach) * 1024 // (2 * reach + 1) for x in point]]), 10)[0]
+
+    pieces = pack_documents(frame(strained, rows), tokenizer_file(WORD_BPE), end_id=1, stretch_tokens=500)
+    in_order = [doc_id for *_, doc_id in tuples(pieces.where("start = 0"), "sequence_id", "offset", "doc_id")]
+    assert in_order == [doc_id for doc_id, text in sorted(rows, key=lambda row: key(row[1]))]
+
+
 @pytest.mark.parametrize(("tokenizer_name", "by_word"), [(WORD_BPE, True), ("byte_bpe_50k.json", False)])
 def test_odd_rows(spark, tokenizer_name, by_word):
     rows = list(enumerate([*ODD_TEXTS, prose(1, 30_000), "x" * 20_000]))
