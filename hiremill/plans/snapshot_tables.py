@@ -4,24 +4,25 @@ The market reports, histories and models read these two. Both are partitioned by
 rewrites only the days whose saved files have changed since the last.
 """
 
-import hashlib
-import re
-from collections import defaultdict
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.execution import together
 from hiremill.frames import as_struct
 from hiremill.functions import json_values
+from hiremill.functions.text import capture
 from hiremill.operators.ordering import number_rows
 from hiremill.operators.records import with_placeholders
 from hiremill.plans.output import Output
 from hiremill.schemas import TABLES
+from hiremill.sinks.company_files import CompanySnapshots
+from hiremill.sinks.daily_jobs import DailyJobs
 from hiremill.sinks.files import day_folders, replace_folders
+from hiremill.sources.folders import read_folder
 from hiremill.sources.tables import table_path
 
 # A row id is the day's number times this, plus the row's place in its day, so no day depends on another.
@@ -32,8 +33,8 @@ def build_snapshot_tables(output: Output, data_dir: str) -> None:
     """Bring both tables in ``data_dir`` up to date with the saved daily jobs and company snapshots."""
     together(
         output.spark,
-        lambda: _refresh(data_dir, "job_snapshots", output.jobs.read, _job_rows),
-        lambda: _refresh(data_dir, "company_snapshots", output.companies.read, _company_rows),
+        lambda: _refresh(data_dir, "job_snapshots", output.jobs, _job_rows),
+        lambda: _refresh(data_dir, "company_snapshots", output.companies, _company_rows),
     )
 
 
@@ -58,23 +59,21 @@ def _with_row_ids(rows: DataFrame, order: Sequence[str]) -> DataFrame:
 
 
 def _refresh(
-    data_dir: str, name: str, read: Callable[..., DataFrame], convert: Callable[[DataFrame], DataFrame]
+    data_dir: str, name: str, saved: DailyJobs | CompanySnapshots, convert: Callable[[DataFrame], DataFrame]
 ) -> None:
     """The files are noted only after their days are written, so the next run repeats one that was stopped."""
-    saved = read()
-    journal = storage.Journal(saved.sparkSession, f"{data_dir}/_built/{name}", {"days": {}})
-    built, present = journal.newest(), _file_digests(saved)
+    journal = storage.Journal(saved.spark, f"{data_dir}/_built/{name}", {"days": {}})
+    built, present = journal.newest(), _file_digests(saved.spark, saved.json_path)
     days = sorted({date.fromisoformat(day) for day, _ in built["days"].items() ^ present.items()})
     if days or not built["version"]:
-        rows = convert(read(days)).select(as_struct(TABLES[name]).names)
+        rows = convert(saved.read(days)).select(as_struct(TABLES[name]).names)
         replace_folders(rows, ["snapshot_date"], day_folders(days), DataFrameWriter.parquet, table_path(data_dir, name))
         journal.record(built | {"days": present})
 
 
-def _file_digests(saved: DataFrame) -> dict[str, str]:
+def _file_digests(spark: SparkSession, path: str) -> dict[str, int]:
     """A digest of each day's file names. No write reuses a name."""
-    digests = defaultdict(hashlib.sha256)
-    for path in sorted(saved.inputFiles()):
-        day, name = re.fullmatch(r".*/snapshot_date=([^/]+)/(.+)", path).groups()
-        digests[day].update(name.encode())
-    return {day: digest.hexdigest() for day, digest in digests.items()}
+    if not storage.exists(spark, path):
+        return {}
+    dated = read_folder(spark, path).withColumn("day", capture("path", r"\Asnapshot_date=([^/]+)/"))
+    return dict(dated.where("day IS NOT NULL").groupBy("day").agg(F.bit_xor(F.xxhash64("path"))).collect())

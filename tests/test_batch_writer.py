@@ -1,5 +1,6 @@
 """Loading from the executors, into a stub target: an SQLite file that all Python workers can open."""
 
+import dataclasses
 import sqlite3
 from contextlib import closing
 
@@ -11,7 +12,7 @@ from hiremill.frames import small_frame
 from hiremill.plans.batches import load_in_batches
 from hiremill.sinks import batch_writer
 from hiremill.sinks.batch_writer import BatchWriter
-from tests.support import tuples
+from tests.support import embedded_database, tuples
 
 COLUMNS = "row_id bigint, snapshot_date string, job_name string, batch_no bigint"
 
@@ -75,3 +76,11 @@ def test_an_error_that_is_not_the_datas_fault_fails_the_load(target, jobs):
     with pytest.raises(Exception, match="no column named surprise"):
         target.load("jobs", jobs.withColumn("surprise", F.lit(1)), ["snapshot_date"])
     assert target.query("SELECT name FROM sqlite_master") == [("jobs",)]
+
+
+def test_a_jdbc_target_with_a_python_driver_only_defines_the_table_itself(spark, target, jobs):
+    driver = {"module": "sqlite3", "arguments": {"database": target.path, "timeout": 60}}
+    database = dataclasses.replace(embedded_database(spark, create=True), python_driver=driver)
+    assert tuples(database.load("jobs", jobs.limit(7), ["snapshot_date"])) == [("2025-03-03", 7, None)]
+    assert database.read("jobs").columns == jobs.columns
+    assert (database.count("jobs"), target.read("jobs").count()) == (0, 7)

@@ -10,10 +10,12 @@ from hiremill.plans.crawl import crawl_runs
 from hiremill.plans.full_run import full_run
 from hiremill.plans.late_pages import apply_late_pages, read_merged, with_revision_marks
 from hiremill.plans.output import Output
+from hiremill.plans.update import update
 from hiremill.queries.workflows import OPENING_COLUMNS
 from hiremill.sinks import files
 from hiremill.sinks.buckets import BUCKET_ROWS_SETTING
 from hiremill.sinks.page_store import runs_of
+from hiremill.sinks.serving import FolderTarget
 from hiremill.sinks.stamped import StampedDataset
 from hiremill.sinks.stored_table import KeyedTable
 from hiremill.sources.tables import CrawlInputs
@@ -130,6 +132,15 @@ def test_repeated_runs_read_no_html_of_known_pages(spark, output, tmp_path):
     ]
 
 
+def test_an_update_takes_in_a_late_page_without_parsing_another(spark, crawled, tmp_path):
+    data = write_tables(tmp_path / "data", {"detail_pages": [detail("firm2", "b", "22", page_id=100)]}, part=1)
+    target = FolderTarget(spark, str(tmp_path / "serving"))
+    with parsed_detail_pages(spark) as parsed:
+        update(CrawlInputs.from_folder(spark, data), crawled, target, "2")
+    assert parsed.value == 1
+    assert tuples(target.read("jobs").groupBy("job_id").count()) == [("", 15), ("1", 16), ("22", 1)]
+
+
 def test_links_are_joined_to_stored_details_without_shuffling_those(strained, table, tmp_path):
     pages = Output(strained, str(tmp_path / "it's 100%")).pages()
     for sitting, job_id in ((1, "1"), (2, "2")):

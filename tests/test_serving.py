@@ -1,7 +1,5 @@
 """Refreshing, publishing and loading, into folders and into databases that run inside this process."""
 
-import uuid
-
 import pytest
 from py4j.protocol import Py4JJavaError
 
@@ -11,12 +9,7 @@ from hiremill.plans.publish import BATCH_AUDITS, publish_files, served_figures
 from hiremill.sinks import database
 from hiremill.sinks.database import JdbcTarget
 from hiremill.sinks.serving import FolderTarget, max_length
-from tests.support import at, data_files, failing, file_traffic, size_of, tuples
-
-
-def embedded_database(spark, create: bool) -> JdbcTarget:
-    url = f"jdbc:derby:memory:{uuid.uuid4().hex};create={str(create).lower()}"
-    return JdbcTarget(spark, url, {"pushDownPredicate": "false"}, "SELECT * FROM SYSIBM.SYSDUMMY1", connections=2)
+from tests.support import at, data_files, embedded_database, failing, file_traffic, size_of, tuples
 
 
 @pytest.fixture(params=["folder", "database"])
