@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from hiremill.execution import ship_with_tasks
+from hiremill.execution import ship_with_tasks, temporary_table
 from hiremill.frames import column_named
 from hiremill.llm.attention import AttentionModel, fit
 from hiremill.llm.inputs import id_and_text, one_row_per_id, text_of
@@ -56,10 +56,12 @@ def train_quality_model(
         for features, bounds in map(describe_passages, text_portions(batches)):
             yield as_blobs(features.ravel(), bounds * N_FEATURES)
 
-    described = sample.select("draw", "label", passage_features("text").alias("features"))
-    in_order = Window.orderBy("draw", "features").rowsBetween(Window.unboundedPreceding, -1)
-    counted = described.withColumn("before", F.zeroifnull(F.sum(F.length("features")).over(in_order)))
-    examples = counted.where(F.col("before") < max_passages * _PASSAGE_BYTES).toArrow().sort_by("before")
+    with temporary_table(sample.select("draw", "label", passage_features("text").alias("features"))) as described:
+        earlier = Window.orderBy("draw").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = described.select("draw", F.length("features").alias("size"))
+        counted = sizes.withColumn("before", F.zeroifnull(F.sum("size").over(earlier)))
+        (last,) = counted.where(F.col("before") < max_passages * _PASSAGE_BYTES).select(F.max("draw")).first()
+        examples = described.where(F.col("draw") <= last).toArrow().sort_by("draw")
     features, bounds = from_blobs(examples["features"].combine_chunks(), np.float32)
     return fit(Bags(features.reshape(-1, N_FEATURES), bounds // N_FEATURES), examples["label"].to_numpy(), seed)
 
