@@ -175,15 +175,14 @@ class PivotTable(NamedTuple):
     def search(
         self, query: np.ndarray, distances: np.ndarray, k: int, floor: float = -np.inf
     ) -> tuple[np.ndarray, np.ndarray, int]:
-        """The ids and scores of the best ``k`` that may reach ``floor``, and how many vectors had to be scored."""
+        """The ids and scores of the best ``k``, sure only from ``floor`` upwards, and how many were scored."""
         square = np.square(query, dtype=float).sum()
         bounds = self.score_bounds(square, distances)
         order = _greatest_first(bounds)
-        order = order[bounds[order] >= floor]
         bounds = bounds[order]
         ids = scores = np.empty(0, np.int64)
         done = 0
-        while done < len(order) and (len(scores) < k or bounds[done:].max() >= scores[-1]):
+        while done < len(order) and bounds[done:].max() >= (floor if len(scores) < k else max(floor, scores[-1])):
             chosen = order[done : 2 * done + k]
             fresh = (self.vectors.take(chosen, axis=0) @ query).astype(np.int64)
             if query.dtype == np.int64:
