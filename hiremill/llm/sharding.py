@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from hiremill.frames import column_named, computed_once
 from hiremill.llm.inputs import packed, unpacked
+from hiremill.operators.keyed import join_skewed
 
 # Shards are numbered in this many slices altogether, or one each if they are more. That bounds the
 # table of offsets that is broadcast, and leaves a task about 1.5 GB of 100 TB.
@@ -94,7 +95,8 @@ def assign_shards(
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("slice")) - F.col("count")
     offsets = placed.groupBy("shard", "slice").count().select("shard", "slice", earlier.alias("offset"))
     rank = F.row_number().over(Window.partitionBy("shard", "slice").orderBy("place", "ids"))
-    ranked = placed.withColumn("rank", rank).join(F.broadcast(offsets), ["shard", "slice"], "left")
+    # From a join on the bare columns, Spark can infer a filter on the key for the offsets, which lack it.
+    ranked = join_skewed(placed.withColumn("rank", rank), F.broadcast(offsets), ["shard", "slice"])
     return unpacked(ranked, {"shard": F.col("shard"), "slot": F.col("offset") + F.col("rank") - 1})
 
 
