@@ -7,11 +7,12 @@ from codecs import BOM_UTF8
 from hiremill.plans.append import append_job_files, unreadable_files
 from hiremill.plans.merge import BACKUP_HEADERS, BACKUP_RECORDS, MERGED_FILES, merge_files
 from hiremill.sinks.sheet_files import read_sheets, write_sheets
+from hiremill.sinks.stored_table import StoredTable
 from hiremill.sources.csv_files import explode_records, file_sheets, split_files
 from hiremill.sources.encodings import decode_files
 from hiremill.sources.result_files import latest_files, read_workspace_folder
 from hiremill.sources.tables import read_table_as_stored
-from tests.support import at, csv_records, tuples
+from tests.support import at, csv_records, rows_scanned, tuples
 
 JOBS_FILE = "result/all_jobs_20250101.csv"
 COMPANIES_FILE = "all_hiring_companies_20250101.csv"
@@ -124,6 +125,19 @@ def test_appending_goes_on_from_what_is_stored(spark, table, tmp_path):
     assert tuples(unreadable_files(spark, str(tmp_path)).read(), "file_id") == [(3,)]
 
 
+def test_an_append_reads_only_the_day_that_it_adds_to(spark, table, tmp_path, monkeypatch):
+    def daily(day: int, name: str = "all_jobs", **columns) -> dict:
+        return {"path": f"result/{name}_202501{day:02}.json", "content": json.dumps([{}] * 500).encode(), **columns}
+
+    append_job_files(table("result_files", *map(daily, range(1, 31))), str(tmp_path), "1")
+    read, reads = StoredTable.read, []
+    monkeypatch.setattr(StoredTable, "read", lambda *args, **named: reads.append(read(*args, **named)) or reads[-1])
+    jobs = append_job_files(table("result_files", daily(7, "jobs_info/a", file_id=99)), str(tmp_path), "2")
+    (looked_up,) = reads[:-1]
+    assert 500 <= rows_scanned(looked_up) < 1000
+    assert tuples(jobs.where("file_id = 99").selectExpr("min(seq)", "max(seq)")) == [(501, 1000)]
+
+
 def test_a_rewritten_company_file_is_appended_again(spark, tmp_path):
     path = tmp_path / "files" / "result" / "jobs_info" / "acme_20250101.json"
     path.parent.mkdir(parents=True)
