@@ -39,6 +39,7 @@ from hiremill.plans.publish import publish_files, publish_saved
 from hiremill.plans.scrape import scrape_jobs
 from hiremill.plans.snapshot_tables import build_snapshot_tables
 from hiremill.plans.update import update
+from hiremill.plans.upkeep import compact_pages
 from hiremill.plans.validate import validate_jobs
 from hiremill.queries import catalog
 from hiremill.schemas import TABLES
@@ -323,6 +324,11 @@ def run_compact(run: Invocation) -> None:
     run.output.company_jobs.compact_into(run.args.into)
 
 
+def run_compact_pages(run: Invocation) -> None:
+    """Rewrite the page store and the index of page uses in few files, without what has been superseded."""
+    compact_pages(run.output, run.args.buckets, run.board).show()
+
+
 def run_history(run: Invocation) -> None:
     """Bring a stored table up to date with the snapshots that it has not seen."""
     HISTORIES[run.args.table](run)
@@ -377,6 +383,7 @@ ARGUMENTS = {
     },
     "--start-index": {"type": int, "help": "first work-list position, from 0"},
     "--max-companies": {"type": int, "help": "number of positions"},
+    "--buckets": {"type": int, "metavar": "N", "help": "buckets of the page store; by default as its size needs"},
     "--append": {"action": "store_true", "help": "add to the days' jobs instead of replacing them"},
     "--every": {"metavar": "INTERVAL", "help": "keep running, with a batch this often, as in '1 minute'"},
     "--only": {"type": int, "metavar": "ID", "help": "show only this workspace"},
@@ -420,6 +427,7 @@ COMMANDS = {
     "limit": (run_limit, "header length --target --jdbc"),
     "tables": (run_tables, "--output --into"),
     "compact": (run_compact, "--output --into"),
+    "compact-pages": (run_compact_pages, "--output --buckets --board"),
     "history": (run_history, "table --data --output"),
     "train": (run_train, "model --data --output"),
     "stream": (run_stream, "stream --data --output --every --board"),

@@ -34,7 +34,7 @@ def scrape_jobs(
     if n_links == 0:
         return pages.attach_details(links, near)
     pages.details.add_new(detail_pages, output.next_sitting, Wanted(addresses(links, "link_url"), near))
-    jobs = gather_by_day(pages.attach_details(links, near), n_links)
+    jobs = gather_by_day(pages.attach_details(links, near, n_links), n_links)
     save_days = output.jobs.append if append else output.jobs.replace_days
     together(output.spark, lambda: save_days(jobs), lambda: output.company_jobs.update(jobs))
     return jobs

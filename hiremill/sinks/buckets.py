@@ -18,9 +18,12 @@ BUCKET_ROWS_SETTING, BUCKET_ROWS = "spark.hiremill.rowsPerBucket", 100_000
 FOLDERS = ["snapshot_date", "bucket"]
 
 
+def bucket_rows(spark: SparkSession) -> int:
+    return int(spark.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
+
+
 def bucket_count(spark: SparkSession, n_rows: int) -> int:
-    bucket_rows = int(spark.conf.get(BUCKET_ROWS_SETTING, str(BUCKET_ROWS)))
-    return 1 << (max(n_rows - 1, 0) // bucket_rows).bit_length()
+    return 1 << (max(n_rows - 1, 0) // bucket_rows(spark)).bit_length()
 
 
 def bucket_of(key: Column | str, n_buckets: int) -> Column:

@@ -3,7 +3,7 @@
 Listings and details each form a Parquet table in Spark's own buckets by run and URL. So choosing an
 address's last capture, telling new pages from known ones and joining links to their details never shuffle
 the stored side. The tables are only appended to and the last capture counts, so a repeated or half-finished
-write does no harm.
+write does no harm. Compaction writes a new folder, which takes over once the table's layout names it.
 """
 
 import hashlib
@@ -15,12 +15,12 @@ from functools import partial
 from typing import NamedTuple
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.board import JobBoard
-from hiremill.execution import materialize_counted
+from hiremill.execution import materialize_as_table, materialize_counted
 from hiremill.frames import as_struct, empty_frame
 from hiremill.operators.jobs import (
     ADDRESS,
@@ -33,8 +33,11 @@ from hiremill.operators.jobs import (
 )
 from hiremill.operators.keyed import join_skewed, key_condition, sieve
 from hiremill.schemas import JOB_FIELDS
+from hiremill.sinks.buckets import bucket_count, bucket_rows
 
 BUCKETS_SETTING = "spark.hiremill.buckets"
+# An address is hot only if more than one in this many links name it, so there are fewer hot ones than that.
+MAX_HOT_ADDRESSES = 10_000
 
 _CAPTURE = "run_id bigint, url string, fetched_at timestamp, page_id bigint, sitting int"
 _LINK = "job_name string, title_source string, link_url string"
@@ -64,7 +67,7 @@ class CaptureTable:
         self.spark, self.root, self.extract = spark, root, extract
         self.schema = f"{_CAPTURE}, {columns}"
         n_buckets = int(spark.conf.get(BUCKETS_SETTING, spark.conf.get("spark.sql.shuffle.partitions")))
-        self._layout = storage.Journal(spark, f"{root}/_layout", {"n_buckets": n_buckets})
+        self._layout = storage.Journal(spark, f"{root}/_layout", {"n_buckets": n_buckets, "folder": "first"})
 
     def exists(self) -> bool:
         return self._layout.newest()["version"] > 0
@@ -73,7 +76,7 @@ class CaptureTable:
         """Every stored capture, superseded ones included."""
         if not self.exists():
             return empty_frame(self.spark, self.schema)
-        with self._registered() as name:
+        with self._registered(self._layout.newest()) as name:
             return self.spark.table(name)
 
     def current(self, near: Column) -> DataFrame:
@@ -102,22 +105,48 @@ class CaptureTable:
         """Extract and store the last of the given captures of each address, in one read."""
         if not self.exists():
             self._layout.record(self._layout.newest())
-        n_buckets = self._layout.newest()["n_buckets"]
         rows = self.extract(pages).withColumn("sitting", F.lit(sitting)).select(as_struct(self.schema).names)
         # Choosing the last captures has already dealt the rows by address, into the session's partitions.
-        if n_buckets != int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")):
-            rows = rows.repartition(n_buckets, *ADDRESS)
-        with self._registered() as name:
+        self._write(rows, int(pages.sparkSession.conf.get("spark.sql.shuffle.partitions")), self._layout.newest())
+
+    def compact(self, n_buckets: int | None = None, keep_traces: bool = False) -> tuple[int, int]:
+        """Keep each address's last capture, in one file per bucket. Returns the numbers of rows before and after.
+
+        With ``keep_traces``, superseded captures stay without what was extracted from them. By default the
+        buckets become as many as the addresses need, but never fewer. Unless their number changes, no row moves.
+        """
+        if not self.exists():
+            return 0, 0
+        before, stored = self._layout.newest(), self.read()
+        n_rows, n_addresses = stored.groupBy(ADDRESS).count().select(F.zeroifnull(F.sum("count")), F.count("*")).first()
+        after = before | {
+            "n_buckets": n_buckets or max(before["n_buckets"], bucket_count(self.spark, n_addresses)),
+            "folder": f"{before['version'] + 1:010d}-{uuid.uuid4().hex}",
+        }
+        # Each write adds at most one row to an address, so no window is large.
+        last_first = Window.partitionBy(ADDRESS).orderBy(*map(F.desc, [*CAPTURE_ORDER, "sitting"]))
+        marked = stored.withColumn("_is_last", F.row_number().over(last_first) == 1)
+        extracted = [name for name in stored.columns if name not in as_struct(_CAPTURE).names]
+        traced = marked.withColumns({name: F.when(F.col("_is_last"), F.col(name)) for name in extracted})
+        self._write((traced if keep_traces else marked.where("_is_last")).drop("_is_last"), before["n_buckets"], after)
+        self._layout.record(after)
+        return n_rows, n_rows if keep_traces else n_addresses
+
+    def _write(self, rows: DataFrame, n_partitions: int, layout: dict) -> None:
+        """Add ``rows``, which are dealt by address into ``n_partitions``, to the folder of ``layout``."""
+        if n_partitions != layout["n_buckets"]:
+            rows = rows.repartition(layout["n_buckets"], *ADDRESS)
+        with self._registered(layout) as name:
             rows.write.insertInto(name)
 
     @contextmanager
-    def _registered(self) -> Iterator[str]:
+    def _registered(self, layout: dict) -> Iterator[str]:
         """Spark knows buckets only from its catalog. The entry is external, so dropping it touches no file."""
         name, address = f"hiremill_pages_{uuid.uuid4().hex}", ", ".join(ADDRESS)
-        location = re.sub(r"(['\\])", r"\\\1", storage.qualified(self.spark, self.root))
+        location = re.sub(r"(['\\])", r"\\\1", storage.qualified(self.spark, f"{self.root}/{layout['folder']}"))
         self.spark.sql(
             f"CREATE TABLE {name} ({self.schema}) USING parquet CLUSTERED BY ({address}) SORTED BY ({address}) "
-            f"INTO {self._layout.newest()['n_buckets']} BUCKETS LOCATION '{location}'"
+            f"INTO {layout['n_buckets']} BUCKETS LOCATION '{location}'"
         )
         try:
             yield name
@@ -133,9 +162,26 @@ class PageStore:
         self.listings = CaptureTable(spark, f"{root}/listings", _LISTING, partial(page_listings, board=board))
         self.details = CaptureTable(spark, f"{root}/details", _DETAILS, partial(page_details, board=board))
 
-    def attach_details(self, links: DataFrame, near: Column) -> DataFrame:
-        """Complete links to jobs from the pages that meet ``near``. Only the links move."""
-        return with_details(links, self.details.current(near), DataFrame.join)
+    def attach_details(self, links: DataFrame, near: Column, n_links: int = 0) -> DataFrame:
+        """Complete links to jobs from the pages that meet ``near``. Only the links move.
+
+        Spark cannot split a bucket's task. So given the number of the materialised links, those to an address
+        that would fill a task by itself meet their few pages in a join of their own, which it can split.
+        """
+        details, limit = self.details.current(near), max(bucket_rows(links.sparkSession), n_links / MAX_HOT_ADDRESSES)
+        if n_links <= limit:
+            return with_details(links, details, DataFrame.join)
+        counts = links.groupBy(_address_hash("link_url").alias("_hot")).count()
+        hot, n_hot = materialize_counted(counts.where(F.col("count") > limit).select("_hot"))
+        if not n_hot:
+            return with_details(links, details, DataFrame.join)
+
+        def against_hot(rows: DataFrame, url_column: str, how: str) -> DataFrame:
+            return rows.join(F.broadcast(hot), _address_hash(url_column) == F.col("_hot"), how)
+
+        hot_pages = materialize_as_table(against_hot(details, "url", "left_semi"))
+        others = with_details(against_hot(links, "link_url", "left_anti"), details, DataFrame.join)
+        return others.unionByName(with_details(against_hot(links, "link_url", "left_semi"), hot_pages))
 
     def arrived_after(self, sitting: int) -> DataFrame:
         """Each address that has got a page since a sitting, whether it ``is_listing``, and its last ``capture``."""
@@ -148,6 +194,10 @@ class PageStore:
         return arrivals(self.listings).union(arrivals(self.details))
 
 
+def _address_hash(url_column: str) -> Column:
+    return F.xxhash64(F.col("run_id").cast("bigint"), url_column)
+
+
 def _landing_time(pages: DataFrame) -> Column:
     """When each page's file was written, by which Spark skips whole files; a constant for other sources."""
     try:

@@ -55,7 +55,7 @@ def ingest_jobs(
         may_be_replay, last_saved_batch = last_saved_batch != batch_id - 1, None
         found = job_links(spread(batch, "page_id"), board)
         (links, n_links), _ = together(output.spark, lambda: materialize_counted(found), details.catch_up)
-        jobs = gather_by_day(pages.attach_details(links, runs_of(links)), n_links)
+        jobs = gather_by_day(pages.attach_details(links, runs_of(links), n_links), n_links)
         together(output.spark, lambda: save_days(jobs, may_be_replay), lambda: output.company_jobs.update(jobs))
         last_saved_batch = batch_id
 

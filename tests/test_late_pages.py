@@ -11,6 +11,7 @@ from hiremill.plans.full_run import full_run
 from hiremill.plans.late_pages import apply_late_pages, read_merged, with_revision_marks
 from hiremill.plans.output import Output
 from hiremill.plans.update import update
+from hiremill.plans.upkeep import compact_pages
 from hiremill.queries.workflows import OPENING_COLUMNS
 from hiremill.sinks import files
 from hiremill.sinks.buckets import BUCKET_ROWS_SETTING
@@ -98,6 +99,22 @@ def test_a_pass_that_stops_at_any_step_is_completed_by_the_next(table, crawled):
     assert saved_jobs(crawled) == expected
 
 
+def test_compaction_between_stopped_passes_loses_nothing(table, crawled):
+    expected = {job: job_id for job, job_id in saved_jobs(crawled).items() if job[0] != "Firm1"}
+    first, second = (
+        table("listing_pages", listing("firm1", posting, page_id=100 + day, fetched_at=at(86_400 * day)))
+        for day, posting in ((1, "c"), (2, "a"))
+    )
+    with failing(KeyedTable, "upsert"), pytest.raises(OSError):
+        apply_late_pages(first, table("detail_pages"), crawled, "2")
+    crawled.pages().listings.add(second, crawled.next_sitting)
+    assert tuples(compact_pages(crawled, 5)) == [("details", 17, 17), ("listings", 18, 18), ("page_uses", 51, 49)]
+
+    late = table("detail_pages", detail("firm2", "b", "22", page_id=100))
+    assert tuples(apply_late_pages(table("listing_pages"), late, crawled, "3"), "slug") == [("firm1",), ("firm2",)]
+    assert saved_jobs(crawled) == expected | {("Firm1", "a"): "1", ("Firm2", "b"): "22"}
+
+
 def test_late_pages_in_portions_give_the_result_of_a_fresh_run(strained, data_dirs, output):
     inputs, portion = CrawlInputs.from_folder(strained, data_dirs["awkward"]), F.col("page_id") % 4
     listings, details = inputs.listing_pages(), inputs.detail_pages()
