@@ -7,6 +7,8 @@ the totals of such lines, of which there is at most one per task.
 
 The verdicts return to each document as a *keep bitmap*, run-length coded as ``flips``: the ascending
 line numbers at which the bit changes, starting from "keep". ``[2, 5]`` drops lines 2, 3 and 4.
+Bitmaps that are measured to be small go to the texts. Otherwise the texts that lose a line go to them,
+unless the corpus is already bucketed by id.
 """
 
 from collections.abc import Iterator
@@ -17,7 +19,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark import Broadcast
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hiremill.execution import materialize, materialize_as_table, ship_with_tasks
@@ -28,6 +30,9 @@ from hiremill.llm.tasks import places_within, run_bounds, text_portions
 ship_with_tasks(__name__)
 
 MIN_CHARS, MIN_DOCUMENTS = 40, 5
+# The bits of the set that tells which documents lose a line: 8 MB. It is prime, so that evenly spaced ids spread.
+ID_BITS = (1 << 26) - 5
+_BYTES_PER_BITMAP = 64
 _HASH = ["high", "low"]
 _HASHED_LINES = "high bigint, low bigint, doc_id bigint, position int"
 
@@ -73,8 +78,7 @@ def drop_shared_lines(
     """
     unique = one_row_per_id(docs, id_column, text_column)
     bitmaps = keep_bitmaps(id_and_text(unique, id_column, text_column), min_chars, min_documents)
-    # A hash join spares the texts from being sorted; the bitmaps of a partition are a sliver of its size.
-    joined = packed(unique, doc_id=column_named(id_column)).join(bitmaps.hint("shuffle_hash"), "doc_id", "left")
+    joined = with_bitmaps(packed(unique, doc_id=column_named(id_column).cast("bigint")), bitmaps)
 
     text, flips = F.col("row")[text_column], F.col("flips")
     lines = F.split(F.coalesce(text, F.lit("")), "\n")
@@ -105,6 +109,30 @@ def keep_bitmaps(texts: DataFrame, min_chars: int = MIN_CHARS, min_documents: in
     return per_document.select("doc_id", flips.alias("flips"), "n_dropped")
 
 
+def with_bitmaps(docs: DataFrame, bitmaps: DataFrame, id_bits: int = ID_BITS) -> DataFrame:
+    """Left-join ``keep_bitmaps`` to ``docs`` on a ``doc_id`` that is never null, moving as few documents as can be.
+
+    None moves if the bitmaps are within the session's broadcast threshold. Beyond it, a set of ``id_bits`` bits
+    lets the documents without a bitmap stay where they are, but for those whose id shares a bit with one that
+    has. With more bitmaps than bits the set would hold back too few to pay for its scan, and all move.
+    """
+    seen, size = Observation(), F.zeroifnull(F.sum(_BYTES_PER_BITMAP + 4 * F.size("flips")))
+    saved = materialize_as_table(bitmaps.observe(seen, F.count("*").alias("count"), size.alias("bytes")))
+    if seen.get["bytes"] <= docs.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return docs.join(F.broadcast(saved), "doc_id", "left")
+    # A hash join spares the texts from being sorted; the bitmaps of a partition are a sliver of its size.
+    hashed = saved.hint("shuffle_hash")
+    if seen.get["count"] > id_bits:
+        return docs.join(hashed, "doc_id", "left")
+
+    place = F.pmod("doc_id", F.lit(id_bits))
+    word, bit = F.shiftright(place, 6), F.call_function("shiftleft", F.lit(1).cast("bigint"), (place % 64).cast("int"))
+    words = saved.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_marked = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bit) != 0)
+    moving, staying = (docs.join(F.broadcast(words), is_marked, how) for how in ("left_semi", "left_anti"))
+    return moving.join(hashed, "doc_id", "left").unionByName(staying, allowMissingColumns=True)
+
+
 def _kept_items(items: Column, flips: Column) -> Column:
     def kept_run(run: Column) -> Column:
         start, stop = F.zeroifnull(F.get(flips, 2 * run - 1)), F.coalesce(F.get(flips, 2 * run), F.size(items))

@@ -3,9 +3,10 @@ from hashlib import sha256
 
 import duckdb
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
-from hiremill.llm.line_dedup import KEPT_LINES_SQL, drop_shared_lines, keep_bitmaps
+from hiremill.llm.line_dedup import ID_BITS, KEPT_LINES_SQL, drop_shared_lines, keep_bitmaps, with_bitmaps
 from hiremill.llm.queries import deduplicated_lines
 from tests.llm.corpus import frame, prose, tuples
 from tests.support import session_settings
@@ -37,6 +38,20 @@ def digests(cleaned) -> list[tuple]:
     return [(*counts, sha256((text or "").encode()).hexdigest()) for *counts, text in rows]
 
 
+def texts_shuffled(result) -> int:
+    """How many rows with a text go through the exchanges of a frame's plan, by their own metrics."""
+
+    def count(node) -> int:
+        moves_text = node.nodeName() == "Exchange" and "text" in node.schema().catalogString()
+        own = node.metrics().apply("shuffleRecordsWritten").value() if moves_text else 0
+        return own + sum(count(node.children().apply(index)) for index in range(node.children().size()))
+
+    with session_settings(result.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        result = result.select("*")
+        result.collect()
+    return count(result._jdf.queryExecution().executedPlan())
+
+
 def test_sample_equals_sql_and_brute_force(spark, data_root):
     folder = data_root / "sf0.01"
     documents = pq.read_table(folder / "documents.parquet")
@@ -81,6 +96,31 @@ def test_bitmaps_are_run_length_coded(spark):
     assert tuples(keep_bitmaps(texts, min_chars=1, min_documents=2)) == [(1, [2, 5, 6, 7], 4)]
 
 
+@pytest.mark.parametrize(("threshold", "n_moved"), [("10MB", 0), ("1kb", 29), ("-1", 29)])
+def test_documents_that_lose_nothing_are_not_shuffled(spark, threshold, n_moved):
+    rows = [((index - 150) << 26, f"own {index}" + f"\n{FOOTER}" * (index % 10 == 0)) for index in range(300)]
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": threshold}):
+        cleaned = drop_shared_lines(frame(spark, rows))
+        assert digests(cleaned) == by_brute_force(rows) and texts_shuffled(cleaned) == n_moved
+
+
+@pytest.mark.parametrize("id_bits", [7, 131, ID_BITS])
+def test_ids_that_share_a_bit_still_get_their_own_bitmaps(strained, id_bits):
+    ids = [-(2**63), *range(-100, 200), 2**63 - 1]
+    flips = {doc_id: [number] for number, doc_id in enumerate(ids) if number % 7 == 0}
+    bitmaps = frame(strained, flips.items(), "doc_id bigint, flips array<int>")
+    joined = with_bitmaps(frame(strained, [(doc_id, "") for doc_id in ids]), bitmaps, id_bits)
+    assert tuples(joined) == [(doc_id, "", flips.get(doc_id)) for doc_id in ids]
+
+
+def test_no_text_of_a_corpus_bucketed_by_id_is_shuffled(strained, tmp_path):
+    rows = [(index, f"own {index}\n{FOOTER}") for index in range(40)]
+    frame(strained, rows).write.bucketBy(4, "doc_id").saveAsTable("bucketed_corpus", path=str(tmp_path / "corpus"))
+    cleaned = drop_shared_lines(strained.table("bucketed_corpus"))
+    strained.sql("DROP TABLE bucketed_corpus")
+    assert digests(cleaned) == by_brute_force(rows) and texts_shuffled(cleaned) == 0
+
+
 def test_odd_rows(spark):
     long = "\n".join(FOOTER if index % 2 else f"line {index}" for index in range(60_000))
     rows = [(0, None), (1, ""), (2, long), (3, FOOTER), (4, FOOTER), (5, FOOTER), (6, FOOTER)]
