@@ -1,14 +1,16 @@
 """A table of vectors as a centred matrix in blocks of rows, with the products that bidiagonalisation needs.
 
-Each block lies in one row of a saved table, together with its stretch of all left vectors. A step is one
-pass without a shuffle that reads this table and writes the next to the shared folder, so a lost executor
-costs only its running tasks. Only sums with an entry per column and left vector leave the tasks.
+The blocks are written to the shared folder once, so a lost executor costs only its running tasks. A step is
+one pass over them that neither shuffles nor writes. The left vectors, which would soon outgrow the table, are
+never stored: a task rebuilds its stretch of them from the few numbers of each earlier ``Step``. Only sums
+with an entry per column and left vector leave the tasks.
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator, Sequence
 from contextlib import ExitStack
 from functools import partial
+from itertools import batched
 from typing import NamedTuple
 
 import numpy as np
@@ -25,15 +27,17 @@ ship_with_tasks(__name__)
 
 # Spark reads thousands of a table's rows at a time, so a block has to be small.
 BLOCK_ENTRIES = 1 << 13
-_BLOCK = "n_rows int, entries binary, lefts binary, sums array<double>"
+# As many blocks are multiplied at once as still fit into a core's cache.
+_BLOCKS_AT_ONCE = 8
+_PANEL_VECTORS = 16
+_BLOCK = "n_rows int, entries binary, square double"
 
 
-class Pending(NamedTuple):
-    """What finishes the newest left vector: its overlaps with the earlier ones, and its length without them.
-
-    Both are sums over all blocks, so they are applied at the start of the next pass.
-    """
+class Step(NamedTuple):
+    """A left vector is ``X right``, less ``beta`` times the last one, less its ``overlaps`` with all, by ``alpha``."""
 
+    right: np.ndarray
+    beta: float
     overlaps: np.ndarray
     alpha: float
 
@@ -46,36 +50,61 @@ class CentredRows:
 
     def __init__(self, vectors: DataFrame, mean: np.ndarray, block_entries: int = BLOCK_ENTRIES):
         self.mean, self.width = mean, len(mean)
-        self._pending: Pending | None = None
-        self._table = ExitStack()
+        self.steps: list[Step] = []
+        self._table, seen = ExitStack(), Observation()
         cut = partial(_cut_blocks, mean=mean, n_rows=max(block_entries // len(mean), 1))
-        self.norm = math.sqrt(self._save(vectors.mapInArrow(cut, _BLOCK))[0])
+        blocks = vectors.mapInArrow(cut, _BLOCK).observe(seen, F.sum("square").alias("square"))
+        self.blocks = self._table.enter_context(temporary_table(blocks.drop("square")))
+        self.norm = math.sqrt(seen.get["square"])
 
     def close(self) -> None:
         self._table.close()
 
     def restart(self) -> None:
-        self._pending = None
+        self.steps = []
 
     def step(self, right: np.ndarray, beta: float) -> tuple[float, np.ndarray]:
-        multiply = partial(_multiply, mean=self.mean, right=right, beta=beta, pending=self._pending)
-        product, overlaps, (square,) = np.split(self._save(self.blocks.mapInArrow(multiply, _BLOCK)), [self.width, -1])
-        self._pending = Pending(overlaps, math.sqrt(max(square - overlaps @ overlaps, 0)))
+        unfinished = Step(right, beta, np.zeros(len(self.steps)), 1.0)
+        multiply = partial(_multiply, mean=self.mean, steps=[*self.steps, unfinished])
+        sums = _total(self.blocks.mapInArrow(multiply, "sums array<double>"))
+        product, overlaps, (square,) = np.split(sums, [self.width, -1])
+        self.steps.append(Step(right, beta, overlaps, math.sqrt(max(square - overlaps @ overlaps, 0))))
         # The overlaps' share of the product lies among the earlier right vectors, and is removed with them.
-        return self._pending.alpha, product
+        return self.steps[-1].alpha, product
+
+
+def centred_rows(batches: Iterable[pa.RecordBatch], mean: np.ndarray) -> Iterator[np.ndarray]:
+    """The rows of stored blocks, a few blocks at a time."""
+    blocks = (
+        np.frombuffer(entries.as_buffer(), f"f{entries.as_buffer().size // n_rows.as_py() // len(mean)}")
+        for batch in batches
+        for n_rows, entries in zip(*batch.columns)
+    )
+    for group in batched(blocks, _BLOCKS_AT_ONCE):
+        yield np.concatenate(group).reshape(-1, len(mean)) - mean
 
-    def _save(self, blocks: DataFrame) -> np.ndarray:
-        """Put ``blocks`` in place of the present ones, and return the total of their ``sums``."""
-        seen, total = Observation(), vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
-        observed = blocks.observe(seen, total.alias("total")).drop("sums")
-        with self._table.pop_all():
-            self.blocks = self._table.enter_context(temporary_table(observed))
-        return np.array(seen.get["total"])
 
+def left_vectors(rows: np.ndarray, steps: Sequence[Step]) -> np.ndarray:
+    """The stretch that ``rows`` have of each step's left vector.
+
+    The overlaps also correct rounding, so every pass should round alike. The right vectors are therefore
+    multiplied in panels of a fixed shape, however many there are by now.
+    """
+    rights = np.pad([step.right for step in steps], [(0, -len(steps) % _PANEL_VECTORS), (0, 0)])
+    lefts = (rights.reshape(-1, _PANEL_VECTORS, rows.shape[1]) @ rows.T).reshape(-1, len(rows))[: len(steps)]
+    for number, (left, step) in enumerate(zip(lefts, steps)):
+        if number:
+            left -= step.beta * lefts[number - 1]
+            left -= step.overlaps @ lefts[:number]
+        left /= step.alpha
+    return lefts
 
-def _block(n_rows: int, entries: bytes, lefts: bytes, sums: np.ndarray) -> pa.RecordBatch:
-    columns = {"n_rows": np.int32([n_rows]), "entries": [entries], "lefts": [lefts], "sums": as_lists(sums[None])}
-    return pa.record_batch(columns)
+
+def _total(shares: DataFrame) -> np.ndarray:
+    """The tasks' ``sums``, added up as they finish."""
+    seen, total = Observation(), vector_to_array(Summarizer.sum(array_to_vector(F.col("sums"))))
+    shares.observe(seen, total.alias("total")).write.format("noop").mode("append").save()
+    return np.array(seen.get["total"])
 
 
 def _cut_blocks(batches: Iterator[pa.RecordBatch], mean: np.ndarray, n_rows: int) -> Iterator[pa.RecordBatch]:
@@ -85,21 +114,14 @@ def _cut_blocks(batches: Iterator[pa.RecordBatch], mean: np.ndarray, n_rows: int
             rows = as_matrix(batch["vector"][start : start + n_rows], len(mean))
             with np.errstate(over="ignore"):
                 narrow, square = rows.astype(np.float32), np.square(rows - mean).sum()
-            yield _block(len(rows), (narrow if np.array_equal(narrow, rows) else rows).tobytes(), b"", square[None])
+            entries = (narrow if np.array_equal(narrow, rows) else rows).tobytes()
+            yield pa.record_batch({"n_rows": np.int32([len(rows)]), "entries": [entries], "square": [square]})
 
 
-def _multiply(
-    batches: Iterator[pa.RecordBatch], mean: np.ndarray, right: np.ndarray, beta: float, pending: Pending | None
-) -> Iterator[pa.RecordBatch]:
-    """Each block's stretch of the next left vector, and its share of that vector's products with X and all lefts."""
-    for batch in batches:
-        for block in zip(*batch.columns):
-            n_rows, entries, stored = (value.as_py() for value in block)
-            rows = np.frombuffer(entries, f"f{len(entries) // n_rows // len(mean)}").reshape(n_rows, -1) - mean
-            left, lefts = rows @ right, np.empty((0, n_rows))
-            if pending:
-                lefts = np.frombuffer(stored).reshape(-1, n_rows).copy()
-                lefts[-1] = (lefts[-1] - pending.overlaps @ lefts[:-1]) / pending.alpha
-                left -= beta * lefts[-1]
-            lefts = np.vstack([lefts, left])
-            yield _block(n_rows, entries, lefts.tobytes(), np.append(left @ rows, lefts @ left))
+def _multiply(batches: Iterator[pa.RecordBatch], mean: np.ndarray, steps: Sequence[Step]) -> Iterator[pa.RecordBatch]:
+    """A task's share of the newest left vector's products with X and with all left vectors."""
+    sums = np.zeros(len(mean) + len(steps))
+    for rows in centred_rows(batches, mean):
+        lefts = left_vectors(rows, steps)
+        sums += np.append(lefts[-1] @ rows, lefts @ lefts[-1])
+    yield pa.record_batch({"sums": as_lists(sums[None])})

@@ -53,7 +53,7 @@ def fit_whitening(
 ) -> Whitening:
     """Learn the ``n_components`` directions of greatest variance from all rows, to double precision.
 
-    It takes a pass over the rows per Lanczos step: a few dozen if the leading variances stand out, and
+    The rows are saved once and read per Lanczos step: a few dozen if the leading variances stand out, and
     up to one per dimension if they are close together. A component's entry of greatest size is positive.
     Where variances tie, the components are some orthonormal basis of their space.
 

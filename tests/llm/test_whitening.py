@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 from hiremill import storage
 from hiremill.llm.lanczos import leading_singular
 from hiremill.llm.queries import whitened_embeddings
-from hiremill.llm.row_blocks import CentredRows
+from hiremill.llm.row_blocks import CentredRows, centred_rows, left_vectors
 from hiremill.llm.whitening import fit_whitening, identity_error, whiten
 from tests.llm.corpus import VECTORS, frame, tuples
+from tests.support import file_traffic
 
 
 class LocalMatrix:
@@ -128,12 +129,27 @@ def test_left_vectors_stay_orthonormal_and_no_scratch_table_is_left(spark):
     before = storage.list_names(spark, scratch)
     with closing(CentredRows(vectors, np.zeros(7), block_entries=700)) as matrix:
         np.testing.assert_allclose(leading_singular(matrix, 7).values, 0.05 ** np.arange(7), rtol=1e-7)
-        stretches = [np.frombuffer(blob).reshape(7, -1) for (blob,) in tuples(matrix.blocks, "lefts")]
+        steps = matrix.steps
+
+        def rebuilt(batches):
+            for rows in centred_rows(batches, np.zeros(7)):
+                yield pa.record_batch({"lefts": [left_vectors(rows, steps).tobytes()]})
+
+        blobs = tuples(matrix.blocks.mapInArrow(rebuilt, "lefts binary"))
+    stretches = [np.frombuffer(blob).reshape(7, -1) for (blob,) in blobs]
     finished = np.hstack(stretches)[:-1]
     assert len(stretches) >= 4 and np.abs(finished @ finished.T - np.eye(6)).max() < 1e-14
     assert storage.list_names(spark, scratch) == before
 
 
+def test_the_rows_are_written_once_however_many_steps_follow(spark):
+    rows = with_spectrum(np.linspace(2, 1, 12), n_rows=5_000)
+    with file_traffic(spark) as traffic:
+        model = fit_whitening(vectors_of(spark, rows), 8, block_entries=600)
+    assert_eigenvectors(model, rows, 8)
+    assert rows.nbytes / 2 < traffic["written"] < 1.2 * rows.nbytes
+
+
 def test_odd_rows(spark):
     usable = [[1.0, 2.0, 3.0], [1.0, 2.0, 3.0], [-4.0], [], [0.5, 0.0, 9.0], [2.0, -7.0, 1.0]]
     flawed = [None, [1.0, None, 2.0], [math.nan, 0.0, 0.0], [math.inf]]
