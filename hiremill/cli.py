@@ -325,7 +325,7 @@ def run_compact(run: Invocation) -> None:
 
 
 def run_compact_pages(run: Invocation) -> None:
-    """Rewrite the page store and the index of page uses in few files, without what has been superseded."""
+    """Rewrite the page store, the index of page uses and the merge's revisions without what has been superseded."""
     compact_pages(run.output, run.args.buckets, run.board).show()
 
 

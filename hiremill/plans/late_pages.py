@@ -2,9 +2,12 @@
 
 The work follows the new pages and not the history. Only they are read as HTML, only the visits that they
 touch are redone, and the merged result is not copied: each pass saves just those visits' rows as a
-*revision*, which ``read_merged`` lays over the full run's result.
+*revision*, which ``read_merged`` lays over the full run's result. From time to time the revisions are folded
+into one, so a reader opens only a few however many passes there have been.
 """
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,6 +21,11 @@ from hiremill.plans.output import Output
 from hiremill.sinks.stamped import StampedDataset
 
 MERGE_REVISIONS = "merge_revisions"
+# How many revisions a merged result collects before they are folded.
+MAX_REVISIONS = 16
+
+# Marks a revision that stands for all earlier ones. It sorts directly after the last of them.
+_FOLDED = "-folded-"
 
 
 def apply_late_pages(
@@ -27,26 +35,47 @@ def apply_late_pages(
 
     Any pages may be given, in any portions and again: one that is known, or that loses to a later
     capture, changes nothing. Returns the new outcomes of the visits that were revised in the merged
-    result. After a stop, the next call completes the work, even if it is given no pages.
+    result. After a stop, the next call completes the work, even if it is given no pages. Stamps must
+    rise from pass to pass.
     """
     base = _newest_merge(output)
     store_pages(listing_pages, detail_pages, output, board)
     settle(output, board=board)
-    return _revise_merge(output, base, stamp)
+    redone = _revise_merge(output, base, stamp)
+    if len(_current_stamps(_revisions(output, base))) > MAX_REVISIONS:
+        fold_revisions(output)
+    return redone
 
 
 def read_merged(output: Output) -> DataFrame:
     """The merged result of the newest full run, with each revised visit's rows in place of its old ones."""
     base = _newest_merge(output)
     merged, revisions = output.stamped(MERGED_JOBS).read(base), _revisions(output, base)
-    if not (stamps := revisions.stamps()):
+    if not (stamps := _current_stamps(revisions)):
         return merged
     revised = output.spark.read.schema(merged.schema).parquet(*map(revisions.folder, stamps))
-    newest = revised.groupBy(VISIT_KEY).agg(F.max("sitting").alias("sitting"))
+    newest = _newest_sittings(revised)
     untouched = join_skewed(merged, newest.select(VISIT_KEY), VISIT_KEY, "left_anti")
     return untouched.union(join_skewed(revised.where("pos IS NOT NULL"), newest, newest.columns, "left_semi"))
 
 
+def fold_revisions(output: Output) -> tuple[int, int]:
+    """Save the newest merge's revisions as one, without superseded rows, and give their number before and after.
+
+    ``read_merged`` gives the same rows at every moment, also after a stop. Nothing is deleted.
+    """
+    base = output.stamped(MERGED_JOBS).newest_stamp()
+    if base is None or not (stamps := _current_stamps(revisions := _revisions(output, base))):
+        return 0, 0
+    revised = folded = output.spark.read.parquet(*map(revisions.folder, stamps))
+    if len(stamps) > 1:
+        newest = _newest_sittings(revised)
+        current = join_skewed(revised, newest, newest.columns, "left_semi").hint("rebalance")
+        # A stopped attempt leaves an incomplete folder behind, so no name is used twice.
+        folded = revisions.save(current, f"{stamps[-1]}{_FOLDED}{uuid.uuid4().hex}")
+    return revised.count(), folded.count()
+
+
 def with_revision_marks(merged: DataFrame, output: Output) -> DataFrame:
     """Add to rows of ``read_merged`` whether their visit was ``redone``, and the job's ``old_status`` in the full run.
 
@@ -62,16 +91,33 @@ def with_revision_marks(merged: DataFrame, output: Output) -> DataFrame:
 def _revise_merge(output: Output, base: str, stamp: str) -> DataFrame:
     """Each revised visit also gets a row without ``pos``, so that one which has lost all its jobs is seen."""
     revisions, runs = _revisions(output, base), output.stamped(MERGED_RUNS).read(base)
-    (covered,) = (revisions.read() if revisions.stamps() else runs).select(F.max("sitting")).first()
+    last = revisions.newest_stamp()
+    (covered,) = (revisions.read(last) if last else runs).select(F.max("sitting")).first()
     recent = output.outcomes.read(recent=F.col("sitting") > covered)
     redone, n_redone = materialize_counted(join_skewed(recent, runs.select("run_id"), ["run_id"], "left_semi"))
     if n_redone:
+        if last and stamp <= last:
+            raise ValueError(f"the stamp {stamp} does not follow that of the last revision, {last}")
         jobs = output.jobs.read_parts(redone.select(VISIT_PART))
         merged = merge_with_directory(jobs, output.stamped(MERGED_COMPANIES).read(base), narrow_to=redone)
         revisions.save(merged.unionByName(redone.select(*VISIT_KEY, "sitting"), allowMissingColumns=True), stamp)
     return redone
 
 
+def _current_stamps(revisions: StampedDataset) -> list[str]:
+    """The newest folded revision and those after it, oldest first."""
+    stamps = []
+    for stamp in revisions.newest_first():
+        stamps.append(stamp)
+        if _FOLDED in stamp:
+            break
+    return stamps[::-1]
+
+
+def _newest_sittings(revised: DataFrame) -> DataFrame:
+    return revised.groupBy(VISIT_KEY).agg(F.max("sitting").alias("sitting"))
+
+
 def _newest_merge(output: Output) -> str:
     if (stamp := output.stamped(MERGED_JOBS).newest_stamp()) is None:
         raise FileNotFoundError(f"no full run has been saved under {output.root}")

@@ -1,8 +1,9 @@
 """Keeping the crawl's memory as small as what it still has to know.
 
 Every sitting and micro-batch adds files to the page store and to the index of page uses, and leaves the rows
-that it supersedes in place. Compaction rewrites both without those, and gives a store that has grown more
-buckets. No result of any later job changes. Like every writer of an output, it must run alone.
+that it supersedes in place. So does a pass of late pages among the revisions of the merged result. Compaction
+rewrites them all without those rows, and gives a store that has grown more buckets. No result of any later job
+changes. Like every writer of an output, it must run alone.
 """
 
 from pyspark.sql import DataFrame
@@ -13,11 +14,12 @@ from hiremill.execution import together
 from hiremill.frames import small_frame
 from hiremill.operators.jobs import VISIT_KEY
 from hiremill.operators.keyed import join_skewed
+from hiremill.plans.late_pages import fold_revisions
 from hiremill.plans.output import Output
 
 
 def compact_pages(output: Output, n_buckets: int | None = None, board: JobBoard = DEFAULT_BOARD) -> DataFrame:
-    """Compact the three tables, and return each one's ``rows_before`` and ``rows_after``.
+    """Compact the four tables, and return each one's ``rows_before`` and ``rows_after``.
 
     Each changes at once or not at all and on its own, so a stop at any point does no harm. A table that does
     not exist yet is left so. Nothing is deleted, and readers that started earlier can finish.
@@ -30,6 +32,7 @@ def compact_pages(output: Output, n_buckets: int | None = None, board: JobBoard
         "listings": lambda: pages.listings.compact(n_buckets, keep_traces=True),
         "details": lambda: pages.details.compact(n_buckets),
         "page_uses": lambda: _compact_uses(output),
+        "revisions": lambda: fold_revisions(output),
     }
     sizes = [(name, *counts) for name, counts in zip(steps, together(output.spark, *steps.values()))]
     return small_frame(output.spark, sizes, "table_name string, rows_before bigint, rows_after bigint")

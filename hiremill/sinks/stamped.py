@@ -1,5 +1,6 @@
 """Results that are kept for every run, in folders stamped to the second."""
 
+from collections.abc import Iterator
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -33,13 +34,13 @@ class StampedDataset:
     def is_complete(self, stamp: str) -> bool:
         return storage.exists(self.spark, f"{self.folder(stamp)}/_SUCCESS")
 
-    def stamps(self) -> list[str]:
-        """All stamps whose write was completed, oldest first."""
-        return list(filter(self.is_complete, storage.list_names(self.spark, self.root)))
+    def newest_first(self) -> Iterator[str]:
+        """The stamps whose write was completed. A folder is only looked into when its turn comes."""
+        return filter(self.is_complete, reversed(storage.list_names(self.spark, self.root)))
 
     def newest_stamp(self) -> str | None:
         """The greatest stamp whose write was completed."""
-        return next(filter(self.is_complete, reversed(storage.list_names(self.spark, self.root))), None)
+        return next(self.newest_first(), None)
 
     def read(self, stamp: str | None = None) -> DataFrame:
         """The Parquet rows of a stamp, by default the newest."""

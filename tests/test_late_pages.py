@@ -2,13 +2,15 @@
 
 import dataclasses
 import re
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
+from hiremill.plans import late_pages
 from hiremill.plans.crawl import crawl_runs
 from hiremill.plans.full_run import full_run
-from hiremill.plans.late_pages import apply_late_pages, read_merged, with_revision_marks
+from hiremill.plans.late_pages import MERGE_REVISIONS, apply_late_pages, fold_revisions, read_merged
 from hiremill.plans.output import Output
 from hiremill.plans.update import update
 from hiremill.plans.upkeep import compact_pages
@@ -108,13 +110,39 @@ def test_compaction_between_stopped_passes_loses_nothing(table, crawled):
     with failing(KeyedTable, "upsert"), pytest.raises(OSError):
         apply_late_pages(first, table("detail_pages"), crawled, "2")
     crawled.pages().listings.add(second, crawled.next_sitting)
-    assert tuples(compact_pages(crawled, 5)) == [("details", 17, 17), ("listings", 18, 18), ("page_uses", 51, 49)]
+    sizes = [("details", 17, 17), ("listings", 18, 18), ("page_uses", 51, 49), ("revisions", 0, 0)]
+    assert tuples(compact_pages(crawled, 5)) == sizes
 
     late = table("detail_pages", detail("firm2", "b", "22", page_id=100))
     assert tuples(apply_late_pages(table("listing_pages"), late, crawled, "3"), "slug") == [("firm1",), ("firm2",)]
     assert saved_jobs(crawled) == expected | {("Firm1", "a"): "1", ("Firm2", "b"): "22"}
 
 
+def test_revisions_are_folded_without_changing_the_result_or_reviving_a_job(table, crawled, monkeypatch):
+    def opened() -> int:
+        return len({Path(name).parent for name in read_merged(crawled).inputFiles() if MERGE_REVISIONS in name})
+
+    monkeypatch.setattr(late_pages, "MAX_REVISIONS", 1)
+    expected = {job: job_id for job, job_id in saved_jobs(crawled).items() if job[0] != "Firm1"}
+    emptied = table("listing_pages", listing("firm1", page_id=100, fetched_at=at(1)))
+    for number in (2, 3):
+        late = table("detail_pages", detail("firm2", "b", str(number), page_id=100 + number, fetched_at=at(number)))
+        apply_late_pages(emptied, late, crawled, str(number))
+    expected["Firm2", "b"] = "3"
+    assert opened() == 1 and saved_jobs(crawled) == expected and fold_revisions(crawled) == (4, 4)
+
+    monkeypatch.undo()
+    late = table("detail_pages", detail("firm2", "b", "4", page_id=104, fetched_at=at(4)))
+    with pytest.raises(ValueError, match="does not follow"):
+        apply_late_pages(emptied, late, crawled, "25")
+    apply_late_pages(emptied, late, crawled, "4")
+    Path(crawled.root, MERGE_REVISIONS, "1", "4-folded-stopped").mkdir()
+    expected["Firm2", "b"] = "4"
+    assert opened() == 2 and saved_jobs(crawled) == expected
+    assert fold_revisions(crawled) == (7, 4)
+    assert opened() == 1 and saved_jobs(crawled) == expected
+
+
 def test_late_pages_in_portions_give_the_result_of_a_fresh_run(strained, data_dirs, output):
     inputs, portion = CrawlInputs.from_folder(strained, data_dirs["awkward"]), F.col("page_id") % 4
     listings, details = inputs.listing_pages(), inputs.detail_pages()
@@ -122,7 +150,8 @@ def test_late_pages_in_portions_give_the_result_of_a_fresh_run(strained, data_di
     full_run(dataclasses.replace(inputs, **on_time), output, "1").raise_on_failure()
     for number in (0, 1):
         apply_late_pages(listings.where(portion == number), details.where(portion == 1 - number), output, f"2{number}")
-    marked = with_revision_marks(read_merged(output), output).select(*OPENING_COLUMNS, "redone", "old_status")
+    marked = late_pages.with_revision_marks(read_merged(output), output)
+    marked = marked.select(*OPENING_COLUMNS, "redone", "old_status")
     assert_rows(marked, brute_force.apply_late_pages(data_dirs["awkward"], lambda page: page["page_id"] % 4 < 2))
 
 
