@@ -24,7 +24,7 @@ from hiremill.sources.folders import read_folder
 from hiremill.sources.result_files import current_files, latest_files, read_workspace_folder, read_workspace_folders
 from hiremill.sources.tables import CrawlInputs
 from tests.pages import detail, feed, listing
-from tests.support import at, data_files, failing, through_spark_only, tuples, write_tables
+from tests.support import at, data_files, failing, session_settings, through_spark_only, tuples, write_tables
 
 
 @pytest.fixture(params=["from tasks", "through Spark"])
@@ -47,6 +47,33 @@ def test_named_files_replace_their_namesakes_and_nothing_else(spark, tmp_path, a
     assert contents(tmp_path) == written | {"notes.txt": b"mine"}
 
 
+def test_a_large_file_is_sorted_by_many_tasks(spark, tmp_path, address, monkeypatch):
+    frame, sorted_rows = type(spark.range(0)), []
+    sort = frame.sortWithinPartitions
+
+    def counted_sort(rows, *order):
+        sorted_rows.extend(n_rows for _, n_rows in rows.groupBy(F.spark_partition_id()).count().collect())
+        return sort(rows, *order)
+
+    monkeypatch.setattr(frame, "sortWithinPartitions", counted_sort)
+    (tmp_path / "large é%.txt").write_text("old")
+    path = F.when(F.col("id") < 2, "small.txt").otherwise("large é%.txt").alias("path")
+    lines = spark.range(4000).select(path, F.expr("-id AS place"), F.concat("id", F.lit("\né\r")).alias("line"))
+    with session_settings(spark, {"spark.hiremill.bytesPerPiece": "30000"}):
+        write_files(lines, address)
+    large = "".join(f"{number}\né\r\n" for number in range(3999, 1, -1))
+    assert contents(tmp_path) == {"large é%.txt": large.encode(), "small.txt": "1\né\r\n0\né\r\n".encode()}
+    assert max(sorted_rows) < 600
+
+
+def test_large_json_arrays_open_and_close_once_although_places_tie(spark, tmp_path, address):
+    items = spark.range(600).selectExpr("concat(id % 2, '/a.json') path", "id div 6 place", "string(id div 6) line")
+    with session_settings(spark, {"spark.hiremill.bytesPerPiece": "15000"}):
+        write_json_arrays(items, address)
+    array = "[\n" + ",\n".join(str(number // 3) for number in range(300)) + "\n]\n"
+    assert contents(tmp_path) == dict.fromkeys(["0/a.json", "1/a.json"], array.encode())
+
+
 def test_a_tree_is_listed_with_its_empty_files(spark, tmp_path, address):
     files = {f"{a}/{b}/{c}.csv": b"x" * c for a in range(3) for b in ("p", "q r") for c in range(2)} | {"top": b""}
     for path, content in (files | {"_hidden/a": b"x", "0/.draft": b"x"}).items():
