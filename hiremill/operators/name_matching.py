@@ -3,8 +3,13 @@
 Two texts are at most one edit apart exactly when they share a *pattern*: one of them as it is, or
 with one character replaced by a wildcard. Company names are reduced to the best row per pattern
 before the join, so names are never compared pairwise and no candidate is missed.
+
+A text has up to three patterns for each character, but Spark takes them to be no larger than the texts.
+So they are counted beforehand, dealt over as many tasks as they need, and never broadcast.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -13,6 +18,7 @@ from hiremill.operators.keyed import join_skewed, latest
 from hiremill.operators.snapshots import RECENCY
 
 WILDCARD = b"*"
+PATTERNS_PER_TASK = 1_000_000
 _DIGEST_BYTES = 32
 
 
@@ -26,23 +32,31 @@ def _compact(form: Column) -> Column:
     return F.when(F.length(form) < _DIGEST_BYTES, form).otherwise(F.unhex(F.sha2(form, 256)))
 
 
-def _at_every_place(forms: DataFrame) -> DataFrame:
+def _at_every_place(forms: DataFrame, n_tasks: int) -> DataFrame:
     """One row for each character of ``plain`` and one for its end, numbered from 1 in ``place``."""
-    return forms.where("length(plain) > 0").withColumn("place", F.explode(F.sequence(F.lit(1), F.length("plain") + 1)))
+    dealt = forms.where("length(plain) > 0").repartition(n_tasks, "plain")
+    return dealt.withColumn("place", F.explode(F.sequence(F.lit(1), F.length("plain") + 1)))
+
+
+def _task_count(names: DataFrame, labels: DataFrame) -> int:
+    n_places = F.length("plain").cast("bigint") + 1
+    counts = names.select(n_places.alias("n_patterns")).union(labels.select(3 * n_places))
+    (n_patterns,) = counts.select(F.zeroifnull(F.sum("n_patterns"))).first()
+    return max(math.ceil(n_patterns / PATTERNS_PER_TASK), names.sparkSession.sparkContext.defaultParallelism)
 
 
 def _edited(inserted: bytes, removed: int) -> Column:
     return _compact(F.overlay("plain", F.lit(inserted), "place", F.lit(removed)))
 
 
-def _name_patterns(companies: DataFrame) -> DataFrame:
+def _name_patterns(names: DataFrame, n_tasks: int) -> DataFrame:
     """The newest company row for each pattern."""
-    names = latest(companies.select(plain_form("name").alias("plain"), *RECENCY), ["plain"], RECENCY)
     pattern = F.when(F.col("place") > F.length("plain"), _compact(F.col("plain"))).otherwise(_edited(WILDCARD, 1))
-    return latest(_at_every_place(names).select(pattern.alias("pattern"), *RECENCY), ["pattern"], RECENCY)
+    patterns = _at_every_place(names, n_tasks).select(pattern.alias("pattern"), *RECENCY)
+    return latest(patterns.repartition(n_tasks, "pattern"), ["pattern"], RECENCY)
 
 
-def _label_patterns(labels: DataFrame) -> DataFrame:
+def _label_patterns(labels: DataFrame, n_tasks: int) -> DataFrame:
     """The patterns under which a name near each ``form`` would be filed, with the ``distance`` of a hit."""
     at_end = F.col("place") > F.length("plain")
 
@@ -55,7 +69,8 @@ def _label_patterns(labels: DataFrame) -> DataFrame:
         # Removing a character at the end removes nothing, which leaves the text itself.
         probe(_edited(b"", 1), (~at_end).cast("int")),
     )
-    return _at_every_place(labels.select("form", "plain").distinct()).select("form", F.inline(probes))
+    patterns = _at_every_place(labels.select("form", "plain").distinct(), n_tasks).select("form", F.inline(probes))
+    return patterns.repartition(n_tasks, "pattern")
 
 
 def suggest_matches(jobs: DataFrame, companies: DataFrame) -> DataFrame:
@@ -71,11 +86,13 @@ def suggest_matches(jobs: DataFrame, companies: DataFrame) -> DataFrame:
         .where("known IS NULL")
         .select("company", plain_form("company").alias("plain"), _compact(plain_form("company")).alias("form"))
     )
-    hits = _label_patterns(unmatched).join(_name_patterns(companies), "pattern")
+    forms = materialize(latest(companies.select(plain_form("name").alias("plain"), *RECENCY), ["plain"], RECENCY))
+    n_tasks = _task_count(forms, unmatched)
+    hits = _label_patterns(unmatched, n_tasks).join(_name_patterns(forms, n_tasks).hint("merge"), "pattern")
     best = hits.groupBy("form").agg(
         F.max_by("row_id", F.struct(-F.col("distance"), *RECENCY)).alias("row_id"), F.min("distance").alias("distance")
     )
-    suggestions = best.join(companies.select("row_id", "name", "slug"), "row_id")
+    suggestions = best.join(companies.select("row_id", "name", "slug").hint("merge"), "row_id")
     return join_skewed(unmatched, suggestions, ["form"]).select(
         "company", F.col("row_id").alias("company_row_id"), "name", "slug", "distance"
     )

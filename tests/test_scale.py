@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from hiremill.operators import name_matching
 from hiremill.operators.jobs import assemble_jobs, page_listings, visit_links
 from hiremill.operators.keyed import join_skewed
 from hiremill.operators.ordering import number_rows
@@ -80,6 +81,17 @@ def test_exploded_rows_do_not_carry_a_copy_of_their_document(spark, data_dirs):
         assert carried and not re.search(r"\b(body|listed|links|content|records)#", " ".join(carried))
 
 
+def test_name_patterns_are_never_broadcast_and_get_as_many_tasks_as_they_need(table, monkeypatch):
+    monkeypatch.setattr(name_matching, "PATTERNS_PER_TASK", 80, raising=False)
+    jobs = table("job_snapshots", *({"company": f"Acne {number:03}"} for number in range(25)))
+    companies = table("company_snapshots", *({"name": f"Acme {number:03}"} for number in range(25)))
+    matches = name_matching.suggest_matches(jobs, companies)
+    plan = final_plan(matches)
+    assert set(re.findall(r"(\w+Join) \[pattern#", plan)) == {"SortMergeJoin"}
+    assert set(re.findall(r"hashpartitioning\(pattern#\d+, (\d+)\)", plan)) == {"10"}
+    assert tuples(matches, "company", "name", "distance") == [(f"Acne {n:03}", f"Acme {n:03}", 1) for n in range(25)]
+
+
 def lopsided(spark):
     """Half of the rows have the key 0."""
     return spark.range(0, 80_000, 1, 8).selectExpr("id", "if(id % 2 = 0, 0, id) AS key")
