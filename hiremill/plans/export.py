@@ -1,12 +1,13 @@
 """Each workspace's saved results as single dated files, under the names that other tools look for."""
 
 import time
+from collections.abc import Callable, Mapping
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hiremill import storage
-from hiremill.execution import materialize, together
+from hiremill.execution import materialize, materialize_as_table, together
 from hiremill.frames import text_array
 from hiremill.functions.csv_text import join_cells
 from hiremill.functions.text import empty_if_null
@@ -18,11 +19,13 @@ from hiremill.plans.merge import saved_merge
 from hiremill.plans.output import Output
 from hiremill.schemas import JOB_HEADERS
 from hiremill.sinks.files import JSON_OPTIONS
-from hiremill.sinks.named_files import write_files, write_json_arrays
+from hiremill.sinks.named_files import file_size, is_large, write_files, write_json_arrays
 from hiremill.sources.feeds import with_leaves
 
 _DAY = ["workspace_id", "snapshot_date"]
 _SERIES = ["workspace_id", "name"]
+_FILE = [*_SERIES, "dated", "form"]
+_JOBS = "all_jobs"
 
 
 def export_folders(output: Output, root: str, stamp: str) -> None:
@@ -38,23 +41,41 @@ def export_folders(output: Output, root: str, stamp: str) -> None:
     """
     storage.make_folder(output.spark, root)
     lines = _company_lines(output).union(_job_lines(output))
-    if merged := saved_merge(output):
-        filled = merged.headers.join(merged.records.where("record_no = 1"), "workspace_id", "left_semi")
-        lines = lines.union(_sheet_lines(Sheets(filled, merged.records), "all_jobs_company_info", F.lit(stamp)))
+    if merged := saved_merge(output, keep_empty=False):
+        lines = lines.union(_sheet_lines(merged, "all_jobs_company_info", F.lit(stamp)))
 
     lines = materialize(lines)
-    newest = materialize(lines.groupBy(_SERIES).agg(F.max("dated").alias("dated")))
-    _write(join_skewed(lines, newest, newest.columns, "left_anti"), root)
+    files = materialize_as_table(_list_files(lines))
+    lines = lines.union(_job_headers(files))
+    newest = files.where("is_newest").select(_FILE)
+    large = files.where(is_large(output.spark, "size")).select(_path(), "size", "is_newest").collect()
+    large_older = {path: size for path, size, is_newest in large if not is_newest}
+    large_newest = {path: size for path, size, is_newest in large if is_newest}
+
+    _write(join_skewed(lines, newest, _FILE, "left_anti"), root, large_older)
     if not storage.qualified(output.spark, root).startswith("file:"):
         # Object stores keep times to the second.
         time.sleep(1)
-    _write(join_skewed(lines, newest, newest.columns, "left_semi"), root)
+    _write(join_skewed(lines, newest, _FILE, "left_semi"), root, large_newest)
 
 
-def _write(lines: DataFrame, root: str) -> None:
-    named = lines.withColumn("path", F.format_string("%d/result/%s_%s.%s", *_SERIES, "dated", "form"))
-    in_csv, in_json = (named.where(named.form == form).select("path", "place", "line") for form in ("csv", "json"))
-    together(lines.sparkSession, lambda: write_files(in_csv, root), lambda: write_json_arrays(in_json, root))
+def _list_files(lines: DataFrame) -> DataFrame:
+    """Each file with its ``size``, and whether it ``is_newest`` in its workspace's series."""
+    files = lines.groupBy(_FILE).agg(file_size().alias("size"))
+    is_newest = F.isnotnull("workspace_id") & (F.col("dated") == F.max("dated").over(Window.partitionBy(_SERIES)))
+    return files.withColumn("is_newest", is_newest)
+
+
+def _write(lines: DataFrame, root: str, large_sizes: Mapping[str, int]) -> None:
+    def write(form: str, writer: Callable[..., None]) -> None:
+        own_sizes = {path: size for path, size in large_sizes.items() if path.endswith(form)}
+        writer(lines.where(F.col("form") == form).select(_path(), "place", "line"), root, own_sizes)
+
+    together(lines.sparkSession, lambda: write("csv", write_files), lambda: write("json", write_json_arrays))
+
+
+def _path() -> Column:
+    return F.format_string("%d/result/%s_%s.%s", *_FILE).alias("path")
 
 
 def _company_lines(output: Output) -> DataFrame:
@@ -66,16 +87,19 @@ def _company_lines(output: Output) -> DataFrame:
 
 
 def _job_lines(output: Output) -> DataFrame:
-    """In JSON every field is text, empty if missing, except for the remote flag."""
-    name, order = "all_jobs", [*VISIT_KEY, "pos"]
+    """Each job in both forms. In JSON every field is text, empty if missing, except for the remote flag."""
+    order = [*VISIT_KEY, "pos"]
     jobs = export_form(output.jobs.read().where("workspace_id IS NOT NULL"), *_DAY, *order)
     values = (jobs[key].cast("boolean") if key == "is_remote" else empty_if_null(key) for key in JOB_HEADERS)
     as_object = F.to_json(F.struct(*(value.alias(key) for value, key in zip(values, JOB_HEADERS))), JSON_OPTIONS)
-    return (
-        _lines(jobs, name, _day(), "json", order, as_object)
-        .union(_lines(jobs, name, _day(), "csv", order, join_cells(F.array(*JOB_HEADERS))))
-        .union(_lines(jobs.select(_DAY).distinct(), name, _day(), "csv", [], join_cells(text_array(JOB_HEADERS))))
-    )
+    forms = F.stack(F.lit(2), F.lit("json"), as_object, F.lit("csv"), join_cells(F.array(*JOB_HEADERS)))
+    in_both = jobs.select(*_DAY, *order, forms.alias("form", "line"))
+    return _lines(in_both, _JOBS, _day(), F.col("form"), order, F.col("line"))
+
+
+def _job_headers(files: DataFrame) -> DataFrame:
+    job_files = files.where((F.col("name") == _JOBS) & (F.col("form") == "csv"))
+    return _lines(job_files, _JOBS, F.col("dated"), "csv", [], join_cells(text_array(JOB_HEADERS)))
 
 
 def _sheet_lines(sheets: Sheets, name: str, dated: Column, start: str = "") -> DataFrame:
@@ -83,7 +107,7 @@ def _sheet_lines(sheets: Sheets, name: str, dated: Column, start: str = "") -> D
     return headers.union(_lines(sheets.records, name, dated, "csv", ["record_no"], join_cells("cells")))
 
 
-def _lines(rows: DataFrame, name: str, dated: Column, form: str, order: list[str], line: Column) -> DataFrame:
+def _lines(rows: DataFrame, name: str, dated: Column, form: Column | str, order: list[str], line: Column) -> DataFrame:
     """A header has no ``order``, which places it first."""
     place = F.array(*order).cast("array<bigint>")
     described = rows.select("workspace_id", F.lit(name), dated, F.lit(form), place, line)

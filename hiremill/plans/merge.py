@@ -50,11 +50,11 @@ def merge_saved(output: Output, stamp: str) -> MergeResult:
     return merge_sheets(saved["jobs"], saved["companies"], workspaces, output, stamp)
 
 
-def saved_merge(output: Output) -> Sheets | None:
+def saved_merge(output: Output, keep_empty: bool = True) -> Sheets | None:
     """The result of the newest merge, read from its CSV files; ``None`` if there has been none."""
     merges = output.stamped(MERGED_FILES)
     stamp = merges.newest_stamp()
-    return read_sheets(output.spark, merges.folder(stamp)) if stamp else None
+    return read_sheets(output.spark, merges.folder(stamp), keep_empty) if stamp else None
 
 
 def merge_sheets(jobs: Sheets, companies: Sheets, workspaces: DataFrame, output: Output, stamp: str) -> MergeResult:

@@ -4,11 +4,13 @@ import json
 from codecs import BOM_UTF8
 from datetime import date
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from hiremill import storage
+from hiremill.plans import export
 from hiremill.plans.backfill import backfill_jobs, unusable_files
 from hiremill.plans.crawl import crawl_runs
 from hiremill.plans.export import export_folders
@@ -18,7 +20,8 @@ from hiremill.plans.output import Output
 from hiremill.plans.publish import publish_files
 from hiremill.queries.market import posting_turnover
 from hiremill.schemas import JOB_HEADERS
-from hiremill.sinks.named_files import write_files, write_json_arrays
+from hiremill.sinks import named_files
+from hiremill.sinks.named_files import PIECE_BYTES_SETTING, write_files, write_json_arrays
 from hiremill.sinks.serving import FolderTarget
 from hiremill.sources.folders import read_folder
 from hiremill.sources.result_files import current_files, latest_files, read_workspace_folder, read_workspace_folders
@@ -128,6 +131,32 @@ def test_exported_folders_hold_plain_files_that_merge_and_publish_take_up(spark,
     assert tuples(report.where("status = 'complete'"), "n_loaded") == [(2,), (3,), (3,)]
 
 
+def test_an_export_scans_the_jobs_once_and_copies_no_lines_for_small_files(spark, output, tmp_path):
+    tables = {
+        "company_feeds": [feed("acme", "acme"), feed("acme", fetched_at=at(-86_400)), feed("stray", workspace_id=None)],
+        "crawl_runs": [{}],
+        "listing_pages": [listing("acme", "fine", "lost")],
+        "detail_pages": [detail("acme", "fine")],
+    }
+    inputs = CrawlInputs.from_folder(spark, write_tables(tmp_path / "data", tables))
+    ingest_feeds(inputs.feeds(), output, "1")
+    crawl_runs(inputs, output, "1")
+    with patch.object(export, "materialize", wraps=export.materialize) as computed:
+        with failing(named_files, "temporary_table"):
+            export_folders(output, str(tmp_path / "whole"), "1")
+    plans = [call.args[0]._jdf.queryExecution().sparkPlan().toString() for call in computed.call_args_list]
+    assert "".join(plans).count("FileScan json") == 1
+
+    whole = contents(tmp_path / "whole")
+    header, *records = whole["1/result/all_jobs_20250901.csv"].decode().splitlines()
+    assert header.split(",") == JOB_HEADERS and header not in records
+    assert len(json.loads(whole["1/result/all_jobs_20250901.json"])) == 4
+    assert "null/result/all_hiring_companies_20250901.json" in whole
+    with session_settings(spark, {PIECE_BYTES_SETTING: "400"}):
+        export_folders(output, str(tmp_path / "pieces"), "1")
+    assert contents(tmp_path / "pieces") == whole
+
+
 def test_a_backfill_takes_the_best_copy_and_later_replaces_only_days_with_a_better_one(spark, table, tmp_path):
     def saved(file_id: int, path: str, *titles: str, **columns) -> dict:
         records = [{"job_name": title, "link_url": title, "job_id": 7} for title in titles]
