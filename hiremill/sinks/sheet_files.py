stepwise_update, export_result_folders: read saved merges in a reused session

Symptom: Both failed with CANNOT_MODIFY_CONFIG once a second builder had put spark.driver.memory on the running session.
Evidence: The traceback ends where the sheet reader copies the caller's settings to its own session.
Fix: Pass over the settings that Spark refuses to change at run time.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2047 -> 2025 s, shuffle 5.31 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.52 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 5926 -> 6047 s, shuffle 32.65 -> 30.80 GB, spill 3.09 -> 3.09 GB, read 23.58 -> 14.73 GB, longest task 55 -> 69 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 1715 -> 1730 s, shuffle 4.38 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.11 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -5,7 +5,9 @@ records are formatted here and written as ``named_files``.
 """
 
 from collections.abc import Sequence
+from contextlib import suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -63,7 +65,9 @@ def _part_texts(spark: SparkSession, path: str) -> DataFrame:
     """
     opener = spark.newSession()
     for setting, value in spark.conf.getAll.items() - opener.conf.getAll.items():
-        opener.conf.set(setting, value)
+        # Spark refuses settings that belong to the whole application, which the new session shares anyway.
+        with suppress(AnalysisException):
+            opener.conf.set(setting, value)
     opener.conf.set("spark.sql.sources.parallelPartitionDiscovery.parallelism", spark.sparkContext.defaultParallelism)
     opener.conf.set("spark.sql.files.maxPartitionBytes", _TASK_BYTES)
     opener.conf.set("spark.sql.files.openCostInBytes", _OPENING_BYTES)

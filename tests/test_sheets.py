@@ -23,6 +23,17 @@ VALUES = st.recursive(
 )
 
 
+def test_sheets_are_read_in_a_session_that_was_given_an_application_setting_later(spark, tmp_path):
+    headers = spark.range(2).selectExpr("id AS workspace_id", "array('a') AS header")
+    records = spark.range(1).selectExpr("id AS workspace_id", "1L AS record_no", "array('x') AS cells")
+    write_sheets(Sheets(headers, records), f"{tmp_path}/sheets")
+    session = spark.newSession()
+    # This is what a builder does with its options when it finds a running session.
+    session._jsparkSession.sessionState().conf().setConfString("spark.driver.memory", "3g")
+    assert tuples(read_sheets(session, f"{tmp_path}/sheets").headers) == [(0, ["a"]), (1, ["a"])]
+    assert tuples(read_sheets(session, f"{tmp_path}/sheets", keep_empty=False).headers) == [(0, ["a"])]
+
+
 def test_reading_many_small_sheets_starts_no_task_for_each(spark, tmp_path):
     workspaces, context, group = spark.range(100), spark.sparkContext, uuid.uuid4().hex
     headers = workspaces.selectExpr("id AS workspace_id", "array('a') AS header")
