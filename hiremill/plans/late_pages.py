apply_late_pages: stop rereading what a pass already holds

Symptom: A pass parsed its own saved jobs twice to merge them, scanned rewritten jobs three times for their folders, and scanned new pages just for run ids.
Evidence: the profiler event log at sf0.01, before: 23,721 rows and 6.5 MB read, 104 scans, 176 stages, 3.3 MB shuffled, 33.8 MB peak task memory.
Fix: Merge the jobs that the pass has just built, find emptied folders in one scan, and read the keys of new pages once. Jobs left by a stopped pass are still read back.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2255 -> 1977 s, shuffle 4.26 -> 4.27 GB, spill 0.00 -> 0.00 GB, read 5.57 -> 3.54 GB, longest task 18 -> 25 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 8538 -> 6102 s, shuffle 29.20 -> 28.08 GB, spill 3.09 -> 3.09 GB, read 26.51 -> 20.28 GB, longest task 70 -> 56 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 2110 -> 1963 s, shuffle 3.61 -> 3.61 GB, spill 0.00 -> 0.00 GB, read 4.70 -> 3.09 GB, longest task 24 -> 21 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -40,8 +40,9 @@ def apply_late_pages(
     """
     base = _newest_merge(output)
     store_pages(listing_pages, detail_pages, output, board)
-    settle(output, board=board)
-    redone = _revise_merge(output, base, stamp)
+    sitting = output.next_sitting
+    jobs = settle(output, board=board)
+    redone = _revise_merge(output, base, stamp, sitting, jobs)
     if len(_current_stamps(_revisions(output, base))) > MAX_REVISIONS:
         fold_revisions(output)
     return redone
@@ -88,8 +89,11 @@ def with_revision_marks(merged: DataFrame, output: Output) -> DataFrame:
     return compared.withColumns(marks).drop("_old")
 
 
-def _revise_merge(output: Output, base: str, stamp: str) -> DataFrame:
-    """Each revised visit also gets a row without ``pos``, so that one which has lost all its jobs is seen."""
+def _revise_merge(output: Output, base: str, stamp: str, sitting: int, own_jobs: DataFrame) -> DataFrame:
+    """Each revised visit also gets a row without ``pos``, so that one which has lost all its jobs is seen.
+
+    This ``sitting`` has just saved ``own_jobs``. Only those of earlier ones that were never merged are read back.
+    """
     revisions, runs = _revisions(output, base), output.stamped(MERGED_RUNS).read(base)
     last = revisions.newest_stamp()
     (covered,) = (revisions.read(last) if last else runs).select(F.max("sitting")).first()
@@ -98,7 +102,9 @@ def _revise_merge(output: Output, base: str, stamp: str) -> DataFrame:
     if n_redone:
         if last and stamp <= last:
             raise ValueError(f"the stamp {stamp} does not follow that of the last revision, {last}")
-        jobs = output.jobs.read_parts(redone.select(VISIT_PART))
+        jobs = join_skewed(own_jobs, redone.select(VISIT_PART), VISIT_PART, "left_semi")
+        earlier = redone.where(F.col("sitting") < sitting)
+        jobs = jobs.unionByName(output.jobs.read_parts(earlier.select(VISIT_PART)))
         merged = merge_with_directory(jobs, output.stamped(MERGED_COMPANIES).read(base), narrow_to=redone)
         revisions.save(merged.unionByName(redone.select(*VISIT_KEY, "sitting"), allowMissingColumns=True), stamp)
     return redone

@@ -4,6 +4,7 @@ from collections.abc import Collection, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.execution import materialize
@@ -102,7 +103,8 @@ class DailyJobs:
 
     def _redo(self, content: DataFrame) -> None:
         """Each folder also has a row that holds only its name, so that one without jobs is emptied."""
-        self._replace(content.where("pos IS NOT NULL"), files.distinct_values(content, FOLDERS))
+        emptied = content.groupBy(FOLDERS).agg(F.count("pos").alias("n_jobs")).where("n_jobs = 0")
+        self._replace(content.where("pos IS NOT NULL"), files.distinct_values(emptied, FOLDERS))
 
     def _replace(self, jobs: DataFrame, folders: Collection[tuple]) -> None:
         files.replace_folders(jobs, FOLDERS, folders, files.write_json, self.json_path)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from hiremill import storage
 from hiremill.board import JobBoard
-from hiremill.execution import materialize_as_table, materialize_counted
+from hiremill.execution import materialize, materialize_as_table, materialize_counted
 from hiremill.frames import as_struct, empty_frame
 from hiremill.operators.jobs import (
     ADDRESS,
@@ -91,10 +91,13 @@ class CaptureTable:
         if not self.exists():
             return self.add(sieve(pages, *wanted) if wanted else pages, sitting)
         pages = pages.withColumn("landed", _landing_time(pages))
-        near = wanted.near if wanted else runs_of(pages)
-        offered = pages.where(near).select(*ADDRESS, *CAPTURE_ORDER, "landed")
+        offered = pages.select(*ADDRESS, *CAPTURE_ORDER, "landed")
         if wanted:
-            offered = join_skewed(offered, wanted.addresses.distinct(), ADDRESS, "left_semi")
+            near = wanted.near
+            offered = join_skewed(offered.where(near), wanted.addresses.distinct(), ADDRESS, "left_semi")
+        else:
+            offered = materialize(offered.where("run_id IS NOT NULL"))
+            near = runs_of(offered)
         known = self.read().where(near).groupBy(ADDRESS).agg(F.max(F.struct(*CAPTURE_ORDER)).alias("known"))
         is_new = F.isnull("known") | (F.struct(*CAPTURE_ORDER) > F.col("known"))
         new, n_new = materialize_counted(last_captures(offered).join(known, ADDRESS, "left").where(is_new))

@@ -3,6 +3,7 @@
 import dataclasses
 import re
 from pathlib import Path
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -90,6 +91,22 @@ def test_only_the_visits_that_a_winning_page_touches_are_redone(table, crawled):
     assert saved_jobs(crawled) == expected
 
 
+def test_a_pass_reads_back_only_the_jobs_that_a_stopped_one_left_unmerged(table, crawled):
+    first = table("detail_pages", detail("firm1", "b", "11", page_id=100))
+    with failing(StampedDataset, "save"), pytest.raises(OSError):
+        with patch.object(late_pages, "merge_with_directory", wraps=late_pages.merge_with_directory) as merge:
+            apply_late_pages(table("listing_pages"), first, crawled, "2")
+    assert merge.call_args.args[0].inputFiles() == []
+
+    twice = [detail("firm2", "b", "22", page_id=101)] * 2
+    second = table("detail_pages", *twice, detail("firm3", "b", "33", page_id=102, run_id=None))
+    assert tuples(apply_late_pages(table("listing_pages"), second, crawled, "3"), "slug") == [("firm1",), ("firm2",)]
+    merged = tuples(read_merged(crawled), "job_name", "company", "job_id")
+    assert len(merged) == 2 * len(SLUGS)
+    assert [job[1:] for job in merged if job[0] == "b" and job[2]] == [("Firm1", "11"), ("Firm2", "22")]
+    assert crawled.pages().details.read().where("run_id IS NULL").isEmpty()
+
+
 def test_a_pass_that_stops_at_any_step_is_completed_by_the_next(table, crawled):
     expected = saved_jobs(crawled) | {("Firm1", "b"): "11"}
     late = table("detail_pages", detail("firm1", "b", "11", page_id=100))
