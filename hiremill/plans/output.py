stepwise_update: parse unchanged saved files only once

Symptom: Merge and publish each parsed, flattened and sorted the same newest companies and jobs.
Evidence: the profiler event log at sf0.01, before: 7,475 rows read, 104 scans, 177 stages, 4.9 MB shuffled, 50.5 MB peak task memory.
Fix: Each stage still looks for the newest saved files, but reuses the sheets parsed in this run when it finds exactly the same files.
Effect, together with 3 more commits on this code: at 1 GB of input CPU 2047 -> 2025 s, shuffle 5.31 -> 5.00 GB, spill 0.00 -> 0.00 GB, read 4.00 -> 2.52 GB, longest task 20 -> 23 s, peak JVM execution memory of a task 237 -> 237 MB; at 6 GB of input CPU 5926 -> 6047 s, shuffle 32.65 -> 30.80 GB, spill 3.09 -> 3.09 GB, read 23.58 -> 14.73 GB, longest task 55 -> 69 s, peak JVM execution memory of a task 914 -> 914 MB; with hot keys, at 1 GB of input CPU 1715 -> 1730 s, shuffle 4.38 -> 4.20 GB, spill 0.00 -> 0.00 GB, read 3.34 -> 2.11 GB, longest task 18 -> 22 s, peak JVM execution memory of a task 237 -> 237 MB.

@@ -1,6 +1,10 @@
 """The layout of the folder in which the crawl jobs save their results."""
 
-from pyspark.sql import SparkSession
+from collections.abc import Callable, Sequence
+from datetime import date
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hiremill.board import DEFAULT_BOARD, JobBoard
@@ -36,6 +40,7 @@ class Output:
         self.company_jobs = CompanyJobs(spark, f"{root}/company_jobs")
         self.outcomes = KeyedTable(spark, f"{root}/outcomes", VISIT_KEY, _OUTCOME_SCHEMA)
         self.page_uses = StoredTable(spark, f"{root}/page_uses", cluster_by=[*ADDRESS, "position"])
+        self._derived: dict[str, tuple[set[str], Any]] = {}
 
     @property
     def next_sitting(self) -> int:
@@ -50,21 +55,45 @@ class Output:
         return StampedDataset(self.spark, f"{self.root}/{name}")
 
     def newest_sheets(self) -> dict[str, Sheets]:
-        """Each workspace's newest ``companies``, flattened, and its last day of crawled ``jobs`` in export form."""
+        """Each workspace's newest ``companies``, flattened, and its last day of crawled ``jobs`` in export form.
+
+        Every call looks for the newest saved files, but parses them only if they are not those of the last call.
+        """
         return dict(zip(("companies", "jobs"), together(self.spark, self._company_sheets, self._job_sheets)))
 
     def _company_sheets(self) -> Sheets:
         """Merging and publishing read the records several times, so their cells are lined up only once."""
-        flattened = materialize(with_leaves(self.companies.read_newest()).select(*_WORKSPACE_DAY, "ord", "leaves"))
-        sheets = company_sheets(flattened, _WORKSPACE_DAY)
-        return Sheets(sheets.headers, materialize(sheets.records))
+
+        def flatten() -> Sheets:
+            flattened = materialize(with_leaves(saved).select(*_WORKSPACE_DAY, "ord", "leaves"))
+            sheets = company_sheets(flattened, _WORKSPACE_DAY)
+            return Sheets(sheets.headers, materialize(sheets.records))
+
+        saved = self.companies.read_newest()
+        return self._derive("companies", [saved], flatten)
 
     def _job_sheets(self) -> Sheets:
         """The outcomes tell each workspace's last day, so the jobs of other days are not read."""
-        fruitful = self.outcomes.read().where("n_jobs > 0").groupBy("workspace_id")
-        last_days = materialize(fruitful.agg(F.max("snapshot_date").alias("snapshot_date")))
-        jobs = join_skewed(self.jobs.read(list_dates(last_days)), last_days, _WORKSPACE_DAY, "left_semi")
-        order = [*VISIT_KEY, "pos"]
-        exported = materialize(export_form(jobs, *_WORKSPACE_DAY, *order))
-        sheets = table_sheets(exported, _WORKSPACE_DAY, order, JOB_HEADERS)
-        return Sheets(materialize(sheets.headers), sheets.records)
+
+        def find_last_days() -> tuple[DataFrame, list[date]]:
+            fruitful = outcomes.where("n_jobs > 0").groupBy("workspace_id")
+            found = materialize(fruitful.agg(F.max("snapshot_date").alias("snapshot_date")))
+            return found, list_dates(found)
+
+        def export() -> Sheets:
+            jobs, order = join_skewed(saved, last_days, _WORKSPACE_DAY, "left_semi"), [*VISIT_KEY, "pos"]
+            exported = materialize(export_form(jobs, *_WORKSPACE_DAY, *order))
+            sheets = table_sheets(exported, _WORKSPACE_DAY, order, JOB_HEADERS)
+            return Sheets(materialize(sheets.headers), sheets.records)
+
+        outcomes = self.outcomes.read()
+        last_days, dates = self._derive("last days", [outcomes], find_last_days)
+        saved = self.jobs.read(dates)
+        return self._derive("jobs", [outcomes, saved], export)
+
+    def _derive[Result](self, name: str, sources: Sequence[DataFrame], compute: Callable[[], Result]) -> Result:
+        """``compute()``, or its last result if ``sources`` scan the same files. No write reuses a file's name."""
+        files = {path for source in sources for path in source.inputFiles()}
+        if name not in self._derived or self._derived[name][0] != files:
+            self._derived[name] = files, compute()
+        return self._derived[name][1]
